@@ -16,7 +16,7 @@ def named(**formulas: str) -> list[Column]:
 
 
 def identifier(name: str) -> str:
-    """A reference to a column whose name may hold dots, spaces or backticks."""
+    """A column name quoted so that it may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 

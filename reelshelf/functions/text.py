@@ -43,7 +43,7 @@ def join_items(items: Column | str) -> Column:
 
 def words(text: Column | str, stop_words: Sequence[str] = ()) -> Column:
     """The lower-cased runs of two or more letters, numbers or underscores, without ``stop_words``."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.filter(found, lambda word: ~word.isin(*stop_words)) if stop_words else found
 
 

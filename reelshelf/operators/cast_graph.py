@@ -3,19 +3,23 @@
 It is kept as *credits*, links between a title and an actor, and values travel from actors to titles
 and back. A cast of any size then costs as many rows as it has members, not as many as it has pairs.
 
-Every step of a loop is written to shared storage. That cuts the lineage, survives lost executors,
-and makes both sides of each join plain scans of known size, so that Spark broadcasts a small side
-and otherwise splits the partitions of a hot actor or title.
+Every step of a loop ends on shared storage, which cuts the lineage and survives lost executors.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelshelf.catalog import ACTOR
 from reelshelf.functions.formulas import named
 from reelshelf.operators.combine import stack
-from reelshelf.operators.skew import salted_join
+from reelshelf.operators.components import connected_groups
+from reelshelf.operators.skew import HOT_ROWS, lookup_join, repeated_join
 from reelshelf.sources.store import Store
-from reelshelf.sources.workspace import Keep, materialize, scratch
+from reelshelf.sources.workspace import checkpoint, materialize, scratch
 
 
 def known_credits(store: Store) -> DataFrame:
@@ -23,112 +27,94 @@ def known_credits(store: Store) -> DataFrame:
     return store.links(ACTOR).join(store.names(ACTOR, known_only=True), "actor_id", "left_semi")
 
 
-def _title_counts(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("actor_id").agg(*named(n_titles="count(*)"))
-
+@dataclass(frozen=True)
+class _Network:
+    """Each actor's ``n_titles``, and functions that hand figures per actor, or per title, to their credits."""
 
-def _with_actor_names(store: Store, figures: DataFrame) -> DataFrame:
-    return store.names(ACTOR).join(materialize(figures), "actor_id")
+    actors: DataFrame
+    from_actors: Callable[[DataFrame], DataFrame]
+    from_titles: Callable[[DataFrame], DataFrame]
 
 
-def _choose_hosts(edges: DataFrame, step: int, keep: Keep) -> DataFrame:
-    """Give each ``node`` a ``host``: the one that draws the best lot among itself and its neighbours.
-
-    A node's chance is in proportion to its degree. Hubs thus swallow their surroundings at once,
-    while fresh lots in each step shrink even a long chain by a constant share.
-    """
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, host)")
-    uniform = f"(pmod(xxhash64(host, {step}), 1000000007) + 1) / 1000000008"
-    lots = keep(arcs.groupBy("host").agg(*named(lot=f"ln({uniform}) / pow(count(*), 2)")))
-    offers = stack([arcs.join(lots, "host"), lots.selectExpr("*", "host AS node")])
-    return keep(offers.groupBy("node").agg(*named(host="max_by(host, lot)")))
+@contextmanager
+def _network(store: Store, hot_rows: int) -> Iterator[_Network]:
+    credits = known_credits(store)
+    with scratch(credits.sparkSession) as keep:
+        credits = keep(credits)
+        with (
+            repeated_join(credits, "actor_id", hot_rows) as from_actors,
+            repeated_join(credits, "show_id", hot_rows) as from_titles,
+        ):
+            yield _Network(credits.groupBy("actor_id").agg(*named(n_titles="count(*)")), from_actors, from_titles)
 
 
-def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The distinct edges between different hosts."""
-    moved = edges.join(hosts.toDF("a", "host_a"), "a").join(hosts.toDF("b", "host_b"), "b").where("host_a != host_b")
-    return moved.selectExpr("least(host_a, host_b) AS a", "greatest(host_a, host_b) AS b").distinct()
-
-
-def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
-    """``node, root`` for the ends of the stored ``edges`` (``a, b``); connected nodes have the same root.
-
-    The graph is contracted until no edge is left, which takes a logarithmic number of steps on ever
-    smaller tables (Bögeholz, Brand and Todor 2020). The hosts are then followed back from the last step.
-    """
-    steps = []
-    while not edges.isEmpty():
-        steps.append(_choose_hosts(edges, len(steps), keep))
-        edges = keep(_contract(edges, steps[-1]))
-    roots = steps.pop().toDF("node", "root") if steps else edges.toDF("node", "root")
-    for hosts in reversed(steps):
-        followed = hosts.join(roots.toDF("host", "root"), "host", "left")
-        roots = keep(followed.selectExpr("node", "coalesce(root, host) AS root"))
-    return roots
+def _with_actor_names(store: Store, figures: DataFrame) -> DataFrame:
+    return store.names(ACTOR).join(figures, "actor_id")
 
 
 def components(store: Store) -> DataFrame:
     """Each credited actor's ``component_id``, the lowest id they are connected to, and ``component_size``."""
-    with scratch(store.names(ACTOR).sparkSession) as keep:
-        credits = keep(known_credits(store))
-        leads = keep(credits.groupBy("show_id").agg(*named(lead="min(actor_id)")))
-        edges = keep(credits.join(leads, "show_id").selectExpr("lead AS a", "actor_id AS b").distinct())
-        members = connected_groups(edges, keep)
-        groups = keep(members.groupBy("root").agg(*named(component_id="min(node)", component_size="count(*)")))
-        described = salted_join(members, groups, "root", size="component_size", spread_by="node")
-        return _with_actor_names(store, described.selectExpr("node AS actor_id", "component_id", "component_size"))
+    edges = known_credits(store).selectExpr("'t' || show_id AS a", "string(actor_id) AS b")
+    with scratch(edges.sparkSession) as keep:
+        members = connected_groups(edges, keep).where("node NOT LIKE 't%'").selectExpr("bigint(node) AS actor_id", "root")
+        groups = keep(members.groupBy("root").agg(*named(component_id="min(actor_id)", component_size="count(*)")))
+        return _with_actor_names(store, materialize(lookup_join(members, groups, "root", size="component_size").drop("root")))
+
+
+def _nearest(*reached: DataFrame) -> DataFrame:
+    return stack(reached).groupBy("actor_id").agg(*named(distance="min(distance)"))
 
 
-def distances(store: Store) -> DataFrame:
+def distances(store: Store, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each credited actor's ``distance`` in shared titles from the most-credited one; null if there is no chain.
 
-    The search goes breadth first. A level's neighbours lie at most one level back, so only the last
-    two levels are needed to tell which actors are new.
+    The search goes breadth first. A level's neighbours lie at most one level back, so the last two
+    levels are enough to tell which actors are new.
     """
-    with scratch(store.names(ACTOR).sparkSession) as keep:
-        credits = keep(known_credits(store))
-        actors = _title_counts(credits)
-        origin = actors.join(store.names(ACTOR), "actor_id").orderBy(-actors.n_titles, "actor_name", "actor_id").limit(1)
-        levels = [keep(origin.selectExpr("actor_id", "0 AS distance"))]
+    with _network(store, hot_rows) as network:
+        origin = _with_actor_names(store, network.actors).orderBy(F.desc("n_titles"), "actor_name", "actor_id").limit(1)
+        levels = [checkpoint(origin.selectExpr("actor_id", "0 AS distance"))]
         while not levels[-1].isEmpty():
-            titles = keep(credits.join(levels[-1], "actor_id", "left_semi").select("show_id").distinct())
-            met = credits.join(titles, "show_id", "left_semi").selectExpr("actor_id", f"{len(levels)} AS distance")
-            levels.append(keep(_nearest(met, *levels[-2:]).where(f"distance = {len(levels)}")))
-        return _with_actor_names(store, _nearest(credits.select("actor_id"), *levels))
+            titles = network.from_actors(levels[-1]).select("show_id").distinct()
+            met = network.from_titles(titles).selectExpr("actor_id", f"{len(levels)} AS distance")
+            levels.append(checkpoint(_nearest(met, *levels[-2:]).where(f"distance = {len(levels)}")))
+    return _with_actor_names(store, _nearest(known_credits(store).select("actor_id"), *levels))
 
 
-def _nearest(*reached: DataFrame) -> DataFrame:
-    return stack(reached).groupBy("actor_id").agg(*named(distance="min(distance)"))
+def _chebyshev_factors(damping: float) -> Iterator[tuple[float, float]]:
+    """How much of the last stride, and of the residual, each stride takes for eigenvalues in ``1 - damping .. 1``."""
+    centre, radius = 1 - damping / 2, damping / 2
+    yield 0.0, 1 / centre
+    ratio = radius / centre
+    while True:
+        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield previous * ratio, 2 * ratio / radius
 
 
-def influence(store: Store, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def influence(store: Store, damping: float = 0.85, tolerance: float = 0.01, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each credited actor's ``n_titles`` and PageRank ``influence``, within the share ``tolerance`` of the solution.
 
     Scores are split over an actor's titles and then over each title's cast. That walk has its
-    eigenvalues in 0..1, so Chebyshev steps apply, and need a fifth as many passes as plain repetition.
+    eigenvalues in 0..1, so Chebyshev strides apply, and need a fifth of the passes of plain repetition.
 
-    The loop ends on proof. Per title of an actor, no score is further from the solution than the
-    largest residual per title divided by ``1 - damping``.
+    The loop ends on proof: divided by the actor's titles, no score is further from the solution
+    than the largest such residual over ``1 - damping``.
     """
-    centre, radius = 1 - damping / 2, damping / 2
-    with scratch(store.names(ACTOR).sparkSession) as keep:
-        credits = keep(known_credits(store))
-        actors = keep(_title_counts(credits))
-        mean_titles = actors.selectExpr("coalesce(avg(n_titles), 1)").first()[0]
-        state = actors.selectExpr("*", f"{1 - damping}D + {damping / mean_titles}D * n_titles AS score", "0D AS stride")
-        ratio, momentum, gain = radius / centre, 0.0, 1 / centre
-        while True:
-            shares = keep(credits.join(state, "actor_id").groupBy("show_id").agg(*named(share="avg(score / n_titles)")))
-            received = stack([credits.join(shares, "show_id").drop("show_id"), state]).groupBy("actor_id")
-            carried = {column: f"max({column})" for column in ("n_titles", "score", "stride")}
-            residual = f"{1 - damping}D + {damping}D * sum(share) - max(score)"
-            checked = keep(received.agg(*named(**carried, residual=residual)))
-            error, least = checked.selectExpr(
-                f"max(abs(residual) / n_titles) / {1 - damping}D", "min(score / n_titles)"
-            ).first()
-            if error is None or error <= tolerance * (least - error):
-                return _with_actor_names(store, checked.selectExpr("actor_id", "n_titles", "score + residual AS influence"))
+    if not 0 < damping < 1 or tolerance < 1e-9:
+        raise ValueError("The damping must lie between 0 and 1, and the tolerance must be at least 1e-9.")
+    base = f"{1 - damping}D"
+    with _network(store, hot_rows) as network:
+        mean_titles = network.actors.selectExpr("coalesce(avg(n_titles), 1)").first()[0]
+        state = network.actors.selectExpr("*", f"{base} + {damping / mean_titles}D * n_titles AS score", "0D AS stride")
+        carried = {column: f"max({column})" for column in ("n_titles", "score", "stride")}
+        for momentum, gain in _chebyshev_factors(damping):
+            shares = network.from_actors(state).groupBy("show_id").agg(*named(share="avg(score / n_titles)"))
+            received = stack([network.from_titles(shares).drop("show_id"), state]).groupBy("actor_id")
+            checked = checkpoint(received.agg(*named(**carried, residual=f"{base} + {damping}D * sum(share) - max(score)")))
+            error, least = checked.selectExpr(f"max(abs(residual) / n_titles) / {base}", "min(score / n_titles)").first()
+            # Adding the residual is one more plain pass for free, which shrinks the error by the damping.
+            if error is None or damping * error <= tolerance * (least - error):
+                break
             stride = f"{momentum}D * stride + {gain}D * residual"
             state = checked.selectExpr("actor_id", "n_titles", f"score + {stride} AS score", f"{stride} AS stride")
-            next_ratio = 1 / (2 * centre / radius - ratio)
-            ratio, momentum, gain = next_ratio, next_ratio * ratio, 2 * next_ratio / radius
+    return _with_actor_names(store, checked.selectExpr("actor_id", "n_titles", "score + residual AS influence"))

@@ -1,81 +1,97 @@
-"""Shelves of similar titles, by spherical k-means on the rows of an index.
+"""Shelves of similar titles, by spherical k-means on the vectors of an index.
 
-A full centre has as many terms as the vocabulary, so while titles are being assigned each centre
-is cut to its heaviest terms, which bounds what is broadcast. Weights are summed as whole numbers
-there, so that the grouping does not depend on how the input is partitioned.
+A full centre has as many terms as the vocabulary. While titles are being assigned, centres are
+therefore kept to a fixed number of the catalog's heaviest terms, which bounds what is broadcast and
+makes each step one pass without a shuffle of titles. Weights are summed as whole numbers there, so
+the grouping does not depend on how the input is partitioned. The final centres are full and exact.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import literal, named
 from reelshelf.functions.text import LIST_SEPARATOR
 from reelshelf.operators.combine import side_by_side
-from reelshelf.operators.ranking import top, top_per_group
-from reelshelf.operators.skew import salted_join
-from reelshelf.sources.workspace import materialize, scratch
+from reelshelf.operators.ranking import top_per_group
+from reelshelf.operators.skew import lookup_join
+from reelshelf.operators.tfidf import postings
+from reelshelf.sources.workspace import materialize
+
+Batches = Iterator[pa.RecordBatch]
 
-CENTRE_TERMS = 300
+CENTRE_TERMS = 4_096
 _GRAIN = 10_000
 
 
-def _seed_centres(grains: DataFrame, k: int) -> DataFrame:
-    """Start each centre at one of the ``k`` terms that carry most of the catalog's weight."""
-    terms = grains.groupBy("term").agg(*named(mass=f"sum(grains * grains div {_GRAIN})"))
-    return top(terms, [F.desc("mass"), "term"], k).selectExpr("rank - 1 AS cluster_no", "term", f"{_GRAIN}L AS pull")
+def _assignment(model: Broadcast, sums_only: bool) -> Callable[[Batches], Batches]:
+    """The function that gives each title its nearest centre, or else sums up the titles nearest to each."""
 
+    def assign(batches: Batches) -> Batches:
+        terms, centres = model.value
+        sums = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            places = pc.index_in(batch["terms"].flatten(), terms).fill_null(-1).to_numpy()
+            known = places >= 0
+            titles = batch["terms"].value_parent_indices().to_numpy()[known]
+            places, weights = places[known], batch["weights"].flatten().to_numpy()[known]
+            cosines = np.array([np.bincount(titles, weights * centre[places], len(batch)) for centre in centres])
+            nearest = cosines.argmax(axis=0)
+            if sums_only:
+                near_any = (cosines.max(axis=0) > 0)[titles]
+                np.add.at(sums, (nearest[titles], places), np.rint(weights * _GRAIN).astype(np.int64) * near_any)
+            else:
+                yield batch.append_column("cluster_no", pa.array(nearest, pa.int32()))
+        if sums_only:
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "grains": sums[sums != 0]})
 
-def _assign(grains: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Each title's nearest centre, and its ``closeness`` to it; 0 if it shares no term with any."""
-    by_term = centres.groupBy("term").agg(*named(**{f"to_{c}": f"sum(if(cluster_no = {c}, pull, 0))" for c in range(k)}))
-    scores = ", ".join(f"sum(grains * coalesce(to_{c}, 0))" for c in range(k))
-    return (
-        grains.join(F.broadcast(by_term), "term", "left")
-        .groupBy("show_id")
-        .agg(*named(scores=f"array({scores})"))
-        .selectExpr("show_id", "array_max(scores) AS closeness", "int(array_position(scores, closeness) - 1) AS cluster_no")
-    )
+    return assign
 
 
-def _move_centres(grains: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``CENTRE_TERMS`` heaviest terms of each cluster, with their ``pull`` at a common length."""
-    sums = grains.join(members.where("closeness > 0"), "show_id").groupBy("cluster_no", "term").agg(*named(sum="sum(grains)"))
-    whole_centre = "PARTITION BY cluster_no ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
-        top_per_group(sums, ["cluster_no"], [F.desc("sum"), "term"], CENTRE_TERMS)
-        .selectExpr("*", f"sqrt(sum(pow(sum, 2)) OVER ({whole_centre})) AS length")
-        .selectExpr("*", f"bigint(rint({_GRAIN} * sum / length)) AS pull")
-    )
-
+def assign_clusters(vectors: DataFrame, k: int = 20, max_steps: int = 20, min_gain: float = 0.01) -> DataFrame:
+    """The titles' ``show_id, terms, weights`` with a ``cluster_no`` below ``k``.
 
-def assign_clusters(weights: DataFrame, k: int = 20, max_steps: int = 20, min_gain: float = 0.02) -> DataFrame:
-    """``show_id, cluster_no``. Stops once a step lengthens the centres by less than the share ``min_gain``."""
-    grains = weights.selectExpr("show_id", "term", f"bigint(rint(weight * {_GRAIN})) AS grains")
-    with scratch(weights.sparkSession) as keep:
-        centres, cohesion = _seed_centres(grains, k), 0
-        for _ in range(max_steps):
-            centres = keep(_move_centres(grains, _assign(grains, centres, k)))
-            before, cohesion = cohesion, sum(int(row.length) for row in centres.where("rank = 1").collect())
-            if cohesion <= before * (1 + min_gain):
-                break
-        return materialize(_assign(grains, centres, k).drop("closeness"))
+    Each centre starts at one of the heaviest terms. The steps end once one of them lengthens the
+    summed vectors by less than the share ``min_gain``.
+    """
+    context, titles = vectors.sparkSession.sparkContext, vectors.select("show_id", "terms", "weights")
+    masses = postings(vectors).groupBy("term").agg(*named(mass=f"sum(bigint(weight * weight * {_GRAIN}))"))
+    terms = masses.orderBy(F.desc("mass"), "term").limit(max(CENTRE_TERMS, k)).toArrow()["term"].combine_chunks()
+    centres, cohesion = np.eye(k, len(terms)), 0.0
+    for _ in range(max_steps):
+        partial = titles.mapInArrow(_assignment(context.broadcast((terms, centres)), True), "cell bigint, grains bigint")
+        cells = partial.groupBy("cell").agg(*named(grains="sum(grains)")).toArrow()
+        sums = np.zeros(centres.shape)
+        sums.flat[cells["cell"].to_numpy()] = cells["grains"].to_numpy()
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        before, cohesion = cohesion, lengths.sum()
+        if cohesion <= before * (1 + min_gain):
+            break
+    labelled = "show_id string, terms array<string>, weights array<double>, cluster_no int"
+    return materialize(titles.mapInArrow(_assignment(context.broadcast((terms, centres)), False), labelled))
 
 
-def describe_clusters(weights: DataFrame, members: DataFrame, n_terms: int = 5) -> DataFrame:
-    """Add each member's ``similarity`` to its cluster's full centre, and that centre's ``top_terms``."""
-    placed = weights.join(members, "show_id").selectExpr("show_id", "struct(cluster_no, term) AS slot", "weight")
-    sums = materialize(placed.groupBy("slot").agg(*named(sum="sum(weight)", n_titles="count(*)")))
-    terms = sums.select("slot.*", "sum")
+def describe_clusters(members: DataFrame, n_terms: int = 5) -> DataFrame:
+    """Each member's ``similarity`` to its cluster's full centre, and that centre's ``top_terms``."""
+    entries = members.selectExpr("*", "posexplode(terms) AS (place, term)")
+    placed = entries.selectExpr("show_id", "cluster_no", "term", "cluster_no || ' ' || term AS cell", "weights[place] AS weight")
+    cells = materialize(placed.groupBy("cluster_no", "term").agg(*named(sum="sum(weight)", n_titles="count(*)")))
     in_order = f"array_join(sort_array(collect_list(struct(rank, term))).term, {literal(LIST_SEPARATOR)})"
-    leading = top_per_group(terms, ["cluster_no"], [F.desc("sum"), "term"], n_terms)
+    leading = top_per_group(cells, ["cluster_no"], [F.expr("round(sum, 6)").desc(), "term"], n_terms)
     one_row_per_cluster = side_by_side(
-        terms.groupBy("cluster_no").agg(*named(length="sqrt(sum(sum * sum))")),
+        cells.groupBy("cluster_no").agg(*named(length="sqrt(sum(sum * sum))")),
         leading.groupBy("cluster_no").agg(*named(top_terms=in_order)),
         by=["cluster_no"],
     )
     return (
-        salted_join(placed, sums, "slot", size="n_titles", spread_by="show_id")
-        .groupBy("show_id", "slot.cluster_no")
+        lookup_join(placed, cells.selectExpr("cluster_no || ' ' || term AS cell", "sum", "n_titles"), "cell", size="n_titles")
+        .groupBy("show_id", "cluster_no")
         .agg(*named(product="sum(weight * sum)"))
         .join(F.broadcast(one_row_per_cluster), "cluster_no")
         .selectExpr("show_id", "cluster_no", "product / length AS similarity", "top_terms")

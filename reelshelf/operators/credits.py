@@ -7,8 +7,9 @@ from reelshelf.catalog import ACTOR, COUNTRY, DIRECTOR
 from reelshelf.functions.formulas import named, percent
 from reelshelf.operators.analytics import TOP_N
 from reelshelf.operators.ranking import top_per_group
-from reelshelf.operators.skew import salted_join
+from reelshelf.operators.skew import lookup_join
 from reelshelf.sources.store import Store
+from reelshelf.sources.workspace import materialize
 
 
 def top_actors_by_country(store: Store, n: int = TOP_N) -> DataFrame:
@@ -28,6 +29,6 @@ def director_actor_pairs(store: Store, min_titles: int = 2) -> DataFrame:
         .agg(*named(n_titles="count(*)", first_year="min(release_year)", last_year="max(release_year)"))
         .where(f"n_titles >= {min_titles}")
     )
-    careers = directed.groupBy("director_name").agg(*named(n_directed="count(*)"))
-    joined = salted_join(pairs, careers, "director_name", size="n_directed", spread_by="actor_name")
+    careers = materialize(directed.groupBy("director_name").agg(*named(n_directed="count(*)")))
+    joined = lookup_join(pairs, careers, "director_name", size="n_directed")
     return joined.selectExpr(*pairs.columns, f"{percent('n_titles', 'n_directed')} AS pct_of_director")

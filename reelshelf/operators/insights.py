@@ -15,7 +15,7 @@ from reelshelf.functions.formulas import literal, named, one_of, percent, rows_o
 from reelshelf.functions.text import LIST_SEPARATOR
 from reelshelf.operators.analytics import link_counts, movie_runtime_by_decade, yearly_additions
 from reelshelf.operators.combine import side_by_side
-from reelshelf.operators.kpis import display_text
+from reelshelf.operators.kpis import display_text, kpi_values
 from reelshelf.operators.ranking import top
 from reelshelf.operators.statistics import PEAK_YEAR
 from reelshelf.sources.store import Store
@@ -201,7 +201,7 @@ def insight_metrics(store: Store) -> DataFrame:
 
 
 def importance(score: str) -> str:
-    """The formula that rounds a score, halves to even, into 0..100."""
+    """The formula for the whole number in 0..100 nearest to a score, halves to even."""
     return f"int(bround(greatest(0, least(100, {score}))))"
 
 
@@ -246,6 +246,11 @@ def rank_insights(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     )
 
 
+def findings(store: Store, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The ranked findings about a store."""
+    return rank_insights(side_by_side(kpi_values(store), insight_metrics(store)), rules)
+
+
 def key_insights(ranked: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most notable findings."""
     return ranked.where(f"rank <= {n}")

@@ -5,7 +5,7 @@ depends on the number of labels but not on the catalog or its vocabulary.
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ from reelshelf.sources.store import Store
 
 UNRATED = (NOT_RATED, "UR")
 N_FEATURES = 2**14
-SMOOTHING = 0.1
+SMOOTHING = 0.01
+
+# How many words of the description a title's genres together count for when predicting its rating.
+GENRE_WEIGHT = 6
 
 
 def _examples(store: Store, tokens: Column, labels: str, unlabelled_split: str) -> DataFrame:
@@ -42,8 +45,10 @@ def genre_examples(store: Store) -> DataFrame:
 
 
 def rating_examples(store: Store) -> DataFrame:
-    """Titles described by their genres and type, and labelled with their rating."""
-    tokens = F.expr("array_append(transform(genres, genre -> 'genre=' || genre), 'type=' || type)")
+    """Titles described by their genres and the words of their description, and labelled with their rating."""
+    repeats = f"int(ceil({GENRE_WEIGHT} / greatest(size(genres), 1)))"
+    genres = F.expr(f"flatten(array_repeat(transform(genres, genre -> 'genre=' || genre), {repeats}))")
+    tokens = F.concat(genres, F.array_distinct(words("description", STOP_WORDS)))
     return _examples(store, tokens, f"if(NOT {one_of('rating', UNRATED)}, array(rating), array())", "unrated")
 
 
@@ -52,7 +57,9 @@ def predict(examples: DataFrame) -> DataFrame:
 
     ``baseline`` is the most common training label. Without training examples there are no labels.
     """
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES).transform(examples)
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=N_FEATURES).transform(examples)
+    # At unit length a long description neither dominates the training nor makes the model overconfident.
+    hashed = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     training = hashed.where("split = 'train'").selectExpr("features", "explode(labels) AS name")
     targets = hashed.where("split != 'train'")
     indexer = StringIndexer(inputCol="name", outputCol="label").fit(training)

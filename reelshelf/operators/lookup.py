@@ -3,45 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.functions.formulas import named
+from reelshelf.functions.formulas import literal
 from reelshelf.functions.text import strip
 
+FEW_NEEDLES = 200
 GRAM_LENGTHS = (1, 2, 4, 8)
 
 
-def resolve(requests: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``match_kind`` and ``show_id`` to each request for the title its ``query_text`` means.
+def _containing(titles: DataFrame, needles: DataFrame, few_needles: int) -> DataFrame:
+    """Each title with each ``needle`` that its ``folded`` text contains, possibly more than once.
 
-    Case and padding do not matter. An equal title beats one that contains the text, and among
-    those the earliest loaded wins: the shortest ``show_id``, then the least.
-
-    No text is tried against every title. It is filed under its longest middle gram, a title under
-    all its grams, and only the pairs that meet in an equi-join on the gram are compared.
+    A few needles are a constant filter on one scan. Beyond that, a needle is filed under its longest
+    middle gram and a title under all its grams, and only those that meet in an equi-join are compared.
     """
+    first = [row.needle for row in needles.take(few_needles + 1)]
+    if len(first) <= few_needles:
+        constant = f"CAST(array({', '.join(map(literal, first))}) AS array<string>)"
+        return titles.selectExpr("*", f"explode(filter({constant}, needle -> contains(folded, needle))) AS needle")
     lengths = f"array{GRAM_LENGTHS}"
-    typed = requests.withColumn("needle", F.lower(strip("query_text")))
-    needles = (
-        typed.select("needle")
-        .where("needle != ''")
-        .distinct()
-        .selectExpr("needle", f"array_max(filter({lengths}, n -> n <= length(needle))) AS n")
-        .selectExpr("needle", "substring(needle, int((length(needle) - n) / 2) + 1, n) AS gram")
+    filed = needles.selectExpr("needle", f"array_max(filter({lengths}, n -> n <= length(needle))) AS n").selectExpr(
+        "needle", "substring(needle, int((length(needle) - n) / 2) + 1, n) AS gram"
     )
     windows = F.regexp_extract_all("folded", F.lit(f"(?s)(?=(.{{1,{max(GRAM_LENGTHS)}}}))."), 1)
     grams = (
-        titles.groupBy(*named(folded="lower(title)"))
-        .agg(*named(earliest="min(struct(length(show_id) AS size, show_id))"))
-        .select("*", F.explode(F.array_distinct(windows)).alias("window"))
+        titles.select("*", F.explode(F.array_distinct(windows)).alias("window"))
         .selectExpr("*", f"explode({lengths}) AS n")
-        .selectExpr("folded", "earliest", "left(window, n) AS gram")
-    )
-    is_partial = (strip("folded") != F.col("needle")).alias("is_partial")
-    winners = (
-        grams.join(needles, "gram")
-        .where("contains(folded, needle)")
-        .groupBy("needle")
-        .agg(F.min(F.struct(is_partial, "earliest")).alias("winner"))
+        .selectExpr(*titles.columns, "left(window, n) AS gram")
     )
-    kind = "CASE WHEN winner IS NULL THEN 'none' WHEN winner.is_partial THEN 'substring' ELSE 'exact' END"
-    found = typed.join(winners, "needle", "left")
-    return found.selectExpr(*requests.columns, f"{kind} AS match_kind", "winner.earliest.show_id AS show_id")
+    return grams.join(filed, "gram").where("contains(folded, needle)").drop("gram")
+
+
+def resolve(requests: DataFrame, titles: DataFrame, few_needles: int = FEW_NEEDLES) -> DataFrame:
+    """Add ``match_kind`` and ``show_id`` to each request for the title that its ``query_text`` means.
+
+    Case and padding do not matter. An equal title beats one that contains the text, and among
+    those the earliest loaded wins: the shortest ``show_id``, then the least.
+    """
+    typed = requests.withColumn("needle", F.lower(strip("query_text")))
+    needles = typed.select("needle").where("needle != ''").distinct()
+    preference = F.struct((strip("folded") != F.col("needle")).alias("is_partial"), F.length("show_id"), "show_id")
+    candidates = _containing(titles.selectExpr("show_id", "lower(title) AS folded"), needles, few_needles)
+    found = typed.join(candidates.groupBy("needle").agg(F.min(preference).alias("best")), "needle", "left")
+    kind = "CASE WHEN best IS NULL THEN 'none' WHEN best.is_partial THEN 'substring' ELSE 'exact' END"
+    return found.selectExpr(*requests.columns, f"{kind} AS match_kind", "best.show_id AS show_id")

@@ -8,7 +8,7 @@ from reelshelf.functions.formulas import literal, named
 from reelshelf.functions.text import list_items
 from reelshelf.operators.combine import labelled
 from reelshelf.operators.ranking import number_rows
-from reelshelf.operators.skew import salted_join
+from reelshelf.operators.skew import lookup_join
 from reelshelf.sources.store import Store
 from reelshelf.sources.workspace import materialize
 
@@ -36,9 +36,9 @@ def name_table(numbered: DataFrame, attribute: Attribute) -> DataFrame:
 
 
 def link_table(clean: DataFrame, numbered: DataFrame, attribute: Attribute) -> DataFrame:
-    """A link for each distinct item in a title's list. Names such as the placeholder are hot, and are salted."""
+    """A link for each distinct item in a title's list. The placeholder and the big countries are hot keys."""
     mentions = clean.select("show_id", F.explode(F.array_distinct(list_items(attribute.source_column))).alias("name"))
-    links = salted_join(mentions, _of_attribute(numbered, attribute), "name", size="n_titles", spread_by="show_id")
+    links = lookup_join(mentions, _of_attribute(numbered, attribute), "name", size="n_titles")
     return links.selectExpr("show_id", f"name_id AS {attribute.id_column}")
 
 

@@ -17,12 +17,12 @@ _PARTITION = "shiftright(position, 33)"
 def best_row(rows: DataFrame, keys: Sequence[str], precedence: str, highest: bool = False) -> DataFrame:
     """The row with the lowest (or highest) ``precedence`` of each key; null keys are equal.
 
-    This is an aggregate rather than a window, so a hot key leaves each input task as one row.
+    This is an aggregate, so a hot key leaves each input task as one row. It is taken column by
+    column, so those that are not used later are not read. Rows that tie must be equal.
     """
-    others = ", ".join(identifier(column) for column in rows.columns if column not in keys)
-    winner = f"{'max_by' if highest else 'min_by'}(struct({others}), {precedence})"
-    key_columns = [identifier(key) for key in keys]
-    chosen = rows.groupBy(*key_columns).agg(*named(_winner=winner)).select(*key_columns, "_winner.*")
+    choose = "max_by" if highest else "min_by"
+    winner = {column: f"{choose}({identifier(column)}, {precedence})" for column in rows.columns if column not in keys}
+    chosen = rows.groupBy(*map(identifier, keys)).agg(*named(**winner)) if winner else rows.distinct()
     return chosen.selectExpr(*map(identifier, rows.columns))
 
 

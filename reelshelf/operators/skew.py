@@ -1,32 +1,58 @@
-"""Joins that spread hot keys over many tasks and copy nothing for the other keys."""
+"""Joins in which a few keys may hold most of the rows."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 500_000
-MAX_HOT_KEYS = 10_000
+from reelshelf.sources.workspace import materialize
+
+# Together these bound what ``lookup_join`` broadcasts to about 50 MB.
+MAX_HOT_KEYS = 250_000
+MAX_KEY_BYTES = 160
+
 ROWS_PER_TILE = 1_000
+HOT_ROWS = 100_000
 
 
-def salted_join(
-    rows: DataFrame, summary: DataFrame, key: str, size: str, spread_by: str, rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
-    """Inner join of ``rows`` with a stored ``summary``: one row per ``key``, with its row count in ``size``.
+def lookup_join(rows: DataFrame, summary: DataFrame, key: str, size: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Inner join of ``rows`` with a stored ``summary``: a few numbers per ``key``, its row count in ``size``.
+
+    Up to ``max_hot_keys`` of the largest keys are broadcast, so their rows are not shuffled at all.
+    The other keys are joined by a shuffle, and none of them holds more than ``2 / max_hot_keys`` of the rows.
+    """
+    magnitude = f"if(octet_length(string({key})) <= {MAX_KEY_BYTES}, length(bin({size})), 0)"
+    n_keys = dict(summary.groupBy(F.expr(magnitude)).count().collect())
+    least = next(m for m in count(1) if sum(n for other, n in n_keys.items() if other >= m) <= max_hot_keys)
+    hot = F.broadcast(summary.where(f"{magnitude} >= {least}"))
+    if all(m >= least for m in n_keys):
+        return rows.join(hot, key)
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(summary, key))
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that joins the stored ``rows`` to a few numbers per ``key``, for use in a loop.
 
-    The rows of a hot key are dealt over shards by a hash of ``spread_by``, and its summary row is
-    repeated once per shard. Only the ``MAX_HOT_KEYS`` largest keys are broadcast for this, which
-    leaves no unsplit key with more than ``1 / MAX_HOT_KEYS`` of the rows.
+    The rows are partitioned, sorted and cached once, so that only the numbers are shuffled each time.
+    Keys with more than ``hot_rows`` rows, at most ``MAX_HOT_KEYS`` of them, stay where they are and
+    have their numbers broadcast. What a lost executor had cached is rebuilt from the stored rows.
     """
-    oversized = summary.where(f"{size} > {rows_per_shard}")
-    if oversized.isEmpty():
-        return rows.join(summary, key)
-    largest = oversized.orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(largest.selectExpr(key, f"ceil({size} / {rows_per_shard}) AS _shards"))
-    one_shard = F.expr(f"coalesce(pmod(xxhash64({spread_by}), _shards), 0)")
-    every_shard = F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))")
-    dealt = rows.join(hot, key, "left").withColumn("_shard", one_shard).drop("_shards")
-    repeated = summary.join(hot, key, "left").withColumn("_shard", every_shard).drop("_shards")
-    return dealt.join(repeated, [key, "_shard"]).drop("_shard")
+    hot = rows.groupBy(key).count().where(f"count > {max(hot_rows, rows.count() // MAX_HOT_KEYS)}").select(key)
+    hot = None if hot.isEmpty() else F.broadcast(materialize(hot))
+    cold = rows if hot is None else rows.join(hot, key, "left_anti")
+    cold = cold.repartition(key).sortWithinPartitions(key).persist()
+
+    def join(numbers: DataFrame) -> DataFrame:
+        joined = cold.join(numbers.hint("merge"), key)
+        return joined if hot is None else joined.unionByName(rows.join(F.broadcast(numbers.join(hot, key)), key))
+
+    try:
+        yield join
+    finally:
+        cold.unpersist()
 
 
 def tiled_join(

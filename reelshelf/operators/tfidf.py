@@ -1,4 +1,4 @@
-"""TF-IDF as tables: a vocabulary with one row per term, and weights with one row per document and term.
+"""TF-IDF as tables: a vocabulary with one row per term, and one sparse vector per document.
 
 A document is a row with a ``text`` column; its other columns identify it and are carried along.
 The vocabulary grows with the catalog, so it stays a table and is joined, never collected.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelshelf.functions.formulas import named
 from reelshelf.functions.text import with_pairs, words
 from reelshelf.operators.ranking import top_per_group
-from reelshelf.operators.skew import salted_join
+from reelshelf.operators.skew import lookup_join
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.workspace import materialize, scratch
 
@@ -41,13 +41,29 @@ class Analyzer:
     min_df: int = 2
     stop_words: Sequence[str] = STOP_WORDS
 
+    def _terms(self, documents: DataFrame) -> DataFrame:
+        """The documents with an array of ``terms`` in place of their text."""
+        tokens = documents.withColumn("terms", words("text", self.stop_words)).drop("text")
+        return tokens.withColumn("terms", with_pairs("terms")) if self.pairs else tokens
+
+    def distinct_terms(self, documents: DataFrame) -> DataFrame:
+        """Each document with each ``term`` that it has."""
+        return self._terms(documents).selectExpr("* EXCEPT (terms)", "explode(array_distinct(terms)) AS term")
+
     def term_counts(self, documents: DataFrame) -> DataFrame:
-        """How often (``tf``) each document has each ``term``."""
-        keys = [column for column in documents.columns if column != "text"]
-        tokens = documents.select(*keys, words("text", self.stop_words).alias("tokens"))
-        # An outer explode keeps the optimizer from splitting each text again just to see whether it is empty.
-        terms = tokens.select(*keys, F.explode_outer(with_pairs("tokens") if self.pairs else "tokens").alias("term"))
-        return terms.where("term IS NOT NULL").groupBy(*keys, "term").agg(*named(tf="count(*)"))
+        """How often (``tf``) each document has each ``term``.
+
+        A document's terms are sorted within its row and equal ones counted as a run. Exploding and
+        grouping them instead would hash every word of the catalog twice, and takes far longer.
+        """
+        starts = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
+        run = "(stop, i) -> struct(terms[stop - 1] AS term, bigint(stop - starts[i]) AS tf)"
+        return (
+            self._terms(documents)
+            .withColumn("terms", F.sort_array("terms"))
+            .selectExpr("*", f"{starts} AS starts")
+            .selectExpr("* EXCEPT (terms, starts)", f"inline(transform(slice(starts, 2, size(starts)), {run}))")
+        )
 
 
 @dataclass(frozen=True)
@@ -75,27 +91,47 @@ class Vocabulary:
         return cls(analyzer, folder.read("vocabulary"))
 
     def weigh(self, counts: DataFrame) -> DataFrame:
-        """Keep the known terms of ``term_counts``, with their ``df`` and a ``weight`` of unit length per document."""
-        document = counts.columns[0]
+        """One vector of unit length per document in ``term_counts`` that has a known term.
+
+        A vector is the parallel arrays ``terms, tfs, dfs, weights``, from the rarest term to the most common.
+        """
+        keys = [column for column in counts.columns if column not in ("term", "tf")]
         frequency = "1 + ln(tf)" if self.analyzer.sublinear else "tf"
-        known = salted_join(counts, self.terms, "term", size="df", spread_by=document)
-        unit_length = f"raw / sqrt(sum(raw * raw) OVER (PARTITION BY {document})) AS weight"
-        return known.selectExpr("*", f"({frequency}) * idf AS raw").selectExpr(*counts.columns, "df", unit_length)
+        return (
+            lookup_join(counts, self.terms, "term", size="df")
+            .repartition(keys[0])
+            .groupBy(*keys)
+            .agg(*named(entries=f"sort_array(collect_list(struct(df, term, tf, ({frequency}) * idf AS raw)))"))
+            .selectExpr("*", "sqrt(aggregate(entries.raw, 0D, (sum, raw) -> sum + raw * raw)) AS length")
+            .select(
+                *keys,
+                *named(terms="entries.term", tfs="entries.tf", dfs="entries.df"),
+                *named(weights="zip_with(entries.raw, array_repeat(length, size(entries)), (raw, length) -> raw / length)"),
+            )
+        )
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Place new documents in the term space without changing it."""
-        return self.weigh(self.analyzer.term_counts(documents))
+        return self.weigh(materialize(self.analyzer.term_counts(documents)))
+
+
+def postings(vectors: DataFrame) -> DataFrame:
+    """Vectors as one row per document and term, with ``term, tf, df, weight``."""
+    keys = [column for column in vectors.columns if column not in ("terms", "tfs", "dfs", "weights")]
+    # An outer explode keeps the optimizer from computing each vector a second time to see whether it is empty.
+    entries = vectors.selectExpr("*", "posexplode_outer(terms) AS (place, term)")
+    return entries.selectExpr(*keys, "term", "tfs[place] AS tf", "dfs[place] AS df", "weights[place] AS weight")
 
 
 @dataclass(frozen=True)
 class TextIndex:
-    """A vocabulary and the titles' ``weights``: ``show_id, type, term, tf, df, weight``.
+    """A vocabulary, and ``vectors`` with the ``show_id`` and ``type`` of each title.
 
-    The type rides along, at almost no cost in Parquet, so that filtering by it needs no join.
+    The type rides along so that filtering by it needs no join.
     """
 
     vocabulary: Vocabulary
-    weights: DataFrame
+    vectors: DataFrame
 
     @classmethod
     def fit(cls, documents: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder) -> "TextIndex":
@@ -103,30 +139,29 @@ class TextIndex:
         with scratch(folder.spark) as keep:
             counts = keep(analyzer.term_counts(documents))
             vocabulary = Vocabulary.fit(counts, n_documents, analyzer, folder)
-            return cls(vocabulary, folder.write("weights", vocabulary.weigh(counts)))
+            return cls(vocabulary, folder.write("vectors", vocabulary.weigh(counts)))
 
     @classmethod
     def load(cls, folder: TableFolder) -> "TextIndex":
-        return cls(Vocabulary.load(folder), folder.read("weights"))
-
-    def hits(self, probes: DataFrame) -> DataFrame:
-        """One row per probe term and title that has it and, unless ``wanted_type`` is null, is of that type."""
-        return self.weights.join(probes, "term").where("wanted_type IS NULL OR type = wanted_type")
+        return cls(Vocabulary.load(folder), folder.read("vectors"))
 
     def nearest(self, probes: DataFrame) -> DataFrame:
-        """``probe_id, seed_show_id, rank, show_id, cosine`` for the exactly nearest titles of each probe.
+        """``probe_id, rank, show_id, cosine`` for the exactly nearest titles of each of the stored ``probes``.
 
-        ``probes`` has a row per term: ``probe_id, top_n, wanted_type, seed_show_id, term, probe_weight``.
-        A probe's seed title, if it has one, is no candidate. Only titles that share a term are scored.
+        A probe is a vector with ``probe_id``, ``top_n``, and a ``wanted_type`` and a ``seed_show_id`` that may
+        be null. Its candidates are the titles of that type, other than the seed, that share a term with it.
         """
-        probes = materialize(probes.where("top_n > 0"))
+        probe_terms = postings(probes.where("top_n > 0")).selectExpr(
+            "probe_id", "top_n", "wanted_type", "seed_show_id", "term", "weight AS probe_weight"
+        )
+        most_wanted = probes.agg(F.max("top_n")).first()[0] or 0
         cosines = (
-            self.hits(probes)
-            .where("NOT show_id <=> seed_show_id")
-            .groupBy("probe_id", "seed_show_id", "top_n", "show_id")
+            postings(self.vectors)
+            .join(probe_terms, "term")
+            .where("(wanted_type IS NULL OR type = wanted_type) AND NOT show_id <=> seed_show_id")
+            .groupBy("probe_id", "top_n", "show_id")
             .agg(*named(cosine="sum(weight * probe_weight)"))
         )
-        most_wanted = probes.agg(F.max("top_n")).first()[0] or 0
         # Rounding keeps the order of summation from reordering equal cosines.
         best = top_per_group(cosines, ["probe_id"], [F.expr("rint(cosine * 1e9)").desc(), "show_id"], most_wanted)
-        return best.where("rank <= top_n").select("probe_id", "seed_show_id", "rank", "show_id", "cosine")
+        return best.where("rank <= top_n").select("probe_id", "rank", "show_id", "cosine")

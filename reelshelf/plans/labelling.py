@@ -27,6 +27,6 @@ def suggest_genres(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn maturity ratings from genres and type, and propose one for the unrated and the held-out titles."""
+    """Learn maturity ratings from genres and descriptions, and propose one for the unrated and the held-out titles."""
     examples = labelling.rating_examples(Store.read(spark, data_dir))
     return _publish_predictions(examples, output(spark, out_dir, "ratings"), "predicted_rating")

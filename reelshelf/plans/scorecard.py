@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import insights, kpis
 from reelshelf.operators.analytics import yearly_additions
-from reelshelf.operators.combine import side_by_side
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import read_titles
 from reelshelf.sources.versions import output
@@ -55,9 +54,8 @@ def insight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_insights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word and rank the findings about the catalog, and publish the key ones and all of them by category."""
-    store = Store.read(spark, data_dir)
-    metrics = side_by_side(kpis.kpi_values(store), insights.insight_metrics(store))
+    findings = insights.findings(Store.read(spark, data_dir))
     with output(spark, out_dir, "insights").new() as version:
-        ranked = version.write("by_category", insights.insights_by_category(insights.rank_insights(metrics)))
+        ranked = version.write("by_category", insights.insights_by_category(findings))
         version.write("key_insights", insights.key_insights(ranked))
     return ranked.drop("category_no", "evidence")

@@ -7,7 +7,7 @@ no index there yet, or none is named, they fit one first.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import search
-from reelshelf.operators.tfidf import TextIndex
+from reelshelf.operators.tfidf import TextIndex, postings
 from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import read_requests
@@ -26,14 +26,14 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextInd
 
 def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the index of words and word pairs over each title's text and metadata."""
-    return _fit(spark, data_dir, out_dir).weights.drop("type")
+    return postings(_fit(spark, data_dir, out_dir).vectors.drop("type"))
 
 
 def search_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None) -> DataFrame:
     """Answer each free-text request with the most relevant titles, and export the answers as CSV."""
-    store, requests = Store.read(spark, data_dir), read_requests(spark, data_dir, "search")
+    hits = search.best_hits(_index(spark, data_dir, index_dir), read_requests(spark, data_dir, "search"))
     with output(spark, out_dir, "search").new() as version:
-        answers = version.write("results", search.results(_index(spark, data_dir, index_dir), store, requests))
+        answers = version.write("results", search.describe(Store.read(spark, data_dir), hits))
         write_csv(answers.orderBy("request_id", "rank"), f"{version.path}/results.csv")
     return answers
 
@@ -41,4 +41,10 @@ def search_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def search_facets(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Break down all hits of each search by type, rating and genre, so that they can be narrowed."""
     store, requests = Store.read(spark, data_dir), read_requests(spark, data_dir, "search")
-    return search.facets(_index(spark, data_dir, index_dir), store, requests)
+    return search.facets(store, search.all_hits(store, requests, _index(spark, data_dir, index_dir) if index_dir else None))
+
+
+def vectorize_query(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Show which terms of each search request the index knows and what they weigh, to explain its results."""
+    queries = read_requests(spark, data_dir, "search").selectExpr("request_id", "query_text AS text")
+    return postings(_index(spark, data_dir, index_dir).vocabulary.vectorize(queries))

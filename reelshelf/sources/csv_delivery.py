@@ -7,10 +7,9 @@ its text for the supplier, and is judged the same in a batch and in a stream.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA, TEXT, schema
+from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA
 from reelshelf.functions.formulas import literal, named, one_of
 from reelshelf.sources import files
-from reelshelf.sources.csv_tables import DIALECT
 from reelshelf.sources.workspace import materialize
 
 # What suppliers write for a missing value.
@@ -98,25 +97,32 @@ def _records_of_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _unquoted(field: str) -> str:
+    return f"""if(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Give each record its ``outcome``: accepted, rejected or skipped.
 
     Accepted records have the twelve typed columns; rejected ones a ``reason`` and their ``record_text``.
+    Fields are cut out by a pattern, because ``from_csv`` cannot tell too few fields from too many
+    and alters some control characters.
     """
     shape = f"""
         CASE WHEN record_text RLIKE {literal(_EMPTY_OR_HEADER)} THEN 'skipped'
              WHEN record_text RLIKE {literal(_FITS_SCHEMA)} THEN 'fits'
              WHEN record_text RLIKE {literal(_WELL_QUOTED)} THEN 'too_many_fields'
              ELSE 'broken_quoting' END"""
-    as_text = schema(**dict.fromkeys(RAW_SCHEMA.names, TEXT)).simpleString()
-    split = records.select("*", *named(shape=shape), F.from_csv("record_text", as_text, DIALECT).alias("fields"))
-    values = {name: f"if({one_of('fields.' + name, NULL_WORDS)}, NULL, fields.{name})" for name in RAW_SCHEMA.names}
-    typed = {field.name: f"try_cast({values[field.name]} AS {field.dataType.simpleString()})" for field in RAW_SCHEMA}
+    split = records.select("*", *named(shape=shape, fields=f"regexp_extract_all(',' || record_text, {literal(f',({_FIELD})')})"))
+    texts = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(RAW_SCHEMA.names)}
+    values = {name: f"if({one_of(name, NULL_WORDS)}, NULL, {name})" for name in RAW_SCHEMA.names}
+    typed = {**values, "release_year": "try_cast(release_year AS int)"}
     reason = f"""
         CASE WHEN shape = 'skipped' THEN NULL
              WHEN shape != 'fits' THEN shape
              WHEN {values["release_year"]} IS NOT NULL AND {typed["release_year"]} IS NULL THEN 'bad_release_year' END"""
-    return split.select("record_no", "file_name", "record_text", "shape", *named(**typed, reason=reason)).selectExpr(
+    kept = (*RECORD_SCHEMA.names, "shape")
+    return split.select(*kept, *named(**texts)).select(*kept, *named(**typed, reason=reason)).selectExpr(
         "record_no",
         "file_name",
         *RAW_SCHEMA.names,

@@ -7,23 +7,29 @@ from pyspark.sql.types import StructType
 
 # Quotes are doubled, backslashes are ordinary and padding is kept. Spark's defaults differ in all three.
 DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    "header": True,
     "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 
+# Null is written as nothing and empty text as "". The reader keeps them apart only if its word for null
+# is something else again, so it is given Unicode noncharacters.
+_NO_WORD = "\U0010fffe\U0010ffff"
+
 # A file with line breaks inside its fields is read by a single task, so files are kept small.
 RECORDS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, with a subfolder per value of ``partition_by``."""
-    writer = rows.write.options(**DIALECT, header=True, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.save(path, format="csv", partitionBy=list(partition_by) or None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A record that does not fit the schema is an error."""
-    options = {**DIALECT, "header": True, "lineSep": "\n", "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=_NO_WORD, mode="FAILFAST").csv(path)

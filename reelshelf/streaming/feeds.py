@@ -22,6 +22,7 @@ from reelshelf.sources.workspace import scratch
 from reelshelf.streaming import sinks
 
 _TALLIES = ("n_records", "n_accepted", "n_rejected", "n_skipped", "n_undated")
+_ANSWER = schema(request_id=LONG, rank=INT, show_id=TEXT, title=TEXT, score=DoubleType())
 
 
 @dataclass(frozen=True)
@@ -138,10 +139,9 @@ class SearchAnswers:
 
     def start(self, index: TextIndex, titles: DataFrame, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         def answer(batch: DataFrame, version: TableFolder) -> None:
-            version.write("answers", search.best_hits(index, titles, batch))
+            version.write("answers", titles.join(search.best_hits(index, batch), "show_id").select(*_ANSWER.names))
 
         return sinks.start(requests.where("page = 'search'"), self.target, answer, interval)
 
     def read(self) -> DataFrame:
-        shape = schema(request_id=LONG, rank=INT, show_id=TEXT, title=TEXT, score=DoubleType())
-        return sinks.read_appended(self.target, "answers", shape)
+        return sinks.read_appended(self.target, "answers", _ANSWER)

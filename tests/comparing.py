@@ -1,11 +1,14 @@
 """Holding a DataFrame to the result of a DuckDB query."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from reelshelf.definitions import sql_definition
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -43,3 +46,22 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     columns = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows([tuple(row) for row in result.collect()], connection.execute(sql).fetchall())
+
+
+def defined_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    return connect(data_dir).execute(sql_definition(name)).fetchall()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def exported_rows(out_dir: Path, export: str) -> list[dict]:
+    """The records of a CSV export in the only version under ``out_dir``, in the order of its files."""
+    rows = []
+    for part in sorted(out_dir.glob(f"*/{export}/*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
