@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
-import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -30,12 +30,19 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """One option per optional parameter of the job, of the type of its default."""
+def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
+    """An argument for each further parameter of the job; those with a default become options."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        default = parameter.default
-        kind = {"nargs": "*"} if isinstance(default, tuple) else {"type": str if default is None else type(default)}
-        parser.add_argument("--" + name.replace("_", "-"), default=default, help=f"default: {json.dumps(default)}", **kind)
+        if parameter.default is parameter.empty:
+            parser.add_argument(name)
+            continue
+        value_type = (*get_args(parameter.annotation), parameter.annotation)[0]
+        if value_type is bool:
+            kind = {"action": "store_true"}
+        else:
+            kind = {"type": value_type, "nargs": "*" if isinstance(parameter.default, tuple) else None}
+        option = "--" + name.replace("_", "-")
+        parser.add_argument(option, default=parameter.default, help="default: %(default)r", **kind)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -45,8 +52,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new folder, as CSV if it ends in .csv")
-        _add_options(command, job)
+        command.add_argument("--save", metavar="PATH", help="a new folder for the result: CSV if named *.csv")
+        _add_arguments(command, job)
     return parser
 
 

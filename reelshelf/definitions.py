@@ -20,7 +20,8 @@ def _statement(name: str) -> str:
 
 def _with_uses(name: str) -> list[str]:
     """The statements that ``name`` builds on, each after those it needs, and then ``name``."""
-    uses = [used for line in re.findall(r"^-- uses: (.+)$", _statement(name), re.MULTILINE) for used in line.split(", ")]
+    line = re.search(r"^-- uses: (.+)$", _statement(name), re.MULTILINE)
+    uses = line.group(1).split(", ") if line else []
     return list(dict.fromkeys([*(step for used in uses for step in _with_uses(used)), name]))
 
 

@@ -27,7 +27,13 @@ def literal(text: str) -> str:
 
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` is among the text ``choices``."""
-    return f"{value} IN ({', '.join(map(literal, choices))})"
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """``texts`` as a constant array."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
 
 
 def rows_of(rows: Iterable[dict[str, str]]) -> str:

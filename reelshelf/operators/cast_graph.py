@@ -56,9 +56,11 @@ def components(store: Store) -> DataFrame:
     """Each credited actor's ``component_id``, the lowest id they are connected to, and ``component_size``."""
     edges = known_credits(store).selectExpr("'t' || show_id AS a", "string(actor_id) AS b")
     with scratch(edges.sparkSession) as keep:
-        members = connected_groups(edges, keep).where("node NOT LIKE 't%'").selectExpr("bigint(node) AS actor_id", "root")
+        actors = connected_groups(edges, keep).where("node NOT LIKE 't%'")
+        members = actors.selectExpr("bigint(node) AS actor_id", "root")
         groups = keep(members.groupBy("root").agg(*named(component_id="min(actor_id)", component_size="count(*)")))
-        return _with_actor_names(store, materialize(lookup_join(members, groups, "root", size="component_size").drop("root")))
+        described = materialize(lookup_join(members, groups, "root", size="component_size").drop("root"))
+    return _with_actor_names(store, described)
 
 
 def _nearest(*reached: DataFrame) -> DataFrame:
@@ -103,6 +105,8 @@ def influence(store: Store, damping: float = 0.85, tolerance: float = 0.01, hot_
     if not 0 < damping < 1 or tolerance < 1e-9:
         raise ValueError("The damping must lie between 0 and 1, and the tolerance must be at least 1e-9.")
     base = f"{1 - damping}D"
+    residual = f"{base} + {damping}D * sum(share) - max(score)"
+    bounds = f"max(abs(residual) / n_titles) / {base}", "min(score / n_titles)"
     with _network(store, hot_rows) as network:
         mean_titles = network.actors.selectExpr("coalesce(avg(n_titles), 1)").first()[0]
         state = network.actors.selectExpr("*", f"{base} + {damping / mean_titles}D * n_titles AS score", "0D AS stride")
@@ -110,8 +114,8 @@ def influence(store: Store, damping: float = 0.85, tolerance: float = 0.01, hot_
         for momentum, gain in _chebyshev_factors(damping):
             shares = network.from_actors(state).groupBy("show_id").agg(*named(share="avg(score / n_titles)"))
             received = stack([network.from_titles(shares).drop("show_id"), state]).groupBy("actor_id")
-            checked = checkpoint(received.agg(*named(**carried, residual=f"{base} + {damping}D * sum(share) - max(score)")))
-            error, least = checked.selectExpr(f"max(abs(residual) / n_titles) / {base}", "min(score / n_titles)").first()
+            checked = checkpoint(received.agg(*named(**carried, residual=residual)))
+            error, least = checked.selectExpr(*bounds).first()
             # Adding the residual is one more plain pass for free, which shrinks the error by the damping.
             if error is None or damping * error <= tolerance * (least - error):
                 break

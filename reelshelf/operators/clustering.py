@@ -6,53 +6,25 @@ makes each step one pass without a shuffle of titles. Weights are summed as whol
 the grouping does not depend on how the input is partitioned. The final centres are full and exact.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import literal, named
 from reelshelf.functions.text import LIST_SEPARATOR
+from reelshelf.operators import kernels
 from reelshelf.operators.combine import side_by_side
 from reelshelf.operators.ranking import top_per_group
 from reelshelf.operators.skew import lookup_join
 from reelshelf.operators.tfidf import postings
 from reelshelf.sources.workspace import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
 CENTRE_TERMS = 4_096
 _GRAIN = 10_000
 
 
-def _assignment(model: Broadcast, sums_only: bool) -> Callable[[Batches], Batches]:
-    """The function that gives each title its nearest centre, or else sums up the titles nearest to each."""
-
-    def assign(batches: Batches) -> Batches:
-        terms, centres = model.value
-        sums = np.zeros(centres.shape, np.int64)
-        for batch in batches:
-            places = pc.index_in(batch["terms"].flatten(), terms).fill_null(-1).to_numpy()
-            known = places >= 0
-            titles = batch["terms"].value_parent_indices().to_numpy()[known]
-            places, weights = places[known], batch["weights"].flatten().to_numpy()[known]
-            cosines = np.array([np.bincount(titles, weights * centre[places], len(batch)) for centre in centres])
-            nearest = cosines.argmax(axis=0)
-            if sums_only:
-                near_any = (cosines.max(axis=0) > 0)[titles]
-                np.add.at(sums, (nearest[titles], places), np.rint(weights * _GRAIN).astype(np.int64) * near_any)
-            else:
-                yield batch.append_column("cluster_no", pa.array(nearest, pa.int32()))
-        if sums_only:
-            yield pa.record_batch({"cell": np.flatnonzero(sums), "grains": sums[sums != 0]})
-
-    return assign
-
-
 def assign_clusters(vectors: DataFrame, k: int = 20, max_steps: int = 20, min_gain: float = 0.01) -> DataFrame:
     """The titles' ``show_id, terms, weights`` with a ``cluster_no`` below ``k``.
 
@@ -64,8 +36,9 @@ def assign_clusters(vectors: DataFrame, k: int = 20, max_steps: int = 20, min_ga
     terms = masses.orderBy(F.desc("mass"), "term").limit(max(CENTRE_TERMS, k)).toArrow()["term"].combine_chunks()
     centres, cohesion = np.eye(k, len(terms)), 0.0
     for _ in range(max_steps):
-        partial = titles.mapInArrow(_assignment(context.broadcast((terms, centres)), True), "cell bigint, grains bigint")
-        cells = partial.groupBy("cell").agg(*named(grains="sum(grains)")).toArrow()
+        add_up = partial(kernels.sum_by_centre, context.broadcast((terms, centres)), _GRAIN)
+        per_task = titles.mapInArrow(add_up, "cell bigint, grains bigint")
+        cells = per_task.groupBy("cell").agg(*named(grains="sum(grains)")).toArrow()
         sums = np.zeros(centres.shape)
         sums.flat[cells["cell"].to_numpy()] = cells["grains"].to_numpy()
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -74,13 +47,15 @@ def assign_clusters(vectors: DataFrame, k: int = 20, max_steps: int = 20, min_ga
         if cohesion <= before * (1 + min_gain):
             break
     labelled = "show_id string, terms array<string>, weights array<double>, cluster_no int"
-    return materialize(titles.mapInArrow(_assignment(context.broadcast((terms, centres)), False), labelled))
+    label = partial(kernels.label_with_centre, context.broadcast((terms, centres)))
+    return materialize(titles.mapInArrow(label, labelled))
 
 
 def describe_clusters(members: DataFrame, n_terms: int = 5) -> DataFrame:
     """Each member's ``similarity`` to its cluster's full centre, and that centre's ``top_terms``."""
     entries = members.selectExpr("*", "posexplode(terms) AS (place, term)")
-    placed = entries.selectExpr("show_id", "cluster_no", "term", "cluster_no || ' ' || term AS cell", "weights[place] AS weight")
+    cell = "cluster_no || ' ' || term AS cell"
+    placed = entries.selectExpr("show_id", "cluster_no", "term", cell, "weights[place] AS weight")
     cells = materialize(placed.groupBy("cluster_no", "term").agg(*named(sum="sum(weight)", n_titles="count(*)")))
     in_order = f"array_join(sort_array(collect_list(struct(rank, term))).term, {literal(LIST_SEPARATOR)})"
     leading = top_per_group(cells, ["cluster_no"], [F.expr("round(sum, 6)").desc(), "term"], n_terms)
@@ -90,7 +65,7 @@ def describe_clusters(members: DataFrame, n_terms: int = 5) -> DataFrame:
         by=["cluster_no"],
     )
     return (
-        lookup_join(placed, cells.selectExpr("cluster_no || ' ' || term AS cell", "sum", "n_titles"), "cell", size="n_titles")
+        lookup_join(placed, cells.selectExpr(cell, "sum", "n_titles"), "cell", size="n_titles")
         .groupBy("show_id", "cluster_no")
         .agg(*named(product="sum(weight * sum)"))
         .join(F.broadcast(one_row_per_cluster), "cluster_no")

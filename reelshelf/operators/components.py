@@ -8,53 +8,21 @@ after a node drawn by lot, anew in each step, so that even a long chain shrinks
 The result does not depend on how edges are dealt to tasks, so a hub's edges can be split freely.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelshelf.functions.formulas import named
+from reelshelf.operators import kernels
 from reelshelf.sources.workspace import Keep
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def _local_merge() -> Callable[[Batches], Batches]:
-    """The function that gives each end of one partition's edges the node of least lot it is connected to there."""
-
-    def merge(batches: Batches) -> Batches:
-        batches = list(batches)
-        if not batches:
-            return
-        edges = pa.Table.from_batches(batches)
-        ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
-        lots = np.empty(len(ends.dictionary), np.int64)
-        lots[ends.indices.to_numpy()] = np.append(edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy())
-        by_lot = np.argsort(lots)
-        nodes = ends.dictionary.take(by_lot)
-        a, b = np.argsort(by_lot)[ends.indices.to_numpy()].reshape(2, -1)
-
-        # Hang each root under the least root beside it, then point every node at its root again.
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-    return merge
-
 
 def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
     """``node, root`` for the ends of ``edges`` (``a, b``); exactly the connected nodes have the same root."""
     kind = edges.schema["a"].dataType.simpleString()
     steps = []
     while not steps or not edges.isEmpty():
-        drawn = edges.hint("rebalance", "a").selectExpr("*", *(f"xxhash64({end}, {len(steps)}) AS lot_{end}" for end in "ab"))
-        merged = drawn.mapInArrow(_local_merge(), f"node {kind}, root {kind}")
+        lots = named(lot_a=f"xxhash64(a, {len(steps)})", lot_b=f"xxhash64(b, {len(steps)})")
+        drawn = edges.hint("rebalance", "a").select("*", *lots)
+        merged = drawn.mapInArrow(kernels.merge_connected, f"node {kind}, root {kind}")
         # A node has at most one root per task, which bounds these sets.
         seen = keep(merged.groupBy("node").agg(*named(roots="sort_array(collect_set(root))")))
         steps.append(seen.selectExpr("node", "roots[0] AS root"))

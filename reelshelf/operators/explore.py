@@ -66,20 +66,24 @@ def matches(titles: DataFrame, requests: DataFrame) -> DataFrame:
     Titles are not tried against every request. A request is filed under the values of its most
     selective filter, a title under each value it has, and the two meet in an equi-join; only a
     request that chooses no values meets all titles. Where a pair shares several values, the
-    least one stands for it, so no shuffle is needed to remove repeats.
+    first one stands for it, so no shuffle is needed to remove repeats.
     """
     anything = "array('')"
     chosen, owned = zip(*CHOICES, (anything, anything))
     first_in_use = " ".join(f"WHEN array_size({values}) > 0 THEN {number}" for number, values in enumerate(chosen))
-    filed_requests = requests.selectExpr("*", f"CASE {first_in_use} END AS filter_no").selectExpr(
-        "*", f"explode(array_distinct(array({', '.join(chosen)})[filter_no])) AS value"
+    filed_requests = (
+        requests.selectExpr("*", f"CASE {first_in_use} END AS filter_no")
+        .selectExpr("*", f"array_distinct(array({', '.join(chosen)})[filter_no]) AS chosen")
+        .selectExpr("*", "explode(chosen) AS value")
     )
-    filed_titles = titles.selectExpr("*", f"posexplode(array({', '.join(owned)})) AS (filter_no, owned)").selectExpr(
-        "*", "posexplode(owned) AS (place, value)"
+    by_filter = titles.selectExpr("*", f"posexplode(array({', '.join(owned)})) AS (filter_no, owned)")
+    filed_titles = by_filter.selectExpr("*", "posexplode(owned) AS (place, value)")
+    return (
+        filed_titles.join(filed_requests, ["filter_no", "value"])
+        .where(PASSES)
+        .where("place = 0 OR arrays_overlap(slice(owned, 1, place), chosen) IS NOT TRUE")
+        .selectExpr("request_id", *titles.columns)
     )
-    earlier_value_chosen = f"place > 0 AND arrays_overlap(slice(owned, 1, place), array({', '.join(chosen)})[filter_no])"
-    met = filed_titles.join(filed_requests, ["filter_no", "value"])
-    return met.where(f"{PASSES} AND ({earlier_value_chosen}) IS NOT TRUE").selectExpr("request_id", *titles.columns)
 
 
 def match_counts(store: Store, requests: DataFrame) -> DataFrame:
@@ -129,13 +133,13 @@ def title_options(titles: DataFrame) -> DataFrame:
 def facet_options(store: Store) -> DataFrame:
     """What the filters offer: the year bounds, ratings and genres by name, and countries by size."""
     titles = store.titles
-    bounds = rows_of({"facet": f"'year_{end}'", "option_value": f"string({end}(release_year))"} for end in ("min", "max"))
+    bounds = [{"facet": f"'year_{end}'", "option_value": f"string({end}(release_year))"} for end in ("min", "max")]
     lists = {
         "rating": titles.selectExpr("rating AS option_value").distinct(),
         "genre": link_counts(store, GENRE).selectExpr("genre_name AS option_value"),
         "country": link_counts(store, COUNTRY, known_only=True).toDF("option_value", "n_titles"),
     }
-    options = stack([titles.selectExpr(bounds), labelled("facet", lists)]).where("option_value IS NOT NULL")
+    options = stack([titles.selectExpr(rows_of(bounds)), labelled("facet", lists)]).where("option_value IS NOT NULL")
     place = "row_number() OVER (PARTITION BY facet ORDER BY n_titles DESC, option_value) AS option_no"
     return options.selectExpr("facet", place, "option_value")
 

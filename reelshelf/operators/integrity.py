@@ -21,9 +21,10 @@ def table_counts(store: Store, name: str = "n_rows") -> DataFrame:
 def _dangling(links: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Count the links whose ``key`` is not in ``parent``. They are counted per key first, so no key is hot."""
     per_key = links.groupBy(key).agg(*named(n="count(*)"))
-    return per_key.join(parent.selectExpr(key, "true AS found"), key, "left").agg(
-        *named(n_links=total("n"), n_orphans=total("n", where="found IS NULL"), n_missing_keys="count_if(found IS NULL)")
-    )
+    looked_up = per_key.join(parent.selectExpr(key, "true AS found"), key, "left")
+    missing = "found IS NULL"
+    figures = named(n_links=total("n"), n_orphans=total("n", where=missing), n_missing_keys=f"count_if({missing})")
+    return looked_up.agg(*figures)
 
 
 def foreign_key_report(store: Store) -> DataFrame:
@@ -42,6 +43,11 @@ def sound_links(store: Store, attribute: Attribute) -> DataFrame:
     return with_name.join(store.titles, "show_id", "left_semi").select("show_id", attribute.id_column)
 
 
+def without_orphans(store: Store) -> Store:
+    """The store without the links that point to a missing title or name."""
+    return store.replace({attribute.link_table: sound_links(store, attribute) for attribute in ATTRIBUTES})
+
+
 def verify(store: Store) -> DataFrame:
     """``table_name, n_rows, n_orphans``: each table's size, and its rows that lack a title or a name."""
     sound = {a.link_table: sound_links(store, a).agg(*named(n_sound="count(*)")) for a in ATTRIBUTES}

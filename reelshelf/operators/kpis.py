@@ -120,7 +120,8 @@ def growth(yearly: DataFrame, growth_start: int = GROWTH_START) -> DataFrame:
             span="latest_year - start_year",
         ),
     )
-    change, compounded = percent("latest - previous", "previous"), "100 * (pow(latest / added[start_year], 1 / span) - 1)"
+    change = percent("latest - previous", "previous")
+    compounded = "100 * (pow(latest / added[start_year], 1 / span) - 1)"
     return counts.selectExpr(
         "latest_year",
         "latest AS added_latest_year",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.functions.formulas import literal
+from reelshelf.functions.formulas import text_array
 from reelshelf.functions.text import strip
 
 FEW_NEEDLES = 200
@@ -18,8 +18,8 @@ def _containing(titles: DataFrame, needles: DataFrame, few_needles: int) -> Data
     """
     first = [row.needle for row in needles.take(few_needles + 1)]
     if len(first) <= few_needles:
-        constant = f"CAST(array({', '.join(map(literal, first))}) AS array<string>)"
-        return titles.selectExpr("*", f"explode(filter({constant}, needle -> contains(folded, needle))) AS needle")
+        contained = f"filter({text_array(first)}, needle -> contains(folded, needle))"
+        return titles.selectExpr("*", f"explode({contained}) AS needle")
     lengths = f"array{GRAM_LENGTHS}"
     filed = needles.selectExpr("needle", f"array_max(filter({lengths}, n -> n <= length(needle))) AS n").selectExpr(
         "needle", "substring(needle, int((length(needle) - n) / 2) + 1, n) AS gram"

@@ -72,8 +72,8 @@ def delivery_diff(store: Store, incoming: DataFrame) -> DataFrame:
     """``show_id, field_name, old_value, new_value`` for each field of a stored title that would change."""
     as_text = {field: f"string({field})" for field in _FIELDS if field not in ("year_added", "month_added")}
     for attribute in ATTRIBUTES:
-        names = attribute.corpus_column
-        as_text[attribute.source_column] = f"if(size({names}) > 0, array_join({names}, {literal(LIST_SEPARATOR)}), NULL)"
+        joined = f"array_join({attribute.corpus_column}, {literal(LIST_SEPARATOR)})"
+        as_text[attribute.source_column] = f"nullif({joined}, '')"
 
     def side(corpus: DataFrame, prefix: str) -> DataFrame:
         return corpus.selectExpr("show_id", *(f"{text} AS {prefix}_{field}" for field, text in as_text.items()))

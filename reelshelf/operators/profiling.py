@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from reelshelf.catalog import LIST_COLUMNS
-from reelshelf.functions.formulas import identifier, literal, named, percent, rows_of, total
+from reelshelf.functions.formulas import identifier, literal, named, one_of, percent, rows_of, text_array, total
 from reelshelf.functions.text import compact_key, list_items
 from reelshelf.operators.combine import side_by_side, stack
 from reelshelf.operators.ranking import top_per_group
@@ -133,11 +133,9 @@ def top_values(counts: DataFrame, n: int = 10) -> DataFrame:
 
 def multi_value_breakdown(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct items and mentions of each of the list ``columns`` in ``value_counts``, zeros included."""
-    every_column = counts.sparkSession.sql(
-        f"SELECT explode(CAST(array({', '.join(map(literal, columns))}) AS array<string>)) AS column_name"
-    )
+    every_column = counts.sparkSession.sql(f"SELECT explode({text_array(columns)}) AS column_name")
     return (
-        stack([counts.where(F.col("column_name").isin(*columns)), every_column])
+        stack([counts.where(one_of("column_name", columns)), every_column])
         .groupBy("column_name")
         .agg(*named(distinct_individual_values="count(value_text)", total_mentions=total("n_mentions")))
     )

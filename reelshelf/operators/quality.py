@@ -29,7 +29,7 @@ VALIDITY_RULES = {
     "duration_value_positive": ("duration_value", "try_cast(duration_value AS double) > 0"),
     "rating_not_duration": ("rating", f"(string(rating) RLIKE {literal(LEAKED_DURATION)}) IS NOT TRUE"),
 }
-UNIT_FITS_TYPE = "string(duration_unit) = CASE string(type) WHEN 'Movie' THEN 'Minutes' WHEN 'TV Show' THEN 'Seasons' END"
+EXPECTED_UNIT = "CASE string(type) WHEN 'Movie' THEN 'Minutes' WHEN 'TV Show' THEN 'Seasons' END"
 
 FIGURES = ("missing_cells_pct", "duplicate_pct", *WEIGHTS, "score")
 
@@ -62,7 +62,9 @@ def grade(score: str) -> str:
 def validity_rules(rows: DataFrame) -> DataFrame:
     """``rule, n_passed, pass_pct`` for each rule that applies to the table."""
     counts = {**dict.fromkeys(VALIDITY_RULES, "bigint(NULL)"), **_pass_counts(rows)}
-    per_rule = rows_of({"rule": literal(rule), "n_passed": rule, "pass_pct": f"double({_rate(rule)})"} for rule in counts)
+    per_rule = rows_of(
+        {"rule": literal(rule), "n_passed": rule, "pass_pct": f"double({_rate(rule)})"} for rule in counts
+    )
     return rows.agg(*named(n_rows="count(*)", **counts)).selectExpr(per_rule).where("n_passed IS NOT NULL")
 
 
@@ -77,7 +79,7 @@ def assess(rows: DataFrame, weights: Mapping[str, float] = WEIGHTS, deduplicated
         *named(
             n_rows="count(*)",
             n_filled=_filled_cells(rows.columns),
-            n_consistent=f"count_if({UNIT_FITS_TYPE})" if has_units else "bigint(NULL)",
+            n_consistent=f"count_if(string(duration_unit) = {EXPECTED_UNIT})" if has_units else "bigint(NULL)",
             **rules,
         )
     )

@@ -17,7 +17,9 @@ ROWS_PER_TILE = 1_000
 HOT_ROWS = 100_000
 
 
-def lookup_join(rows: DataFrame, summary: DataFrame, key: str, size: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, summary: DataFrame, key: str, size: str, max_hot_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
     """Inner join of ``rows`` with a stored ``summary``: a few numbers per ``key``, its row count in ``size``.
 
     Up to ``max_hot_keys`` of the largest keys are broadcast, so their rows are not shuffled at all.

@@ -45,7 +45,7 @@ def timed_titles(titles: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of each column."""
-    moments = {"n_values": "count", "mean_value": "avg", "std_value": "stddev_samp", "min_value": "min", "max_value": "max"}
+    moments = dict(n_values="count", mean_value="avg", std_value="stddev_samp", min_value="min", max_value="max")
     values = {literal(column): f"double({identifier(column)})" for column in columns}
     from_rows = rows.selectExpr(
         rows_of(
@@ -79,7 +79,8 @@ def runtime_outliers(titles: DataFrame, width: float = FENCE_WIDTH) -> DataFrame
 def runtime_outliers_by_genre(store: Store, width: float = FENCE_WIDTH) -> DataFrame:
     """Each title and genre for which the title's runtime lies strictly beyond the genre's fences."""
     runtimes = timed_titles(store.titles).join(store.tags(GENRE), "show_id")
-    quartiles = _frequencies(runtimes, "runtime_min", "genre_name").groupBy("genre_name").agg(*named(quartiles=_QUARTILES))
+    counts = _frequencies(runtimes, "runtime_min", "genre_name")
+    quartiles = counts.groupBy("genre_name").agg(*named(quartiles=_QUARTILES))
     fences = materialize(_with_fences(quartiles, width).select("genre_name", "lower_bound", "upper_bound"))
     return (
         runtimes.join(fences, "genre_name")

@@ -1,21 +1,19 @@
-"""TF-IDF as tables: a vocabulary with one row per term, and one sparse vector per document.
+"""TF-IDF: from texts to term counts, to a vocabulary, to vectors of unit length.
 
-A document is a row with a ``text`` column; its other columns identify it and are carried along.
-The vocabulary grows with the catalog, so it stays a table and is joined, never collected.
+A document is a row with a ``text`` column. Its first column identifies it, and its other columns are
+carried along. The vocabulary grows with the catalog, so it stays a table and is joined, never collected.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.functions.formulas import named
+from reelshelf.functions.formulas import named, text_array
 from reelshelf.functions.text import with_pairs, words
-from reelshelf.operators.ranking import top_per_group
 from reelshelf.operators.skew import lookup_join
 from reelshelf.sources.tables import TableFolder
-from reelshelf.sources.workspace import materialize, scratch
 
 # Words too common in the catalog's descriptions to tell titles apart.
 STOP_WORDS = tuple(
@@ -25,8 +23,6 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-DEFAULT_RESULTS = 10
-
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -41,6 +37,11 @@ class Analyzer:
     min_df: int = 2
     stop_words: Sequence[str] = STOP_WORDS
 
+    @property
+    def raw_weight(self) -> str:
+        """The formula for a term's weight before its vector is scaled."""
+        return "(1 + ln(tf)) * idf" if self.sublinear else "tf * idf"
+
     def _terms(self, documents: DataFrame) -> DataFrame:
         """The documents with an array of ``terms`` in place of their text."""
         tokens = documents.withColumn("terms", words("text", self.stop_words)).drop("text")
@@ -54,7 +55,7 @@ class Analyzer:
         """How often (``tf``) each document has each ``term``.
 
         A document's terms are sorted within its row and equal ones counted as a run. Exploding and
-        grouping them instead would hash every word of the catalog twice, and takes far longer.
+        grouping them instead would put every word of the catalog through a hash table, at twice the cost.
         """
         starts = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
         run = "(stop, i) -> struct(terms[stop - 1] AS term, bigint(stop - starts[i]) AS tf)"
@@ -74,45 +75,40 @@ class Vocabulary:
     terms: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder) -> "Vocabulary":
-        """Fit the vocabulary to ``term_counts`` and save it, with the analyzer that must be used with it."""
-        frequent = counts.groupBy("term").agg(*named(df="count(*)")).where(f"df >= {analyzer.min_df}")
-        settings = (F.lit(value).alias(name) for name, value in asdict(analyzer).items() if name != "stop_words")
+    def fit(cls, occurrences: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder) -> "Vocabulary":
+        """Fit to one row per document and ``term``, and save the result with the analyzer that goes with it."""
+        kept = occurrences.groupBy("term").agg(*named(df="count(*)")).where(f"df >= {analyzer.min_df}")
+        settings = f"""
+            SELECT {analyzer.pairs} AS pairs, {analyzer.sublinear} AS sublinear, {analyzer.min_df} AS min_df,
+                   {text_array(analyzer.stop_words)} AS stop_words"""
         tables = {
-            "vocabulary": frequent.selectExpr("*", f"ln({1 + n_documents} / (1 + df)) + 1 AS idf"),
-            "analyzer": folder.spark.sql("SELECT 1").select(*settings, F.lit(" ".join(analyzer.stop_words)).alias("stop_words")),
+            "vocabulary": kept.selectExpr("*", f"ln({1 + n_documents} / (1 + df)) + 1 AS idf"),
+            "analyzer": folder.spark.sql(settings),
         }
         return cls(analyzer, folder.write_all(tables)["vocabulary"])
 
     @classmethod
     def load(cls, folder: TableFolder) -> "Vocabulary":
-        settings = folder.read("analyzer").first().asDict()
-        analyzer = Analyzer(**{**settings, "stop_words": tuple(settings["stop_words"].split())})
-        return cls(analyzer, folder.read("vocabulary"))
+        *settings, stop_words = folder.read("analyzer").first()
+        return cls(Analyzer(*settings, tuple(stop_words)), folder.read("vocabulary"))
 
     def weigh(self, counts: DataFrame) -> DataFrame:
-        """One vector of unit length per document in ``term_counts`` that has a known term.
-
-        A vector is the parallel arrays ``terms, tfs, dfs, weights``, from the rarest term to the most common.
-        """
-        keys = [column for column in counts.columns if column not in ("term", "tf")]
-        frequency = "1 + ln(tf)" if self.analyzer.sublinear else "tf"
-        return (
-            lookup_join(counts, self.terms, "term", size="df")
-            .repartition(keys[0])
-            .groupBy(*keys)
-            .agg(*named(entries=f"sort_array(collect_list(struct(df, term, tf, ({frequency}) * idf AS raw)))"))
-            .selectExpr("*", "sqrt(aggregate(entries.raw, 0D, (sum, raw) -> sum + raw * raw)) AS length")
-            .select(
-                *keys,
-                *named(terms="entries.term", tfs="entries.tf", dfs="entries.df"),
-                *named(weights="zip_with(entries.raw, array_repeat(length, size(entries)), (raw, length) -> raw / length)"),
-            )
-        )
+        """The known terms of a whole catalog's stored ``term_counts``, each with its ``df`` and ``idf``."""
+        return lookup_join(counts, self.terms, "term", size="df")
+
+    def gather(self, weighed: DataFrame) -> DataFrame:
+        """One vector per document: parallel arrays ``terms, tfs, dfs, weights``, rarest term first."""
+        keys = [column for column in weighed.columns if column not in ("term", "tf", "df", "idf")]
+        entries = f"sort_array(collect_list(struct(df, term, tf, {self.analyzer.raw_weight} AS raw)))"
+        length = "sqrt(aggregate(entries.raw, 0D, (sum, raw) -> sum + raw * raw))"
+        weights = f"zip_with(entries.raw, array_repeat({length}, size(entries)), (raw, length) -> raw / length)"
+        documents = weighed.repartition(keys[0]).groupBy(*keys).agg(*named(entries=entries))
+        arrays = named(terms="entries.term", tfs="entries.tf", dfs="entries.df", weights=weights)
+        return documents.select(*keys, *arrays)
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
-        """Place new documents in the term space without changing it."""
-        return self.weigh(materialize(self.analyzer.term_counts(documents)))
+        """Place new documents in the term space without changing it. One without a known term has no vector."""
+        return self.gather(self.analyzer.term_counts(documents).join(self.terms, "term"))
 
 
 def postings(vectors: DataFrame) -> DataFrame:
@@ -121,47 +117,3 @@ def postings(vectors: DataFrame) -> DataFrame:
     # An outer explode keeps the optimizer from computing each vector a second time to see whether it is empty.
     entries = vectors.selectExpr("*", "posexplode_outer(terms) AS (place, term)")
     return entries.selectExpr(*keys, "term", "tfs[place] AS tf", "dfs[place] AS df", "weights[place] AS weight")
-
-
-@dataclass(frozen=True)
-class TextIndex:
-    """A vocabulary, and ``vectors`` with the ``show_id`` and ``type`` of each title.
-
-    The type rides along so that filtering by it needs no join.
-    """
-
-    vocabulary: Vocabulary
-    vectors: DataFrame
-
-    @classmethod
-    def fit(cls, documents: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder) -> "TextIndex":
-        """Fit the index to ``show_id, type, text`` and save it. Each text is split once."""
-        with scratch(folder.spark) as keep:
-            counts = keep(analyzer.term_counts(documents))
-            vocabulary = Vocabulary.fit(counts, n_documents, analyzer, folder)
-            return cls(vocabulary, folder.write("vectors", vocabulary.weigh(counts)))
-
-    @classmethod
-    def load(cls, folder: TableFolder) -> "TextIndex":
-        return cls(Vocabulary.load(folder), folder.read("vectors"))
-
-    def nearest(self, probes: DataFrame) -> DataFrame:
-        """``probe_id, rank, show_id, cosine`` for the exactly nearest titles of each of the stored ``probes``.
-
-        A probe is a vector with ``probe_id``, ``top_n``, and a ``wanted_type`` and a ``seed_show_id`` that may
-        be null. Its candidates are the titles of that type, other than the seed, that share a term with it.
-        """
-        probe_terms = postings(probes.where("top_n > 0")).selectExpr(
-            "probe_id", "top_n", "wanted_type", "seed_show_id", "term", "weight AS probe_weight"
-        )
-        most_wanted = probes.agg(F.max("top_n")).first()[0] or 0
-        cosines = (
-            postings(self.vectors)
-            .join(probe_terms, "term")
-            .where("(wanted_type IS NULL OR type = wanted_type) AND NOT show_id <=> seed_show_id")
-            .groupBy("probe_id", "top_n", "show_id")
-            .agg(*named(cosine="sum(weight * probe_weight)"))
-        )
-        # Rounding keeps the order of summation from reordering equal cosines.
-        best = top_per_group(cosines, ["probe_id"], [F.expr("rint(cosine * 1e9)").desc(), "show_id"], most_wanted)
-        return best.where("rank <= top_n").select("probe_id", "rank", "show_id", "cosine")

@@ -100,12 +100,12 @@ def run_checks(cleaned: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS) ->
     return cleaned.agg(*named(**critical, **soft)).selectExpr(results)
 
 
-def require_valid(cleaned: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS) -> dict[str, bool]:
-    """The gate before a write: warn of soft failures, and raise one error naming all critical ones.
+def enforce(checks: DataFrame) -> dict[str, bool]:
+    """Warn of the soft failures in ``run_checks``, and raise one error naming all critical ones.
 
     Returns whether each check passed.
     """
-    results = run_checks(cleaned, years).collect()
+    results = checks.collect()
     failed = [result for result in results if not result.passed]
     for result in failed:
         if result.severity == "soft":
@@ -114,3 +114,8 @@ def require_valid(cleaned: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS)
     if critical:
         raise InvalidCatalog(critical)
     return {result.check_name: result.passed for result in results}
+
+
+def require_valid(cleaned: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS) -> dict[str, bool]:
+    """The gate before a write: run the checks and ``enforce`` them."""
+    return enforce(run_checks(cleaned, years))

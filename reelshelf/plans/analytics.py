@@ -109,8 +109,8 @@ def run_analytics_library(
 
     def publish(key: str) -> DataFrame:
         result = root.child(key).publish({key: LIBRARY[key].run(spark, data_dir)})[key]
-        number, question = list(LIBRARY).index(key) + 1, LIBRARY[key].question
-        return result.agg(*named(query_key=literal(key), query_no=str(number), n_rows="count(*)", question=literal(question)))
+        number, question = str(list(LIBRARY).index(key) + 1), literal(LIBRARY[key].question)
+        return result.agg(*named(query_key=literal(key), query_no=number, n_rows="count(*)", question=question))
 
     return stack(run_together(spark, *(partial(publish, key) for key in dict.fromkeys(keys))))
 

@@ -1,8 +1,11 @@
 """Jobs behind catalog browsing: filter choices, and the views that saved filter sets describe."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import explore
+from reelshelf.operators.corpus import lists_as_text
 from reelshelf.operators.ranking import close_gaps
 from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
@@ -14,6 +17,22 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.matches(explore.browsable(Store.read(spark, data_dir)), read_requests(spark, data_dir, "explore"))
 
 
+def browse_titles(
+    spark: SparkSession,
+    data_dir: str,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    type_filter: str | None = None,
+    ratings: Sequence[str] = (),
+    genres: Sequence[str] = (),
+    countries: Sequence[str] = (),
+) -> DataFrame:
+    """List, by title, what passes one set of filters; by default the whole catalog."""
+    titles = explore.browsable(Store.read(spark, data_dir))
+    passing = explore.filter_titles(titles, year_from, year_to, type_filter, ratings, genres, countries)
+    return lists_as_text(passing.select("show_id", *explore.BROWSE_COLUMNS)).orderBy("title", "show_id")
+
+
 def explore_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the titles that pass each saved filter set, and export each list as CSV sorted by title."""
     lists = explore.browse_lists(_matches(spark, data_dir))

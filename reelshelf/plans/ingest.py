@@ -49,7 +49,9 @@ def read_clean(version: TableFolder) -> DataFrame:
     return read_csv(version.spark, f"{version.path}/catalog.csv", CLEAN_SCHEMA)
 
 
-def read_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def read_catalog_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Read delivered CSV into the typed raw catalog, setting malformed records aside with a reason.
 
     The delivery is the table ``csv_records``, unless ``source`` names a folder of CSV files.
@@ -69,9 +71,15 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(delivery, cleaning.clean_rows(delivery))
 
 
-def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cleaned rows that fail each critical and soft check, before any is quarantined."""
-    return validation.run_checks(cleaning.clean_rows(read_delivery(spark, data_dir)))
+def validate_catalog(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    """Count the cleaned rows that fail each critical and soft check, before any is quarantined.
+
+    As a ``gate`` it raises one error that names all critical failures, and warns of soft ones.
+    """
+    checks = validation.run_checks(cleaning.clean_rows(read_delivery(spark, data_dir)))
+    if gate:
+        validation.enforce(checks)
+    return checks
 
 
 def check_load_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

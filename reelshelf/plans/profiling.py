@@ -32,7 +32,10 @@ def publish_profile(rows: DataFrame, target: Versions, order: str = "row_no") ->
                 }
             )
 
-        return run_together(spark, write_columns, write_lists, lambda: version.write("overview", profiling.overview(table)))[0]
+        def write_overview() -> None:
+            version.write("overview", profiling.overview(table))
+
+        return run_together(spark, write_columns, write_lists, write_overview)[0]
 
 
 def profile_raw_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

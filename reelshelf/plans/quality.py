@@ -25,7 +25,8 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     raw, clean = _raw_and_clean(spark, data_dir)
     with scratch(spark) as keep, output(spark, out_dir, "quality").new() as version:
         clean = keep(clean)
-        written = version.write_all({"scores": _scores(raw, clean), "completeness": quality.compare_completeness(raw, clean)})
+        completeness = quality.compare_completeness(raw, clean)
+        written = version.write_all({"scores": _scores(raw, clean), "completeness": completeness})
         version.write("comparison", quality.compare_scores(written["scores"]))
     return written["scores"]
 

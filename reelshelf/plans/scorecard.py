@@ -35,6 +35,12 @@ def kpi_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return output(spark, out_dir, "scorecard").publish({"scorecard": card})["scorecard"].drop("unit", "context")
 
 
+def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the figures on the overview's tiles as they are shown, each with a remark that puts it in context."""
+    tiles = kpis.scorecard(kpis.kpi_values(Store.read(spark, data_dir))).where("is_tile")
+    return tiles.select("kpi_no", "kpi_key", "label", "display_text", "context", "is_headline")
+
+
 def insight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the evidence that the findings need beyond the key figures: peaks, trends, leaders and shares."""
     return insights.insight_metrics(Store.read(spark, data_dir)).select(
@@ -59,3 +65,9 @@ def ranked_insights(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ranked = version.write("by_category", insights.insights_by_category(findings))
         version.write("key_insights", insights.key_insights(ranked))
     return ranked.drop("category_no", "evidence")
+
+
+def key_insights(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Give the most notable findings as they are shown, each with its supporting evidence."""
+    best = insights.key_insights(insights.findings(Store.read(spark, data_dir)), n)
+    return best.select("rank", "insight_key", "category", "importance", "sentence", "evidence")

@@ -7,29 +7,35 @@ no index there yet, or none is named, they fit one first.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import search
-from reelshelf.operators.tfidf import TextIndex, postings
+from reelshelf.operators.indexes import DEFAULT_RESULTS, InvertedIndex
+from reelshelf.operators.tfidf import postings
 from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
-from reelshelf.sources.tables import read_requests
-from reelshelf.sources.versions import output
+from reelshelf.sources.tables import one_request, read_requests
+from reelshelf.sources.versions import Versions, output
 
 
-def _fit(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextIndex:
-    with output(spark, index_dir, "search-index").new() as version:
-        return search.fit(Store.read(spark, data_dir), version)
+def open_index(store: Store, indexes: Versions) -> InvertedIndex:
+    """The current index in ``indexes``, which is fitted first if there is none."""
+    if saved := indexes.current():
+        return InvertedIndex.load(saved)
+    with indexes.new() as version:
+        return search.fit(store, version)
 
 
-def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextIndex:
-    saved = output(spark, index_dir, "search-index").current()
-    return TextIndex.load(saved) if saved else _fit(spark, data_dir, index_dir)
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> InvertedIndex:
+    return open_index(Store.read(spark, data_dir), output(spark, index_dir, "search-index"))
 
 
 def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the index of words and word pairs over each title's text and metadata."""
-    return postings(_fit(spark, data_dir, out_dir).vectors.drop("type"))
+    with output(spark, out_dir, "search-index").new() as version:
+        return search.fit(Store.read(spark, data_dir), version).weights.drop("type")
 
 
-def search_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None) -> DataFrame:
+def search_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Answer each free-text request with the most relevant titles, and export the answers as CSV."""
     hits = search.best_hits(_index(spark, data_dir, index_dir), read_requests(spark, data_dir, "search"))
     with output(spark, out_dir, "search").new() as version:
@@ -38,10 +44,25 @@ def search_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return answers
 
 
+def search_for(
+    spark: SparkSession,
+    data_dir: str,
+    text: str,
+    n: int = DEFAULT_RESULTS,
+    type_filter: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """List the titles most relevant to one text."""
+    request = one_request(spark, query_text=text, top_n=n, type_filter=type_filter)
+    hits = search.best_hits(_index(spark, data_dir, index_dir), request)
+    return search.describe(Store.read(spark, data_dir), hits).drop("request_id").orderBy("rank")
+
+
 def search_facets(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Break down all hits of each search by type, rating and genre, so that they can be narrowed."""
     store, requests = Store.read(spark, data_dir), read_requests(spark, data_dir, "search")
-    return search.facets(store, search.all_hits(store, requests, _index(spark, data_dir, index_dir) if index_dir else None))
+    index = _index(spark, data_dir, index_dir) if index_dir else None
+    return search.facets(store, search.all_hits(store, requests, index))
 
 
 def vectorize_query(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

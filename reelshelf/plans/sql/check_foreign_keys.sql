@@ -9,5 +9,6 @@ SELECT bridge, 'titles' AS parent, count(show_id) AS n_links, count(show_id) FIL
     count(DISTINCT show_id) FILTER (title IS NULL) AS n_missing_keys
 FROM links GROUP BY bridge
 UNION ALL
-SELECT bridge, parent, count(name_id), count(name_id) FILTER (name IS NULL), count(DISTINCT name_id) FILTER (name IS NULL)
+SELECT bridge, parent, count(name_id), count(name_id) FILTER (name IS NULL),
+    count(DISTINCT name_id) FILTER (name IS NULL)
 FROM links GROUP BY bridge, parent

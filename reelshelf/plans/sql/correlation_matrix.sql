@@ -1,7 +1,8 @@
 WITH variables(name) AS (
     VALUES ('release_year'), ('year_added'), ('runtime_min')
 ), measured AS (
-    UNPIVOT (SELECT show_id, release_year, year_added, duration_value AS runtime_min FROM titles WHERE duration_unit = 'Minutes')
+    UNPIVOT (SELECT show_id, release_year, year_added, duration_value AS runtime_min FROM titles
+        WHERE duration_unit = 'Minutes')
     ON COLUMNS(* EXCLUDE (show_id)) INTO NAME name VALUE v
 ), paired AS (
     SELECT a.name AS column_a, b.name AS column_b, a.v AS x, b.v AS y FROM measured a JOIN measured b USING (show_id)

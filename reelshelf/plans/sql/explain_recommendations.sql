@@ -7,6 +7,7 @@ WITH shared AS (
 )
 SELECT request_id, show_id,
     (row_number() OVER (PARTITION BY request_id, show_id ORDER BY round(contribution, 9) DESC, term))::INT AS term_rank,
-    term, contribution, 100 * contribution / sum(contribution) OVER (PARTITION BY request_id, show_id) AS pct_of_similarity
+    term, contribution, 100 * contribution / sum(contribution) OVER (PARTITION BY request_id, show_id)
+        AS pct_of_similarity
 FROM shared
 QUALIFY term_rank <= 3

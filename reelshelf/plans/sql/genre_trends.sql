@@ -8,6 +8,7 @@ WITH counts AS (
     WHERE t.year_added IS NOT NULL
     GROUP BY ALL
 )
-SELECT genre_name, year_added, this_year AS titles_added, cumulative_titles, 100 * this_year / year_total AS pct_of_year,
+SELECT genre_name, year_added, this_year AS titles_added, cumulative_titles, 100 * this_year / year_total
+    AS pct_of_year,
     coalesce(100 * (this_year - last_year) / nullif(last_year, 0), 0) AS yoy_growth
 FROM counts

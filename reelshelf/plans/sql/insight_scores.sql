@@ -14,7 +14,8 @@ WITH rules(rule_no, insight_key, category, metric, base, slope, per_distance, hi
         (11, 'tv_brevity', 'Format', 'one_season_share', -15, 1, 0, NULL)
 ), metrics AS (
     UNPIVOT (
-        SELECT COLUMNS('_share$|^peak_|_cagr$|^effective_')::DOUBLE FROM insight_metrics, kpi_growth, kpi_freshness, kpi_diversity
+        SELECT COLUMNS('_share$|^peak_|_cagr$|^effective_')::DOUBLE
+        FROM insight_metrics, kpi_growth, kpi_freshness, kpi_diversity
     ) ON COLUMNS(*) INTO NAME metric VALUE x
 )
 SELECT insight_key, category, x AS metric_value,

@@ -2,7 +2,8 @@
 WITH shares AS (
     SELECT name, n_titles, n_titles / sum(n_titles) OVER () AS p FROM ranked_names WHERE dimension = 'genres'
 ), origins AS (
-    SELECT count(DISTINCT show_id) AS n_known, count(*) FILTER (country_name = 'United States') AS n_home FROM country_tags
+    SELECT count(DISTINCT show_id) AS n_known, count(*) FILTER (country_name = 'United States') AS n_home
+    FROM country_tags
 )
 SELECT count(*) FILTER (name != 'Unknown') AS distinct_genres,
     (SELECT count(*) FROM countries WHERE country_name != 'Unknown') AS distinct_countries,

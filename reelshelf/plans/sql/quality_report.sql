@@ -9,7 +9,8 @@ WITH sizes AS (
     SELECT sizes.*,
         CASE WHEN dataset = 'raw' AND sizes.n_rows > 0
              THEN round_even(10000 * duplicate_rows / sizes.n_rows, 0) ELSE 0 END AS repeated,
-        (SELECT round_even(avg(round(100 * pass_pct)), 0) FROM validity_rules v WHERE v.dataset = sizes.dataset) AS valid,
+        (SELECT round_even(avg(round(100 * pass_pct)), 0) FROM validity_rules v WHERE v.dataset = sizes.dataset)
+            AS valid,
         CASE dataset WHEN 'clean' THEN (
             SELECT round_even(10000 * count_if((type = 'Movie') = (duration_unit = 'Minutes')) / nullif(count(*), 0), 0)
             FROM clean_catalog

@@ -7,7 +7,8 @@ WITH cosines AS (
     JOIN similarity_index other ON other.term = own.term AND other.show_id != own.show_id
     GROUP BY ALL
 ), ranked AS (
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(cosine, 9) DESC, show_id))::INT AS rank,
+    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(cosine, 9) DESC, show_id))::INT
+        AS rank,
         seed_show_id, show_id, title, type, release_year, round(cosine, 3) AS similarity
     FROM cosines JOIN titles USING (show_id) JOIN saved_requests USING (request_id)
     WHERE same_type IS NOT TRUE OR type = seed_type

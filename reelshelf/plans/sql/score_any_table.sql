@@ -5,8 +5,10 @@ WITH widths AS (
     GROUP BY table_name
 ), texts(table_name, cells) AS (
     SELECT 'orders', list_value(*COLUMNS(*)) FROM (SELECT nullif(to_json(COLUMNS(*))::TEXT, 'NaN') FROM orders)
-    UNION ALL SELECT 'lineitem', list_value(*COLUMNS(*)) FROM (SELECT nullif(to_json(COLUMNS(*))::TEXT, 'NaN') FROM lineitem)
-    UNION ALL SELECT 'events', list_value(*COLUMNS(*)) FROM (SELECT nullif(to_json(COLUMNS(*))::TEXT, 'NaN') FROM events)
+    UNION ALL SELECT 'lineitem', list_value(*COLUMNS(*))
+    FROM (SELECT nullif(to_json(COLUMNS(*))::TEXT, 'NaN') FROM lineitem)
+    UNION ALL SELECT 'events', list_value(*COLUMNS(*))
+    FROM (SELECT nullif(to_json(COLUMNS(*))::TEXT, 'NaN') FROM events)
 ), counts AS (
     SELECT table_name, count(cells) AS n_rows, n_columns, n_rows - count(DISTINCT cells) AS duplicate_rows,
         coalesce(round_even(10000 * sum(list_count(cells)) / sum(len(cells)), 0), 0) AS complete,

@@ -12,6 +12,7 @@ WITH counts AS (
     WHERE delivery = 'table' AND is_first
 )
 SELECT check_name,
-    CASE WHEN check_name IN ('release_year_in_range', 'date_added_mostly_parsed') THEN 'soft' ELSE 'critical' END AS severity,
+    CASE WHEN check_name IN ('release_year_in_range', 'date_added_mostly_parsed') THEN 'soft' ELSE 'critical' END
+        AS severity,
     n_violations, n_violations = 0 AS passed
 FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE n_violations)

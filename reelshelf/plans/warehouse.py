@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import ACTOR, ATTRIBUTES, CLEAN_SCHEMA, COUNTRY, DIRECTOR, GENRE, UNKNOWN
+from reelshelf.catalog import ACTOR, ATTRIBUTES, COUNTRY, DIRECTOR, GENRE, UNKNOWN
 from reelshelf.functions.formulas import literal, named
-from reelshelf.operators import cleaning, corpus, integrity, merging, normalize, validation
+from reelshelf.operators import cleaning, corpus, integrity, lookalikes, merging, normalize, validation
 from reelshelf.plans import ingest
 from reelshelf.session import run_together
 from reelshelf.sources.store import Store
@@ -25,7 +25,7 @@ def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _admit(cleaned: DataFrame, version: TableFolder, keep: Keep) -> DataFrame:
     """Set aside the cleaned rows that break a constraint of the store, and check and return the others."""
-    cleaned = keep(cleaned.selectExpr(*CLEAN_SCHEMA.names))
+    cleaned = keep(cleaned)
     incoming = cleaning.loadable(cleaned)
     run_together(
         version.spark,
@@ -79,7 +79,7 @@ def bootstrap_from_csv(
     counts = {f"n_{a.name_table}": f"count_if(bridge = {literal(a.link_table)})" for a in ATTRIBUTES}
     links = normalize.all_links(store).groupBy("show_id").agg(*named(**counts))
     details = ("show_id", "type", "title", "date_added", "release_year", "description")
-    return store.titles.join(links, "show_id", "left").selectExpr(*details, *(f"coalesce({n}, 0) AS {n}" for n in counts))
+    return store.titles.select(*details).join(links, "show_id", "left").fillna(0, subset=list(counts))
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +126,28 @@ def cascade_delete(
     return integrity.deletion_report(store, store.replace(written))
 
 
+def remove_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the store without the links that point to a missing title or name, and count what went."""
+    store = Store.read(spark, data_dir)
+    written = output(spark, out_dir, "store").publish(integrity.without_orphans(store).tables())
+    return integrity.deletion_report(store, store.replace(written))
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored titles that seem to be one work under several ids, which cleaning by id cannot catch."""
+    return lookalikes.duplicate_titles(Store.read(spark, data_dir).titles)
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored names that are spellings of one name, and so split its count in the rankings."""
+    return lookalikes.name_variants(Store.read(spark, data_dir))
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, field by field, what the delivery would change in titles that are stored already."""
     store = Store.read(spark, data_dir)
-    return merging.delivery_diff(store, materialize(_incoming(spark, data_dir).join(store.titles, "show_id", "left_semi")))
+    redelivered = materialize(_incoming(spark, data_dir).join(store.titles, "show_id", "left_semi"))
+    return merging.delivery_diff(store, redelivered)
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Have Parquet look for each term of a search, not only for the range that they span.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "512",
+    # Loops and micro-batches come back to the same generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -17,6 +17,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "na
 
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"|(?!")[^,\r\n]*+)'
+_AFTER_COMMA = rf",({_FIELD})"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FITS_SCHEMA = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(RAW_SCHEMA) - 1}}}+\z"
 _EMPTY_OR_HEADER = r'\A(?:\z|("?)show_id\1(?:,|\z))'
@@ -47,7 +48,7 @@ def _carry_quotes(pieces: DataFrame, order: str) -> DataFrame:
     before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         pieces.selectExpr("*", f"count_if(if_outside AND NOT if_inside) {before} % 2 = 1 AS flipped")
-        .selectExpr("*", f"last(CASE WHEN if_outside = if_inside THEN if_outside != flipped END, true) {before} AS fixed")
+        .selectExpr("*", f"last(if(if_outside = if_inside, if_outside != flipped, NULL), true) {before} AS fixed")
         .withColumns(
             {
                 "if_outside": F.expr("coalesce(fixed, false) != flipped"),
@@ -76,9 +77,8 @@ def _records_of_files(spark: SparkSession, path: str) -> DataFrame:
     in_block = "PARTITION BY file, block ORDER BY line_no"
     cases = ("outside", "inside")
     chained = _carry_quotes(lines.selectExpr("*", "if_outside AS opens", "if_inside AS stays_open"), in_block)
-    lines = materialize(
-        chained.select("*", *named(**{f"starts_{case}": f"count_if(NOT if_{case}) OVER ({in_block})" for case in cases}))
-    )
+    records_begun = {f"starts_{case}": f"count_if(NOT if_{case}) OVER ({in_block})" for case in cases}
+    lines = materialize(chained.select("*", *named(**records_begun)))
     summaries = lines.groupBy("file", "block").agg(
         *named(**{f"if_{case}": f"max_by(if(if_{case}, stays_open, opens), line_no)" for case in cases}),
         *named(**{f"starts_{case}": f"max(starts_{case})" for case in cases}),
@@ -113,14 +113,16 @@ def parse_records(records: DataFrame) -> DataFrame:
              WHEN record_text RLIKE {literal(_FITS_SCHEMA)} THEN 'fits'
              WHEN record_text RLIKE {literal(_WELL_QUOTED)} THEN 'too_many_fields'
              ELSE 'broken_quoting' END"""
-    split = records.select("*", *named(shape=shape, fields=f"regexp_extract_all(',' || record_text, {literal(f',({_FIELD})')})"))
+    fields = f"regexp_extract_all(',' || record_text, {literal(_AFTER_COMMA)})"
+    split = records.select("*", *named(shape=shape, fields=fields))
     texts = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(RAW_SCHEMA.names)}
     values = {name: f"if({one_of(name, NULL_WORDS)}, NULL, {name})" for name in RAW_SCHEMA.names}
     typed = {**values, "release_year": "try_cast(release_year AS int)"}
     reason = f"""
         CASE WHEN shape = 'skipped' THEN NULL
              WHEN shape != 'fits' THEN shape
-             WHEN {values["release_year"]} IS NOT NULL AND {typed["release_year"]} IS NULL THEN 'bad_release_year' END"""
+             WHEN {values["release_year"]} IS NOT NULL AND {typed["release_year"]} IS NULL THEN 'bad_release_year'
+        END"""
     kept = (*RECORD_SCHEMA.names, "shape")
     return split.select(*kept, *named(**texts)).select(*kept, *named(**typed, reason=reason)).selectExpr(
         "record_no",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelshelf.catalog import DELIVERY_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA, TITLE_SCHEMA
@@ -60,3 +61,11 @@ def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_requests(spark: SparkSession, data_dir: str, page: str) -> DataFrame:
     """The saved requests of one page: ``recommend``, ``search`` or ``explore``."""
     return TableFolder(spark, data_dir).read("saved_requests", REQUEST_SCHEMA).where(f"page = {literal(page)}")
+
+
+def one_request(spark: SparkSession, **fields) -> DataFrame:
+    """A table of a single request, so that it can be answered as saved ones are. Other fields are null."""
+    values = {"request_id": 1, **fields}
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in REQUEST_SCHEMA)
+    )

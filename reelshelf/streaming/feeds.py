@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 
 from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, TITLE_SCHEMA, schema
 from reelshelf.operators import cleaning, search, validation
-from reelshelf.operators.tfidf import TextIndex
+from reelshelf.operators.indexes import InvertedIndex
 from reelshelf.session import run_together
 from reelshelf.sources import csv_delivery
 from reelshelf.sources.tables import TableFolder
@@ -121,14 +121,21 @@ class RunningTotals:
     target: Versions
     totals: DataFrame
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
+    def start(self, interval: str | None = None, state_partitions: int = 2) -> StreamingQuery:
+        """A query keeps one state store per shuffle partition of its first start, so that is set low meanwhile."""
+        conf, setting = self.target.spark.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, state_partitions)
+        try:
+            return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
+        finally:
+            conf.set(setting, usual)
 
     def _write(self, batch: DataFrame, version: TableFolder) -> None:
         version.write("totals", batch)
 
     def read(self) -> DataFrame:
-        return sinks.read_appended(self.target, "totals", self.totals.schema, list(self.target.committed().values())[-1:])
+        return sinks.read_latest(self.target, "totals", self.totals.schema)
 
 
 @dataclass(frozen=True)
@@ -137,7 +144,9 @@ class SearchAnswers:
 
     target: Versions
 
-    def start(self, index: TextIndex, titles: DataFrame, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, index: InvertedIndex, titles: DataFrame, requests: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         def answer(batch: DataFrame, version: TableFolder) -> None:
             version.write("answers", titles.join(search.best_hits(index, batch), "show_id").select(*_ANSWER.names))
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelshelf.catalog import DELIVERY_SCHEMA, GENRE, RECORD_SCHEMA, REQUEST_SCHEMA, TITLE_SCHEMA
-from reelshelf.operators import quality, search, trends
-from reelshelf.operators.tfidf import TextIndex
+from reelshelf.operators import quality, trends
+from reelshelf.plans.search import open_index
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_titles
 from reelshelf.sources.versions import Versions, output
-from reelshelf.sources.workspace import materialize
 from reelshelf.streaming import feeds
 from reelshelf.streaming.replay import BATCHES, replay
 
@@ -24,7 +23,9 @@ def _open(
     return replay(TableFolder(spark, data_dir), table, schema, target.child("_input"), batches), target
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Take in CSV records as they arrive, appending typed rows and rejects, and tally them per file."""
     records, target = _open(spark, data_dir, "csv_records", RECORD_SCHEMA, out_dir, batches)
     feed = feeds.CsvIngest(target)
@@ -32,7 +33,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return feed.read()
 
 
-def stream_clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_clean_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep a clean, deduplicated catalog up to date while raw rows stream in."""
     delivery, target = _open(spark, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
     feed = feeds.CleanCatalog(target)
@@ -40,7 +43,9 @@ def stream_clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
     return feed.read()
 
 
-def stream_upsert_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_upsert_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Apply a stream of new titles and corrections to the stored titles, the latest sent version winning."""
     delivery, target = _open(spark, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
     feed = feeds.TitleUpserts(target)
@@ -48,7 +53,9 @@ def stream_upsert_titles(spark: SparkSession, data_dir: str, out_dir: str | None
     return feed.read()
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Watch the quality of incoming rows for each day on which they were sent, late rows included."""
     delivery, target = _open(spark, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
     feed = feeds.RunningTotals(target, quality.daily_quality(delivery))
@@ -56,22 +63,27 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     return feed.read()
 
 
-def stream_genre_additions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_genre_additions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep running counts of additions by genre and year as titles stream in."""
     titles, target = _open(spark, data_dir, "titles", TITLE_SCHEMA, out_dir, batches)
-    tags = materialize(Store.read(spark, data_dir).tags(GENRE))
-    feed = feeds.RunningTotals(target, trends.genre_additions(titles, tags))
-    feed.start().awaitTermination()
+    # The tags are cached in the order of the join, so that a batch shuffles only its own titles.
+    tags = Store.read(spark, data_dir).tags(GENRE).sortWithinPartitions("show_id").persist()
+    try:
+        tags.count()
+        feed = feeds.RunningTotals(target, trends.genre_additions(titles, tags))
+        feed.start().awaitTermination()
+    finally:
+        tags.unpersist()
     return feed.read()
 
 
-def stream_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_search_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Answer a stream of search requests from an index that is fitted once, before the first start."""
     requests, target = _open(spark, data_dir, "saved_requests", REQUEST_SCHEMA, out_dir, batches)
-    store, indexes = Store.read(spark, data_dir), target.child("_index")
-    if indexes.current() is None:
-        with indexes.new() as version:
-            search.fit(store, version)
-    feed = feeds.SearchAnswers(target)
-    feed.start(TextIndex.load(indexes.current()), store.titles, requests).awaitTermination()
+    store, feed = Store.read(spark, data_dir), feeds.SearchAnswers(target)
+    feed.start(open_index(store, target.child("_index")), store.titles, requests).awaitTermination()
     return feed.read()

@@ -20,8 +20,11 @@ def replay(folder: TableFolder, table: str, schema: StructType, staging: Version
     rows = folder.read(table, schema)
     if len(rows.inputFiles()) < max(batches, 2):
         if staging.current() is None:
-            staging.publish({table: rows.repartition(batches, schema.names[0])})
+            with staging.new() as version:
+                parts = rows.selectExpr("*", f"pmod(hash({schema.names[0]}), {batches}) AS part")
+                version.write(table, parts, partition_by=["part"])
         folder = staging.current()
         rows = folder.read(table, schema)
     files_per_batch = max(ceil(len(rows.inputFiles()) / batches), 1)
-    return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path_of(table))
+    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder.path_of(table))

@@ -1,9 +1,9 @@
 """Exactly-once output. Each micro-batch commits one version, numbered after the batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -40,10 +40,18 @@ def start(
     return writer.trigger(**trigger).foreachBatch(commit).start()
 
 
-def read_appended(target: Versions, table: str, schema: StructType, versions: Sequence[TableFolder] | None = None) -> DataFrame:
-    """The rows that all committed batches, or the given ``versions``, wrote to ``table``."""
-    paths = [version.path_of(table) for version in (target.committed().values() if versions is None else versions)]
-    return target.spark.read.schema(schema).parquet(*paths)
+def _read(spark: SparkSession, versions: Iterable[TableFolder], table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(version.path_of(table) for version in versions))
+
+
+def read_appended(target: Versions, table: str, schema: StructType) -> DataFrame:
+    """The rows that all committed batches wrote to ``table``."""
+    return _read(target.spark, target.committed().values(), table, schema)
+
+
+def read_latest(target: Versions, table: str, schema: StructType) -> DataFrame:
+    """The rows that the last committed batch, if there was one, wrote to ``table``."""
+    return _read(target.spark, filter(None, [target.current()]), table, schema)
 
 
 @dataclass(frozen=True)
@@ -72,8 +80,8 @@ class MergedTable:
         return best_row(rows.selectExpr(*self.schema.names), ["show_id"], self.precedence, highest=True)
 
     def _overlay(self, base: Sequence[TableFolder], later: Sequence[TableFolder]) -> DataFrame:
-        snapshot = read_appended(self.versions, "snapshot", self.schema, base)
-        changes = read_appended(self.versions, "changes", self.schema, later)
+        snapshot = _read(self.versions.spark, base, "snapshot", self.schema)
+        changes = _read(self.versions.spark, later, "changes", self.schema)
         touched = snapshot.show_id.eqNullSafe(changes.show_id)
         contested = stack([snapshot.join(changes, touched, "left_semi"), changes])
         return stack([snapshot.join(changes, touched, "left_anti"), self._winners(contested)])

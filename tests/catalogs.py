@@ -81,7 +81,10 @@ def raw_row(row_no: int, show_id: str | None, **changes) -> dict:
 
 def store_tables(titles: Rows) -> dict[str, Rows]:
     """The nine tables for titles that list their ``genres``, ``countries``, ``directors`` and ``cast_list``."""
-    titles = [{"show_id": f"s{n}", "type": "Movie", "title": f"T{n}", "release_year": 2020, **t} for n, t in enumerate(titles, 1)]
+    titles = [
+        {"show_id": f"s{n}", "type": "Movie", "title": f"T{n}", "release_year": 2020, **t}
+        for n, t in enumerate(titles, 1)
+    ]
     tables = {"titles": titles}
     for a in ATTRIBUTES:
         links = [(title["show_id"], name) for title in titles for name in title.get(a.corpus_column, ())]
@@ -106,9 +109,15 @@ def csv_record(fields: list) -> str:
 
 GENRES = ["Capers", "Sagas", "sagas", "Unknown", "Small-Studio Picks", "Épics", "All", "Sci-Fi & Co"]
 COUNTRIES = ["United States", "Norland", "Unknown", "unknown", "Östmark", "𝒵embla", "ｚ-land"]
-PEOPLE = ["Unknown", "Ines Valk", "ines valk", "Raúl Ötz", "Ива Лен", "O'Hare-Quin", "X", *(f"Kim No{n}" for n in range(25))]
-WORDS = "heist baker the of wedding café CAFÉ r2_d2 x 1984 星港 ghost ship orbit it's a\\b \"so\" line\nbreak 🎬".split(" ")
-TITLES = ["Heist", "heist", " Heist ", "100% Heist", "A_B (20?)", "None", "Unknown", "Café 🎬", 'The "Ship", II', "z" * 300]
+PEOPLE = [
+    "Unknown", "Ines Valk", "ines valk", "Raúl Ötz", "Ива Лен", "O'Hare-Quin", "X", *(f"Kim No{n}" for n in range(25))
+]
+WORDS = "heist baker the of wedding café CAFÉ r2_d2 x 1984 星港 ghost ship orbit it's a\\b \"so\" line\nbreak 🎬".split(
+    " "
+)
+TITLES = [
+    "Heist", "heist", " Heist ", "100% Heist", "A_B (20?)", "None", "Unknown", "Café 🎬", 'The "Ship", II', "z" * 300
+]
 
 
 def _prose(rng: random.Random) -> str | None:
@@ -169,13 +178,17 @@ def _awkward_delivery(rng: random.Random) -> Rows:
         pools = {"director": PEOPLE, "cast_list": PEOPLE, "country": COUNTRIES, "listed_in": GENRES}
         lists = {column: rng.choice([None, listing(pool), listing(pool)]) for column, pool in pools.items()}
         rows.append(raw_row(row_no, show_id, sent_at=sent_at, description=_prose(rng), **changes, **lists))
-    return [*rows, *({**row, "row_no": row["row_no"] + 1_000} for row in rows[:9]), {"row_no": 5_000}, {"row_no": 5_001}]
+    return [
+        *rows, *({**row, "row_no": row["row_no"] + 1_000} for row in rows[:9]), {"row_no": 5_000}, {"row_no": 5_001}
+    ]
 
 
 def _awkward_records(delivery: Rows) -> Rows:
     texts = [csv_record([row.get(column) for column in RAW_SCHEMA.names]) for row in delivery]
     texts += [",".join(RAW_SCHEMA.names), '"show_id",type', "show_id2,Movie", "", " ", "s9,Movie", 's9,NA,"N/A",na']
-    texts += [texts[0] + ",", texts[1] + ",a,b", 's9,"open', *(f"s9,Movie,T,,,,,{year}" for year in ("20l9", "2" * 11, "-7"))]
+    texts += [
+        texts[0] + ",", texts[1] + ",a,b", 's9,"open', *(f"s9,Movie,T,,,,,{year}" for year in ("20l9", "2" * 11, "-7"))
+    ]
     return [{"record_no": 3 * n, "file_name": f"part-{n % 3}.csv", "record_text": text} for n, text in enumerate(texts)]
 
 
@@ -186,11 +199,18 @@ def _awkward_requests(rng: random.Random) -> Rows:
     sizes, kinds = [None, -1, 0, 1, 3, 20], [None, None, "All", "Movie", "TV Show", "movie"]
     typed = [None, "", "\t", "HEIST ", "%", "_", "(20?", "🎬", "e", "zzzzzzzzzz", "it's", "no such title", *TITLES]
     requests = [
-        {"page": "recommend", "query_text": text, "top_n": rng.choice(sizes), "same_type": rng.choice([None, True, False])}
+        {
+            "page": "recommend",
+            "query_text": text,
+            "top_n": rng.choice(sizes),
+            "same_type": rng.choice([None, True, False]),
+        }
         for text in typed
     ]
     for text in [*typed, *(_prose(rng) for _ in range(12)), "ines valk capers", "unknown"]:
-        requests.append({"page": "search", "query_text": text, "top_n": rng.choice(sizes), "type_filter": rng.choice(kinds)})
+        requests.append(
+            {"page": "search", "query_text": text, "top_n": rng.choice(sizes), "type_filter": rng.choice(kinds)}
+        )
     for _ in range(40):
         years = {bound: rng.choice([None, None, 1999, 2018]) for bound in ("year_from", "year_to")}
         lists = {"ratings": some(["R", "NR", ""]), "genre_names": some(GENRES), "country_names": some(COUNTRIES)}
@@ -205,7 +225,10 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
     delivery = _awkward_delivery(rng)
     amounts, notes = [None, float("nan"), 1.5], [None, "", "a", "long " * 40, "long " * 40 + "!"]
     others = {
-        name: [{"id": rng.choice([None, 1, 2]), "amount": rng.choice(amounts), "note": rng.choice(notes)} for _ in range(40)]
+        name: [
+            {"id": rng.choice([None, 1, 2]), "amount": rng.choice(amounts), "note": rng.choice(notes)}
+            for _ in range(40)
+        ]
         for name in OTHER_TABLES
     }
     return {

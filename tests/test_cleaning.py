@@ -29,7 +29,9 @@ def test_strip_whitespace(spark):
 
 
 def test_normalize_lists_keeps_order_and_repeats(spark):
-    cases = {", Norland": "Norland", "B,\xa0 , A,B": "B, A, B", "Two  Words ,x": "Two  Words, x", ", ,": None, None: None}
+    cases = {
+        ", Norland": "Norland", "B,\xa0 , A,B": "B, A, B", "Two  Words ,x": "Two  Words, x", ", ,": None, None: None
+    }
     assert applied(spark, cleaning.normalize_lists, "country", cases) == cases
 
 
@@ -50,7 +52,9 @@ def test_split_duration(spark):
 
 
 def test_parse_date_added(spark):
-    unreadable = ["February 29, 2021", "Sep 5, 2021", "May 5, 21", "May 5 2021", "May 5, 2021 10:30", "May 5, 0000", None]
+    unreadable = [
+        "February 29, 2021", "Sep 5, 2021", "May 5, 21", "May 5 2021", "May 5, 2021 10:30", "May 5, 0000", None
+    ]
     cases = {
         "September 25, 2021": (date(2021, 9, 25), 2021, 9),
         "jULY  04,   2021": (date(2021, 7, 4), 2021, 7),
@@ -62,7 +66,9 @@ def test_parse_date_added(spark):
 
 
 def test_a_leaked_duration_replaces_even_a_present_one(spark):
-    rows = frame(spark, "rating string, duration string", [("74 MIN", "90 min"), ("74min", None), ("74 mins", None), (None, "x")])
+    rows = frame(
+        spark, "rating string, duration string", [("74 MIN", "90 min"), ("74min", None), ("74 mins", None), (None, "x")]
+    )
     repaired = cleaning.fill_rating(cleaning.repair_leaked_duration(rows))
     assert tuples(repaired) == [("74 mins", None), ("NR", "74 MIN"), ("NR", "74min"), ("NR", "x")]
 
@@ -108,7 +114,9 @@ def test_publishing_quarantines_with_reasons_and_warns(spark, damaged, tmp_path,
         (1, ["type_invalid", "title_missing"]),
         (4, ["id_missing", "duration_invalid"]),
     ]
-    assert tuples(version.read("summary"), "rows_in", "repeats_removed", "rows_quarantined", "rows_out") == [(5, 1, 2, 2)]
+    assert tuples(
+        version.read("summary"), "rows_in", "repeats_removed", "rows_quarantined", "rows_out"
+    ) == [(5, 1, 2, 2)]
     assert "date_added_mostly_parsed" in caplog.text and "release_year_in_range" in caplog.text
 
 
@@ -123,6 +131,12 @@ def test_the_gate_names_all_critical_failures_at_once(damaged):
     }
 
 
+def test_the_validation_job_can_be_a_gate(spark, awkward_dir, empty_dir):
+    assert ingest.validate_catalog(spark, empty_dir, gate=True).where("passed").count() == 7
+    with pytest.raises(validation.InvalidCatalog, match="show_id_unique .* type_values_valid"):
+        ingest.validate_catalog(spark, awkward_dir, gate=True)
+
+
 def test_violations_are_counted_for_every_rule(damaged):
     violations = validation.load_violations(cleaning.clean_rows(damaged.where("row_no < 4"), keep_repeats=True))
     assert dict(validation.violations_per_rule(violations).collect()) == {

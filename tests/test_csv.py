@@ -27,7 +27,9 @@ def garbled(rng: random.Random) -> str:
 
 def garbled_rows(n: int) -> list[list]:
     rng = random.Random(5)
-    return [[rng.randrange(3000) if name == "release_year" else garbled(rng) for name in RAW_SCHEMA.names] for _ in range(n)]
+    return [
+        [rng.randrange(3000) if name == "release_year" else garbled(rng) for name in RAW_SCHEMA.names] for _ in range(n)
+    ]
 
 
 def as_parsed(fields: list) -> tuple:
@@ -68,7 +70,9 @@ def test_each_record_is_judged_alone(spark):
 def test_files_give_the_same_rows_however_they_are_split(spark, settings, tmp_path, block_bytes):
     rows = garbled_rows(90)
     rows[7][11] = 'a long, ""quoted"",\n' * 30
-    for name, part, line_end in (("a.csv", rows[:50], "\n"), ("b.csv", rows[50:80], "\r\n"), ("c.csv.gz", rows[80:], "\n")):
+    for name, part, line_end in (
+        ("a.csv", rows[:50], "\n"), ("b.csv", rows[50:80], "\r\n"), ("c.csv.gz", rows[80:], "\n")
+    ):
         content = (line_end.join([HEADER, *map(csv_record, part)]) + line_end).encode("utf-8-sig")
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
@@ -108,7 +112,9 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     assert_round_trip(spark, tmp_path, [(garbled(rng), n, rng.choice([None, garbled(rng)])) for n in range(5_000)])
 
 
-@hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(st.tuples(st.text(), st.integers(-9, 9), st.none() | st.text()), min_size=30))
 def test_any_text_reads_back_unchanged(spark, tmp_path_factory, rows):
     assert_round_trip(spark, tmp_path_factory.mktemp("csv"), rows)

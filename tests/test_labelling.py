@@ -10,7 +10,10 @@ from tests.comparing import connect, defined_rows
 def splits(data_dir: str, labels: dict[str, set], unlabelled: str) -> dict[str, str]:
     years = dict(connect(data_dir).execute("SELECT show_id, year_added FROM titles").fetchall())
     last_year = max(filter(None, years.values()))
-    return {show: unlabelled if not labels[show] else "test" if year == last_year else "train" for show, year in years.items()}
+    return {
+        show: unlabelled if not labels[show] else "test" if year == last_year else "train"
+        for show, year in years.items()
+    }
 
 
 def held_out_hit_rates(predictions, labels: dict[str, set], split_of: dict[str, str]) -> tuple[float, float]:
@@ -19,7 +22,11 @@ def held_out_hit_rates(predictions, labels: dict[str, set], split_of: dict[str,
     seen = Counter(label for show, split in split_of.items() if split == "train" for label in labels[show])
     assert [row[:2] for row in rows] == sorted(item for item in split_of.items() if item[1] != "train")
     assert all(label in seen and 0 <= confidence <= 1 for _, _, label, confidence in rows)
-    tested = [(label in labels[show], seen.most_common(1)[0][0] in labels[show]) for show, split, label, _ in rows if split == "test"]
+    tested = [
+        (label in labels[show], seen.most_common(1)[0][0] in labels[show])
+        for show, split, label, _ in rows
+        if split == "test"
+    ]
     assert len(tested) >= 300
     return tuple(100 * sum(hits) / len(tested) for hits in zip(*tested))
 
@@ -37,7 +44,9 @@ def test_genres_are_suggested_well_on_held_out_titles(spark, medium_dir, tmp_pat
 def test_ratings_beat_the_most_common_one_on_held_out_titles(spark, medium_dir):
     stored = connect(medium_dir).execute("SELECT show_id, rating FROM titles").fetchall()
     ratings = {show: {rating} - {None, "NR", "UR"} for show, rating in stored}
-    accuracy, baseline = held_out_hit_rates(jobs.predict_ratings(spark, medium_dir), ratings, splits(medium_dir, ratings, "unrated"))
+    accuracy, baseline = held_out_hit_rates(
+        jobs.predict_ratings(spark, medium_dir), ratings, splits(medium_dir, ratings, "unrated")
+    )
     assert accuracy >= baseline + 10
 
 
@@ -50,7 +59,9 @@ def test_labels_of_test_titles_are_not_learned(spark):
         {"year_added": 2020, "description": None, "genres": ["Unknown"]},
     ]
     predictions = labelling.predict(labelling.genre_examples(store_of(spark, titles)))
-    assert tuples(predictions, "show_id", "split", "predicted") == [("s4", "test", "Chills"), ("s5", "unlabelled", "Romance")]
+    assert tuples(predictions, "show_id", "split", "predicted") == [
+        ("s4", "test", "Chills"), ("s5", "unlabelled", "Romance")
+    ]
 
 
 def test_without_training_titles_there_is_no_proposal(spark):

@@ -56,7 +56,9 @@ class Credits:
         place, walk = {actor: n for n, actor in enumerate(self.actors)}, np.zeros((len(self.actors),) * 2)
         for giver, shows in self.titles.items():
             for show in shows:
-                walk[[place[actor] for actor in self.casts[show]], place[giver]] += 1 / len(shows) / len(self.casts[show])
+                walk[[place[actor] for actor in self.casts[show]], place[giver]] += 1 / len(shows) / len(
+                    self.casts[show]
+                )
         return np.linalg.solve(np.eye(len(walk)) - 0.85 * walk, np.full(len(walk), 0.15))
 
 
@@ -66,7 +68,9 @@ def test_components(spark, data_dir):
         if actor not in groups:
             members = credits.reach(actor)
             groups.update(dict.fromkeys(members, (actor, len(members))))
-    assert tuples(network.cast_components(spark, data_dir)) == [(a, credits.names[a], *groups[a]) for a in credits.actors]
+    assert tuples(network.cast_components(spark, data_dir)) == [
+        (a, credits.names[a], *groups[a]) for a in credits.actors
+    ]
 
 
 def test_long_chains_spread_over_many_tasks_take_few_steps(spark, settings):
@@ -89,7 +93,9 @@ def test_distances(spark, data_dir):
 
 def test_influence(spark, data_dir):
     credits, rows = Credits(data_dir), tuples(network.actor_influence(spark, data_dir))
-    assert [row[:3] for row in rows] == [(actor, credits.names[actor], len(credits.titles[actor])) for actor in credits.actors]
+    assert [row[:3] for row in rows] == [
+        (actor, credits.names[actor], len(credits.titles[actor])) for actor in credits.actors
+    ]
     assert [row[3] for row in rows] == pytest.approx(list(credits.influence()), rel=0.01)
 
 

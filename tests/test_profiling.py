@@ -30,7 +30,9 @@ def test_any_table_can_be_profiled(spark, tmp_path):
 def test_a_delivery_profile_publishes_all_its_parts(spark, awkward_dir, tmp_path):
     profiling_jobs.profile_raw_catalog(spark, awkward_dir, str(tmp_path))
     published = Versions(spark, str(tmp_path)).current()
-    parts = {"missing_values": "missing_report", "overview": "profile_overview", "list_columns": "multi_value_breakdown"}
+    parts = {
+        "missing_values": "missing_report", "overview": "profile_overview", "list_columns": "multi_value_breakdown"
+    }
     for table, definition in parts.items():
         assert tuples(published.read(table)) == sorted(defined_rows(awkward_dir, definition))
     tags = [row for row in defined_rows(awkward_dir, "top_values") if row[0] in ("country", "listed_in")]
@@ -61,7 +63,9 @@ def test_halves_go_to_the_even_digit(spark):
 
 def test_grades_start_at_their_thresholds(spark):
     grades = {97: "A+", 96.99: "A", 93: "A", 90: "A-", 85: "B", 75: "C", 65: "D", 64.99: "F"}
-    assert list(spark.sql("SELECT " + ", ".join(quality.grade(str(s)) for s in grades)).first()) == list(grades.values())
+    assert list(spark.sql("SELECT " + ", ".join(quality.grade(str(s)) for s in grades)).first()) == list(
+        grades.values()
+    )
 
 
 def test_the_quality_report_publishes_the_lift(spark, awkward_dir, tmp_path):
@@ -101,7 +105,9 @@ def assert_heavy_hitters(found: list, mentions: list[tuple[str, str]]) -> None:
 
 
 def test_frequent_names(spark, data_dir):
-    assert_heavy_hitters(profiling_jobs.approx_frequent_names(spark, data_dir).collect(), defined_rows(data_dir, "raw_items"))
+    assert_heavy_hitters(
+        profiling_jobs.approx_frequent_names(spark, data_dir).collect(), defined_rows(data_dir, "raw_items")
+    )
 
 
 def test_frequent_names_when_the_sketch_overflows(spark):
@@ -133,4 +139,6 @@ def test_estimated_quartiles(spark, data_dir):
         runtimes = sorted(groups[country, genre])
         for share, value in zip((0.25, 0.5, 0.75), quartiles):
             assert value in runtimes
-            assert bisect_left(runtimes, value) / n <= share + 0.01 and bisect_right(runtimes, value) / n >= share - 0.01
+            assert bisect_left(runtimes, value) / n <= share + 0.01 and bisect_right(
+                runtimes, value
+            ) / n >= share - 0.01

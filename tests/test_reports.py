@@ -46,7 +46,9 @@ def test_display_text(spark):
         ("17.26D", "index"): "17.3",
         ("double(NULL)", "percent"): None,
     }
-    assert list(spark.sql("SELECT " + ", ".join(kpis.display_text(*case) for case in texts)).first()) == list(texts.values())
+    assert list(spark.sql("SELECT " + ", ".join(kpis.display_text(*case) for case in texts)).first()) == list(
+        texts.values()
+    )
 
 
 def test_scorecard_layout(spark, small_dir):
@@ -58,6 +60,14 @@ def test_scorecard_layout(spark, small_dir):
     assert all((row.kpi_value is None) == (row.display_text is None) for row in card)
 
 
+def test_tiles_and_key_findings_come_with_their_remarks(spark, awkward_dir):
+    tiles = {tile.kpi_key: tile for tile in scorecard.kpi_headline(spark, awkward_dir).collect()}
+    assert set(tiles) == set(kpis.TILES) and tiles["additions_cagr"].context == "2019 to 2021"
+    best = sorted((rank, key) for key, *_, rank, _ in defined_rows(awkward_dir, "insight_scores"))[:3]
+    findings = scorecard.key_insights(spark, awkward_dir, n=3).where("evidence IS NOT NULL")
+    assert tuples(findings, "rank", "insight_key") == best
+
+
 def test_importance_is_clamped_and_halves_go_to_even(spark):
     scores = {"-5D": 0, "150D": 100, "42.5D": 42, "43.5D": 44, "42.6D": 43}
     assert list(spark.sql("SELECT " + ", ".join(map(insights.importance, scores))).first()) == list(scores.values())
@@ -120,7 +130,9 @@ def test_one_filter_set(spark):
         ({"country_names": ["Norland"], "year_from": 2001}, ""),
     ]
     for filters, expected in cases:
-        assert [show_id for (show_id,) in tuples(explore.filter_titles(browsable, **filters), "show_id")] == expected.split()
+        assert [
+            show_id for (show_id,) in tuples(explore.filter_titles(browsable, **filters), "show_id")
+        ] == expected.split()
 
 
 def test_each_list_is_exported_in_title_order(spark, settings, awkward_dir, tmp_path):
@@ -128,14 +140,18 @@ def test_each_list_is_exported_in_title_order(spark, settings, awkward_dir, tmp_
     listed = tuples(explore_jobs.explore_export(spark, awkward_dir, str(tmp_path)), "request_id", "list_no", "show_id")
     for request_id in {row[0] for row in listed}:
         exported = exported_rows(tmp_path, f"lists.csv/request_id={request_id}")
-        assert [row["show_id"] for row in exported] == [show_id for request, _, show_id in listed if request == request_id]
+        assert [row["show_id"] for row in exported] == [
+            show_id for request, _, show_id in listed if request == request_id
+        ]
 
 
 def test_the_library_publishes_each_result_and_reruns_one(spark, awkward_dir, small_dir, tmp_path):
     def published(key: str) -> list[tuple]:
         return tuples(Versions(spark, str(tmp_path / key)).current().read(key))
 
-    manifest = tuples(analytics.run_analytics_library(spark, awkward_dir, str(tmp_path)), "query_no", "query_key", "n_rows")
+    manifest = tuples(
+        analytics.run_analytics_library(spark, awkward_dir, str(tmp_path)), "query_no", "query_key", "n_rows"
+    )
     assert [row[:2] for row in manifest] == list(enumerate(analytics.LIBRARY, 1))
     assert analytics.run_analytics_library(spark, small_dir, str(tmp_path), keys=["top_genres"]).first().query_no == 7
     for _, key, n_rows in manifest:
@@ -159,5 +175,7 @@ def test_the_statistics_report_publishes_its_tables(spark, awkward_dir, tmp_path
 def test_all_reports_are_published_together(spark, small_dir, tmp_path):
     manifest = dict(reports.publish_reports(spark, small_dir, str(tmp_path)).collect())
     assert len(manifest) == 9 and all(manifest.values())
-    folders = [*manifest.keys() - {"run_analytics_library"}, *(f"run_analytics_library/{key}" for key in analytics.LIBRARY)]
+    folders = [
+        *manifest.keys() - {"run_analytics_library"}, *(f"run_analytics_library/{key}" for key in analytics.LIBRARY)
+    ]
     assert all(Versions(spark, str(tmp_path / folder)).current() for folder in folders)

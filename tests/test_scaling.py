@@ -73,7 +73,9 @@ def test_a_lookup_leaves_a_hot_key_spread(skewed, max_hot_keys):
 
 def test_a_lookup_finds_keys_too_long_to_broadcast(spark):
     rows = frame(spark, "key string, id int", [("k" * 500, 1), ("k" * 500, 2), ("k", 3)])
-    assert tuples(skew.lookup_join(rows, rows.groupBy("key").count(), "key", "count"), "id", "count") == [(1, 2), (2, 2), (3, 1)]
+    assert tuples(skew.lookup_join(rows, rows.groupBy("key").count(), "key", "count"), "id", "count") == [
+        (1, 2), (2, 2), (3, 1)
+    ]
 
 
 def test_a_repeated_join_leaves_a_hot_key_spread(skewed):
@@ -91,7 +93,9 @@ def test_tiles_give_each_pair_once_and_spread_them(spark):
     assert largest_task(joined) < 0.25
 
 
-@pytest.mark.parametrize("job", [ingest.validate_catalog, ingest.cleaning_summary, explore_jobs.facet_counts, explore_jobs.facet_cube])
+@pytest.mark.parametrize(
+    "job", [ingest.validate_catalog, ingest.cleaning_summary, explore_jobs.facet_counts, explore_jobs.facet_cube]
+)
 def test_descriptions_are_not_read_where_they_are_not_needed(spark, small_dir, job):
     assert "description" not in physical_plan(job(spark, small_dir))
 
@@ -99,7 +103,9 @@ def test_descriptions_are_not_read_where_they_are_not_needed(spark, small_dir, j
 def test_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(duration_unit,Minutes)" in physical_plan(analytics.avg_movie_runtime_by_decade(spark, small_dir))
     view = explore.filter_titles(explore.browsable(Store.read(spark, small_dir)), year_from=2001, type_filter="Movie")
-    assert all(pushed in physical_plan(view) for pushed in ("GreaterThanOrEqual(release_year,2001)", "EqualTo(type,Movie)"))
+    assert all(
+        pushed in physical_plan(view) for pushed in ("GreaterThanOrEqual(release_year,2001)", "EqualTo(type,Movie)")
+    )
 
 
 def test_shuffles_are_shared(spark, small_dir):
