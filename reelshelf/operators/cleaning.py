@@ -26,10 +26,14 @@ DATE_SHAPE = r"\A[A-Za-z]+ +[0-9]{1,2}, +(?!0000)[0-9]{4}\z"
 DATE_FORMAT = "MMMM d, yyyy"
 
 
-def strip_whitespace(rows: DataFrame) -> DataFrame:
-    """Trim every text column; text that is then empty becomes null."""
-    text_columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: null_if_empty(strip(identifier(name))) for name in text_columns})
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+
+def strip_whitespace(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Trim the given text columns, by default all; text that is then empty becomes null."""
+    names = _text_columns(rows) if columns is None else columns
+    return rows.withColumns({name: null_if_empty(strip(identifier(name))) for name in names})
 
 
 def remove_duplicates(rows: DataFrame, key: str = "show_id", order: str = "row_no") -> DataFrame:
@@ -102,9 +106,10 @@ def _note_repairs(rows: DataFrame) -> DataFrame:
 
 def clean_rows(delivery: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Run all steps. No row is judged here, and columns that are not the catalog's pass through."""
-    trimmed = strip_whitespace(delivery)
+    keyed = strip_whitespace(delivery, ["show_id"])
     return (
-        (trimmed if keep_repeats else remove_duplicates(trimmed))
+        (keyed if keep_repeats else remove_duplicates(keyed))
+        .transform(strip_whitespace, [column for column in _text_columns(delivery) if column != "show_id"])
         .transform(normalize_lists)
         .transform(_note_repairs)
         .transform(repair_leaked_duration)

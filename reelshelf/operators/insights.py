@@ -3,8 +3,8 @@
 A rule names one metric, scores it and words it. A rule whose metric is undefined stays silent.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from string import Formatter
 
 from pyspark.sql import DataFrame
@@ -29,8 +29,8 @@ class Rule:
     """One possible finding.
 
     ``score``, ``high`` and ``middle`` are formulas in which ``{x}`` is the metric; the last two are the
-    conditions for those verdicts. In ``sentence``, ``{column:unit}`` quotes a metric and ``{wording}``
-    is the entry of ``wording`` for a high, middle or low verdict. ``evidence`` is written alike.
+    conditions for those verdicts. In ``sentence`` and ``evidence``, ``{column:unit}`` quotes a metric and
+    ``{wording}`` is the entry of ``wording`` for the verdict, or for the value of the metric ``worded_by``.
     """
 
     key: str
@@ -41,7 +41,29 @@ class Rule:
     evidence: str
     high: str | None = None
     middle: str = "false"
-    wording: tuple[str, str, str] = ("", "", "")
+    wording: Mapping[str, str] = field(default_factory=dict)
+    worded_by: str | None = None
+
+    @property
+    def verdict(self) -> str:
+        """The formula for the verdict, which is null if the rule gives none."""
+        if self.high is None:
+            return "string(NULL)"
+        return f"CASE WHEN {self.high} THEN 'high' WHEN {self.middle} THEN 'middle' ELSE 'low' END".format(
+            x=self.metric
+        )
+
+    def fill_in(self, template: str) -> str:
+        """The formula for the text that ``template`` describes."""
+        pieces = []
+        for text, name, unit, _ in Formatter().parse(template):
+            pieces.append(literal(text))
+            if name == "wording":
+                cases = " ".join(f"WHEN {literal(case)} THEN {literal(words)}" for case, words in self.wording.items())
+                pieces.append(f"CASE {self.worded_by or self.verdict} {cases} END")
+            elif name:
+                pieces.append(display_text(name, unit) if unit else f"string({name})")
+        return f"concat({', '.join(pieces)})"
 
 
 RULES = (
@@ -53,7 +75,7 @@ RULES = (
         high="{x} >= 60",
         middle="{x} > 40",
         sentence="Movies make up {movie_share:percent} of all titles, so {wording}.",
-        wording=("they set the tone", "neither format dominates", "series set the tone"),
+        wording={"high": "they set the tone", "middle": "neither format dominates", "low": "series set the tone"},
         evidence="{movies:count} movies and {tv_shows:count} series",
     ),
     Rule(
@@ -61,7 +83,9 @@ RULES = (
         "Growth",
         "peak_added",
         score="90",
-        sentence="No year brought more titles than {peak_year}, when {peak_added:count} arrived.",
+        sentence="No year brought more titles than {peak_year}, when {peak_added:count} arrived{wording}.",
+        wording={"high": "; no full year has followed", "cooled": "; additions have slowed since", "climbing": ""},
+        worded_by="growth_trend",
         evidence="{added_latest_year:count} in {latest_year}, the last full year",
     ),
     Rule(
@@ -72,7 +96,7 @@ RULES = (
         high="{x} >= 30",
         middle="{x} >= 10",
         sentence="From {start_year} to {latest_year}, additions changed by {additions_cagr:percent} a year: {wording}.",
-        wording=("fast growth", "solid growth", "little or no growth"),
+        wording={"high": "fast growth", "middle": "solid growth", "low": "little or no growth"},
         evidence="{yoy_growth:percent} in the last of these years",
     ),
     Rule(
@@ -82,7 +106,7 @@ RULES = (
         score="40 + abs({x} - 50)",
         high="{x} >= 50",
         sentence="{new_release_share:percent} of dated titles arrived by the year after their release; {wording}.",
-        wording=("new releases lead", "", "older titles lead"),
+        wording={"high": "new releases lead", "low": "older titles lead"},
         evidence="a median wait of {median_add_lag:years}",
     ),
     Rule(
@@ -92,7 +116,7 @@ RULES = (
         score="{x} + 12",
         high="{x} >= 50",
         sentence="{top_three_share:percent} of country credits go to {top_three_countries}; {wording}.",
-        wording=("few countries carry the catalog", "", "most come from elsewhere"),
+        wording={"high": "few countries carry the catalog", "low": "most come from elsewhere"},
         evidence="{distinct_countries:count} countries in all",
     ),
     Rule(
@@ -102,7 +126,7 @@ RULES = (
         score="40 + abs({x} - 50)",
         high="{x} >= 50",
         sentence="{international_share:percent} of titles with a known country were made wholly abroad, {wording}.",
-        wording=("at least half", "", "a minority"),
+        wording={"high": "at least half", "low": "a minority"},
         evidence="{distinct_countries:count} countries in all",
     ),
     Rule(
@@ -120,7 +144,7 @@ RULES = (
         score="52",
         high="{x} >= 15",
         sentence="The mix is as varied as {effective_genres:index} genres of equal size, which is {wording}.",
-        wording=("wide", "", "narrow"),
+        wording={"high": "wide", "low": "narrow"},
         evidence="{distinct_genres:count} genres in use",
     ),
     Rule(
@@ -136,7 +160,9 @@ RULES = (
         "Format",
         "peak_decade",
         score="48",
-        sentence="Movies of the {peak_decade}s run longest, {peak_runtime:minutes} on average.",
+        sentence="Movies of the {peak_decade}s run longest, {peak_runtime:minutes} on average{wording}.",
+        wording={"shorter": "; those of the latest decade are shorter", "longer": ""},
+        worded_by="runtime_trend",
         evidence="a median of {median_movie_runtime:minutes} over all decades",
     ),
     Rule(
@@ -205,25 +231,6 @@ def importance(score: str) -> str:
     return f"int(bround(greatest(0, least(100, {score}))))"
 
 
-def _by_verdict(rule: Rule, choices: Sequence[str]) -> str:
-    if rule.high is None:
-        return "string(NULL)"
-    is_high, is_middle = rule.high.format(x=rule.metric), rule.middle.format(x=rule.metric)
-    high, middle, low = map(literal, choices)
-    return f"CASE WHEN {is_high} THEN {high} WHEN {is_middle} THEN {middle} ELSE {low} END"
-
-
-def _fill_in(rule: Rule, template: str) -> str:
-    pieces = []
-    for text, field, unit, _ in Formatter().parse(template):
-        pieces.append(literal(text))
-        if field == "wording":
-            pieces.append(_by_verdict(rule, rule.wording))
-        elif field:
-            pieces.append(display_text(field, unit) if unit else f"string({field})")
-    return f"concat({', '.join(pieces)})"
-
-
 def rank_insights(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Apply the rules to one row of KPIs and insight metrics. Equally important findings keep rule order."""
     findings = rows_of(
@@ -233,9 +240,9 @@ def rank_insights(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
             "category": literal(rule.category),
             "metric_value": f"double({rule.metric})",
             "importance": importance(rule.score.format(x=rule.metric)),
-            "verdict": _by_verdict(rule, ("high", "middle", "low")),
-            "sentence": _fill_in(rule, rule.sentence),
-            "evidence": _fill_in(rule, rule.evidence),
+            "verdict": rule.verdict,
+            "sentence": rule.fill_in(rule.sentence),
+            "evidence": rule.fill_in(rule.evidence),
         }
         for number, rule in enumerate(rules)
     )

@@ -8,7 +8,7 @@ from reelshelf.functions.formulas import literal, named, rows_of
 from reelshelf.functions.text import LIST_SEPARATOR
 from reelshelf.operators.combine import labelled, stack
 from reelshelf.operators.corpus import delivered_corpus, narrowed_to, with_names
-from reelshelf.operators.normalize import distinct_names, link_table, name_table, number_names
+from reelshelf.operators.normalize import distinct_names, link_tables, name_table, number_names
 from reelshelf.sources.store import Store
 from reelshelf.sources.workspace import materialize
 
@@ -48,11 +48,11 @@ def assign_ids(store: Store, incoming: DataFrame) -> DataFrame:
 
 def merge_names_and_links(store: Store, incoming: DataFrame, ids: DataFrame) -> dict[str, DataFrame]:
     """The eight merged tables, given ``assign_ids``: new names are added, incoming titles' links replaced."""
-    tables = {}
+    tables, delivered = {}, link_tables(incoming, ids)
     for attribute in ATTRIBUTES:
         untouched = store.links(attribute).join(incoming, "show_id", "left_anti")
         tables[attribute.name_table] = store.names(attribute).union(name_table(ids.where("is_new"), attribute))
-        tables[attribute.link_table] = untouched.union(link_table(incoming, ids, attribute))
+        tables[attribute.link_table] = untouched.union(delivered[attribute.link_table])
     return tables
 
 

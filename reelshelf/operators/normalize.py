@@ -1,6 +1,9 @@
 """From the clean catalog's comma-separated lists to tables of names and links."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import ATTRIBUTES, TITLE_SCHEMA, Attribute
@@ -9,15 +12,20 @@ from reelshelf.functions.text import list_items
 from reelshelf.operators.combine import labelled
 from reelshelf.operators.ranking import number_rows
 from reelshelf.operators.skew import lookup_join
+from reelshelf.session import run_together
 from reelshelf.sources.store import Store
 from reelshelf.sources.workspace import materialize
 
 
+def _each_name(listed: str) -> Column:
+    return F.explode(F.array_distinct(list_items(listed))).alias("name")
+
+
 def distinct_names(clean: DataFrame) -> DataFrame:
     """``dimension, name, n_titles`` for the names of all four attributes, from one pass."""
     lists = ", ".join(f"{literal(a.name_table)}, {a.source_column}" for a in ATTRIBUTES)
     cells = clean.selectExpr(f"stack({len(ATTRIBUTES)}, {lists}) AS (dimension, names)")
-    named_once = cells.select("dimension", F.explode(F.array_distinct(list_items("names"))).alias("name"))
+    named_once = cells.select("dimension", _each_name("names"))
     return named_once.groupBy("dimension", "name").agg(*named(n_titles="count(*)"))
 
 
@@ -35,23 +43,25 @@ def name_table(numbered: DataFrame, attribute: Attribute) -> DataFrame:
     return _of_attribute(numbered, attribute).select("name_id", "name").toDF(attribute.id_column, attribute.name_column)
 
 
-def link_table(clean: DataFrame, numbered: DataFrame, attribute: Attribute) -> DataFrame:
-    """A link for each distinct item in a title's list. The placeholder and the big countries are hot keys."""
-    mentions = clean.select("show_id", F.explode(F.array_distinct(list_items(attribute.source_column))).alias("name"))
-    links = lookup_join(mentions, _of_attribute(numbered, attribute), "name", size="n_titles")
-    return links.selectExpr("show_id", f"name_id AS {attribute.id_column}")
+def link_tables(clean: DataFrame, numbered: DataFrame) -> dict[str, DataFrame]:
+    """A link for each distinct item in each of a title's lists. The placeholder and the big countries are hot keys."""
+
+    def links(attribute: Attribute) -> DataFrame:
+        mentions = clean.select("show_id", _each_name(attribute.source_column))
+        with_ids = lookup_join(mentions, _of_attribute(numbered, attribute), "name", size="n_titles")
+        return with_ids.selectExpr("show_id", f"name_id AS {attribute.id_column}")
+
+    tables = run_together(clean.sparkSession, *(partial(links, attribute) for attribute in ATTRIBUTES))
+    return {attribute.link_table: table for attribute, table in zip(ATTRIBUTES, tables)}
 
 
 def normalize(clean: DataFrame) -> Store:
     """The nine tables for a clean catalog, which is read several times and should be stored."""
     numbered = materialize(number_names(distinct_names(clean)))
-    tables = {"titles": clean.selectExpr(*TITLE_SCHEMA.names)}
-    for attribute in ATTRIBUTES:
-        tables[attribute.name_table] = name_table(numbered, attribute)
-        tables[attribute.link_table] = link_table(clean, numbered, attribute)
-    return Store(tables.__getitem__)
+    names = {attribute.name_table: name_table(numbered, attribute) for attribute in ATTRIBUTES}
+    return Store.of({"titles": clean.selectExpr(*TITLE_SCHEMA.names), **names, **link_tables(clean, numbered)})
 
 
-def all_links(store: Store) -> DataFrame:
+def all_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The four link tables as one: ``bridge, show_id, name_id``."""
-    return labelled("bridge", {a.link_table: store.links(a).toDF("show_id", "name_id") for a in ATTRIBUTES})
+    return labelled("bridge", {a.link_table: tables[a.link_table].toDF("show_id", "name_id") for a in ATTRIBUTES})

@@ -5,6 +5,7 @@ to even, before it is used further; decimal arithmetic keeps the halves exact.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,8 @@ from reelshelf.catalog import PLAUSIBLE_YEARS, RAW_SCHEMA, TITLE_TYPES
 from reelshelf.functions.formulas import identifier, literal, named, one_of, percent, rows_of
 from reelshelf.operators.cleaning import LEAKED_DURATION
 from reelshelf.operators.combine import side_by_side
-from reelshelf.operators.profiling import distinct_rows, fill_counts, nan_to_null
+from reelshelf.operators.profiling import distinct_rows, nan_to_null
+from reelshelf.sources.workspace import materialize
 
 # The weight of each dimension in the score, and the least score that earns each grade.
 WEIGHTS = {"completeness": 0.4, "validity": 0.3, "uniqueness": 0.2, "consistency": 0.1}
@@ -42,10 +44,6 @@ def _pass_counts(rows: DataFrame) -> dict[str, str]:
     return {rule: f"count_if({passes})" for rule, (column, passes) in VALIDITY_RULES.items() if column in rows.columns}
 
 
-def _filled_cells(columns: Sequence[str]) -> str:
-    return " + ".join(f"count({identifier(column)})" for column in columns)
-
-
 def weighted_score(weights: Mapping[str, float] = WEIGHTS) -> str:
     """The formula for the weighted mean of those dimension columns that are not null."""
     points = " + ".join(f"coalesce({weight} * {dimension}, 0)" for dimension, weight in weights.items())
@@ -59,76 +57,87 @@ def grade(score: str) -> str:
     return f"CASE {steps} ELSE {literal(FAILING_GRADE)} END"
 
 
-def validity_rules(rows: DataFrame) -> DataFrame:
-    """``rule, n_passed, pass_pct`` for each rule that applies to the table."""
-    counts = {**dict.fromkeys(VALIDITY_RULES, "bigint(NULL)"), **_pass_counts(rows)}
-    per_rule = rows_of(
-        {"rule": literal(rule), "n_passed": rule, "pass_pct": f"double({_rate(rule)})"} for rule in counts
-    )
-    return rows.agg(*named(n_rows="count(*)", **counts)).selectExpr(per_rule).where("n_passed IS NOT NULL")
-
-
-def assess(rows: DataFrame, weights: Mapping[str, float] = WEIGHTS, deduplicated: bool = False) -> DataFrame:
-    """One row with the table's size, its four dimensions in percent, its ``score`` and its ``grade``.
-
-    Counting repeated rows is the only shuffle. It is saved if the table is known to be ``deduplicated``.
-    """
-    rules, width = _pass_counts(rows), len(rows.columns)
-    has_units = {"type", "duration_unit"} <= set(rows.columns)
-    counts = nan_to_null(rows).agg(
-        *named(
-            n_rows="count(*)",
-            n_filled=_filled_cells(rows.columns),
-            n_consistent=f"count_if(string(duration_unit) = {EXPECTED_UNIT})" if has_units else "bigint(NULL)",
-            **rules,
+@dataclass(frozen=True)
+class Measures:
+    """One row of ``counts`` over a table with the given ``columns``, from which all its quality figures follow."""
+
+    counts: DataFrame
+    columns: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, count_repeats: bool = True) -> "Measures":
+        """Counting repeated rows is the only shuffle. Leave it out where there are none, or they do not matter."""
+        has_units = {"type", "duration_unit"} <= set(rows.columns)
+        consistent = f"count_if(string(duration_unit) = {EXPECTED_UNIT})" if has_units else "bigint(NULL)"
+        filled = {f"filled_{place}": f"count({identifier(column)})" for place, column in enumerate(rows.columns)}
+        counts = nan_to_null(rows).agg(
+            *named(n_rows="count(*)", n_consistent=consistent, **filled, **_pass_counts(rows))
         )
-    )
-    if not deduplicated:
-        counts = side_by_side(counts, distinct_rows(rows))
-    repeats = "0L" if deduplicated else "n_rows - n_distinct_rows"
-    mean_pass_rate = f"bround(({' + '.join(map(_rate, rules))}) / {len(rules)}, 2)"
-    dimensions = counts.select(
-        *named(
-            n_rows="n_rows",
-            duplicate_rows=repeats,
-            completeness=f"coalesce({_rate('n_filled', f'n_rows * {width}')}, 0)",
-            validity=mean_pass_rate if rules else "decimal(NULL)",
+        if count_repeats:
+            return cls(side_by_side(counts, distinct_rows(rows)), rows.columns)
+        return cls(counts.selectExpr("*", "n_rows AS n_distinct_rows"), rows.columns)
+
+    def stored(self) -> "Measures":
+        """Count now, so that several reports can follow without reading the table again."""
+        return Measures(materialize(self.counts), self.columns)
+
+    @property
+    def _rules(self) -> list[str]:
+        return [rule for rule in VALIDITY_RULES if rule in self.counts.columns]
+
+    def pass_rates(self) -> DataFrame:
+        """``rule, n_passed, pass_pct`` for each validity rule that applies to the table."""
+        passed = {rule: rule if rule in self._rules else "bigint(NULL)" for rule in VALIDITY_RULES}
+        entries = (
+            {"rule": literal(rule), "n_passed": n, "pass_pct": f"double({_rate(n)})"} for rule, n in passed.items()
+        )
+        return self.counts.selectExpr(rows_of(entries)).where("n_passed IS NOT NULL")
+
+    def completeness(self, name: str = "filled_pct") -> DataFrame:
+        """The percent of rows in which each column is not null."""
+        rates = {column: _rate(f"filled_{place}") for place, column in enumerate(self.columns)}
+        entries = ({"column_name": literal(column), name: f"double({rate})"} for column, rate in rates.items())
+        return self.counts.selectExpr(rows_of(entries))
+
+    def scores(self, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+        """One row with the table's size, its four dimensions in percent, its ``score`` and its ``grade``."""
+        rules, width = self._rules, len(self.columns)
+        filled, repeats = " + ".join(f"filled_{place}" for place in range(width)), "n_rows - n_distinct_rows"
+        dimensions = named(
+            completeness=f"coalesce({_rate(filled, f'n_rows * {width}')}, 0)",
+            validity=f"bround(({' + '.join(map(_rate, rules))}) / {len(rules)}, 2)" if rules else "decimal(NULL)",
             uniqueness=f"100 - coalesce({_rate(repeats)}, 0)",
             consistency=_rate("n_consistent"),
         )
-    )
-    scored = dimensions.select(
-        "*",
-        *named(missing_cells_pct="100 - completeness", duplicate_pct="100 - uniqueness", score=weighted_score(weights)),
-    )
-    figures = {figure: f"double({figure})" for figure in FIGURES}
-    return scored.select(
-        *named(n_rows="n_rows", n_columns=str(width), duplicate_rows="duplicate_rows", **figures, grade=grade("score"))
-    )
+        derived = named(missing_cells_pct="100 - completeness", duplicate_pct="100 - uniqueness")
+        scored = self.counts.select("*", *dimensions).select("*", *derived, *named(score=weighted_score(weights)))
+        sizes = named(n_rows="n_rows", n_columns=str(width), duplicate_rows=repeats)
+        return scored.select(
+            *sizes, *named(**{figure: f"double({figure})" for figure in FIGURES}, grade=grade("score"))
+        )
+
+
+def assess(rows: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+    """Score and grade a table."""
+    return Measures.of(rows).scores(weights)
 
 
 def compare_scores(scores: DataFrame) -> DataFrame:
-    """``metric, raw_value, clean_value, lift`` from two ``assess`` rows with ``dataset`` raw and clean."""
+    """``metric, raw_value, clean_value, lift`` from two rows of scores whose ``dataset`` is raw and clean."""
     metrics = ("n_rows", "n_columns", *FIGURES)
     long = scores.selectExpr("dataset", rows_of({"metric": literal(m), "value": f"double({m})"} for m in metrics))
     sides = {f"{side}_value": f"max(CASE WHEN dataset = '{side}' THEN value END)" for side in ("raw", "clean")}
     return long.groupBy("metric").agg(*named(**sides)).selectExpr("*", "bround(clean_value - raw_value, 2) AS lift")
 
 
-def completeness_by_column(rows: DataFrame, name: str = "filled_pct") -> DataFrame:
-    """The percent of rows in which each column is not null."""
-    return fill_counts(rows).selectExpr("column_name", f"double({_rate('n_filled')}) AS {name}")
-
-
-def compare_completeness(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def compare_completeness(raw: Measures, clean: Measures) -> DataFrame:
     """``column_name, raw_pct, clean_pct`` for the columns of either table."""
-    sides = completeness_by_column(raw, "raw_pct"), completeness_by_column(clean, "clean_pct")
-    return side_by_side(*sides, by=["column_name"])
+    return side_by_side(raw.completeness("raw_pct"), clean.completeness("clean_pct"), by=["column_name"])
 
 
 def daily_quality(delivery: DataFrame) -> DataFrame:
     """Completeness and rule failures of the rows sent on each UTC day. Works on a stream too."""
-    passes = _pass_counts(delivery)
+    passes, filled = _pass_counts(delivery), " + ".join(f"count({column})" for column in RAW_SCHEMA.names)
     day = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
     return (
         delivery.where("sent_at IS NOT NULL")
@@ -136,7 +145,7 @@ def daily_quality(delivery: DataFrame) -> DataFrame:
         .agg(
             *named(
                 n_rows="count(*)",
-                completeness=percent(_filled_cells(RAW_SCHEMA.names), f"count(*) * {len(RAW_SCHEMA)}"),
+                completeness=percent(filled, f"count(*) * {len(RAW_SCHEMA)}"),
                 n_bad_type=f"count(*) - {passes['type_in_domain']}",
                 n_bad_year=f"count(*) - {passes['release_year_in_range']}",
                 n_leaked_ratings=f"count(*) - {passes['rating_not_duration']}",

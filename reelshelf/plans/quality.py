@@ -6,45 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import cleaning, quality
 from reelshelf.operators.combine import labelled
+from reelshelf.operators.quality import Measures
+from reelshelf.session import run_together
 from reelshelf.sources.tables import TableFolder, read_delivery, read_raw_catalog
 from reelshelf.sources.versions import output
-from reelshelf.sources.workspace import scratch
 
 
-def _raw_and_clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_raw_catalog(spark, data_dir), cleaning.accepted(cleaning.clean_rows(read_delivery(spark, data_dir)))
+def _measure_both(spark: SparkSession, data_dir: str, count_repeats: bool) -> tuple[Measures, Measures]:
+    """The measures of the raw catalog and of the clean one, which has no repeated rows to count."""
+    clean = cleaning.accepted(cleaning.clean_rows(read_delivery(spark, data_dir)))
+    return Measures.of(read_raw_catalog(spark, data_dir), count_repeats), Measures.of(clean, count_repeats=False)
 
 
-def _scores(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    sides = {"raw": quality.assess(raw), "clean": quality.assess(clean, deduplicated=True)}
-    return labelled("dataset", sides).drop("duplicate_rows")
+def _scores(raw: Measures, clean: Measures) -> DataFrame:
+    return labelled("dataset", {"raw": raw.scores(), "clean": clean.scores()}).drop("duplicate_rows")
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score and grade the raw and the clean catalog, and publish how much cleaning lifts each figure."""
-    raw, clean = _raw_and_clean(spark, data_dir)
-    with scratch(spark) as keep, output(spark, out_dir, "quality").new() as version:
-        clean = keep(clean)
-        completeness = quality.compare_completeness(raw, clean)
-        written = version.write_all({"scores": _scores(raw, clean), "completeness": completeness})
-        version.write("comparison", quality.compare_scores(written["scores"]))
-    return written["scores"]
+    raw, clean = run_together(spark, *(side.stored for side in _measure_both(spark, data_dir, count_repeats=True)))
+    scores = _scores(raw, clean)
+    tables = {
+        "scores": scores,
+        "comparison": quality.compare_scores(scores),
+        "completeness": quality.compare_completeness(raw, clean),
+    }
+    return output(spark, out_dir, "quality").publish(tables)["scores"]
 
 
 def quality_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each quality figure of the raw catalog against that of the clean one, with the lift."""
-    return quality.compare_scores(_scores(*_raw_and_clean(spark, data_dir)))
+    return quality.compare_scores(_scores(*_measure_both(spark, data_dir, count_repeats=True)))
 
 
 def validity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the pass rate of each domain rule before and after cleaning."""
-    raw, clean = _raw_and_clean(spark, data_dir)
-    return labelled("dataset", {"raw": quality.validity_rules(raw), "clean": quality.validity_rules(clean)})
+    raw, clean = _measure_both(spark, data_dir, count_repeats=False)
+    return labelled("dataset", {"raw": raw.pass_rates(), "clean": clean.pass_rates()})
 
 
 def completeness_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how filled each column is before and after cleaning."""
-    return quality.compare_completeness(*_raw_and_clean(spark, data_dir))
+    return quality.compare_completeness(*_measure_both(spark, data_dir, count_repeats=False))
 
 
 def score_any_table(

@@ -4,11 +4,14 @@ Those that answer take ``index_dir``, the ``out_dir`` of an earlier ``search_ind
 no index there yet, or none is named, they fit one first.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import search
 from reelshelf.operators.indexes import DEFAULT_RESULTS, InvertedIndex
-from reelshelf.operators.tfidf import postings
+from reelshelf.operators.tfidf import STOP_WORDS, postings
 from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import one_request, read_requests
@@ -27,10 +30,13 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> Inverte
     return open_index(Store.read(spark, data_dir), output(spark, index_dir, "search-index"))
 
 
-def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Fit and save the index of words and word pairs over each title's text and metadata."""
     with output(spark, out_dir, "search-index").new() as version:
-        return search.fit(Store.read(spark, data_dir), version).weights.drop("type")
+        index = search.fit(Store.read(spark, data_dir), version, replace(search.ANALYZER, stop_words=stop_words))
+    return index.weights.drop("type")
 
 
 def search_titles(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import ACTOR, ATTRIBUTES, COUNTRY, DIRECTOR, GENRE, UNKNOWN
+from reelshelf.catalog import ACTOR, ATTRIBUTES, COUNTRY, DIRECTOR, GENRE, LIST_COLUMNS, UNKNOWN
 from reelshelf.functions.formulas import literal, named
 from reelshelf.operators import cleaning, corpus, integrity, lookalikes, merging, normalize, validation
 from reelshelf.plans import ingest
@@ -77,7 +77,7 @@ def bootstrap_from_csv(
     source = source or TableFolder(spark, data_dir).path_of("csv_records")
     store = ensure_store(spark, source, out_dir or new_folder(spark, "bootstrap"))
     counts = {f"n_{a.name_table}": f"count_if(bridge = {literal(a.link_table)})" for a in ATTRIBUTES}
-    links = normalize.all_links(store).groupBy("show_id").agg(*named(**counts))
+    links = normalize.all_links(store.tables()).groupBy("show_id").agg(*named(**counts))
     details = ("show_id", "type", "title", "date_added", "release_year", "description")
     return store.titles.select(*details).join(links, "show_id", "left").fillna(0, subset=list(counts))
 
@@ -89,7 +89,9 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivery's four list columns into distinct links between titles and name ids."""
-    return normalize.all_links(normalize.normalize(materialize(_incoming(spark, data_dir))))
+    lists = materialize(_incoming(spark, data_dir).select("show_id", *LIST_COLUMNS))
+    numbered = materialize(normalize.number_names(normalize.distinct_names(lists)))
+    return normalize.all_links(normalize.link_tables(lists, numbered))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def merge_names_and_links(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Publish the stored names and links merged with the delivery's, keeping existing ids, and list the links."""
     store = Store.read(spark, data_dir)
     with scratch(spark) as keep:
-        incoming = keep(_incoming(spark, data_dir).select("show_id", *(a.source_column for a in ATTRIBUTES)))
+        incoming = keep(_incoming(spark, data_dir).select("show_id", *LIST_COLUMNS))
         ids = merging.assign_ids(store, incoming)
         written = output(spark, out_dir, "links").publish(merging.merge_names_and_links(store, incoming, ids))
     return merging.describe_links(store.replace(written), ids)

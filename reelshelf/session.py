@@ -1,7 +1,9 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,14 +24,28 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def get_session(app_name: str = "reelshelf", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results on any other."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Submit independent actions at once, so that small ones fill the cores large ones leave idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)
+
+
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a short block. Such blocks take turns, so each restores the usual value."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

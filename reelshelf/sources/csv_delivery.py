@@ -4,6 +4,8 @@ Records, not files, are the unit of parsing. One broken record then cannot affec
 its text for the supplier, and is judged the same in a batch and in a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,36 +103,37 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
     """Give each record its ``outcome``: accepted, rejected or skipped.
 
     Accepted records have the twelve typed columns; rejected ones a ``reason`` and their ``record_text``.
     Fields are cut out by a pattern, because ``from_csv`` cannot tell too few fields from too many
     and alters some control characters.
     """
-    shape = f"""
+    fields = f"regexp_extract_all(',' || record_text, {literal(_AFTER_COMMA)})"
+    texts = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(RAW_SCHEMA.names)}
+    typed = {
+        field.name: f"try_cast(if({one_of(field.name, null_words)}, NULL, {field.name}) AS {field.dataType.typeName()})"
+        for field in RAW_SCHEMA
+    }
+    bad_year = f"try_cast(release_year AS int) IS NULL AND NOT {one_of('release_year', null_words)}"
+    verdict = f"""
         CASE WHEN record_text RLIKE {literal(_EMPTY_OR_HEADER)} THEN 'skipped'
-             WHEN record_text RLIKE {literal(_FITS_SCHEMA)} THEN 'fits'
+             WHEN record_text RLIKE {literal(_FITS_SCHEMA)}
+                 THEN if(release_year IS NOT NULL AND {bad_year}, 'bad_release_year', 'accepted')
              WHEN record_text RLIKE {literal(_WELL_QUOTED)} THEN 'too_many_fields'
              ELSE 'broken_quoting' END"""
-    fields = f"regexp_extract_all(',' || record_text, {literal(_AFTER_COMMA)})"
-    split = records.select("*", *named(shape=shape, fields=fields))
-    texts = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(RAW_SCHEMA.names)}
-    values = {name: f"if({one_of(name, NULL_WORDS)}, NULL, {name})" for name in RAW_SCHEMA.names}
-    typed = {**values, "release_year": "try_cast(release_year AS int)"}
-    reason = f"""
-        CASE WHEN shape = 'skipped' THEN NULL
-             WHEN shape != 'fits' THEN shape
-             WHEN {values["release_year"]} IS NOT NULL AND {typed["release_year"]} IS NULL THEN 'bad_release_year'
-        END"""
-    kept = (*RECORD_SCHEMA.names, "shape")
-    return split.select(*kept, *named(**texts)).select(*kept, *named(**typed, reason=reason)).selectExpr(
-        "record_no",
-        "file_name",
-        *RAW_SCHEMA.names,
-        "reason",
-        "CASE WHEN reason IS NOT NULL THEN record_text END AS record_text",
-        "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN shape = 'fits' THEN 'accepted' ELSE shape END AS outcome",
+    rejected = "verdict NOT IN ('accepted', 'skipped')"
+    judgement = named(
+        reason=f"if({rejected}, verdict, NULL)",
+        record_text=f"if({rejected}, record_text, NULL)",
+        outcome=f"if({rejected}, 'rejected', verdict)",
+    )
+    return (
+        records.select("*", *named(fields=fields))
+        .select(*RECORD_SCHEMA.names, *named(**texts))
+        .select(*RECORD_SCHEMA.names, *named(**typed, verdict=verdict))
+        .select("record_no", "file_name", *RAW_SCHEMA.names, *judgement)
     )
 
 

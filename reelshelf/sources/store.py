@@ -16,6 +16,11 @@ class Store:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
 
+    @classmethod
+    def of(cls, tables: Mapping[str, DataFrame]) -> "Store":
+        """A store of tables that are kept anywhere."""
+        return cls(tables.__getitem__)
+
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Store":
         folder = TableFolder(spark, path)

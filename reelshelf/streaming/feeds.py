@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, TITLE_SCHEMA, schema
 from reelshelf.operators import cleaning, search, validation
 from reelshelf.operators.indexes import InvertedIndex
-from reelshelf.session import run_together
+from reelshelf.session import run_together, temporarily
 from reelshelf.sources import csv_delivery
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Versions
@@ -123,13 +123,8 @@ class RunningTotals:
 
     def start(self, interval: str | None = None, state_partitions: int = 2) -> StreamingQuery:
         """A query keeps one state store per shuffle partition of its first start, so that is set low meanwhile."""
-        conf, setting = self.target.spark.conf, "spark.sql.shuffle.partitions"
-        usual = conf.get(setting)
-        conf.set(setting, state_partitions)
-        try:
+        with temporarily(self.target.spark, "spark.sql.shuffle.partitions", state_partitions):
             return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
-        finally:
-            conf.set(setting, usual)
 
     def _write(self, batch: DataFrame, version: TableFolder) -> None:
         version.write("totals", batch)

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what the statement does: on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelshelf.cli import find_jobs
@@ -8,36 +10,47 @@ from reelshelf.plans import scorecard
 from reelshelf.sources.tables import TableFolder
 from tests.comparing import assert_matches_sql, connect, physical_plan
 
-JOBS = find_jobs()
-DEFINED = [name for name in JOBS if name in defined_names()]
+JOBS = {name: job for name, job in find_jobs().items() if name in defined_names()}
+TABLES = ("small_dir", "awkward_dir", "empty_dir")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ordinary_tables_with_scalable_plans(spark, small_dir, monkeypatch, name):
-    written, write = [], TableFolder.write
+def assert_scalable(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [node for node in UNSCALABLE if node in plan]
 
-    def write_and_note(folder, table, rows, *args, **kwargs):
-        written.append(physical_plan(rows))
-        return write(folder, table, rows, *args, **kwargs)
 
-    monkeypatch.setattr(TableFolder, "write", write_and_note)
-    result = JOBS[name](spark, small_dir)
-    assert not [node for plan in [*written, physical_plan(result)] for node in UNSCALABLE if node in plan]
-    assert_matches_sql(result, connect(small_dir), sql_definition(name))
+def check(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, connect(data_dir), sql_definition(name))
+
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The outcomes of the selected checks. On such small tables jobs mostly wait, so several run at once."""
+    write = TableFolder.write
+
+    def write_if_scalable(folder, table, rows, *args, **kwargs):
+        assert_scalable(rows)
+        return write(folder, table, rows, *args, **kwargs)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), connect(awkward_dir), sql_definition(name))
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(TableFolder, "write", write_if_scalable)
+        cases = [(case["tables"], case["name"]) for case in selected]
+        yield {(tables, name): pool.submit(check, spark, folders[tables], name) for tables, name in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), connect(empty_dir), sql_definition(name))
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_returns_what_its_sql_does_with_scalable_plans(checks, name, tables):
+    checks[tables, name].result()
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 def test_figures_behind_worded_results(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     card, findings = scorecard.kpi_scorecard(spark, data_dir), scorecard.ranked_insights(spark, data_dir)

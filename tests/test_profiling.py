@@ -58,7 +58,7 @@ def test_validity_and_consistency(spark):
 
 def test_halves_go_to_the_even_digit(spark):
     rows = spark.range(800).selectExpr("if(id < 1, 1, NULL) AS down", "if(id < 3, 1, NULL) AS up")
-    assert tuples(quality.completeness_by_column(rows)) == [("down", 0.12), ("up", 0.38)]
+    assert tuples(quality.Measures.of(rows).completeness()) == [("down", 0.12), ("up", 0.38)]
 
 
 def test_grades_start_at_their_thresholds(spark):

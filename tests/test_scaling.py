@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelshelf.catalog import ACTOR
 from reelshelf.operators import explore, ranking, skew
 from reelshelf.plans import analytics, ingest, warehouse
 from reelshelf.plans import explore as explore_jobs
@@ -85,6 +86,18 @@ def test_a_repeated_join_leaves_a_hot_key_spread(skewed):
         assert largest_task(join(numbers)) < 0.2
 
 
+def test_adaptive_execution_splits_a_hot_name(spark, settings, skewed):
+    sizes = (
+        "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes", "skewJoin.skewedPartitionFactor"
+    )
+    settings({f"spark.sql.adaptive.{name}": "2" for name in sizes})
+    links = skewed.selectExpr("string(id) AS show_id", "key AS actor_id")
+    names = spark.range(5_000).selectExpr("id AS actor_id", "string(id) AS actor_name")
+    tags = Store.of({"title_cast": links, "actors": names}).tags(ACTOR)
+    assert len(tags.collect()) == 9_000
+    assert "skew=true" in physical_plan(tags)
+
+
 def test_tiles_give_each_pair_once_and_spread_them(spark):
     members = spark.range(120).selectExpr("0 AS key", "120 AS size", "id")
     sides = members.withColumnRenamed("id", "a"), members.withColumnRenamed("id", "b")
