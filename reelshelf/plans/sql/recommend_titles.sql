@@ -1,10 +1,11 @@
 -- uses: resolve_titles, similarity_index, genre_tags
-WITH cosines AS (
-    SELECT request_id, seed.show_id AS seed_show_id, seed.type AS seed_type, other.show_id,
-        sum(own.weight * other.weight) AS cosine
-    FROM resolve_titles seed
-    JOIN similarity_index own USING (show_id)
-    JOIN similarity_index other ON other.term = own.term AND other.show_id != own.show_id
+WITH seeds AS MATERIALIZED (
+    SELECT request_id, show_id AS seed_show_id, type AS seed_type, term, weight AS seed_weight
+    FROM resolve_titles JOIN similarity_index USING (show_id)
+), cosines AS (
+    SELECT request_id, seed_show_id, seed_type, show_id, sum(seed_weight * weight) AS cosine
+    FROM seeds JOIN similarity_index USING (term)
+    WHERE show_id != seed_show_id
     GROUP BY ALL
 ), ranked AS (
     SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(cosine, 9) DESC, show_id))::INT

@@ -1,4 +1,4 @@
 -- uses: all_cosines
 SELECT all_cosines.*, a.type = b.type AS same_type
 FROM all_cosines JOIN titles a ON a.show_id = show_id_a JOIN titles b ON b.show_id = show_id_b
-WHERE show_id_a < show_id_b AND round(similarity, 9) >= 0.8
+WHERE round(similarity, 9) >= 0.8

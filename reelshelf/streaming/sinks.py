@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelshelf.operators.combine import stack
 from reelshelf.operators.ranking import best_row
+from reelshelf.sources import files
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Versions
 
@@ -26,6 +27,9 @@ def start(
     skipped, and if not its first files are never read, so no row is lost or doubled.
     With an ``interval`` like ``"1 minute"`` the query runs on; without, it ends once it has caught up.
     """
+    progress = f"{target.path}/_checkpoint"
+    if any(target.committed()) and not files.exists(target.spark, progress):
+        raise RuntimeError(f"{progress} is missing, so new batches would be taken for committed ones and skipped.")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id + 1 in target.committed():
@@ -35,7 +39,7 @@ def start(
         with target.new(batch_id + 1) as version:
             write_batch(batch, version)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target.path}/_checkpoint")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).foreachBatch(commit).start()
 

@@ -14,7 +14,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(data_dir).glob("*.parquet"):
         source = f"{table}/*.parquet" if table.is_dir() else table

@@ -85,6 +85,25 @@ def test_an_older_or_invalid_version_never_replaces_a_newer(spark, tmp_path, del
     assert tuples(feed.target.current().read("rejected"), "source_row_no", "reasons") == [(5, ["release_year_missing"])]
 
 
+def test_a_stream_refuses_a_folder_whose_versions_it_did_not_write(spark, tmp_path, deliver):
+    target = Versions(spark, str(tmp_path / "out"))
+    target.publish({"other": spark.range(1)})
+    with pytest.raises(RuntimeError, match="_checkpoint is missing"):
+        feeds.CleanCatalog(target).start(deliver(raw_row(1, "a")))
+
+
+def test_a_feed_with_an_interval_keeps_running(spark, tmp_path, deliver):
+    feed = feeds.CleanCatalog(Versions(spark, str(tmp_path / "out")))
+    query = feed.start(deliver(raw_row(1, "a")), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(raw_row(2, "b"))
+        query.processAllAvailable()
+        assert tuples(feed.read(), "show_id") == [("a",), ("b",)]
+    finally:
+        query.stop()
+
+
 def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     table, expected = MergedTable(versions, schema(show_id=TEXT, n=LONG), "n", snapshot_every=2), {}
