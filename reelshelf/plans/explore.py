@@ -34,7 +34,10 @@ def browse_titles(
 
 
 def explore_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the titles that pass each saved filter set, and export each list as CSV sorted by title."""
+    """List the titles that pass each saved filter set, and export each list as CSV sorted by title.
+
+    A list is a folder ``lists.csv/request_id=...`` whose files follow one another; an empty list has none.
+    """
     lists = explore.browse_lists(_matches(spark, data_dir))
     with output(spark, out_dir, "lists").new() as version:
         in_order = lists.sortWithinPartitions("request_id", "title", "show_id").drop("position")

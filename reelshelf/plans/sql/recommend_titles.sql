@@ -14,10 +14,10 @@ WITH seeds AS MATERIALIZED (
     FROM cosines JOIN titles USING (show_id) JOIN saved_requests USING (request_id)
     WHERE same_type IS NOT TRUE OR type = seed_type
     QUALIFY rank <= coalesce(top_n, 10)
+), known AS (
+    SELECT show_id, list(genre_name) AS names FROM genre_tags WHERE genre_name != 'Unknown' GROUP BY show_id
 )
-SELECT *, (
-    SELECT coalesce(string_agg(genre_name, ', ' ORDER BY genre_name), '')
-    FROM genre_tags a JOIN genre_tags b USING (genre_name)
-    WHERE a.show_id = ranked.seed_show_id AND b.show_id = ranked.show_id AND genre_name != 'Unknown'
-) AS shared_genres
+SELECT ranked.*, coalesce(array_to_string(list_sort(list_intersect(a.names, b.names)), ', '), '') AS shared_genres
 FROM ranked
+LEFT JOIN known a ON a.show_id = ranked.seed_show_id
+LEFT JOIN known b ON b.show_id = ranked.show_id

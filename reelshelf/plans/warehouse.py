@@ -120,7 +120,10 @@ def cascade_delete(
     directors: Sequence[str] = (),
     actors: Sequence[str] = (UNKNOWN,),
 ) -> DataFrame:
-    """Publish the store without the chosen titles and names and their links, and count what went."""
+    """Publish the store without the chosen titles and names and their links, and count what went.
+
+    By default it retires the titles released before 2000, one discontinued genre and the placeholder actor.
+    """
     store = Store.read(spark, data_dir)
     names = {GENRE: genres, COUNTRY: countries, DIRECTOR: directors, ACTOR: actors}
     remaining = integrity.cascade_delete(store, F.expr(titles_where), names)

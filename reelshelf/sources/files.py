@@ -21,7 +21,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths are joined in the JVM, because fetching thousands of them one by one would take seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
