@@ -14,15 +14,16 @@ from reelshelf.sources.workspace import materialize
 
 def top_actors_by_country(store: Store, n: int = TOP_N) -> DataFrame:
     """The ``n`` actors with the most titles in each country; a co-production counts in each."""
-    credits = store.tags(COUNTRY, known_only=True).join(store.tags(ACTOR, known_only=True), "show_id")
-    counts = credits.groupBy("country_name", "actor_name").agg(*named(n_titles="count(*)"))
+    credits = store.named_links(COUNTRY, known_only=True).join(store.named_links(ACTOR, known_only=True), "show_id")
+    counts = credits.groupBy("country_name", "actor_name").agg(*named(n_titles="count(DISTINCT show_id)"))
     best = top_per_group(counts, ["country_name"], [F.desc("n_titles"), "actor_name"], n)
     return best.select("country_name", "rank", "actor_name", "n_titles")
 
 
 def director_actor_pairs(store: Store, min_titles: int = 2) -> DataFrame:
     """Directors and actors with at least ``min_titles`` in common, and their share of the director's work."""
-    directed = store.tags(DIRECTOR, known_only=True).join(store.titles, "show_id")
+    years = store.titles.select("show_id", "release_year")
+    directed = materialize(store.tags(DIRECTOR, known_only=True).join(years, "show_id"))
     pairs = (
         directed.join(store.tags(ACTOR, known_only=True), "show_id")
         .groupBy("director_name", "actor_name")

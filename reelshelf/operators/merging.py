@@ -50,7 +50,7 @@ def merge_names_and_links(store: Store, incoming: DataFrame, ids: DataFrame) ->
     """The eight merged tables, given ``assign_ids``: new names are added, incoming titles' links replaced."""
     tables, delivered = {}, link_tables(incoming, ids)
     for attribute in ATTRIBUTES:
-        untouched = store.links(attribute).join(incoming, "show_id", "left_anti")
+        untouched = store.links(attribute).join(incoming, "show_id", "left_anti").distinct()
         tables[attribute.name_table] = store.names(attribute).union(name_table(ids.where("is_new"), attribute))
         tables[attribute.link_table] = untouched.union(delivered[attribute.link_table])
     return tables

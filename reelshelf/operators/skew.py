@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 250_000
 MAX_KEY_BYTES = 160
 
 ROWS_PER_TILE = 1_000
+ROWS_PER_PARTITION = 500_000
 HOT_ROWS = 100_000
 
 
@@ -42,13 +43,18 @@ def repeated_join(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Iterat
     Keys with more than ``hot_rows`` rows, at most ``MAX_HOT_KEYS`` of them, stay where they are and
     have their numbers broadcast. What a lost executor had cached is rebuilt from the stored rows.
     """
-    hot = rows.groupBy(key).count().where(f"count > {max(hot_rows, rows.count() // MAX_HOT_KEYS)}").select(key)
+    spark, n_rows = rows.sparkSession, rows.count()
+    hot = rows.groupBy(key).count().where(f"count > {max(hot_rows, n_rows // MAX_HOT_KEYS)}").select(key)
     hot = None if hot.isEmpty() else F.broadcast(materialize(hot))
+
+    # Adaptive execution does not merge small cached partitions, so their number follows the data.
+    wanted = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+    n_partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cold = rows if hot is None else rows.join(hot, key, "left_anti")
-    cold = cold.repartition(key).sortWithinPartitions(key).persist()
+    cold = cold.repartition(n_partitions, key).sortWithinPartitions(key).persist()
 
     def join(numbers: DataFrame) -> DataFrame:
-        joined = cold.join(numbers.hint("merge"), key)
+        joined = cold.join(numbers.repartition(n_partitions, key).hint("merge"), key)
         return joined if hot is None else joined.unionByName(rows.join(F.broadcast(numbers.join(hot, key)), key))
 
     try:

@@ -5,7 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshelf.catalog import STORE_SCHEMAS, UNKNOWN, Attribute
+from reelshelf.catalog import COUNTRY, GENRE, STORE_SCHEMAS, UNKNOWN, Attribute
 from reelshelf.functions.formulas import literal
 from reelshelf.sources.tables import TableFolder
 
@@ -59,8 +59,10 @@ class Store:
         return joined.select("show_id", attribute.name_column)
 
     def tags(self, attribute: Attribute, known_only: bool = False) -> DataFrame:
-        """``named_links`` with each name once per title, even if two ids carry it.
+        """``named_links`` with each name once per title, even if a link is repeated or two ids carry the name.
 
-        The rows come partitioned by ``show_id``, so joining them on it needs no further shuffle.
+        A title has few genres and countries, so those come partitioned by ``show_id`` and joining them on it
+        needs no further shuffle. Its people may be any number, and stay spread until a join splits them.
         """
-        return self.named_links(attribute, known_only).repartition("show_id").distinct()
+        links = self.named_links(attribute, known_only)
+        return (links.repartition("show_id") if attribute in (GENRE, COUNTRY) else links).distinct()

@@ -150,11 +150,11 @@ def _awkward_store(rng: random.Random) -> dict[str, Rows]:
         )
     tables = store_tables(titles + titles[:4] * 3)
     for a in ATTRIBUTES:
-        # A second id for a name, a name without links, and links to a missing title, name or both.
+        # A second id for a name, a name without links, links to a missing title, name or both, and repeated links.
         names, links = tables[a.name_table], tables[a.link_table]
         names += [{**names[0], a.id_column: 5}, {a.id_column: 7, a.name_column: "Unlinked"}]
         pairs = [(links[0]["show_id"], 5), ("gone", 10), ("gone", 20), ("s1", 9_999), ("S1", 9_998)]
-        links += [{"show_id": show_id, a.id_column: name_id} for show_id, name_id in pairs]
+        links += [{"show_id": show_id, a.id_column: name_id} for show_id, name_id in pairs] + links[::9]
     return tables
 
 

@@ -8,9 +8,10 @@ from reelshelf.operators import cast_graph
 from reelshelf.operators.components import connected_groups
 from reelshelf.plans import network
 from reelshelf.sources.store import Store
-from reelshelf.sources.workspace import materialize
+from reelshelf.sources.workspace import checkpoint, materialize
 from tests.catalogs import store_tables, tuples, write_tables
 from tests.comparing import defined_rows
+from tests.failures import lose_executor_data
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +57,8 @@ class Credits:
         place, walk = {actor: n for n, actor in enumerate(self.actors)}, np.zeros((len(self.actors),) * 2)
         for giver, shows in self.titles.items():
             for show in shows:
-                walk[[place[actor] for actor in self.casts[show]], place[giver]] += 1 / len(shows) / len(
-                    self.casts[show]
-                )
+                for actor in self.casts[show]:
+                    walk[place[actor], place[giver]] += 1 / len(shows) / len(self.casts[show])
         return np.linalg.solve(np.eye(len(walk)) - 0.85 * walk, np.full(len(walk), 0.15))
 
 
@@ -99,6 +99,16 @@ def test_influence(spark, data_dir):
     assert [row[3] for row in rows] == pytest.approx(list(credits.influence()), rel=0.01)
 
 
+def test_results_survive_losing_what_executors_hold(spark, shapes_dir, monkeypatch):
+    def checkpoint_then_lose(rows):
+        saved = checkpoint(rows)
+        lose_executor_data(spark)
+        return saved
+
+    monkeypatch.setattr(cast_graph, "checkpoint", checkpoint_then_lose)
+    assert tuples(network.actor_distances(spark, shapes_dir)) == Credits(shapes_dir).distances()
+
+
 def test_hot_actors_and_titles_change_nothing(spark, shapes_dir):
     credits, store = Credits(shapes_dir), Store.read(spark, shapes_dir)
     assert tuples(cast_graph.distances(store, hot_rows=20)) == credits.distances()

@@ -17,6 +17,7 @@ from reelshelf.sources import workspace
 from reelshelf.sources.store import Store
 from tests.catalogs import frame, tuples
 from tests.comparing import physical_plan
+from tests.failures import lose_executor_data
 
 
 @pytest.fixture(autouse=True)
@@ -41,10 +42,11 @@ def shuffles(rows) -> int:
     return len(re.findall(r"Exchange (?:hash|range)partitioning", physical_plan(rows)))
 
 
-def test_rows_are_numbered_across_tasks(spark):
+def test_rows_are_numbered_across_tasks_and_keep_their_numbers(spark):
     rng = random.Random(4)
     rows = [(rng.choice("aaaabc"), value) for value in rng.sample(range(10**6), 3_000)]
     numbered = ranking.number_rows(frame(spark, "g string, v int", rows), ["v"], "n", within=["g"])
+    lose_executor_data(spark)
     by_group = [sorted(row for row in rows if row[0] == group) for group in "abc"]
     assert tuples(numbered) == [(*row, n) for group in by_group for n, row in enumerate(group, 1)]
 
@@ -86,6 +88,15 @@ def test_a_repeated_join_leaves_a_hot_key_spread(skewed):
         assert largest_task(join(numbers)) < 0.2
 
 
+def test_a_repeated_join_shuffles_only_the_numbers(spark, skewed):
+    with skew.repeated_join(skewed, "key") as join:
+        for _ in range(2):
+            joined = join(spark.range(100).toDF("key").groupBy("key").count())
+            joined.collect()
+        above_cache = physical_plan(joined).partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache and "Sort [" not in above_cache
+
+
 def test_adaptive_execution_splits_a_hot_name(spark, settings, skewed):
     sizes = (
         "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes", "skewJoin.skewedPartitionFactor"
