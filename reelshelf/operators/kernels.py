@@ -47,7 +47,7 @@ def best_for_seeds(model: Broadcast, batches: Batches) -> Batches:
         for seed, cosines in zip(seeds, _products(matrix, len(batch), *_entries(batch, terms))):
             allowed = pc.not_equal(batch["show_id"], seed["show_id"])
             if seed["same_type"]:
-                allowed = pc.and_(allowed, pc.equal(batch["type"], seed["type"]))
+                allowed = pc.and_(allowed, pc.equal(batch["type"], seed["type"]).fill_null(False))
             rows = np.flatnonzero((cosines > 0) & allowed.to_numpy(zero_copy_only=False))
             if len(rows) > seed["top_n"]:
                 steps = np.rint(cosines[rows] * 1e9)

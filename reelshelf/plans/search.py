@@ -74,4 +74,9 @@ def search_facets(spark: SparkSession, data_dir: str, index_dir: str | None = No
 def vectorize_query(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Show which terms of each search request the index knows and what they weigh, to explain its results."""
     queries = read_requests(spark, data_dir, "search").selectExpr("request_id", "query_text AS text")
-    return postings(_index(spark, data_dir, index_dir).vocabulary.vectorize(queries))
+    if index_dir:
+        vocabulary = _index(spark, data_dir, index_dir).vocabulary
+    else:
+        with output(spark, None, "vocabulary").new() as version:
+            vocabulary = search.fit_vocabulary(Store.read(spark, data_dir), version)
+    return postings(vocabulary.vectorize(queries))

@@ -25,6 +25,13 @@ from reelshelf.sources.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Version(TableFolder):
+    """The tables that one run, or one micro-batch, wrote."""
+
+    number: int
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered versions under one output folder."""
@@ -36,22 +43,23 @@ class Versions:
         """A subfolder with versions of its own."""
         return Versions(self.spark, f"{self.path}/{name}")
 
-    def committed(self) -> dict[int, TableFolder]:
+    def committed(self) -> dict[int, Version]:
         """The complete versions by number, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/_committed")
-        return {int(name.partition("-")[0]): TableFolder(self.spark, f"{self.path}/{name}") for name in markers}
+        names = files.list_names(self.spark, f"{self.path}/_committed")
+        markers = {int(name.partition("-")[0]): name for name in names}
+        return {number: Version(self.spark, f"{self.path}/{name}", number) for number, name in markers.items()}
 
-    def current(self) -> TableFolder | None:
+    def current(self) -> Version | None:
         """The newest complete version, if there is one."""
         return next(reversed(self.committed().values()), None)
 
     @contextmanager
-    def new(self, number: int | None = None) -> Iterator[TableFolder]:
+    def new(self, number: int | None = None) -> Iterator[Version]:
         """Gives an empty folder, which is committed if the block ends without an error."""
         if number is None:
             number = max(self.committed(), default=0) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        yield TableFolder(self.spark, f"{self.path}/{name}")
+        yield Version(self.spark, f"{self.path}/{name}", number)
         files.touch(self.spark, f"{self.path}/_committed/{name}")
         log.info("Published %s/%s", self.path, name)
 

@@ -16,8 +16,7 @@ from reelshelf.operators import cleaning, search, validation
 from reelshelf.operators.indexes import InvertedIndex
 from reelshelf.session import run_together, temporarily
 from reelshelf.sources import csv_delivery
-from reelshelf.sources.tables import TableFolder
-from reelshelf.sources.versions import Versions
+from reelshelf.sources.versions import Version, Versions
 from reelshelf.sources.workspace import scratch
 from reelshelf.streaming import sinks
 
@@ -34,7 +33,7 @@ class CsvIngest:
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         return sinks.start(csv_delivery.parse_records(records), self.target, self._write, interval)
 
-    def _write(self, batch: DataFrame, version: TableFolder) -> None:
+    def _write(self, batch: DataFrame, version: Version) -> None:
         with scratch(version.spark) as keep:
             parsed = keep(batch)
             version.write_all(
@@ -73,7 +72,7 @@ class CleanCatalog:
     def start(self, delivery: DataFrame, interval: str | None = None) -> StreamingQuery:
         return sinks.start(cleaning.clean_rows(delivery, keep_repeats=True), self.target, self._write, interval)
 
-    def _write(self, batch: DataFrame, version: TableFolder) -> None:
+    def _write(self, batch: DataFrame, version: Version) -> None:
         version.write("quarantine", cleaning.quarantined(self._first_rows.merge(batch, version)))
 
     def quarantined(self) -> DataFrame:
@@ -102,7 +101,7 @@ class TitleUpserts:
         rows = cleaned.selectExpr(*TITLE_SCHEMA.names, "row_no AS source_row_no", "sent_at")
         return sinks.start(rows, self.target, self._write, interval)
 
-    def _write(self, batch: DataFrame, version: TableFolder) -> None:
+    def _write(self, batch: DataFrame, version: Version) -> None:
         run_together(
             batch.sparkSession,
             lambda: self._titles.merge(validation.passing(batch, validation.LOAD_RULES), version),
@@ -126,7 +125,7 @@ class RunningTotals:
         with temporarily(self.target.spark, "spark.sql.shuffle.partitions", state_partitions):
             return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
 
-    def _write(self, batch: DataFrame, version: TableFolder) -> None:
+    def _write(self, batch: DataFrame, version: Version) -> None:
         version.write("totals", batch)
 
     def read(self) -> DataFrame:
@@ -142,7 +141,7 @@ class SearchAnswers:
     def start(
         self, index: InvertedIndex, titles: DataFrame, requests: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        def answer(batch: DataFrame, version: TableFolder) -> None:
+        def answer(batch: DataFrame, version: Version) -> None:
             version.write("answers", titles.join(search.best_hits(index, batch), "show_id").select(*_ANSWER.names))
 
         return sinks.start(requests.where("page = 'search'"), self.target, answer, interval)

@@ -1,4 +1,4 @@
-"""Exactly-once output. Each micro-batch commits one version, numbered after the batch."""
+"""Exactly-once output. Each micro-batch commits one version, numbered from 1; version 0 is a starting point."""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -10,14 +10,13 @@ from pyspark.sql.types import StructType
 from reelshelf.operators.combine import stack
 from reelshelf.operators.ranking import best_row
 from reelshelf.sources import files
-from reelshelf.sources.tables import TableFolder
-from reelshelf.sources.versions import Versions
+from reelshelf.sources.versions import Version, Versions
 
 
 def start(
     stream: DataFrame,
     target: Versions,
-    write_batch: Callable[[DataFrame, TableFolder], object],
+    write_batch: Callable[[DataFrame, Version], object],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -27,12 +26,12 @@ def start(
     skipped, and if not its first files are never read, so no row is lost or doubled.
     With an ``interval`` like ``"1 minute"`` the query runs on; without, it ends once it has caught up.
     """
-    progress = f"{target.path}/_checkpoint"
-    if any(target.committed()) and not files.exists(target.spark, progress):
+    progress, done = f"{target.path}/_checkpoint", set(target.committed())
+    if done - {0} and not files.exists(target.spark, progress):
         raise RuntimeError(f"{progress} is missing, so new batches would be taken for committed ones and skipped.")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in target.committed():
+        if batch_id + 1 in done:
             # A stateful query saves its state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
@@ -44,7 +43,7 @@ def start(
     return writer.trigger(**trigger).foreachBatch(commit).start()
 
 
-def _read(spark: SparkSession, versions: Iterable[TableFolder], table: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, versions: Iterable[Version], table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*(version.path_of(table) for version in versions))
 
 
@@ -72,7 +71,7 @@ class MergedTable:
     precedence: str
     snapshot_every: int = 16
 
-    def _layers(self) -> tuple[list[TableFolder], list[TableFolder]]:
+    def _layers(self) -> tuple[list[Version], list[Version]]:
         """The last snapshot, if there is one, and the versions after it."""
         committed = list(self.versions.committed().values())
         for place in reversed(range(len(committed))):
@@ -83,7 +82,7 @@ class MergedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return best_row(rows.selectExpr(*self.schema.names), ["show_id"], self.precedence, highest=True)
 
-    def _overlay(self, base: Sequence[TableFolder], later: Sequence[TableFolder]) -> DataFrame:
+    def _overlay(self, base: Sequence[Version], later: Sequence[Version]) -> DataFrame:
         snapshot = _read(self.versions.spark, base, "snapshot", self.schema)
         changes = _read(self.versions.spark, later, "changes", self.schema)
         touched = snapshot.show_id.eqNullSafe(changes.show_id)
@@ -96,11 +95,11 @@ class MergedTable:
             with self.versions.new(0) as version:
                 version.write("snapshot", rows.selectExpr(*self.schema.names))
 
-    def merge(self, rows: DataFrame, version: TableFolder) -> DataFrame:
+    def merge(self, rows: DataFrame, version: Version) -> DataFrame:
         """Write a batch into its still uncommitted ``version``, and return the batch's own winners."""
         changes = version.write("changes", self._winners(rows))
-        base, later = self._layers()
-        if len(later) + 1 >= self.snapshot_every:
+        if version.number % self.snapshot_every == 0:
+            base, later = self._layers()
             version.write("snapshot", self._overlay(base, [*later, version]))
         return changes
 

@@ -114,9 +114,8 @@ def test_publishing_quarantines_with_reasons_and_warns(spark, damaged, tmp_path,
         (1, ["type_invalid", "title_missing"]),
         (4, ["id_missing", "duration_invalid"]),
     ]
-    assert tuples(
-        version.read("summary"), "rows_in", "repeats_removed", "rows_quarantined", "rows_out"
-    ) == [(5, 1, 2, 2)]
+    summary = version.read("summary")
+    assert tuples(summary, "rows_in", "repeats_removed", "rows_quarantined", "rows_out") == [(5, 1, 2, 2)]
     assert "date_added_mostly_parsed" in caplog.text and "release_year_in_range" in caplog.text
 
 
