@@ -85,6 +85,26 @@ SCORECARD = {
     ),
 }
 
+# How each figure is worked out, for the readers of the published scorecard.
+DESCRIPTIONS = {
+    "total_titles": "The number of stored titles.",
+    "movies": "The stored titles whose type is Movie.",
+    "tv_shows": "All other stored titles.",
+    "added_latest_year": "Additions in the year before the last one on record, which is taken as unfinished.",
+    "yoy_growth": "Those additions against the calendar year before; 0 if that year had none.",
+    "additions_cagr": f"The steady yearly rate from the first year of {GROWTH_START} additions to the last full one.",
+    "new_release_share": "Of the dated titles, those added no later than the year after their release.",
+    "median_add_lag": "The median of year added minus release year.",
+    "median_content_age": "The last year on record minus the median release year, undated titles included.",
+    "distinct_genres": "The genres that have a link, without the placeholder.",
+    "distinct_countries": "The countries in the name table, linked or not, without the placeholder.",
+    "effective_genres": "The exponential of the entropy of the genres' shares of all genre links.",
+    "top_genre_share": "The links of the most linked genre as a share of all genre links.",
+    "international_share": f"Of the titles with a known country, those not linked to {HOME_COUNTRY}.",
+    "median_movie_runtime": "The median of all durations that are given in minutes.",
+    "median_tv_seasons": "The median of all durations that are given in seasons.",
+}
+
 _NEW_RELEASE_SHARE = percent(total("n", where="lag <= 1"), total("n", where="lag IS NOT NULL"))
 
 
@@ -196,6 +216,7 @@ def scorecard(values: DataFrame) -> DataFrame:
                 "is_tile": str(kpi.key in TILES),
                 "unit": literal(kpi.unit),
                 "context": kpi.context,
+                "description": literal(DESCRIPTIONS[kpi.key]),
             }
             for number, (category, kpi) in enumerate(in_order, start=1)
         )

@@ -30,9 +30,10 @@ def kpis_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the sixteen key figures. The published table also has each one's unit and context."""
+    """Publish the sixteen key figures. The published table also has each one's unit, context and description."""
     card = kpis.scorecard(kpis.kpi_values(Store.read(spark, data_dir)))
-    return output(spark, out_dir, "scorecard").publish({"scorecard": card})["scorecard"].drop("unit", "context")
+    published = output(spark, out_dir, "scorecard").publish({"scorecard": card})["scorecard"]
+    return published.drop("unit", "context", "description")
 
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
