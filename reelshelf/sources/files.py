@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same to other libraries and on executors."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, location = _locate(spark, path)
