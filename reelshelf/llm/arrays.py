@@ -76,6 +76,13 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, at[found]
 
 
+def repeated_in_row(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash occurs more than once in its row."""
+    keys = hashes + mix(np.arange(len(offsets) - 1))[rows_of(offsets)]
+    ordered = np.sort(keys)
+    return pc.is_in(keys, pa.array(ordered[~run_starts(ordered)])).to_numpy(zero_copy_only=False)
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite the half-open spans that overlap, in order. Spans that only touch stay apart."""
     starts, ends = np.sort(starts), np.sort(ends)

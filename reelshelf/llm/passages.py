@@ -68,9 +68,10 @@ class PassageRule:
 
 
 def _list_windows(rule: PassageRule, block: pa.RecordBatch) -> np.ndarray:
+    """One window can stand for a stretch and for a repeat that overlaps it. Where it may, it is listed twice."""
     block = block.take(np.unique([block[name].to_numpy() for name in DOCUMENT], axis=1, return_index=True)[1])
     shingles, offsets = Words(block["text"], fold_case=True).shingles(rule.shingle_words)
-    listed = []
+    listed, repeated = [], arrays.repeated_in_row(shingles, offsets)
     for factor in mix(np.arange(rule.n_hashes)) | 1:
         hashes = shingles * factor
         text, low, centre, high = compact_windows(hashes, offsets, rule.width)
@@ -82,7 +83,7 @@ def _list_windows(rule: PassageRule, block: pa.RecordBatch) -> np.ndarray:
             farthest=np.minimum(centre - low, rule.width - 1),
             nearest=np.maximum(centre - high + rule.width, 0),
         )
-        listed.append(windows)
+        listed += [windows, windows[repeated[centre]]]
     return np.concatenate(listed)
 
 

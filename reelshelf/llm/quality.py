@@ -10,11 +10,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import Batches, blocks, mix, ranges, row_sums, rows_of, scale
+from reelshelf.llm.arrays import Batches, blocks, ranges, repeated_in_row, row_sums, scale
 from reelshelf.llm.frames import annotate, own_columns
 from reelshelf.llm.words import LETTERS_OR_MARKS, Words, byte_classes
 
@@ -84,9 +83,7 @@ def _count_duplicate_lines(text: bytes) -> int:
 
 def _count_repeat_words(words: Words) -> np.ndarray:
     windows, offsets = words.shingles(_REPEAT_WORDS)
-    windows += mix(np.arange(len(words.counts)))[rows_of(offsets)]
-    ordered = np.sort(windows)
-    repeated = pc.is_in(windows, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
+    repeated = repeated_in_row(windows, offsets)
     inside = np.zeros(len(words.starts), bool)
     inside[ranges(words.offsets[:-1], np.diff(offsets))[repeated, None] + np.arange(_REPEAT_WORDS)] = True
     return row_sums(inside, words.offsets)
