@@ -104,13 +104,16 @@ def count_keys(
 
 def _by_key(pile: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The records in order of key, whether each is the first of its key, and whether its key has several."""
-    pile = pile.take(np.argsort(pile["key"]))
+    pile = pile.take(np.argsort(pile["key"], kind="stable"))
     first = run_starts(pile["key"])
     return pile, first, ~(first & np.roll(first, -1))
 
 
 def shared_records(rows: DataFrame, produce: Produce, dtype: np.dtype, n_records: float) -> DataFrame:
-    """As rows, those records that blocks ``produce`` whose 64-bit ``key`` is not theirs alone."""
+    """As rows, those records that blocks ``produce`` whose 64-bit ``key`` is not theirs alone.
+
+    The ``rows`` must be stored or sorted, so that a task that is run again sends each record the same way.
+    """
     marked = np.dtype([*dtype.descr, ("shared", "?")])
     n_shards = count_shards(rows, n_records, marked)
 

@@ -266,7 +266,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     texts = frames.keyed(docs)
     n_windows = 2 * rule.n_hashes / rule.width * frames.sum_of(texts, "octet_length(text)") / _BYTES_PER_WORD
     with scratch(docs.sparkSession) as keep:
-        shared = packed.shared_records(texts, partial(_list_windows, rule), _WINDOW, n_windows)
+        in_order = texts.sortWithinPartitions(DOCUMENT)
+        shared = packed.shared_records(in_order, partial(_list_windows, rule), _WINDOW, n_windows)
         stretches = keep(_join_intervals(_with_source(shared, keep), rule))
 
         pairing = f"start, end, {', '.join(_EXCERPT)}, source_id = doc_id AND source_variant = variant AS is_own"
