@@ -97,13 +97,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join of ``rows`` with a stored ``table``: a few numbers per ``key``, its count of rows in ``size``.
 
     A small table is broadcast. Of a large one only the keys with over ``1 / MAX_BROADCAST_ROWS`` of the
-    rows are, so that the broadcast stays as small and no key in the shuffle is hot.
+    rows are, so that the broadcast stays as small and no key in the shuffle is hot. Null keys are not shuffled.
     """
     n_keys, n_rows = table.agg(F.count("*"), F.sum("size")).first()
     if n_keys <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
     hot = F.broadcast(table.where(f"size > {n_rows // MAX_BROADCAST_ROWS}"))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key, "left"))
+    settled = rows.join(hot, key, "left").where(f"size IS NOT NULL OR {key} IS NULL")
+    return settled.unionByName(rows.where(f"{key} IS NOT NULL").join(hot, key, "left_anti").join(table, key, "left"))
 
 
 def with_leader(rows: DataFrame, key: str, keep: Keep) -> DataFrame:

@@ -219,10 +219,9 @@ def write_archives(
         return ((page["page_id"], _encode_record(date, page)) for page in block.to_pylist())
 
     with scratch(pages.sparkSession) as keep:
-        copies = payloads.where(f"n_bytes >= {min_revisit_bytes}").groupBy("digest")
-        copies = copies.agg(*named(stored="max(page)", size="count(*)")).where("size > 1")
+        copies = payloads.groupBy("digest").agg(*named(stored="max(page)", size="count(*)")).where("size > 1")
         stored = keep(copies.select("digest", "size", *named(stored_id="stored.id", original=_record_id("stored"))))
-        is_revisit = "original IS NOT NULL AND NOT page.id <=> stored_id"
+        is_revisit = f"n_bytes >= {min_revisit_bytes} AND original IS NOT NULL AND NOT page.id <=> stored_id"
         fields = named(
             page_id="page.id",
             url="binary(page.url)",
