@@ -30,8 +30,8 @@ def open_file(uri: str) -> pa.NativeFile:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path, length`` of the visible, non-empty files that a folder or pattern names, without reading them."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
+    """The ``path``, as a URI, and the ``length`` of the visible, non-empty files that a folder or pattern names."""
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path", "length")
 
 
 def write_files(rows: DataFrame, encode: Encode, folder: str, suffix: str, file_bytes: int = FILE_BYTES) -> DataFrame:
