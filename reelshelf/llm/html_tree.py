@@ -1,5 +1,6 @@
 """A tree of a page's elements, with the tags that HTML lets authors leave out put back in."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -120,11 +121,19 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._open[-1].children.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """To HTML this is a comment, while some versions of the tokeniser reject the kinds that they do not know."""
+        return self.parse_bogus_comment(i)
+
+    def close(self) -> None:
+        """A tag or comment that the end of the page cuts off is no text."""
+        if not re.match("<[A-Za-z!/?]", self.rawdata):
+            super().close()
+
 
 def parse(html: str) -> tuple[Element, list[Element]]:
     """The body of any text taken as HTML, and its ``style`` elements."""
     builder = _TreeBuilder()
-    # To HTML a marked section is a comment, while some versions of the tokeniser reject those they do not know.
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "").replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     builder.close()
     return builder.body, builder.styles
