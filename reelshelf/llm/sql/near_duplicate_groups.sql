@@ -1,22 +1,24 @@
-WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all(
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, list_distinct([
-        array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM texts
-), members AS (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), shingles AS (
+    SELECT DISTINCT row_no, string_agg(word, ' ') OVER four AS shingle
+    FROM (SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW four AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER four = least(n_words, 4)
+), members AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY row_no) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other
     FROM members a JOIN members b USING (shingle)
     GROUP BY a.row_no, b.row_no, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ), reached (row_no, reached_id) AS (
-    SELECT row_no, doc_id FROM sets
+    SELECT row_no, doc_id FROM texts
     UNION SELECT other, reached_id FROM reached JOIN links USING (row_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM sets JOIN (SELECT row_no, min(reached_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM texts
+JOIN (SELECT row_no, min(reached_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
+LEFT JOIN (SELECT DISTINCT row_no, size FROM members) USING (row_no)

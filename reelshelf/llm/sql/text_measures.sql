@@ -3,12 +3,11 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
-), repeated AS (
-    FROM (
-        SELECT row_no, unnest(range(1, len(words) - 1)) AS place,
-               unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS wording
-        FROM texts
-    ) QUALIFY count(*) OVER (PARTITION BY row_no, wording) > 1
+), windows AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS wording
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW in_order AS (PARTITION BY row_no ORDER BY place)
+), repeated AS (FROM windows QUALIFY count(wording) OVER (PARTITION BY row_no, wording) > 1
 ), repeats AS (
     SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps (step) GROUP BY row_no
 )
