@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from reelshelf.sources.tables import TableFolder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# The folder of the innermost ``temporary_tables`` block.
+_OWNER: ContextVar[str | None] = ContextVar("owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's subfolder of ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -26,9 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/reelshelf-{context.applicationId}"
 
 
+def _current_folder(spark: SparkSession) -> TableFolder:
+    return TableFolder(spark, _OWNER.get() or shared_folder(spark))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -37,8 +46,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Besides cutting the lineage, this tells Spark their real size: it broadcasts them only if they
     are under its threshold, and otherwise shuffles them and splits the hot keys of the join.
     """
-    spark = rows.sparkSession
-    return TableFolder(spark, shared_folder(spark)).write(f"rows-{uuid.uuid4().hex}", rows, partition_by)
+    return _current_folder(rows.sparkSession).write(f"rows-{uuid.uuid4().hex}", rows, partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,3 +60,26 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function like ``materialize`` whose tables last until the end of the block."""
     with files.OwnFolder(spark, shared_folder(spark)) as path:
         yield lambda rows: TableFolder(spark, path).write(uuid.uuid4().hex, rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Whatever ``materialize`` and ``new_folder`` make within the block goes at its end, so no result may read it."""
+    with files.OwnFolder(spark, shared_folder(spark)) as path:
+        outer = _OWNER.set(path)
+        try:
+            yield
+        finally:
+            _OWNER.reset(outer)
+
+
+def leaves_only_its_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """For a job that publishes nothing: store its result, and remove all that it made on the way."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        folder = _current_folder(spark)
+        with temporary_tables(spark):
+            return folder.write(f"result-{uuid.uuid4().hex}", job(spark, *args, **kwargs))
+
+    return run
