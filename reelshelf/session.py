@@ -1,9 +1,8 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import RLock
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,11 +20,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Remove the files of a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
-_CHANGING_SETTINGS = RLock()
-
 
 def get_session(app_name: str = "reelshelf", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results on any other."""
@@ -35,17 +34,15 @@ def get_session(app_name: str = "reelshelf", settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Submit independent actions at once, so that small ones fill the cores large ones leave idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(future.result() for future in futures)
 
 
-@contextmanager
-def temporarily(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for a short block. Such blocks take turns, so each restores the usual value."""
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which the queries of other threads do not see."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session

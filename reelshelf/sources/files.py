@@ -1,6 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on any Hadoop-compatible file system."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+class Status(NamedTuple):
+    uri: str
+    is_folder: bool
+    n_bytes: int
+    changed_at: int
+
+
+def status(spark: SparkSession, path: str) -> Status:
+    """What the file system knows of an existing ``path``."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    file_system, location = _locate(spark, path)
+    found = file_system.getFileStatus(location)
+    return Status(full_uri(spark, path), found.isDirectory(), found.getLen(), found.getModificationTime())
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same to other libraries and on executors."""
     file_system, location = _locate(spark, path)

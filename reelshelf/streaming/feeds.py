@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, TITLE_SCHEMA, schema
 from reelshelf.operators import cleaning, search, validation
 from reelshelf.operators.indexes import InvertedIndex
-from reelshelf.session import run_together, temporarily
+from reelshelf.session import run_together
 from reelshelf.sources import csv_delivery
 from reelshelf.sources.versions import Version, Versions
 from reelshelf.sources.workspace import scratch
@@ -115,15 +115,16 @@ class TitleUpserts:
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Publishes a small streaming aggregate whole after each batch, from Spark's state store."""
+    """Publishes a small streaming aggregate whole after each batch, from Spark's state store.
+
+    A query keeps a state store per shuffle partition, so build ``totals`` in an ``own_session`` that has few.
+    """
 
     target: Versions
     totals: DataFrame
 
-    def start(self, interval: str | None = None, state_partitions: int = 2) -> StreamingQuery:
-        """A query keeps one state store per shuffle partition of its first start, so that is set low meanwhile."""
-        with temporarily(self.target.spark, "spark.sql.shuffle.partitions", state_partitions):
-            return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        return sinks.start(self.totals, self.target, self._write, interval, output_mode="complete")
 
     def _write(self, batch: DataFrame, version: Version) -> None:
         version.write("totals", batch)

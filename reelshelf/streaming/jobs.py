@@ -1,6 +1,6 @@
 """Jobs that replay a stored table through a feed until it has caught up, and return the feed's result.
 
-Given the same ``out_dir`` again, a job resumes where it stopped.
+Given the same ``out_dir`` again, a job resumes where it stopped and takes in the files added to its table since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 from reelshelf.catalog import DELIVERY_SCHEMA, GENRE, RECORD_SCHEMA, REQUEST_SCHEMA, TITLE_SCHEMA
 from reelshelf.operators import quality, trends
 from reelshelf.plans.search import open_index
+from reelshelf.session import own_session
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_titles
 from reelshelf.sources.versions import Versions, output
 from reelshelf.streaming import feeds
 from reelshelf.streaming.replay import BATCHES, replay
 
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 2}
+
 
 def _open(
     spark: SparkSession, data_dir: str, table: str, schema: StructType, out_dir: str | None, batches: int
@@ -57,7 +60,8 @@ def stream_daily_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Watch the quality of incoming rows for each day on which they were sent, late rows included."""
-    delivery, target = _open(spark, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
+    session = own_session(spark, _FEW_STATE_STORES)
+    delivery, target = _open(session, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
     feed = feeds.RunningTotals(target, quality.daily_quality(delivery))
     feed.start().awaitTermination()
     return feed.read()
@@ -67,7 +71,7 @@ def stream_genre_additions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep running counts of additions by genre and year as titles stream in."""
-    titles, target = _open(spark, data_dir, "titles", TITLE_SCHEMA, out_dir, batches)
+    titles, target = _open(own_session(spark, _FEW_STATE_STORES), data_dir, "titles", TITLE_SCHEMA, out_dir, batches)
     # The tags are cached in the order of the join, so that a batch shuffles only its own titles.
     tags = Store.read(spark, data_dir).tags(GENRE).sortWithinPartitions("show_id").persist()
     try:

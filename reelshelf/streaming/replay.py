@@ -1,30 +1,55 @@
 """Feeding a stored table to a streaming job, to backfill it or to try it on known data."""
 
+from hashlib import sha256
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelshelf.sources import files
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Versions
 
 BATCHES = 3
+BATCH_BYTES = 16 << 30
 
 
-def replay(folder: TableFolder, table: str, schema: StructType, staging: Versions, batches: int = BATCHES) -> DataFrame:
-    """The table as a file stream of about that many ``batches``.
+def _pin(state: Versions, source: str) -> None:
+    """Note the ``source`` at the first start, and refuse any other later. A checkpoint knows only file names."""
+    marker, folder = sha256(source.encode()).hexdigest(), f"{state.path}/_source"
+    noted = files.list_names(state.spark, folder)
+    if not noted:
+        files.touch(state.spark, f"{folder}/{marker}")
+    elif noted != [marker]:
+        raise RuntimeError(f"This stream did not begin with {source}. Resuming it could lose or double rows.")
 
-    A table of enough files is streamed where it lies. One of fewer is first split into ``staging``,
-    once: a restarted job must find the files that its checkpoint names.
+
+def replay(
+    folder: TableFolder,
+    table: str,
+    schema: StructType,
+    state: Versions,
+    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The table as a file stream of about that many ``batches``, or more if they would exceed ``batch_bytes``.
+
+    A table that is a folder is streamed where it lies, so a resumed job takes in just the files added since.
+    A table that is a single file cannot grow. It is split into ``state``, once, and must then stay as it is.
     """
-    rows = folder.read(table, schema)
-    if len(rows.inputFiles()) < max(batches, 2):
-        if staging.current() is None:
-            with staging.new() as version:
-                parts = rows.selectExpr("*", f"pmod(hash({schema.names[0]}), {batches}) AS part")
+    spark, status = folder.spark, files.status(folder.spark, folder.path_of(table))
+    if status.is_folder:
+        _pin(state, f"the folder {status.uri}")
+    else:
+        _pin(state, f"the file {status.uri} of {status.n_bytes} bytes, changed at {status.changed_at}")
+        if state.current() is None:
+            with state.new() as version:
+                parts = folder.read(table, schema).selectExpr("*", f"pmod(hash({schema.names[0]}), {batches}) AS part")
                 version.write(table, parts, partition_by=["part"])
-        folder = staging.current()
-        rows = folder.read(table, schema)
-    files_per_batch = max(ceil(len(rows.inputFiles()) / batches), 1)
-    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.schema(schema).parquet(folder.path_of(table))
+        folder = state.current()
+    listed = spark.read.format("binaryFile").load(folder.path_of(table), recursiveFileLookup=True)
+    n_files, largest = listed.selectExpr("count(*)", "coalesce(max(length), 1)").first()
+    files_per_batch = max(min(ceil(n_files / batches), batch_bytes // largest), 1)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    # By default a file that is a week older than the newest one seen would be passed over.
+    return reader.option("maxFileAge", "36500d").schema(schema).parquet(folder.path_of(table))

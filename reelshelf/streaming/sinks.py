@@ -11,6 +11,7 @@ from reelshelf.operators.combine import stack
 from reelshelf.operators.ranking import best_row
 from reelshelf.sources import files
 from reelshelf.sources.versions import Version, Versions
+from reelshelf.sources.workspace import temporary_tables
 
 
 def start(
@@ -35,7 +36,7 @@ def start(
             # A stateful query saves its state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with target.new(batch_id + 1) as version:
+        with temporary_tables(target.spark), target.new(batch_id + 1) as version:
             write_batch(batch, version)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)

@@ -1,14 +1,20 @@
+import os
+import shutil
+import time
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelshelf.catalog import DELIVERY_SCHEMA, LONG, TEXT, TITLE_SCHEMA, schema
 from reelshelf.operators import search
+from reelshelf.session import own_session
 from reelshelf.sources import files
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Versions
-from reelshelf.streaming import feeds, jobs
+from reelshelf.streaming import feeds, jobs, sinks
+from reelshelf.streaming.replay import replay
 from reelshelf.streaming.sinks import MergedTable
 from tests.catalogs import frame, raw_row, store_of, tuples
 from tests.comparing import assert_same_rows, defined_rows
@@ -21,6 +27,7 @@ JOBS = [
     jobs.stream_genre_additions,
     jobs.stream_search_requests,
 ]
+TABLES = ["csv_records", "raw_titles", "raw_titles", "raw_titles", "titles", "saved_requests"]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -47,6 +54,43 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
     assert len(list(tmp_path.glob("0000000003-*"))) == 1
 
 
+@pytest.mark.parametrize(("job", "table"), list(zip(JOBS, TABLES)))
+def test_a_resumed_job_takes_in_just_the_files_added_since(spark, awkward_dir, tmp_path, job, table):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows, folder = pq.read_table(f"{awkward_dir}/{table}.parquet"), data_dir / f"{table}.parquet"
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(rows.take(list(range(number, len(rows), 3))), folder / f"{number}.parquet")
+        # Each file was written a month before the last one, as when an archive is restored.
+        os.utime(folder / f"{number}.parquet", (0, time.time() - number * 30 * 86_400))
+        result = job(spark, str(data_dir), str(tmp_path / "out"))
+        assert_same_rows(tuples(result), defined_rows(str(data_dir), job.__name__))
+
+
+def test_a_stream_refuses_a_source_that_was_swapped(spark, awkward_dir, tmp_path):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
+    jobs.stream_csv_ingest(spark, str(data_dir), str(tmp_path / "out"), batches=1)
+    pq.write_table(pq.read_table(data_dir / "csv_records.parquet")[:3], data_dir / "csv_records.parquet")
+    for swapped in (str(data_dir), awkward_dir):
+        with pytest.raises(RuntimeError, match="did not begin with the file"):
+            jobs.stream_csv_ingest(spark, swapped, str(tmp_path / "out"))
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    folder, target = TableFolder(spark, str(tmp_path)), Versions(spark, str(tmp_path / "out"))
+    rows = folder.write("numbers", spark.range(4, numPartitions=4))
+    stream = replay(folder, "numbers", rows.schema, target.child("_input"), batches=1, batch_bytes=1_200)
+    sinks.start(stream, target, lambda batch, version: version.write("numbers", batch)).awaitTermination()
+    assert [version.read("numbers").count() for version in target.committed().values()] == [2, 2]
+
+
+def test_an_own_session_inherits_settings_and_changes_none(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    names = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
+    sessions = own_session(spark, {names[1]: 2}), spark
+    assert [list(map(session.conf.get, names)) for session in sessions] == [["Asia/Tokyo", "2"], ["Asia/Tokyo", "8"]]
+
+
 def test_ingest_appends_typed_rows_and_rejects(spark, awkward_dir, tmp_path):
     jobs.stream_csv_ingest(spark, awkward_dir, str(tmp_path), batches=2)
     feed = feeds.CsvIngest(Versions(spark, str(tmp_path)))
@@ -122,7 +166,7 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, small_dir, tmp_path):
     copy.write_all({**tables, "titles": source.read("titles", TITLE_SCHEMA).repartition(6)})
     counts = jobs.stream_genre_additions(spark, copy.path, str(tmp_path / "out"), batches=2)
     assert_same_rows(tuples(counts), defined_rows(small_dir, "stream_genre_additions"))
-    assert not (tmp_path / "out" / "_input").exists()
+    assert not list((tmp_path / "out" / "_input").rglob("*.parquet"))
     assert list(Versions(spark, str(tmp_path / "out")).committed()) == [1, 2]
 
 
