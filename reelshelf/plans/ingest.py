@@ -11,7 +11,7 @@ from reelshelf.sources import csv_delivery
 from reelshelf.sources.csv_tables import read_csv, write_csv
 from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions, output
-from reelshelf.sources.workspace import scratch
+from reelshelf.sources.workspace import scratch, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,8 @@ def import_csv(spark: SparkSession, source: str, target: Versions) -> DataFrame:
 
     ``source`` is a CSV file, a folder of them, or a ``.parquet`` table of records.
     """
-    parsed = csv_delivery.parse_records(csv_delivery.read_records(spark, source))
-    with target.new() as version:
+    with temporary_tables(spark), target.new() as version:
+        parsed = csv_delivery.parse_records(csv_delivery.read_records(spark, source))
         records = version.write("records", parsed, partition_by=["outcome"])
     return csv_delivery.accepted_rows(records)
 

@@ -6,7 +6,7 @@ its text for the supplier, and is judged the same in a batch and in a stream.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA
@@ -23,7 +23,11 @@ _AFTER_COMMA = rf",({_FIELD})"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FITS_SCHEMA = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(RAW_SCHEMA) - 1}}}+\z"
 _EMPTY_OR_HEADER = r'\A(?:\z|("?)show_id\1(?:,|\z))'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
+_ENDS_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+# A quote that is not closed within this many bytes is taken for a stray one.
+MAX_RECORD_BYTES = 16 << 20
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
@@ -35,8 +39,29 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     return _records_of_files(spark, source)
 
 
-def _ends_in_quotes(text: Column) -> Column:
-    return text.rlike(_ENDS_IN_QUOTES)
+def _drop_stray_quotes(lines: DataFrame) -> DataFrame:
+    """Leave ``opens`` true only for the lines from which a well-formed record does follow.
+
+    That is decided by the next line in which an open quote does not simply stay open: it must end the record, and
+    soon enough. It is looked for backwards within each block, and then over one summary row per block.
+    """
+    later = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_block = f"OVER (PARTITION BY file, block ORDER BY line_no DESC {later})"
+    in_file = f"OVER (PARTITION BY file ORDER BY block DESC {later})"
+    placed = lines.select("*", *named(n_after=f"coalesce(sum(n_bytes) {in_block}, 0)"))
+    stops = placed.select("*", *named(stop="if(stays_open, NULL, struct(n_after, ends_record))"))
+    lines = materialize(stops.select("*", *named(next_stop=f"last(stop, true) {in_block}")))
+    from_file_end = "if(stop IS NULL, NULL, struct(stop.n_after + n_behind AS n_after, stop.ends_record))"
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(*named(size="sum(n_bytes)", stop="max(stop)"))
+        .select("*", *named(n_behind=f"coalesce(sum(size) {in_file}, 0)"))
+        .select("file", "block", "n_behind", *named(later_stop=f"last({from_file_end}, true) {in_file}"))
+    )
+    distance = "n_after - coalesce(next_stop.n_after, later_stop.n_after - n_behind)"
+    closed = f"coalesce(next_stop, later_stop).ends_record AND {distance} <= {MAX_RECORD_BYTES}"
+    opens = f"opens AND ({closed}) IS TRUE"
+    return lines.join(blocks, ["file", "block"]).select("file", "block", "line_no", "stays_open", *named(opens=opens))
 
 
 def _carry_quotes(pieces: DataFrame, order: str) -> DataFrame:
@@ -66,19 +91,25 @@ def _records_of_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's multi-line CSV reader gives a whole file to one task, however large. Here the files are
     read as lines in splittable blocks. Each block is worked out for both ways it might start, and
-    a pass over one summary row per block then settles which of the two holds.
+    a pass over one summary row per block then settles which of the two holds. A line that leaves a
+    quote open without beginning a well-formed record is a record by itself, so it spoils no other.
+    All this is settled on a few flags per line, before any text is moved.
     """
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
-        *named(file="_metadata.file_path", block="_metadata.file_block_start", file_name="_metadata.file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line,
-        _ends_in_quotes(line).alias("if_outside"),
-        _ends_in_quotes(F.concat(F.lit('"'), line)).alias("if_inside"),
+    continued = F.concat(F.lit('"'), "value")
+    texts = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            *named(file="_metadata.file_path", block="_metadata.file_block_start", file_name="_metadata.file_name"),
+            *named(line_no="monotonically_increasing_id()", n_bytes="octet_length(value) + 1"),
+            "value",
+            F.col("value").rlike(_ENDS_IN_QUOTES).alias("opens"),
+            continued.rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+            continued.rlike(_ENDS_RECORD).alias("ends_record"),
+        )
     )
+    lines = _drop_stray_quotes(texts.drop("value", "file_name"))
     in_block = "PARTITION BY file, block ORDER BY line_no"
     cases = ("outside", "inside")
-    chained = _carry_quotes(lines.selectExpr("*", "if_outside AS opens", "if_inside AS stays_open"), in_block)
+    chained = _carry_quotes(lines.selectExpr("*", "opens AS if_outside", "stays_open AS if_inside"), in_block)
     records_begun = {f"starts_{case}": f"count_if(NOT if_{case}) OVER ({in_block})" for case in cases}
     lines = materialize(chained.select("*", *named(**records_begun)))
     summaries = lines.groupBy("file", "block").agg(
@@ -94,6 +125,7 @@ def _records_of_files(spark: SparkSession, path: str) -> DataFrame:
     text = r"array_join(sort_array(collect_list(struct(block, line_no, value))).value, '\n')"
     return (
         lines.join(blocks, ["file", "block"])
+        .join(texts.select("line_no", "file_name", "value"), "line_no")
         .groupBy(*named(record_no=f"earlier + {starts}"), "file_name")
         .agg(F.regexp_replace(F.expr(text), r"\r\z", "").alias("record_text"))
     )

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA
-from reelshelf.plans import ingest
+from reelshelf.plans import ingest, warehouse
 from reelshelf.sources import csv_delivery
 from reelshelf.sources.csv_tables import read_csv, write_csv
 from reelshelf.sources.versions import Versions
@@ -88,6 +88,38 @@ def test_a_quote_inside_a_bare_field_does_not_swallow_the_next_line(spark, tmp_p
     assert [next(csv.reader([record])) for record in records] == list(csv.reader(io.StringIO(text)))
 
 
+def write_with_stray_quote(folder, last_description: str) -> None:
+    """A hundred sound records, but for a quote in the second that nothing closes."""
+    titles = {1: '"Never closed'}
+    records = [f"s{n},Movie,{titles.get(n, n)},A,B,C,,2020,PG,90 min,Sagas,Plot {n}" for n in range(100)]
+    (folder / "a.csv").write_text("\n".join([HEADER, *records]).removesuffix("Plot 99") + last_description)
+
+
+@pytest.mark.parametrize("block_bytes", [150, 2_000, 10**8])
+@pytest.mark.parametrize("last", ["No quote", '"Three\n""long""\nlines"\n'])
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, settings, tmp_path, block_bytes, last):
+    write_with_stray_quote(tmp_path, last)
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
+    parsed = sorted(csv_delivery.parse_records(csv_delivery.read_records(spark, str(tmp_path))).collect())
+    assert [row.outcome for row in parsed] == ["skipped", "accepted", "rejected"] + ["accepted"] * 98
+    assert "\n" not in parsed[2].record_text and parsed[-1].description == next(csv.reader([last]))[0]
+
+
+def test_the_store_gets_every_record_but_the_one_with_the_unclosed_quote(spark, tmp_path):
+    write_with_stray_quote(tmp_path, "End")
+    assert warehouse.bootstrap_from_csv(spark, "", source=str(tmp_path)).count() == 99
+
+
+@pytest.mark.parametrize("block_bytes", [16, 10**8])
+def test_a_quote_that_is_closed_too_far_on_is_a_stray_one(spark, settings, monkeypatch, tmp_path, block_bytes):
+    monkeypatch.setattr(csv_delivery, "MAX_RECORD_BYTES", 42)
+    fits, too_long = ('s1,"a\n' + "123456789\n" * 4 + end for end in ('"', 'b"'))
+    (tmp_path / "a.csv").write_text(f"{fits}\n{too_long}\n")
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
+    records = [text for _, _, text in tuples(csv_delivery.read_records(spark, str(tmp_path)))]
+    assert records == [fits, *too_long.split("\n")]
+
+
 def test_outcomes_add_up_to_the_input(spark, awkward_dir, tmp_path):
     accepted = ingest.read_catalog_csv(spark, awkward_dir, str(tmp_path))
     records = Versions(spark, str(tmp_path)).current().read("records")
