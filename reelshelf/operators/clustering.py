@@ -1,54 +1,71 @@
 """Shelves of similar titles, by spherical k-means on the vectors of an index.
 
-A full centre has as many terms as the vocabulary. While titles are being assigned, centres are
-therefore kept to a fixed number of the catalog's heaviest terms, which bounds what is broadcast and
-makes each step one pass without a shuffle of titles. Weights are summed as whole numbers there, so
-the grouping does not depend on how the input is partitioned. The final centres are full and exact.
+The centres span the whole vocabulary, so they are a table with a row per term and are joined to the titles' terms.
+Weights are summed as whole numbers, so the grouping does not depend on how the input is partitioned.
 """
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import literal, named
 from reelshelf.functions.text import LIST_SEPARATOR
-from reelshelf.operators import kernels
 from reelshelf.operators.combine import side_by_side
-from reelshelf.operators.ranking import top_per_group
-from reelshelf.operators.skew import lookup_join
-from reelshelf.operators.tfidf import postings
-from reelshelf.sources.workspace import materialize
+from reelshelf.operators.ranking import top, top_per_group
+from reelshelf.operators.skew import MAX_HOT_KEYS, lookup_join
+from reelshelf.sources.workspace import materialize, scratch
+
+# The whole numbers that stand for a weight of 1 in a title and in a centre.
+_TITLE_GRAIN, _CENTRE_GRAIN = 10**4, 10**12
+
+
+def _entries(titles: DataFrame, *carried: str) -> DataFrame:
+    terms = titles.selectExpr("*", "posexplode(terms) AS (place, term)")
+    return terms.selectExpr(*carried, "term", f"ceil(weights[place] * {_TITLE_GRAIN}) AS grains")
+
+
+def _add_up(entries: DataFrame, k: int) -> DataFrame:
+    """For each ``term`` of the entries, its summed grains in every ``cluster_no`` and the titles that have it."""
+    cells = entries.groupBy("term", "cluster_no").agg(*named(grains="sum(grains)", n_titles="count(*)"))
+    sums = {f"sum_{number}": f"sum(if(cluster_no = {number}, grains, 0))" for number in range(k)}
+    return cells.groupBy("term").agg(*named(**sums, n_titles="sum(n_titles)"))
+
+
+def _lengths(centres: DataFrame, k: int) -> list[float]:
+    squares = (f"sum(CAST(sum_{number} AS decimal(18)) * CAST(sum_{number} AS decimal(18)))" for number in range(k))
+    return [float(square or 0) ** 0.5 for square in centres.selectExpr(*squares).first()]
+
 
-CENTRE_TERMS = 4_096
-_GRAIN = 10_000
+def _nearest(titles: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    """The titles with the ``cluster_no`` of their nearest centre; null if they share no term with any."""
+    met = lookup_join(_entries(titles, "show_id"), centres, "term", "n_titles", 8 * MAX_HOT_KEYS // (8 + len(lengths)))
+    scales = (_CENTRE_GRAIN / max(length, 1) for length in lengths)
+    cosines = ", ".join(f"sum(grains * bigint(sum_{number} * {scale}D))" for number, scale in enumerate(scales))
+    nearest = "if(array_max(cosines) > 0, int(array_position(cosines, array_max(cosines))) - 1, NULL)"
+    scored = met.groupBy("show_id").agg(*named(cosines=f"array({cosines})"))
+    return titles.join(scored.select("show_id", *named(cluster_no=nearest)), "show_id")
 
 
 def assign_clusters(vectors: DataFrame, k: int = 20, max_steps: int = 20, min_gain: float = 0.01) -> DataFrame:
     """The titles' ``show_id, terms, weights`` with a ``cluster_no`` below ``k``.
 
-    Each centre starts at one of the heaviest terms. The steps end once one of them lengthens the
-    summed vectors by less than the share ``min_gain``.
+    Each centre starts at one of the heaviest terms. The steps end once one of them lengthens the summed vectors
+    by less than the share ``min_gain``. Titles that no centre has reached by then go by their most common term.
     """
-    context, titles = vectors.sparkSession.sparkContext, vectors.select("show_id", "terms", "weights")
-    masses = postings(vectors).groupBy("term").agg(*named(mass=f"sum(bigint(weight * weight * {_GRAIN}))"))
-    terms = masses.orderBy(F.desc("mass"), "term").limit(max(CENTRE_TERMS, k)).toArrow()["term"].combine_chunks()
-    centres, cohesion = np.eye(k, len(terms)), 0.0
-    for _ in range(max_steps):
-        add_up = partial(kernels.sum_by_centre, context.broadcast((terms, centres)), _GRAIN)
-        per_task = titles.mapInArrow(add_up, "cell bigint, grains bigint")
-        cells = per_task.groupBy("cell").agg(*named(grains="sum(grains)")).toArrow()
-        sums = np.zeros(centres.shape)
-        sums.flat[cells["cell"].to_numpy()] = cells["grains"].to_numpy()
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-        before, cohesion = cohesion, lengths.sum()
-        if cohesion <= before * (1 + min_gain):
-            break
-    labelled = "show_id string, terms array<string>, weights array<double>, cluster_no int"
-    label = partial(kernels.label_with_centre, context.broadcast((terms, centres)))
-    return materialize(titles.mapInArrow(label, labelled))
+    titles = vectors.select("show_id", "terms", "weights")
+    with scratch(vectors.sparkSession) as keep:
+        figures = named(mass=f"sum(grains * grains div {_TITLE_GRAIN})", n_titles="count(*)")
+        masses = keep(_entries(titles).groupBy("term").agg(*figures))
+        heaviest = top(masses, [F.desc("mass"), "term"], k).select("term", "rank")
+        starts = named(**{f"sum_{number}": f"bigint(rank <=> {number + 1})" for number in range(k)})
+        centres = keep(masses.join(F.broadcast(heaviest), "term", "left").select("term", *starts, "n_titles"))
+        lengths = [1.0] * k
+        for _ in range(max_steps):
+            centres = keep(_add_up(_entries(_nearest(titles, centres, lengths), "cluster_no"), k))
+            before, lengths = sum(lengths), _lengths(centres, k)
+            if sum(lengths) <= before * (1 + min_gain):
+                break
+        by_term = f"coalesce(cluster_no, pmod(hash(element_at(terms, -1)), {k}))"
+        return materialize(_nearest(titles, centres, lengths).withColumn("cluster_no", F.expr(by_term)))
 
 
 def describe_clusters(members: DataFrame, n_terms: int = 5) -> DataFrame:

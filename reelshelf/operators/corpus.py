@@ -18,10 +18,13 @@ from reelshelf.sources.store import Store
 CORPUS_ATTRIBUTES = (GENRE, DIRECTOR, ACTOR, COUNTRY)
 
 
-def with_names(titles: DataFrame, store: Store, attributes: Sequence[Attribute] = CORPUS_ATTRIBUTES) -> DataFrame:
+def with_names(
+    titles: DataFrame, store: Store, attributes: Sequence[Attribute] = CORPUS_ATTRIBUTES, few: bool = False
+) -> DataFrame:
     """Add a sorted array of linked names per attribute to any rows that have a ``show_id``.
 
-    The links of all attributes share one shuffle, which also serves the join to the titles.
+    The links of all attributes share one shuffle, which also serves the join to the titles. For
+    a ``few`` titles, such as a list of hits, the kind of join is left to Spark.
     """
     links = stack(
         store.named_links(attribute).selectExpr("show_id", f"{kind} AS kind", f"{attribute.name_column} AS name")
@@ -30,7 +33,7 @@ def with_names(titles: DataFrame, store: Store, attributes: Sequence[Attribute]
     columns = [attribute.corpus_column for attribute in attributes]
     gather = {column: f"sort_array(collect_list(if(kind = {kind}, name, NULL)))" for kind, column in enumerate(columns)}
     lists = links.repartition("show_id").groupBy("show_id").agg(*named(**gather))
-    joined = titles.join(lists.hint("merge"), "show_id", "left")
+    joined = titles.join(lists if few else lists.hint("merge"), "show_id", "left")
     return joined.selectExpr(*titles.columns, *(f"coalesce({column}, array()) AS {column}" for column in columns))
 
 

@@ -27,59 +27,45 @@ def _entries(vectors: pa.RecordBatch, terms: pa.Array) -> tuple[np.ndarray, np.n
     return rows[known], places[known], vectors["weights"].flatten().to_numpy()[known]
 
 
-def _products(matrix: np.ndarray, n_rows: int, rows: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The dot product of each line of a dense matrix with each of the sparse rows."""
-    return np.array([np.bincount(rows, weights * line[places], n_rows) for line in matrix], dtype=float)
-
-
-def dense_matrix(vectors: pa.RecordBatch, terms: pa.Array) -> np.ndarray:
-    """The vectors as lines of a matrix with a column for each of ``terms``."""
-    rows, places, weights = _entries(vectors, terms)
-    matrix = np.zeros((len(vectors), len(terms)))
-    matrix[rows, places] = weights
-    return matrix
-
-
-def best_for_seeds(model: Broadcast, batches: Batches) -> Batches:
-    """Each seed's ``top_n`` candidates within every batch of titles, and all that tie with the last of them."""
-    seeds, terms, matrix = model.value
-    for batch in batches:
-        for seed, cosines in zip(seeds, _products(matrix, len(batch), *_entries(batch, terms))):
-            allowed = pc.not_equal(batch["show_id"], seed["show_id"])
-            if seed["same_type"]:
-                allowed = pc.and_(allowed, pc.equal(batch["type"], seed["type"]).fill_null(False))
-            rows = np.flatnonzero((cosines > 0) & allowed.to_numpy(zero_copy_only=False))
-            if len(rows) > seed["top_n"]:
-                steps = np.rint(cosines[rows] * 1e9)
-                rows = rows[steps >= np.partition(steps, -seed["top_n"])[-seed["top_n"]]]
-            yield pa.record_batch(
-                {
-                    "seed_show_id": pa.repeat(seed["show_id"], len(rows)),
-                    "same_type": pa.repeat(seed["same_type"], len(rows)),
-                    "show_id": batch["show_id"].take(rows),
-                    "cosine": cosines[rows],
-                }
-            )
-
-
-def label_with_centre(model: Broadcast, batches: Batches) -> Batches:
-    """Add to each title the number of its nearest centre."""
-    terms, centres = model.value
-    for batch in batches:
-        nearest = _products(centres, len(batch), *_entries(batch, terms)).argmax(axis=0)
-        yield batch.append_column("cluster_no", pa.array(nearest, pa.int32()))
-
-
-def sum_by_centre(model: Broadcast, grain: int, batches: Batches) -> Batches:
-    """Add up, in whole numbers of ``1 / grain``, the vectors that are nearest to each centre."""
-    terms, centres = model.value
-    sums = np.zeros(centres.shape, np.int64)
-    for batch in batches:
+def best_for_seeds(block: Broadcast, batches: Batches) -> Batches:
+    """Each seed's ``top_n`` candidates within every batch of titles. Equal cosines go to the lower id.
+
+    A batch's entries are put in order of term, so that a seed touches only those of its own terms.
+    """
+    seeds = block.value
+    terms = seeds["terms"].flatten().unique()
+    _, seed_places, seed_weights = _entries(seeds, terms)
+    cuts = np.cumsum(seeds["terms"].value_lengths())[:-1]
+    vectors = list(zip(np.split(seed_places, cuts), np.split(seed_weights, cuts)))
+    wishes = seeds.select(["same_type", "top_n"]).to_pylist()
+    own_types = pc.index_in(seeds["type"], seeds["type"]).to_numpy()
+    for batch in filter(len, batches):
+        batch = batch.sort_by("show_id")
         rows, places, weights = _entries(batch, terms)
-        cosines = _products(centres, len(batch), rows, places, weights)
-        near_any = cosines.max(axis=0)[rows] > 0
-        np.add.at(sums, (cosines.argmax(axis=0)[rows], places), np.rint(weights * grain).astype(np.int64) * near_any)
-    yield pa.record_batch({"cell": np.flatnonzero(sums), "grains": sums[sums != 0]})
+        order = np.argsort(places, kind="stable")
+        rows, weights, starts = rows[order], weights[order], np.searchsorted(places[order], np.arange(len(terms) + 1))
+        own_rows = pc.index_in(seeds["show_id"], batch["show_id"]).fill_null(-1).to_numpy()
+        types = pc.index_in(batch["type"], seeds["type"], skip_nulls=True).fill_null(-1).to_numpy()
+        best = []
+        for seed, (wish, (own, scales)) in enumerate(zip(wishes, vectors)):
+            counts = starts[own + 1] - starts[own]
+            shared = np.arange(counts.sum()) + np.repeat(starts[own + 1] - np.cumsum(counts), counts)
+            cosines = np.bincount(rows[shared], weights[shared] * np.repeat(scales, counts))
+            found = np.flatnonzero(cosines > 0)
+            found = found[(found != own_rows[seed]) & ((types[found] == own_types[seed]) | (not wish["same_type"]))]
+            if len(found) > wish["top_n"]:
+                ranks = found - len(batch) * np.rint(cosines[found] * 1e9).astype(np.int64)
+                found = found[np.argpartition(ranks, wish["top_n"])[: wish["top_n"]]]
+            best.append((np.full(len(found), seed), found, cosines[found]))
+        asking, found, cosines = map(np.concatenate, zip(*best))
+        yield pa.record_batch(
+            {
+                "seed_show_id": seeds["show_id"].take(asking),
+                "same_type": seeds["same_type"].take(asking),
+                "show_id": batch["show_id"].take(found),
+                "cosine": cosines.astype(float),
+            }
+        )
 
 
 def nearest_in_block(n: int, block: pa.Table) -> pa.Table:

@@ -11,9 +11,10 @@ from reelshelf.sources.workspace import materialize
 
 # Together these bound what ``lookup_join`` broadcasts to about 50 MB.
 MAX_HOT_KEYS = 250_000
-MAX_KEY_BYTES = 160
+MAX_TEXT_BYTES = 160
 
 ROWS_PER_TILE = 1_000
+ROWS_PER_SALT = 10_000
 ROWS_PER_PARTITION = 500_000
 HOT_ROWS = 100_000
 
@@ -26,7 +27,8 @@ def lookup_join(
     Up to ``max_hot_keys`` of the largest keys are broadcast, so their rows are not shuffled at all.
     The other keys are joined by a shuffle, and none of them holds more than ``2 / max_hot_keys`` of the rows.
     """
-    magnitude = f"if(octet_length(string({key})) <= {MAX_KEY_BYTES}, length(bin({size})), 0)"
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in summary.dtypes if kind in ("string", "binary"))
+    magnitude = f"if({' + '.join(texts) or 0} <= {MAX_TEXT_BYTES}, length(bin({size})), 0)"
     n_keys = dict(summary.groupBy(F.expr(magnitude)).count().collect())
     least = next(m for m in count(1) if sum(n for other, n in n_keys.items() if other >= m) <= max_hot_keys)
     hot = F.broadcast(summary.where(f"{magnitude} >= {least}"))
@@ -63,6 +65,19 @@ def repeated_join(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Iterat
         cold.unpersist()
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, key: str, size: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Many-to-many inner join on ``key``, where both sides carry in ``size`` how many of the ``rows`` have the key.
+
+    A large key's rows are dealt into parts of bounded size by a hash of ``spread_by``, and its ``others`` go to each.
+    """
+    n_salts = f"ceil({size} / {rows_per_salt})"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
+    repeated = others.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt").drop(size)
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

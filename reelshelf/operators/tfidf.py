@@ -75,9 +75,15 @@ class Vocabulary:
     terms: DataFrame
 
     @classmethod
-    def fit(cls, occurrences: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder) -> "Vocabulary":
-        """Fit to one row per document and ``term``, and save the result with the analyzer that goes with it."""
+    def fit(
+        cls, occurrences: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder, ordered: bool = False
+    ) -> "Vocabulary":
+        """Fit to one row per document and ``term``, and save the result with the analyzer that goes with it.
+
+        In an ``ordered`` vocabulary a few terms can be looked up without reading the rest.
+        """
         kept = occurrences.groupBy("term").agg(*named(df="count(*)")).where(f"df >= {analyzer.min_df}")
+        kept = kept.orderBy("term") if ordered else kept
         settings = f"""
             SELECT {analyzer.pairs} AS pairs, {analyzer.sublinear} AS sublinear, {analyzer.min_df} AS min_df,
                    {text_array(analyzer.stop_words)} AS stop_words"""

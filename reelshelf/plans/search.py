@@ -16,6 +16,7 @@ from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import one_request, read_requests
 from reelshelf.sources.versions import Versions, output
+from reelshelf.sources.workspace import leaves_only_its_result, temporary_tables
 
 
 def open_index(store: Store, indexes: Versions) -> InvertedIndex:
@@ -43,13 +44,14 @@ def search_titles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
 ) -> DataFrame:
     """Answer each free-text request with the most relevant titles, and export the answers as CSV."""
-    hits = search.best_hits(_index(spark, data_dir, index_dir), read_requests(spark, data_dir, "search"))
-    with output(spark, out_dir, "search").new() as version:
+    with output(spark, out_dir, "search").new() as version, temporary_tables(spark):
+        hits = search.best_hits(_index(spark, data_dir, index_dir), read_requests(spark, data_dir, "search"))
         answers = version.write("results", search.describe(Store.read(spark, data_dir), hits))
         write_csv(answers.orderBy("request_id", "rank"), f"{version.path}/results.csv")
     return answers
 
 
+@leaves_only_its_result
 def search_for(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +66,7 @@ def search_for(
     return search.describe(Store.read(spark, data_dir), hits).drop("request_id").orderBy("rank")
 
 
+@leaves_only_its_result
 def search_facets(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Break down all hits of each search by type, rating and genre, so that they can be narrowed."""
     store, requests = Store.read(spark, data_dir), read_requests(spark, data_dir, "search")
