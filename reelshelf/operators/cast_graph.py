@@ -24,7 +24,7 @@ from reelshelf.sources.workspace import checkpoint, materialize, scratch
 
 def known_credits(store: Store) -> DataFrame:
     """``show_id, actor_id`` of the links to a named actor. The placeholder would join unrelated casts."""
-    return store.links(ACTOR).join(store.names(ACTOR, known_only=True), "actor_id", "left_semi")
+    return store.links_with_names(ACTOR, "left_semi", known_only=True)
 
 
 @dataclass(frozen=True)

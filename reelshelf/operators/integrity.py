@@ -39,7 +39,7 @@ def foreign_key_report(store: Store) -> DataFrame:
 
 def sound_links(store: Store, attribute: Attribute) -> DataFrame:
     """The links whose title and name both exist."""
-    with_name = store.links(attribute).join(store.names(attribute), attribute.id_column, "left_semi")
+    with_name = store.links_with_names(attribute, "left_semi")
     return with_name.join(store.titles, "show_id", "left_semi").select("show_id", attribute.id_column)
 
 

@@ -15,8 +15,13 @@ from reelshelf.sources.workspace import materialize
 _FIELDS = [column for column in TITLE_SCHEMA.names if column != "show_id"]
 
 
+def replace_titles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The titles of both sides, an incoming one replacing its stored namesake whole."""
+    return stored.join(incoming, "show_id", "left_anti").union(incoming.selectExpr(*stored.columns))
+
+
 def upsert_titles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The titles of both sides, an incoming one replacing its stored namesake whole, with the ``outcome``."""
+    """The rows of ``replace_titles``, each with its ``outcome``."""
     fields = f"struct({', '.join(_FIELDS)})"
     old, new = stored.selectExpr("show_id", f"{fields} AS old"), incoming.selectExpr("show_id", f"{fields} AS new")
     outcome = """
@@ -61,8 +66,7 @@ def describe_links(merged: Store, ids: DataFrame) -> DataFrame:
     described = {}
     for attribute in ATTRIBUTES:
         first_new_id = name_table(ids.where("is_new"), attribute).agg(F.min(attribute.id_column)).scalar()
-        links = merged.links(attribute).toDF("show_id", "name_id")
-        with_name = links.join(merged.names(attribute).toDF("name_id", "name"), "name_id", "left")
+        with_name = merged.links_with_names(attribute, "left").toDF("name_id", "show_id", "name")
         is_new = (F.col("name_id") >= first_new_id).eqNullSafe(True).alias("is_new_name")
         described[attribute.link_table] = with_name.select("show_id", "name_id", "name", is_new)
     return labelled("bridge", described)

@@ -51,7 +51,7 @@ def frequent_names(rows: DataFrame, list_columns: Sequence[str] = LIST_COLUMNS,
 
 def actor_reach(store: Store) -> DataFrame:
     """Credits per year added, and estimates of the distinct actors in that year and up to it."""
-    credits = store.links(ACTOR).join(store.names(ACTOR, known_only=True), "actor_id", "left_semi")
+    credits = store.links_with_names(ACTOR, "left_semi", known_only=True)
     years = (
         credits.join(store.titles.where("year_added IS NOT NULL"), "show_id")
         .groupBy("year_added")

@@ -14,7 +14,7 @@ from reelshelf.session import run_together
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions, output
-from reelshelf.sources.workspace import Keep, materialize, new_folder, scratch
+from reelshelf.sources.workspace import Keep, leaves_only_its_result, materialize, new_folder, scratch, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def _admit(cleaned: DataFrame, version: TableFolder, keep: Keep) -> DataFrame:
 def load_store(cleaned: DataFrame, target: Versions) -> TableFolder:
     """Build the nine tables from cleaned rows. They become the current store only once they are verified."""
     spark = cleaned.sparkSession
-    with scratch(spark) as keep, target.new() as version:
+    with scratch(spark) as keep, target.new() as version, temporary_tables(spark):
         version.write_all(normalize.normalize(_admit(cleaned, version, keep)).tables())
         report = version.write("verification", integrity.verify(Store.read(spark, version.path)))
         orphans = {f"no_orphans_in_{row.table_name}": row.n_orphans for row in report.collect() if row.n_orphans}
@@ -87,6 +87,7 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.number_names(normalize.distinct_names(_incoming(spark, data_dir)).drop("n_titles"))
 
 
+@leaves_only_its_result
 def build_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivery's four list columns into distinct links between titles and name ids."""
     lists = materialize(_incoming(spark, data_dir).select("show_id", *LIST_COLUMNS))
@@ -126,8 +127,8 @@ def cascade_delete(
     """
     store = Store.read(spark, data_dir)
     names = {GENRE: genres, COUNTRY: countries, DIRECTOR: directors, ACTOR: actors}
-    remaining = integrity.cascade_delete(store, F.expr(titles_where), names)
-    written = output(spark, out_dir, "store").publish(remaining.tables())
+    with output(spark, out_dir, "store").new() as version, temporary_tables(spark):
+        written = version.write_all(integrity.cascade_delete(store, F.expr(titles_where), names).tables())
     return integrity.deletion_report(store, store.replace(written))
 
 
@@ -138,16 +139,19 @@ def remove_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return integrity.deletion_report(store, store.replace(written))
 
 
+@leaves_only_its_result
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored titles that seem to be one work under several ids, which cleaning by id cannot catch."""
     return lookalikes.duplicate_titles(Store.read(spark, data_dir).titles)
 
 
+@leaves_only_its_result
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored names that are spellings of one name, and so split its count in the rankings."""
     return lookalikes.name_variants(Store.read(spark, data_dir))
 
 
+@leaves_only_its_result
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, field by field, what the delivery would change in titles that are stored already."""
     store = Store.read(spark, data_dir)
@@ -156,11 +160,17 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the stored titles merged with the delivery, and tell what happened to each."""
+    """Publish the stored titles merged with the delivery, and tell what happened to each.
+
+    The table ``titles`` has the store's columns, and ``outcomes`` covers the delivered titles.
+    """
     stored = Store.read(spark, data_dir).titles
     with scratch(spark) as keep, output(spark, out_dir, "titles").new() as version:
         incoming = _admit(cleaning.clean_rows(read_delivery(spark, data_dir)), version, keep)
-        return version.write("titles", merging.upsert_titles(stored, incoming))
+        merged = merging.upsert_titles(stored.join(incoming, "show_id", "left_semi"), incoming)
+        tables = {"titles": merging.replace_titles(stored, incoming), "outcomes": merged.select("show_id", "outcome")}
+        titles, outcomes = version.write_all(tables).values()
+    return titles.join(outcomes, "show_id", "left").fillna({"outcome": "kept"})
 
 
 def merge_names_and_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,9 +186,9 @@ def merge_names_and_links(spark: SparkSession, data_dir: str, out_dir: str | Non
 def merge_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the whole store merged with the delivery in one commit, and count each table's rows and orphans."""
     store = Store.read(spark, data_dir)
-    with scratch(spark) as keep, output(spark, out_dir, "store").new() as version:
+    with scratch(spark) as keep, output(spark, out_dir, "store").new() as version, temporary_tables(spark):
         incoming = _admit(cleaning.clean_rows(read_delivery(spark, data_dir)), version, keep)
-        titles = store.titles.join(incoming, "show_id", "left_anti").union(incoming.selectExpr(*store.titles.columns))
+        titles = merging.replace_titles(store.titles, incoming)
         ids = merging.assign_ids(store, incoming)
         version.write_all({"titles": titles, **merging.merge_names_and_links(store, incoming, ids)})
     return integrity.verify(Store.read(spark, version.path))

@@ -4,11 +4,16 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelshelf.catalog import COUNTRY, GENRE, STORE_SCHEMAS, UNKNOWN, Attribute
 from reelshelf.functions.formulas import literal
 from reelshelf.sources.tables import TableFolder
 
+# These have a short, fixed list of names, which Spark broadcasts.
+_FEW_NAMES = (GENRE, COUNTRY)
+_PLACEHOLDER_PARTS = 1_024
+
 
 class Store:
     """The nine tables, each opened when it is first used."""
@@ -50,19 +55,31 @@ class Store:
     def links(self, attribute: Attribute) -> DataFrame:
         return self.table(attribute.link_table)
 
-    def named_links(self, attribute: Attribute, known_only: bool = False) -> DataFrame:
-        """``show_id`` and name of each link that has a name row. Its title need not exist.
+    def links_with_names(self, attribute: Attribute, how: str = "inner", known_only: bool = False) -> DataFrame:
+        """The links joined to the names on their id. The titles need not exist.
 
-        Both sides are plain scans, which is the shape in which adaptive execution splits a hot id.
+        The placeholder has a large share of the links to people. Those links are dropped before the shuffle if
+        they are not wanted, and are otherwise dealt over many tasks. Adaptive execution splits any other hot id.
         """
-        joined = self.links(attribute).join(self.names(attribute, known_only), attribute.id_column)
-        return joined.select("show_id", attribute.name_column)
+        links, names, key = self.links(attribute), self.names(attribute, known_only), attribute.id_column
+        if attribute in _FEW_NAMES:
+            return links.join(names, key, how)
+        is_placeholder = f"{attribute.name_column} = {literal(UNKNOWN)}"
+        placeholder_id = self.names(attribute).where(is_placeholder).agg(F.min(key)).scalar()
+        to_placeholder = F.col(key).eqNullSafe(placeholder_id)
+        if known_only:
+            return links.where(~to_placeholder).join(names, key, how)
+        part = F.when(to_placeholder, F.pmod(F.hash("show_id"), F.lit(_PLACEHOLDER_PARTS))).otherwise(0)
+        parts = f"explode(sequence(0, if({is_placeholder}, {_PLACEHOLDER_PARTS - 1}, 0))) AS part"
+        return links.withColumn("part", part).join(names.selectExpr("*", parts), [key, "part"], how).drop("part")
+
+    def named_links(self, attribute: Attribute, known_only: bool = False) -> DataFrame:
+        """``show_id`` and name of each link that has a name row. Its title need not exist."""
+        return self.links_with_names(attribute, known_only=known_only).select("show_id", attribute.name_column)
 
     def tags(self, attribute: Attribute, known_only: bool = False) -> DataFrame:
         """``named_links`` with each name once per title, even if a link is repeated or two ids carry the name.
 
-        A title has few genres and countries, so those come partitioned by ``show_id`` and joining them on it
-        needs no further shuffle. Its people may be any number, and stay spread until a join splits them.
+        They come partitioned by ``show_id``, so removing repeats and joining them on it share one shuffle.
         """
-        links = self.named_links(attribute, known_only)
-        return (links.repartition("show_id") if attribute in (GENRE, COUNTRY) else links).distinct()
+        return self.named_links(attribute, known_only).repartition("show_id").distinct()
