@@ -4,6 +4,8 @@ Windows without a partition appear here only over counts per type, rating, year
 number does not grow with the catalog.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ TOP_N = 15
 LAG_BUCKETS = {"0-1 yr (new release)": 1, "2-3 yrs": 3, "4-10 yrs": 10}
 OLDEST_BUCKET = "10+ yrs (catalog / classic)"
 
+TRAITS = ("type", "rating", "year_added", "release_year", "duration_unit", "duration_value")
 TYPE_COUNTS = {"movies": "count_if(type = 'Movie')", "tv_shows": "count_if(type = 'TV Show')"}
 
 _SHARE = f"round({percent('n_titles', 'sum(n_titles) OVER ()')}, 2) AS pct_of_catalog"
@@ -35,9 +38,14 @@ def content_by_decade(titles: DataFrame) -> DataFrame:
     return titles.groupBy(*named(decade=DECADE)).agg(*named(**TYPE_COUNTS, total="count(*)")).orderBy("decade")
 
 
-def yearly_additions(titles: DataFrame, *by: str) -> DataFrame:
-    """``titles_added`` per year in which there were any, optionally split ``by`` further columns."""
-    return titles.where("year_added IS NOT NULL").groupBy("year_added", *by).agg(*named(titles_added="count(*)"))
+def title_counts(titles: DataFrame, traits: Sequence[str] = TRAITS) -> DataFrame:
+    """The number ``n`` of titles per combination of ``traits``, each of which has few values."""
+    return titles.groupBy(*traits).agg(*named(n="count(*)"))
+
+
+def yearly_additions(titles: DataFrame, *by: str, n: str = "1") -> DataFrame:
+    """``titles_added`` per year that had any, optionally split ``by`` more columns. A row stands for ``n`` titles."""
+    return titles.where("year_added IS NOT NULL").groupBy("year_added", *by).agg(*named(titles_added=f"sum({n})"))
 
 
 def catalog_growth(titles: DataFrame) -> DataFrame:
@@ -64,12 +72,13 @@ def content_freshness(titles: DataFrame) -> DataFrame:
     )
 
 
-def movie_runtime_by_decade(titles: DataFrame, min_movies: int = 10) -> DataFrame:
-    """The mean runtime of movies per release decade that has at least ``min_movies``."""
+def movie_runtime_by_decade(titles: DataFrame, min_movies: int = 10, n: str = "1") -> DataFrame:
+    """The mean runtime of movies per release decade that has at least ``min_movies``. A row stands for ``n`` titles."""
+    mean = f"sum({n} * double(duration_value)) / sum({n}) FILTER (WHERE duration_value IS NOT NULL)"
     return (
         titles.where("type = 'Movie' AND duration_unit = 'Minutes'")
         .groupBy(*named(decade=DECADE))
-        .agg(*named(n_movies="count(*)", avg_runtime_min="round(avg(duration_value), 1)"))
+        .agg(*named(n_movies=f"sum({n})", avg_runtime_min=f"round({mean}, 1)"))
         .where(f"n_movies >= {min_movies}")
         .orderBy("decade")
     )

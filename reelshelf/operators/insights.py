@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import COUNTRY, GENRE
-from reelshelf.functions.formulas import literal, named, one_of, percent, rows_of
+from reelshelf.functions.formulas import literal, named, one_of, percent, rows_of, total
 from reelshelf.functions.text import LIST_SEPARATOR
-from reelshelf.operators.analytics import link_counts, movie_runtime_by_decade, yearly_additions
+from reelshelf.operators.analytics import link_counts, movie_runtime_by_decade, title_counts, yearly_additions
 from reelshelf.operators.combine import side_by_side
 from reelshelf.operators.kpis import display_text, kpi_values
 from reelshelf.operators.ranking import top
 from reelshelf.operators.statistics import PEAK_YEAR
 from reelshelf.sources.store import Store
+from reelshelf.sources.workspace import materialize
 
 # The ratings that mark content for teenagers and adults.
 MATURE_RATINGS = ("TV-MA", "TV-14", "R", "NC-17")
@@ -31,6 +32,7 @@ class Rule:
     ``score``, ``high`` and ``middle`` are formulas in which ``{x}`` is the metric; the last two are the
     conditions for those verdicts. In ``sentence`` and ``evidence``, ``{column:unit}`` quotes a metric and
     ``{wording}`` is the entry of ``wording`` for the verdict, or for the value of the metric ``worded_by``.
+    The ``aside`` follows the evidence, unless it quotes a metric that is undefined.
     """
 
     key: str
@@ -43,6 +45,7 @@ class Rule:
     middle: str = "false"
     wording: Mapping[str, str] = field(default_factory=dict)
     worded_by: str | None = None
+    aside: str = ""
 
     @property
     def verdict(self) -> str:
@@ -77,6 +80,7 @@ RULES = (
         sentence="Movies make up {movie_share:percent} of all titles, so {wording}.",
         wording={"high": "they set the tone", "middle": "neither format dominates", "low": "series set the tone"},
         evidence="{movies:count} movies and {tv_shows:count} series",
+        aside=", or {movies_per_series:factor} as many movies",
     ),
     Rule(
         "growth_peak",
@@ -176,20 +180,22 @@ RULES = (
 )
 
 
-def _title_shares(titles: DataFrame) -> DataFrame:
-    seasons = "duration_unit = 'Seasons'"
-    one_season = percent(f"count_if({seasons} AND duration_value = 1)", f"count_if({seasons})")
-    return titles.agg(
+def _title_shares(counts: DataFrame) -> DataFrame:
+    movies, seasons = total("n", where="type = 'Movie'"), "duration_unit = 'Seasons'"
+    one_season = percent(total("n", where=f"{seasons} AND duration_value = 1"), total("n", where=seasons))
+    mature = total("n", where=one_of("rating", MATURE_RATINGS))
+    return counts.agg(
         *named(
-            movie_share=percent("count_if(type = 'Movie')", "count(*)"),
-            mature_share=percent(f"count_if({one_of('rating', MATURE_RATINGS)})", "count(rating)"),
+            movie_share=percent(movies, "sum(n)"),
+            movies_per_series=f"try_divide({movies}, sum(n) - {movies})",
+            mature_share=percent(mature, total("n", where="rating IS NOT NULL")),
             one_season_share=f"coalesce({one_season}, 0)",
         )
     )
 
 
-def _growth_peak(titles: DataFrame) -> DataFrame:
-    years = yearly_additions(titles).selectExpr("*", "max(year_added) OVER () - 1 AS last_full")
+def _growth_peak(counts: DataFrame) -> DataFrame:
+    years = yearly_additions(counts, n="n").selectExpr("*", "max(year_added) OVER () - 1 AS last_full")
     trend = f"""
         CASE WHEN max(last_full) <= {PEAK_YEAR} THEN 'high'
              WHEN max(CASE WHEN year_added = last_full THEN titles_added END) < max(titles_added) THEN 'cooled'
@@ -208,21 +214,20 @@ def _leading_countries(store: Store) -> DataFrame:
     )
 
 
-def _runtime_peak(titles: DataFrame) -> DataFrame:
+def _runtime_peak(counts: DataFrame) -> DataFrame:
     trend = """
         CASE WHEN max_by(avg_runtime_min, decade) < max(avg_runtime_min) THEN 'shorter'
              WHEN count(avg_runtime_min) > 0 THEN 'longer' END"""
     peak = "min_by(decade, struct(-avg_runtime_min, decade)) FILTER (WHERE avg_runtime_min IS NOT NULL)"
-    decades = movie_runtime_by_decade(titles)
+    decades = movie_runtime_by_decade(counts, n="n")
     return decades.agg(*named(peak_decade=peak, peak_runtime="max(avg_runtime_min)", runtime_trend=trend))
 
 
-def insight_metrics(store: Store) -> DataFrame:
+def insight_metrics(store: Store, counts: DataFrame) -> DataFrame:
     """One row with the peaks, trends, leaders and shares that the rules need beyond the KPIs."""
-    titles = store.titles
     top_genre = link_counts(store, GENRE).agg(*named(top_genre="min_by(genre_name, struct(-n_titles, genre_name))"))
     return side_by_side(
-        _title_shares(titles), _growth_peak(titles), _leading_countries(store), top_genre, _runtime_peak(titles)
+        _title_shares(counts), _growth_peak(counts), _leading_countries(store), top_genre, _runtime_peak(counts)
     )
 
 
@@ -242,7 +247,7 @@ def rank_insights(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
             "importance": importance(rule.score.format(x=rule.metric)),
             "verdict": rule.verdict,
             "sentence": rule.fill_in(rule.sentence),
-            "evidence": rule.fill_in(rule.evidence),
+            "evidence": f"concat_ws('', {rule.fill_in(rule.evidence)}, {rule.fill_in(rule.aside)})",
         }
         for number, rule in enumerate(rules)
     )
@@ -255,7 +260,8 @@ def rank_insights(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 def findings(store: Store, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The ranked findings about a store."""
-    return rank_insights(side_by_side(kpi_values(store), insight_metrics(store)), rules)
+    counts = materialize(title_counts(store.titles))
+    return rank_insights(side_by_side(kpi_values(store, counts), insight_metrics(store, counts)), rules)
 
 
 def key_insights(ranked: DataFrame, n: int = 5) -> DataFrame:

@@ -1,7 +1,7 @@
 """The sixteen key figures of a catalog.
 
-Each group of figures is one row, aggregated from counts per year, name or duration. The scorecard
-lays the groups side by side and unfolds them into one row per figure, all within one lazy plan.
+Each group of figures is one row, aggregated from ``title_counts`` or from counts per name, so the titles
+are read once. The scorecard lays the groups side by side and unfolds them into one row per figure.
 """
 
 from dataclasses import dataclass
@@ -113,10 +113,10 @@ def _median(value: str) -> str:
     return f"percentile({value}, 0.5, n)"
 
 
-def composition(titles: DataFrame) -> DataFrame:
+def composition(counts: DataFrame) -> DataFrame:
     """How many titles there are, how many are movies, and how many are not."""
-    movies = "count_if(type = 'Movie')"
-    return titles.agg(*named(total_titles="count(*)", movies=movies, tv_shows=f"count(*) - {movies}"))
+    movies = total("n", where="type = 'Movie'")
+    return counts.agg(*named(total_titles=total("n"), movies=movies, tv_shows=f"{total('n')} - {movies}"))
 
 
 def growth(yearly: DataFrame, growth_start: int = GROWTH_START) -> DataFrame:
@@ -151,9 +151,8 @@ def growth(yearly: DataFrame, growth_start: int = GROWTH_START) -> DataFrame:
     )
 
 
-def freshness(titles: DataFrame) -> DataFrame:
+def freshness(counts: DataFrame) -> DataFrame:
     """How new titles are when they are added, and how old the catalog's content is."""
-    counts = titles.groupBy("year_added", "release_year").agg(*named(n="count(*)"))
     return counts.selectExpr("*", f"{ADD_LAG} AS lag").agg(
         *named(
             new_release_share=_NEW_RELEASE_SHARE,
@@ -185,19 +184,16 @@ def diversity(store: Store, home_country: str = HOME_COUNTRY) -> DataFrame:
     )
 
 
-def formats(titles: DataFrame) -> DataFrame:
+def formats(counts: DataFrame) -> DataFrame:
     """The median length of the titles measured in minutes, and of those measured in seasons."""
-    counts = titles.groupBy("duration_unit", "duration_value").agg(*named(n="count(*)"))
     seasons = "CASE WHEN duration_unit = 'Seasons' THEN duration_value END"
     return counts.agg(*named(median_movie_runtime=_median(RUNTIME), median_tv_seasons=_median(seasons)))
 
 
-def kpi_values(store: Store) -> DataFrame:
-    """One row with a column for each figure."""
-    titles = store.titles
-    return side_by_side(
-        composition(titles), growth(yearly_additions(titles)), freshness(titles), diversity(store), formats(titles)
-    )
+def kpi_values(store: Store, counts: DataFrame) -> DataFrame:
+    """One row with a column for each figure, given the stored ``title_counts``."""
+    yearly = yearly_additions(counts, n="n")
+    return side_by_side(composition(counts), growth(yearly), freshness(counts), diversity(store), formats(counts))
 
 
 def scorecard(values: DataFrame) -> DataFrame:

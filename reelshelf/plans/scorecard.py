@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import insights, kpis
-from reelshelf.operators.analytics import yearly_additions
+from reelshelf.operators.analytics import title_counts, yearly_additions
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import read_titles
 from reelshelf.sources.versions import output
+from reelshelf.sources.workspace import materialize, temporary_tables
+
+
+def _store_and_counts(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
+    store = Store.read(spark, data_dir)
+    return store, materialize(title_counts(store.titles))
 
 
 def kpi_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +22,7 @@ def kpi_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fresh titles are when added, and how old the catalog's content is."""
-    return kpis.freshness(read_titles(spark, data_dir))
+    return kpis.freshness(title_counts(read_titles(spark, data_dir), ("year_added", "release_year")))
 
 
 def kpi_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,20 +37,20 @@ def kpis_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the sixteen key figures. The published table also has each one's unit, context and description."""
-    card = kpis.scorecard(kpis.kpi_values(Store.read(spark, data_dir)))
-    published = output(spark, out_dir, "scorecard").publish({"scorecard": card})["scorecard"]
+    with output(spark, out_dir, "scorecard").new() as version, temporary_tables(spark):
+        published = version.write("scorecard", kpis.scorecard(kpis.kpi_values(*_store_and_counts(spark, data_dir))))
     return published.drop("unit", "context", "description")
 
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures on the overview's tiles as they are shown, each with a remark that puts it in context."""
-    tiles = kpis.scorecard(kpis.kpi_values(Store.read(spark, data_dir))).where("is_tile")
+    tiles = kpis.scorecard(kpis.kpi_values(*_store_and_counts(spark, data_dir))).where("is_tile")
     return tiles.select("kpi_no", "kpi_key", "label", "display_text", "context", "is_headline")
 
 
 def insight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the evidence that the findings need beyond the key figures: peaks, trends, leaders and shares."""
-    return insights.insight_metrics(Store.read(spark, data_dir)).select(
+    return insights.insight_metrics(*_store_and_counts(spark, data_dir)).select(
         "movie_share",
         "peak_year",
         "peak_added",
@@ -61,8 +67,8 @@ def insight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_insights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word and rank the findings about the catalog, and publish the key ones and all of them by category."""
-    findings = insights.findings(Store.read(spark, data_dir))
-    with output(spark, out_dir, "insights").new() as version:
+    with output(spark, out_dir, "insights").new() as version, temporary_tables(spark):
+        findings = insights.findings(Store.read(spark, data_dir))
         ranked = version.write("by_category", insights.insights_by_category(findings))
         version.write("key_insights", insights.key_insights(ranked))
     return ranked.drop("category_no", "evidence")
