@@ -12,8 +12,10 @@ from reelshelf.operators.combine import labelled, stack
 from reelshelf.operators.corpus import lists_as_text, with_names
 from reelshelf.operators.ranking import number_rows, sort_rows, top_per_group
 from reelshelf.sources.store import Store
+from reelshelf.sources.workspace import materialize
 
 BROWSE_COLUMNS = ("title", "type", "release_year", "rating", "genres", "countries")
+MAX_PARTS = 1_024
 
 # The filters that choose values, most selective first: what a request chose and what a title has.
 # A filter that chose nothing is switched off.
@@ -66,8 +68,10 @@ def matches(titles: DataFrame, requests: DataFrame) -> DataFrame:
     Titles are not tried against every request. A request is filed under the values of its most
     selective filter, a title under each value it has, and the two meet in an equi-join; only a
     request that chooses no values meets all titles. Where a pair shares several values, the
-    first one stands for it, so no shuffle is needed to remove repeats.
+    first one stands for it, so no shuffle is needed to remove repeats. Values are few and every one
+    is hot, so the titles of each are dealt into parts and a request is filed under all of them.
     """
+    n_parts = min(int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
     anything = "array('')"
     chosen, owned = zip(*CHOICES, (anything, anything))
     first_in_use = " ".join(f"WHEN array_size({values}) > 0 THEN {number}" for number, values in enumerate(chosen))
@@ -75,11 +79,13 @@ def matches(titles: DataFrame, requests: DataFrame) -> DataFrame:
         requests.selectExpr("*", f"CASE {first_in_use} END AS filter_no")
         .selectExpr("*", f"array_distinct(array({', '.join(chosen)})[filter_no]) AS chosen")
         .selectExpr("*", "explode(chosen) AS value")
+        .selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS part")
     )
     by_filter = titles.selectExpr("*", f"posexplode(array({', '.join(owned)})) AS (filter_no, owned)")
-    filed_titles = by_filter.selectExpr("*", "posexplode(owned) AS (place, value)")
+    part = f"pmod(hash(show_id), {n_parts}) AS part"
+    filed_titles = by_filter.selectExpr("*", "posexplode(owned) AS (place, value)", part)
     return (
-        filed_titles.join(filed_requests, ["filter_no", "value"])
+        filed_titles.join(materialize(filed_requests), ["filter_no", "value", "part"])
         .where(PASSES)
         .where("place = 0 OR arrays_overlap(slice(owned, 1, place), chosen) IS NOT TRUE")
         .selectExpr("request_id", *titles.columns)

@@ -9,12 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import ACTOR
-from reelshelf.operators import explore, ranking, skew
+from reelshelf.catalog import ACTOR, DIRECTOR
+from reelshelf.operators import explore, insights, ranking, skew
 from reelshelf.plans import analytics, ingest, warehouse
 from reelshelf.plans import explore as explore_jobs
 from reelshelf.sources import workspace
 from reelshelf.sources.store import Store
+from reelshelf.sources.tables import one_request
 from tests.catalogs import frame, tuples
 from tests.comparing import physical_plan
 from tests.failures import lose_executor_data
@@ -109,6 +110,39 @@ def test_adaptive_execution_splits_a_hot_name(spark, settings, skewed):
     assert "skew=true" in physical_plan(tags)
 
 
+@pytest.fixture
+def mostly_unknown(spark, settings, skewed) -> Store:
+    """A third of the cast links are to the placeholder, and adaptive execution does not step in."""
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    names = spark.range(5_000).selectExpr("id AS actor_id", "if(id = 0, 'Unknown', string(id)) AS actor_name")
+    return Store.of({"title_cast": skewed.selectExpr("string(id) AS show_id", "key AS actor_id"), "actors": names})
+
+
+def test_links_to_the_placeholder_are_spread_or_dropped_before_the_shuffle(mostly_unknown):
+    everyone, known = (mostly_unknown.named_links(ACTOR, known_only) for known_only in (False, True))
+    assert (everyone.count(), known.count()) == (9_000, 5_999) and largest_task(everyone) < 0.2
+    before_shuffle = physical_plan(known).split("Exchange hashpartitioning")[1]
+    assert re.search(r"Filter .*NOT .*<=> [Ss]ubquery", before_shuffle)
+
+
+def test_a_salted_join_leaves_a_hot_key_spread(spark, skewed):
+    rows = skewed.selectExpr("*", "if(key = 0, 3000, 2) AS size")
+    others = frame(spark, "key long, size int, asker int", [(0, 3000, 1), (0, 3000, 2), (5, 2, 3)])
+    joined = skew.salted_join(rows, others, "key", "size", "id", rows_per_salt=20)
+    assert tuples(joined, "id", "asker") == tuples(skewed.join(others, "key"), "id", "asker")
+    assert largest_task(joined) < 0.25
+
+
+def test_a_request_without_filters_meets_the_titles_in_many_tasks(spark, settings, medium_dir):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    matched = explore.matches(explore.browsable(Store.read(spark, medium_dir)), one_request(spark))
+    assert largest_task(matched) < 0.2
+
+
+def test_the_findings_read_the_titles_only_for_their_counts(spark, small_dir):
+    assert "/titles.parquet" not in physical_plan(insights.findings(Store.read(spark, small_dir)))
+
+
 def test_tiles_give_each_pair_once_and_spread_them(spark):
     members = spark.range(120).selectExpr("0 AS key", "120 AS size", "id")
     sides = members.withColumnRenamed("id", "a"), members.withColumnRenamed("id", "b")
@@ -136,6 +170,9 @@ def test_shuffles_are_shared(spark, small_dir):
     assert shuffles(ingest.validate_catalog(spark, small_dir)) == 1
     # Two for each of the four joins of links and names, one for all links together and one for the titles.
     assert shuffles(warehouse.title_corpus(spark, small_dir)) == 4 * 2 + 1 + 1
+    # Each side is joined to its names and then shuffled once, both to drop repeats and to meet the other.
+    store = Store.read(spark, small_dir)
+    assert shuffles(store.tags(DIRECTOR, known_only=True).join(store.tags(ACTOR, known_only=True), "show_id")) == 2 * 3
 
 
 def test_scratch_tables_lie_on_shared_storage_and_go_with_their_block(spark):
