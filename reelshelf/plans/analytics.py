@@ -15,6 +15,7 @@ from reelshelf.session import run_together
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import read_titles
 from reelshelf.sources.versions import output
+from reelshelf.sources.workspace import leaves_only_its_result
 
 
 def content_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,7 @@ def top_actors_by_country(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return credits.top_actors_by_country(Store.read(spark, data_dir), n)
 
 
+@leaves_only_its_result
 def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the directors and actors who worked together repeatedly, and over which years."""
     return credits.director_actor_pairs(Store.read(spark, data_dir))

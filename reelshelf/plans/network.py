@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import cast_graph
 from reelshelf.sources.store import Store
+from reelshelf.sources.workspace import leaves_only_its_result
 
 
+@leaves_only_its_result
 def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the actors into groups that are connected through shared titles."""
     return cast_graph.components(Store.read(spark, data_dir))
 
 
+@leaves_only_its_result
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the actors by how central they are in the network of casts, beyond their number of titles."""
     return cast_graph.influence(Store.read(spark, data_dir))
 
 
+@leaves_only_its_result
 def actor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every actor's degrees of separation from the most-credited actor."""
     return cast_graph.distances(Store.read(spark, data_dir))

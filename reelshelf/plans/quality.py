@@ -10,6 +10,7 @@ from reelshelf.operators.quality import Measures
 from reelshelf.session import run_together
 from reelshelf.sources.tables import TableFolder, read_delivery, read_raw_catalog
 from reelshelf.sources.versions import output
+from reelshelf.sources.workspace import temporary_tables
 
 
 def _measure_both(spark: SparkSession, data_dir: str, count_repeats: bool) -> tuple[Measures, Measures]:
@@ -24,14 +25,15 @@ def _scores(raw: Measures, clean: Measures) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score and grade the raw and the clean catalog, and publish how much cleaning lifts each figure."""
-    raw, clean = run_together(spark, *(side.stored for side in _measure_both(spark, data_dir, count_repeats=True)))
-    scores = _scores(raw, clean)
-    tables = {
-        "scores": scores,
-        "comparison": quality.compare_scores(scores),
-        "completeness": quality.compare_completeness(raw, clean),
-    }
-    return output(spark, out_dir, "quality").publish(tables)["scores"]
+    with output(spark, out_dir, "quality").new() as version, temporary_tables(spark):
+        raw, clean = run_together(spark, *(side.stored for side in _measure_both(spark, data_dir, count_repeats=True)))
+        scores = _scores(raw, clean)
+        tables = {
+            "scores": scores,
+            "comparison": quality.compare_scores(scores),
+            "completeness": quality.compare_completeness(raw, clean),
+        }
+        return version.write_all(tables)["scores"]
 
 
 def quality_compare(spark: SparkSession, data_dir: str) -> DataFrame:
