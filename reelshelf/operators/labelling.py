@@ -52,12 +52,13 @@ def rating_examples(store: Store) -> DataFrame:
     return _examples(store, tokens, f"if(NOT {one_of('rating', UNRATED)}, array(rating), array())", "unrated")
 
 
-def predict(examples: DataFrame) -> DataFrame:
+def predict(examples: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Learn from the ``train`` examples, and give all others a ``predicted`` label and its ``confidence``.
 
     ``baseline`` is the most common training label. Without training examples there are no labels.
+    Tokens are hashed to ``n_features``; more of them keep a larger vocabulary apart, at 8 bytes per label each.
     """
-    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=N_FEATURES).transform(examples)
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(examples)
     # At unit length a long description neither dominates the training nor makes the model overconfident.
     hashed = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     training = hashed.where("split = 'train'").selectExpr("features", "explode(labels) AS name")

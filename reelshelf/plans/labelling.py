@@ -12,21 +12,25 @@ from reelshelf.sources.workspace import scratch
 log = logging.getLogger(__name__)
 
 
-def _publish_predictions(examples: DataFrame, target: Versions, name: str) -> DataFrame:
+def _publish_predictions(examples: DataFrame, target: Versions, name: str, n_features: int) -> DataFrame:
     with scratch(examples.sparkSession) as keep, target.new() as version:
-        predictions = version.write("predictions", labelling.predict(keep(examples)))
+        predictions = version.write("predictions", labelling.predict(keep(examples), n_features))
         evaluation = version.write("evaluation", labelling.evaluate(predictions)).first()
     log.info("Tested %s: %s", name, evaluation.asDict())
     return predictions.selectExpr("show_id", "split", f"predicted AS {name}", "confidence")
 
 
-def suggest_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def suggest_genres(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = labelling.N_FEATURES
+) -> DataFrame:
     """Learn genres from descriptions, and suggest one for the titles without any and for the held-out ones."""
     examples = labelling.genre_examples(Store.read(spark, data_dir))
-    return _publish_predictions(examples, output(spark, out_dir, "genres"), "suggested_genre")
+    return _publish_predictions(examples, output(spark, out_dir, "genres"), "suggested_genre", n_features)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = labelling.N_FEATURES
+) -> DataFrame:
     """Learn maturity ratings from genres and descriptions, and propose one for the unrated and the held-out titles."""
     examples = labelling.rating_examples(Store.read(spark, data_dir))
-    return _publish_predictions(examples, output(spark, out_dir, "ratings"), "predicted_rating")
+    return _publish_predictions(examples, output(spark, out_dir, "ratings"), "predicted_rating", n_features)
