@@ -16,13 +16,17 @@ from reelshelf.sources.csv_tables import write_csv
 
 Job = Callable[..., DataFrame]
 
+CATALOG_MODULES = (
+    *(f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__)),
+    "reelshelf.streaming.jobs",
+)
 
-def find_jobs() -> dict[str, Job]:
+
+def find_jobs(modules: Sequence[str] = CATALOG_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and a folder of tables."""
-    modules = [f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__)]
     return {
         name: function
-        for module in [*modules, "reelshelf.streaming.jobs"]
+        for module in modules
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if function.__module__ == module
         and not name.startswith("_")
@@ -46,7 +50,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelshelf", description="Run a catalog job on Spark.")
+    parser = argparse.ArgumentParser(prog="reelshelf", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -57,9 +61,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[str] = CATALOG_MODULES) -> None:
     """Run the job that the arguments name, and save its result or show its first rows."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     options = vars(_parser(jobs).parse_args(arguments))
     name, path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
