@@ -134,7 +134,8 @@ def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES) -> Bat
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
             elif pa.types.is_list(column.type):
                 sizes += _ITEM_BYTES * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
-        cuts = np.flatnonzero(run_starts(np.cumsum(sizes) // n_bytes))
+        total = max(sizes.sum(), 1)
+        cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] * max(round(total / n_bytes), 1) // total))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 

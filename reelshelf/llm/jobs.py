@@ -14,9 +14,18 @@ from reelshelf.sources.workspace import scratch
 # A tenth of the documents, chosen by their ids alone.
 HELD_OUT = "crc32(binary(string(doc_id))) % 10 = 0"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand text to Python 4 MB at a time. Each batch is held several times over."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
 
 def read_texts(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Those columns of a table, or all. Text costs more to process than to read, so a small table is spread first."""
+    use_small_batches(spark)
     rows = TableFolder(spark, data_dir).read(table).select(*columns or "*")
     n_cores = spark.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
