@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from reelshelf.llm import packed
 from reelshelf.llm.arrays import mix, scale
+from reelshelf.sources.workspace import scratch
 
 MAGNITUDE = "length(bin(count))"
 
@@ -77,8 +78,9 @@ class LogFrequencyFilter:
         chosen = counts.where(f"count >= {1 << lowest - 1}")
         slices = packed.exchange(chosen, entries, route, fill, _ENTRY, n_slices, "first long, words binary")
         words = np.zeros(n_words + _MAX_MAGNITUDE, np.uint64)
-        for first, part in slices.collect():
-            words[first : first + len(part) // 8] |= np.frombuffer(part, np.uint64)
+        with scratch(counts.sparkSession) as keep:
+            for first, part in keep(slices).toLocalIterator():
+                words[first : first + len(part) // 8] |= np.frombuffer(part, np.uint64)
         return cls(words, lowest)
 
     def magnitudes(self, keys: np.ndarray, at_most: np.ndarray | None = None) -> np.ndarray:
