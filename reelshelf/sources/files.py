@@ -1,6 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on any Hadoop-compatible file system."""
 
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    create(spark, path, b"")
 
 
 class OwnFolder:
