@@ -7,25 +7,18 @@ from reelshelf.functions.formulas import named
 from reelshelf.llm import bpe, decontamination, fuzzy_lines, html_text, near_duplicates, passages, quality, warc
 from reelshelf.llm.frames import broadcast_if_small
 from reelshelf.llm.language_model import NgramModel
+from reelshelf.llm.workers import prepare
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import output
-from reelshelf.sources.workspace import scratch
+from reelshelf.sources.workspace import scratch, temporary_tables
 
 # A tenth of the documents, chosen by their ids alone.
 HELD_OUT = "crc32(binary(string(doc_id))) % 10 = 0"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand text to Python 4 MB at a time. Each batch is held several times over."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 << 20)
-
 
 def read_texts(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Those columns of a table, or all. Text costs more to process than to read, so a small table is spread first."""
-    use_small_batches(spark)
+    prepare(spark)
     rows = TableFolder(spark, data_dir).read(table).select(*columns or "*")
     n_cores = spark.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
@@ -43,7 +36,7 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> qu
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the pages as web archives that store equal payloads once, and list the records as read back."""
-    with output(spark, out_dir, "archives").new() as version:
+    with output(spark, out_dir, "archives").new() as version, temporary_tables(spark):
         folder = f"{version.path}/archives"
         warc.write_archives(read_texts(spark, data_dir, "pages", "page_id", "url", "html"), folder)
     return warc.resolve_revisits(warc.read_archives(spark, folder)).drop("record_id", "url")
