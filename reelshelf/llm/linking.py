@@ -106,7 +106,7 @@ def _stray_links(members: DataFrame, content: list[str], weight: str, likeness:
     divided = keep(labels.groupBy("key").agg(*parts).where("n_labels > 1"))
     if divided.isEmpty():
         return divided.selectExpr("usual AS a", "usual AS b")
-    lot = "xxhash64(node)"
+    lot = "xxhash64(label)"
     part = f"if(root = usual, n_stray_parts + pmod({lot}, n_usual_parts), pmod({lot}, n_stray_parts))"
     others = "sequence(0L, n_stray_parts + if(root = usual, 0, n_usual_parts) - 1)"
     dealt = lookup(members, divided, "key").where("usual IS NOT NULL")
