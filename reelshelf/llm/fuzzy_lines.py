@@ -2,7 +2,9 @@
 
 Each normalised line gets a SimHash of its distinct words (Charikar 2002). Two fingerprints that differ in fewer
 bits than they have blocks must agree in a whole block, so lines are joined on their blocks (Manku, Jain and
-Das Sarma 2007). Candidates are verified by edit similarity, and each connected group keeps its first line.
+Das Sarma 2007). One changed word can flip more bits than that, so the fingerprint goes on with blocks that are each
+voted on by a few of the words, drawn alike in all lines; a changed word leaves most of those as they are.
+Candidates are verified by edit similarity, and each connected group keeps its first line.
 """
 
 from dataclasses import dataclass
@@ -31,23 +33,51 @@ def _normalised(lines: pa.Array) -> Words:
     return Words(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
+def _majority(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For lines of ``counts`` 64-bit hashes, none of them empty, the bits that are set in over half."""
+    n_runs = -(-counts // _MAX_VOTES)
+    runs = np.repeat(offsets_of(counts)[:-1], n_runs) + _MAX_VOTES * ranges(0, n_runs)
+    votes = np.stack([np.add.reduceat(bits >> shift & _LOW_BITS, runs) for shift in range(8)], axis=1).view(np.uint8)
+    first_runs = offsets_of(n_runs)
+    won = votes[first_runs[:-1]] > (counts // 2).astype(np.uint8)[:, None]
+    for line in np.flatnonzero(n_runs > 1):
+        won[line] = votes[first_runs[line] : first_runs[line + 1]].sum(axis=0) > counts[line] // 2
+    return np.packbits(won).view(np.uint64)
+
+
+def _sampled_majority(features: np.ndarray, starts: np.ndarray, permutations: np.ndarray) -> np.ndarray:
+    """For each line, the 32-bit majority of the words that come first under each of the permutations."""
+    with_votes = np.zeros((len(permutations) // 2 + 2, len(starts)), np.uint32)
+    with_votes[0] = 0xFFFFFFFF
+    for factor in permutations:
+        with_votes[1:] |= with_votes[:-1] & mix(np.minimum.reduceat(features * factor, starts)).astype(np.uint32)
+    return with_votes[-1]
+
+
 @dataclass(frozen=True)
 class SimHash:
     """Lines are linked if their fingerprints are close and their edit similarity is ``threshold`` or more.
 
     A line is normalised to its lower-case words, without ASCII punctuation and with one space between them. Its
-    fingerprint has ``n_blocks`` blocks of 32 bits, wide enough that unrelated lines rarely meet. Close
-    fingerprints agree in a block and differ in at most the share ``max_difference`` of their bits. One changed
-    word leaves them close in about 9 of 10 lines of fifty words, and in 4 of 10 lines of twenty.
+    fingerprint has blocks of 32 bits, wide enough that unrelated lines rarely meet: ``n_whole_blocks`` from all its
+    words, and ``n_sampled_blocks`` from ``sample_words`` each. Close fingerprints agree in a block, and differ in at
+    most the share ``max_difference`` of the bits from all words. One changed word leaves them close in nearly all
+    lines of twenty words or more, in 95% of those of ten, and in half of those of five.
     """
 
     threshold: float = 0.8
-    n_blocks: int = 16
-    max_difference: float = 0.2
+    n_whole_blocks: int = 4
+    n_sampled_blocks: int = 12
+    sample_words: int = 7
+    max_difference: float = 0.25
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.n_blocks < 2 or self.n_blocks % 2:
-            raise ValueError("SimHash needs a threshold in (0, 1] and an even number of blocks.")
+        if not 0 < self.threshold <= 1 or self.n_whole_blocks < 2 or self.n_whole_blocks % 2 or self.n_blocks % 2:
+            raise ValueError("SimHash needs a threshold in (0, 1] and even numbers of blocks.")
+
+    @property
+    def n_blocks(self) -> int:
+        return self.n_whole_blocks + self.n_sampled_blocks
 
     def fingerprints(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of the lines that have words, a hash of each as normalised, and the matrix of fingerprints."""
@@ -55,29 +85,26 @@ class SimHash:
         filled = np.flatnonzero(words.counts)
         digests = row_sums(mix(words.hashes + ranges(0, words.counts).view(np.uint64)), words.offsets, np.uint64)
 
-        features = np.sort(arrays.rows_of(words.offsets).view(np.uint64) << 32 | words.hashes >> 32)
-        features = features[arrays.run_starts(features)]
-        counts = np.bincount((features >> 32).view(np.int64), minlength=len(lines))[filled]
-        n_runs = -(-counts // _MAX_VOTES)
-        runs = np.repeat(offsets_of(counts)[:-1], n_runs) + _MAX_VOTES * ranges(0, n_runs)
-        votes = np.empty((len(runs), self.n_blocks // 2, 8), np.uint64)
-        for part in range(self.n_blocks // 2):
-            bits = mix(features << 32 | np.uint64(part))
-            for shift in range(8):
-                votes[:, part, shift] = np.add.reduceat(bits >> shift & _LOW_BITS, runs)
-
-        votes = votes.view(np.uint8).reshape(len(runs), 32 * self.n_blocks)
-        first_runs = offsets_of(n_runs)
-        majority = votes[first_runs[:-1]] > (counts // 2).astype(np.uint8)[:, None]
-        for line in np.flatnonzero(n_runs > 1):
-            majority[line] = votes[first_runs[line] : first_runs[line + 1]].sum(axis=0) > counts[line] // 2
-        return filled, digests[filled], np.packbits(majority, axis=1).view(np.uint64)
+        # With the line's number above the word's hash, one sort brings each line's equal words together.
+        entries = np.sort(arrays.rows_of(words.offsets).view(np.uint64) << 32 | words.hashes >> 32)
+        entries = entries[arrays.run_starts(entries)]
+        features = entries.astype(np.uint32)
+        counts = np.bincount((entries >> 32).view(np.int64), minlength=len(lines))[filled]
+
+        prints = np.empty((len(filled), self.n_blocks // 2), np.uint64)
+        for pair in range(self.n_whole_blocks // 2):
+            prints[:, pair] = _majority(mix(features + np.uint64(pair << 32)), counts)
+        factors = mix(np.arange(self.n_sampled_blocks * self.sample_words)).astype(np.uint32) | 1
+        for block, permutations in enumerate(factors.reshape(-1, self.sample_words), self.n_whole_blocks):
+            prints.view(np.uint32)[:, block] = _sampled_majority(features, offsets_of(counts)[:-1], permutations)
+        return filled, digests[filled], prints
 
     def are_close(self, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each pair of fingerprints agrees in a block and differs in few enough bits."""
-        different = (prints ^ others).view(np.uint32)
-        few = np.bitwise_count(different).sum(axis=1) <= self.max_difference * 32 * self.n_blocks
-        return few & (different == 0).any(axis=1)
+        different = prints ^ others
+        n_flipped = np.bitwise_count(different[:, : self.n_whole_blocks // 2]).sum(axis=1)
+        agree = (different.view(np.uint32) == 0).any(axis=1)
+        return agree & (n_flipped <= self.max_difference * 32 * self.n_whole_blocks)
 
     def _buckets(self, block: pa.RecordBatch) -> np.ndarray:
         parts = arrays.unpack_matrix(block["sketch"]).view(np.uint32) * np.uint32(0x9E3779B1)
