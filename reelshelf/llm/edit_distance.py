@@ -1,10 +1,15 @@
 """Levenshtein similarity of two strings of any length."""
 
+from os.path import commonprefix
+
 _ANCHOR = 12
 
 
 def edit_distance(a: str, b: str) -> int:
     """The fewest characters to insert, delete or replace. A column of the table is two bit vectors (Myers 1999)."""
+    for _ in ("start", "end"):
+        n_same = len(commonprefix([a, b]))
+        a, b = a[n_same:][::-1], b[n_same:][::-1]
     places: dict[str, int] = {}
     for at, character in enumerate(a):
         places[character] = places.get(character, 0) | 1 << at
