@@ -30,6 +30,8 @@ from reelshelf.sources.workspace import Keep
 CELL_ROWS = 512
 CELL_BYTES = 2 << 20
 EDGES_PER_TASK = 1_000_000
+# Where members need only meet a few others, cells are filled to this share, which keeps the tasks even.
+_LIGHT_CELL = 1 / 8
 _N_ANCHORS = 8
 _MEMBER = np.dtype([("key", "i8"), ("node", "i8")])
 
@@ -99,7 +101,7 @@ def _stray_links(members: DataFrame, content: list[str], weight: str, likeness:
     parts = named(
         usual="max_by(root, weight)",
         n_stray_parts="greatest(ceil(sum(weight) - max(weight)), 1)",
-        n_usual_parts="ceil(max(weight))",
+        n_usual_parts=f"ceil(max(weight) / least(greatest(sum(weight) - max(weight), {_LIGHT_CELL}), 1))",
         size="sum(size)",
         n_labels="count(*)",
     )
@@ -128,9 +130,11 @@ def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     content = [name for name in ("sketch", "text") if name in members.columns]
     n_bytes = " + ".join(f"octet_length({name})" for name in content)
     weight = f"least(1D, greatest(1D / {CELL_ROWS}, ({n_bytes}) / {CELL_BYTES}))"
-    sizes = members.groupBy("key").agg(*named(n_cells=f"ceil(sum({weight}))", size="count(*)"))
-    large = keep(sizes.where("n_cells > 1"))
-    anchor = f"coalesce(pmod(xxhash64(node, key), size) < least({_N_ANCHORS}, size / n_cells), false)"
+    sizes = members.groupBy("key").agg(*named(weight=f"sum({weight})", size="count(*)")).where("weight > 1")
+    n_anchors = f"least({_N_ANCHORS}, size / weight)"
+    plan = named(n_anchors=n_anchors, n_cells=f"ceil(least(weight / {_LIGHT_CELL}, size / {n_anchors}))")
+    large = keep(sizes.select("key", "size", *plan))
+    anchor = "coalesce(pmod(xxhash64(node, key), size) < n_anchors, false)"
     roles = named(label="node", side="node", home="pmod(xxhash64(key, node), n_cells)", anchor=anchor)
     cells = "explode(if(anchor, sequence(0L, n_cells - 1), array(coalesce(home, 0))))"
     placed = lookup(members, large, "key").select("key", "n_cells", *roles, *content).withColumn("cell", F.expr(cells))
