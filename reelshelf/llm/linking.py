@@ -95,22 +95,34 @@ def _connect(members: DataFrame, order: list, likeness: Likeness) -> DataFrame:
     return ordered.mapInArrow(partial(_connect_cells, likeness), schema)
 
 
-def _stray_links(members: DataFrame, content: list[str], weight: str, likeness: Likeness, keep: Keep) -> DataFrame:
-    """Edges between the labels of large sets, from comparing each stray with every other member."""
-    labels = members.groupBy("key", "root").agg(*named(weight=f"sum({weight})", size="count(*)"))
+def _edges(connected: DataFrame) -> DataFrame:
+    return connected.where("label != root").selectExpr("label AS a", "root AS b")
+
+
+def _divided_sets(labelled: DataFrame, weight: str) -> DataFrame:
+    """The large sets that have strays: their ``usual`` labels, and into how many parts to cut strays and others.
+
+    An anchor may lead in one cell and follow another anchor in the next. Their two labels then count as one.
+    """
+    followed = labelled.where("anchor").groupBy("key", "label").agg(F.min("root")).toDF("key", "root", "followed")
+    labels = labelled.where("is_home").groupBy("key", "root").agg(*named(weight=f"sum({weight})", size="count(*)"))
+    united = labels.join(followed, ["key", "root"], "left").groupBy("key", F.coalesce("followed", "root"))
+    united = united.agg(*named(roots="collect_list(root)", weight="sum(weight)", size="sum(size)"))
     parts = named(
-        usual="max_by(root, weight)",
+        usual="max_by(roots, weight)",
         n_stray_parts="greatest(ceil(sum(weight) - max(weight)), 1)",
         n_usual_parts=f"ceil(max(weight) / least(greatest(sum(weight) - max(weight), {_LIGHT_CELL}), 1))",
         size="sum(size)",
         n_labels="count(*)",
     )
-    divided = keep(labels.groupBy("key").agg(*parts).where("n_labels > 1"))
-    if divided.isEmpty():
-        return divided.selectExpr("usual AS a", "usual AS b")
-    lot = "xxhash64(label)"
-    part = f"if(root = usual, n_stray_parts + pmod({lot}, n_usual_parts), pmod({lot}, n_stray_parts))"
-    others = "sequence(0L, n_stray_parts + if(root = usual, 0, n_usual_parts) - 1)"
+    return united.groupBy("key").agg(*parts).where("n_labels > 1")
+
+
+def _stray_links(members: DataFrame, divided: DataFrame, content: list[str], likeness: Likeness) -> DataFrame:
+    """Edges between the labels of the ``divided`` sets, from comparing each stray with every other member."""
+    lot, is_usual = "xxhash64(label)", "array_contains(usual, root)"
+    part = f"if({is_usual}, n_stray_parts + pmod({lot}, n_usual_parts), pmod({lot}, n_stray_parts))"
+    others = f"sequence(0L, n_stray_parts + if({is_usual}, 0, n_usual_parts) - 1)"
     dealt = lookup(members, divided, "key").where("usual IS NOT NULL")
     tiles = dealt.selectExpr("*", f"{part} AS part", f"explode({others}) AS other").select(
         "key",
@@ -121,8 +133,7 @@ def _stray_links(members: DataFrame, content: list[str], weight: str, likeness:
         ),
         *content,
     )
-    moved = _connect(tiles, ["label"], likeness).where("label != root")
-    return keep(moved.selectExpr("label AS a", "root AS b").distinct())
+    return _edges(_connect(tiles, ["label"], likeness)).distinct()
 
 
 def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
@@ -138,13 +149,14 @@ def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     roles = named(label="node", side="node", home="pmod(xxhash64(key, node), n_cells)", anchor=anchor)
     cells = "explode(if(anchor, sequence(0L, n_cells - 1), array(coalesce(home, 0))))"
     placed = lookup(members, large, "key").select("key", "n_cells", *roles, *content).withColumn("cell", F.expr(cells))
-    connected = _connect(placed, [F.desc("anchor"), "label"], likeness).where("label != root OR cell = home")
-    carried = named(**{name: f"if(cell = home, {name}, NULL)" for name in content})
-    labelled = keep(connected.select("key", "cell", "label", "root", *carried))
-    edges = labelled.where("label != root").selectExpr("label AS a", "root AS b")
-    if large.isEmpty():
-        return edges
-    return edges.union(_stray_links(labelled.where("sketch IS NOT NULL"), content, weight, likeness, keep))
+    connected = _connect(placed, [F.desc("anchor"), "label"], likeness).select("*", *named(is_home="cell <=> home"))
+    # Only the members of large sets may be compared again, so only they keep their content, once each.
+    carried = named(**{name: f"if(is_home, {name}, NULL)" for name in content})
+    needed = connected.where("label != root OR is_home")
+    labelled = keep(needed.select("key", "cell", "label", "root", "anchor", "is_home", *carried))
+    if large.isEmpty() or (divided := keep(_divided_sets(labelled, weight))).isEmpty():
+        return _edges(labelled)
+    return _edges(labelled).union(keep(_stray_links(labelled.where("is_home"), divided, content, likeness)))
 
 
 def _merge_edges(batches: Batches) -> Batches:
