@@ -33,7 +33,7 @@ def _upper_bound(a: str, b: str) -> int:
             before, anchor, after = b.partition(a[at : at + _ANCHOR])
             if anchor:
                 return _upper_bound(a[:at], before) + _upper_bound(a[at + _ANCHOR :], after)
-    return max(len(a), len(b))
+    return edit_distance(a, b)
 
 
 def is_similar(a: str, b: str, threshold: float) -> bool:
