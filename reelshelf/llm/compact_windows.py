@@ -38,4 +38,5 @@ def overlap_of(starts: np.ndarray, ends: np.ndarray, n: int, margin: int = 0) ->
     """The stretches that at least ``n`` of the half-open intervals cover, widened by ``margin`` and united."""
     starts = np.sort(starts)[n - 1 :]
     ends = np.sort(ends)[: len(starts)]
-    return merge_spans(starts[starts < ends] - margin, ends[starts < ends] + margin)
+    starts, beyond = merge_spans(starts[starts < ends] - margin, ends[starts < ends] + margin + 1)
+    return starts, beyond - 1
