@@ -52,6 +52,10 @@ def search_titles(
 
 
 @leaves_only_its_result
+def _answer(spark: SparkSession, data_dir: str, request: DataFrame, index_dir: str | None) -> DataFrame:
+    return search.describe(Store.read(spark, data_dir), search.best_hits(_index(spark, data_dir, index_dir), request))
+
+
 def search_for(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +66,7 @@ def search_for(
 ) -> DataFrame:
     """List the titles most relevant to one text."""
     request = one_request(spark, query_text=text, top_n=n, type_filter=type_filter)
-    hits = search.best_hits(_index(spark, data_dir, index_dir), request)
-    return search.describe(Store.read(spark, data_dir), hits).drop("request_id").orderBy("rank")
+    return _answer(spark, data_dir, request, index_dir).drop("request_id").orderBy("rank")
 
 
 @leaves_only_its_result
