@@ -14,6 +14,7 @@ def spark():
         "spark.driver.memory": "4g",
         # Each plan runs once on a few rows, so optimising its machine code would not pay.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
