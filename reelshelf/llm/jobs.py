@@ -16,10 +16,10 @@ from reelshelf.sources.workspace import scratch, temporary_tables
 HELD_OUT = "crc32(binary(string(doc_id))) % 10 = 0"
 
 
-def read_texts(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+def read_texts(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """Those columns of a table, or all. Text costs more to process than to read, so a small table is spread first."""
     prepare(spark)
-    rows = TableFolder(spark, data_dir).read(table).select(*columns or "*")
+    rows = TableFolder(spark, folder).read(table).select(*columns or "*")
     n_cores = spark.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
