@@ -19,7 +19,7 @@ from reelshelf.functions.formulas import named
 from reelshelf.llm import arrays
 from reelshelf.llm.arrays import Batches, mix, offsets_of, ranges, row_sums
 from reelshelf.llm.edit_distance import is_similar
-from reelshelf.llm.frames import DOCUMENT, broadcast_if_small, join_documents, keyed, unused_name
+from reelshelf.llm.frames import DOCUMENT, broadcast_if_small, join_documents, keyed
 from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
 from reelshelf.llm.words import ALPHANUMERIC, Words
 from reelshelf.sources.workspace import materialize, scratch
@@ -165,11 +165,11 @@ def remove_repeated_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     an id are separate documents, and a null id ranks last.
     """
     marked = join_documents(docs, _repeated_lines(docs, simhash), weight="1 + size(removed_lines) / 16")
-    lines = unused_name()
-    staying = f"array_except(sequence(0, size({lines}) - 1), removed_lines)"
+    staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n])"
+    # As a column of their own, the lines could be inlined by the optimiser and split anew for each of them.
+    rejoined = rf"transform(array(split(text, '\n')), lines -> array_join({staying}, '\n'))[0]"
     shortened = {
-        "text": F.expr(rf"if(removed_lines IS NULL, text, array_join(transform({staying}, n -> {lines}[n]), '\n'))"),
+        "text": F.expr(f"if(removed_lines IS NULL, text, {rejoined})"),
         "removed_lines": F.expr("coalesce(removed_lines, array())"),
     }
-    split = marked.withColumn(lines, F.expr(r"if(removed_lines IS NULL, NULL, split(text, '\n'))"))
-    return split.withColumns(shortened).drop(lines)
+    return marked.withColumns(shortened)
