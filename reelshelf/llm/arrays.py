@@ -138,6 +138,8 @@ def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES) -> Bat
         cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] * max(round(total / n_bytes), 1) // total))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Arrow would keep what the blocks needed, where NumPy cannot use it, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:

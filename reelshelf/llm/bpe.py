@@ -24,7 +24,7 @@ from reelshelf.llm.frames import annotate
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # What that vocabulary takes for a word: a contraction, or a run of letters, digits, other marks or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 4 << 20
+REPLAY_BYTES = 2 << 20
 
 # In place of a rank: the token that starts here merges with nothing, or no token starts here.
 _NO_MERGE, _INSIDE = -1, -2
