@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelshelf.functions.formulas import named
 from reelshelf.llm import packed
 from reelshelf.llm.arrays import Batches, run_starts, unpack_matrix, whole_groups
-from reelshelf.llm.frames import broadcast_if_small, lookup, with_leader
+from reelshelf.llm.frames import broadcast_if_small, lookup, shuffle_partitions, with_leader
 from reelshelf.operators.components import connected_groups
 from reelshelf.sources.workspace import Keep
 
@@ -90,7 +90,10 @@ def _connect_cells(likeness: Likeness, batches: Batches) -> Batches:
 
 
 def _connect(members: DataFrame, order: list, likeness: Likeness) -> DataFrame:
-    ordered = members.repartition("key", "cell").sortWithinPartitions("key", "cell", *order)
+    """Label the members cell by cell. The cells of one set go to consecutive tasks, so that they never pile up."""
+    n_tasks = shuffle_partitions(members)
+    task = F.expr(f"int(pmod(hash(key, cell div {1 << 32}) + cell % {1 << 32}, {n_tasks}))")
+    ordered = members.repartitionById(n_tasks, task).sortWithinPartitions("key", "cell", *order)
     schema = members.withColumn("root", F.col("label")).schema.toNullable()
     return ordered.mapInArrow(partial(_connect_cells, likeness), schema)
 
