@@ -16,9 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelshelf.functions.formulas import named
 from reelshelf.llm.arrays import merge_spans, offsets_of, ranges, row_sums, to_lists, to_structs
-from reelshelf.llm.frames import annotate, own_columns, sum_of
+from reelshelf.llm.frames import DOCUMENT, annotate, join_documents, keyed, own_columns, sum_of
 from reelshelf.llm.words import ALPHANUMERIC, Words
+from reelshelf.operators.combine import stack
 from reelshelf.sources.workspace import materialize, scratch
 
 WINDOW_WORDS = 10
@@ -100,7 +102,7 @@ def _add_hits(automaton: Broadcast, texts: pa.Array, spans: pa.Array, item_ids:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_TEXT_BYTES
 ) -> DataFrame:
-    """Add to every row where its whole ``text`` has windows of the ``benchmark`` (``item_id, text``).
+    """Add to ``docs`` (``doc_id, text``) where each whole text has windows of the ``benchmark`` (``item_id, text``).
 
     Words are runs of digits, letters and characters beyond ASCII, with A to Z lowered. An item may have several
     rows, such as its question and its answer. The new columns replace equally named ones; others pass through.
@@ -111,8 +113,8 @@ def find_leaks(
     - ``item_ids``: sorted and distinct. An item without an id causes hits but is not listed.
 
     A null text has no words, in either table. Rows are scanned one by one, so ids and repeats do not matter.
-    A benchmark of more than ``automaton_bytes`` is dealt over several automata, with a pass for each and the same
-    result.
+    A benchmark of more than ``automaton_bytes`` is dealt over several automata, with the same result. Each of them
+    reads the texts once and stores only its hits.
     """
     items = benchmark.selectExpr("item_id", "string(text) AS text").distinct()
     n_parts = max(math.ceil(sum_of(items, "octet_length(text)") / automaton_bytes), 1)
@@ -126,13 +128,16 @@ def find_leaks(
         found = annotate(rows, ["text", "spans", "item_ids"], add_hits, columns)
         return found.withColumn("item_ids", F.array_distinct("item_ids"))
 
-    found = scan(docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast(id_list)}), 0)
+    no_hits = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast(id_list)}
     if n_parts == 1:
-        return found
+        return scan(docs.withColumns(no_hits), 0)
+    texts = keyed(docs).withColumns(no_hits)
     with scratch(docs.sparkSession) as keep:
-        for part in range(1, n_parts):
-            found = scan(keep(found), part)
-        return materialize(found)
+        hits = stack(keep(scan(texts, n).where("n_hit > 0").select(*DOCUMENT, *no_hits)) for n in range(1, n_parts))
+        gathered = named(**{name: f"flatten(collect_set({name}))" for name in no_hits})
+        known = materialize(hits.groupBy(DOCUMENT).agg(*gathered))
+    marked = join_documents(docs, known, weight="size(spans) + size(item_ids)")
+    return scan(marked.withColumns({name: F.coalesce(name, empty) for name, empty in no_hits.items()}), 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

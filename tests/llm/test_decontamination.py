@@ -7,6 +7,7 @@ import pytest
 from reelshelf.llm import jobs
 from reelshelf.llm.decontamination import drop_contaminated, find_leaks
 from reelshelf.llm.definitions import statement
+from reelshelf.sources.tables import TableFolder
 from tests.catalogs import frame, tuples
 from tests.comparing import assert_matches_sql, connect
 from tests.llm import corpora
@@ -36,10 +37,23 @@ def test_hits_are_those_of_trying_every_window(spark, tangled, small_dir, tmp_pa
         assert_matches_sql(jobs.benchmark_leaks(spark, data_dir), connect(data_dir), statement("benchmark_leaks"))
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same(tangled):
+def test_a_benchmark_too_large_for_one_automaton_gives_the_same(tangled, at_either_size):
     assert tuples(find_leaks(*tangled, automaton_bytes=8_000)) == tuples(find_leaks(*tangled))
 
 
+def test_several_automata_store_no_copy_of_the_texts(tangled, monkeypatch):
+    written, write = [], TableFolder.write
+
+    def noting_columns(folder, name, rows, *args):
+        written.extend(rows.columns)
+        return write(folder, name, rows, *args)
+
+    monkeypatch.setattr(TableFolder, "write", noting_columns)
+    docs = corpora.with_clashes(tangled[0], "spans", "item_ids")
+    corpora.assert_passed_through(find_leaks(docs, tangled[1], automaton_bytes=16_000), docs, "spans", "item_ids")
+    assert written and "text" not in written
+
+
 def test_spans_point_into_the_original_text(spark):
     benchmark = frame(spark, "item_id string, text string", [("q", "Où dort le héron bleu?"), ("q", "Au nid")])
     text = "🎬 Quiz — Où… non: où  DORT,\nle héron -- bleu! Réponse: au nid."
