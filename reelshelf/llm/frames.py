@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelshelf.functions.formulas import named, total
 from reelshelf.llm.arrays import BLOCK_BYTES, Batches, blocks
+from reelshelf.llm.sieve import IdSieve, has_room_for
 from reelshelf.sources.workspace import Keep
 
 # Rows of a few numbers each, some 50 MB in all.
@@ -80,17 +81,40 @@ def own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) ->
     return operator(docs.toDF(*own.values())).select(*own.values()).toDF(*own)
 
 
-def broadcast_if_small(table: DataFrame, weight: str = "1") -> DataFrame:
-    """The stored ``table``, marked for broadcast if it is small enough when each row counts ``weight`` times."""
-    return F.broadcast(table) if sum_of(table, weight) <= MAX_BROADCAST_ROWS else table
+def _broadcast_or_sieve(notes: DataFrame, id_column: str, weight: str) -> tuple[DataFrame, IdSieve | None]:
+    """Few ``notes``, each counted ``weight`` times, are marked for broadcast. More get a sieve, if one has room."""
+    if sum_of(notes, weight) <= MAX_BROADCAST_ROWS:
+        return F.broadcast(notes), None
+    n_ids = notes.agg(F.approx_count_distinct(id_column)).first()[0]
+    return notes, IdSieve(notes, id_column, n_ids) if has_room_for(n_ids) else None
+
+
+def fetch_rows(
+    rows: DataFrame, notes: DataFrame, on: Sequence[str] = DOCUMENT, how: str = "inner", weight: str = "1"
+) -> DataFrame:
+    """Inner or semi join with stored ``notes``, that shuffles few ``rows`` without one. ``on`` starts with an id."""
+    notes, sieve = _broadcast_or_sieve(notes, on[0], weight)
+    return (sieve.passed(rows, on[0]) if sieve else rows).join(notes, list(on), how)
 
 
 def join_documents(docs: DataFrame, notes: DataFrame, how: str = "left", weight: str = "1") -> DataFrame:
-    """Join stored ``notes`` on named documents to the input rows. Their other columns replace equally named ones."""
+    """Join stored ``notes`` on named documents to the input rows. Their other columns replace equally named ones.
+
+    Rows that surely have no note go round the shuffle.
+    """
     keys = {name: unused_name() for name in DOCUMENT}
     on = " AND ".join(f"{_DOCUMENT_KEY[name]} = {other}" for name, other in keys.items())
     docs = docs.drop(*(name for name in notes.columns if name not in keys))
-    return docs.join(broadcast_if_small(notes, weight).withColumnsRenamed(keys), F.expr(on), how).drop(*keys.values())
+    notes, sieve = _broadcast_or_sieve(notes, "doc_id", weight)
+
+    def join(rows: DataFrame, their_notes: DataFrame) -> DataFrame:
+        return rows.join(their_notes.withColumnsRenamed(keys), F.expr(on), how).drop(*keys.values())
+
+    if sieve is None:
+        return join(docs, notes)
+    doc_id = _DOCUMENT_KEY["doc_id"]
+    # The optimiser turns a join with no rows into a projection.
+    return join(sieve.passed(docs, doc_id), notes).union(join(sieve.stopped(docs, doc_id), notes.limit(0)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

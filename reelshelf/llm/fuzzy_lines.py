@@ -19,7 +19,7 @@ from reelshelf.functions.formulas import named
 from reelshelf.llm import arrays
 from reelshelf.llm.arrays import Batches, mix, offsets_of, ranges, row_sums
 from reelshelf.llm.edit_distance import is_similar
-from reelshelf.llm.frames import DOCUMENT, broadcast_if_small, join_documents, keyed
+from reelshelf.llm.frames import DOCUMENT, fetch_rows, join_documents, keyed
 from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
 from reelshelf.llm.words import ALPHANUMERIC, Words
 from reelshelf.sources.workspace import materialize, scratch
@@ -146,7 +146,7 @@ def _repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
         def with_texts(wanted: DataFrame) -> DataFrame:
             wanted = wanted.select("*", "place.*")
             asked = keep(wanted.groupBy(DOCUMENT).agg(*named(numbers="collect_list(line_no)")))
-            found = texts.join(broadcast_if_small(asked, "1 + size(numbers) / 16"), DOCUMENT)
+            found = fetch_rows(texts, asked, weight="1 + size(numbers) / 16")
             split = found.selectExpr(*DOCUMENT, "numbers", r"split(text, '\n') AS lines")
             listed = split.selectExpr(*DOCUMENT, "inline(transform(numbers, n -> (n AS line_no, lines[n] AS text)))")
             return listed.join(wanted, [*DOCUMENT, "line_no"])

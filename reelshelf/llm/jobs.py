@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
 from reelshelf.llm import bpe, decontamination, fuzzy_lines, html_text, near_duplicates, passages, quality, warc
-from reelshelf.llm.frames import broadcast_if_small
+from reelshelf.llm.frames import fetch_rows
 from reelshelf.llm.language_model import NgramModel
 from reelshelf.llm.workers import prepare
 from reelshelf.sources.tables import TableFolder
@@ -31,7 +31,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.LikelihoodRatio:
     """Set the documents that ``labels`` calls good and not toxic against all of ``docs``."""
     good = TableFolder(spark, data_dir).read("labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    return quality.LikelihoodRatio.fit(docs.join(broadcast_if_small(good), "doc_id", "left_semi"), docs)
+    return quality.LikelihoodRatio.fit(fetch_rows(docs, good, ["doc_id"], "left_semi"), docs)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

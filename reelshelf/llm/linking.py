@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelshelf.functions.formulas import named
 from reelshelf.llm import packed
 from reelshelf.llm.arrays import Batches, run_starts, unpack_matrix, whole_groups
-from reelshelf.llm.frames import broadcast_if_small, lookup, shuffle_partitions, with_leader
+from reelshelf.llm.frames import fetch_rows, lookup, shuffle_partitions, with_leader
 from reelshelf.operators.components import connected_groups
 from reelshelf.sources.workspace import Keep
 
@@ -198,7 +198,7 @@ def with_group_leader(
     in_buckets = keep(shared.join(forms.select("node", "sketch"), "node"))
     families = _components(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
 
-    related = keep(forms.drop("buckets").join(broadcast_if_small(families), "node"))
+    related = keep(fetch_rows(forms.drop("buckets"), families, ["node"]))
     in_families = keep(with_texts(related.select("key", "node", "sketch", "place")).dropDuplicates(["node"]))
     groups = _components(_links_within(in_families, likeness, keep), keep)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from reelshelf.functions.formulas import named
 from reelshelf.llm.arrays import mix, offsets_of, pack_matrix, row_sums, rows_of, run_starts, scale, unpack_matrix
-from reelshelf.llm.frames import DOCUMENT, annotate, broadcast_if_small, given_id, join_documents, keyed
+from reelshelf.llm.frames import DOCUMENT, annotate, fetch_rows, given_id, join_documents, keyed
 from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
 from reelshelf.llm.words import Words
 from reelshelf.sources.workspace import Keep, materialize, scratch
@@ -123,7 +123,7 @@ def _lead(docs: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
     items = keep(prints.selectExpr("struct(doc_id, variant) AS place", "* EXCEPT (doc_id, variant, text)"))
 
     def with_texts(wanted: DataFrame) -> DataFrame:
-        return texts.join(broadcast_if_small(wanted.select("*", "place.*").drop("place")), DOCUMENT)
+        return fetch_rows(texts, wanted.select("*", "place.*").drop("place"))
 
     return with_group_leader(items, minhash.likeness(), with_texts, keep)
 

@@ -25,7 +25,7 @@ from reelshelf.functions.formulas import named
 from reelshelf.llm import arrays, frames, packed
 from reelshelf.llm.arrays import Batches, mix
 from reelshelf.llm.compact_windows import compact_windows, overlap_of
-from reelshelf.llm.frames import DOCUMENT, broadcast_if_small
+from reelshelf.llm.frames import DOCUMENT, fetch_rows
 from reelshelf.llm.words import Words, chain
 from reelshelf.sources.workspace import Keep, materialize, scratch
 
@@ -159,7 +159,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule, k
     wanted = candidates.groupBy(_EXCERPT).agg(*named(salts="collect_set(salt)"))
     asked = wanted.groupBy(_SOURCE).agg(F.collect_list(F.struct("source_start", "source_end", "salts")))
     asked = keep(asked.toDF(*DOCUMENT, "asked"))
-    sources = texts.join(broadcast_if_small(asked, "size(flatten(asked.salts))"), DOCUMENT)
+    sources = fetch_rows(texts, asked, weight="size(flatten(asked.salts))")
     cut = frames.annotate(sources, ["text", "asked"], _cut_excerpts, "excerpts array<binary>")
     excerpts = cut.selectExpr(*DOCUMENT, "inline(arrays_zip(asked, excerpts))").select(*DOCUMENT, "asked.*", "excerpts")
     excerpts = excerpts.distinct().withColumn("salts", F.explode("salts")).toDF(*_EXCERPT, "salt", "excerpt")
@@ -277,7 +277,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
         )
         candidates = _with_excerpts(stretches.where("is_paired"), texts, rule, keep)
         per_document = candidates.unionByName(stretches.where("NOT is_paired"), True).groupBy(DOCUMENT).agg(*work)
-        involved = texts.join(broadcast_if_small(stretches.select(DOCUMENT)), DOCUMENT, "left_semi")
+        involved = fetch_rows(texts, stretches.select(DOCUMENT), how="left_semi")
         verified = frames.annotate(
             involved.dropDuplicates(DOCUMENT).join(per_document, DOCUMENT),
             ["text", "candidates", "suspects"],

@@ -9,10 +9,10 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelshelf.llm import arrays, frames, packed, storage
+from reelshelf.llm import arrays, frames, packed, sieve, storage
 from reelshelf.llm.words import LETTERS_OR_MARKS, Words
 from tests.catalogs import tuples
-from tests.llm.corpora import ODD_TEXTS, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words_of
 
 quick = hypothesis_settings(max_examples=60, deadline=None, database=None, derandomize=True)
 
@@ -80,6 +80,33 @@ def test_a_lookup_in_a_large_table_leaves_a_hot_key_spread(spark, as_on_a_large_
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 0.2 * 9_000
 
 
+def test_a_sieve_passes_all_its_ids_and_few_others_within_its_size(spark, monkeypatch):
+    rows, ids = spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    for n_words, false_share in ((sieve.MAX_WORDS, 0.02), (625, 0.2)):
+        monkeypatch.setattr(sieve, "MAX_WORDS", n_words)
+        held = sieve.IdSieve(ids, "id", 10_000)
+        passed, stopped = ({n for (n,) in side(rows, "id").collect()} for side in (held.passed, held.stopped))
+        assert passed >= set(range(0, 100_000, 10)) and len(passed) < 10_000 + false_share * 90_000
+        assert stopped == set(range(100_000)) - passed and held.words.count() <= n_words
+
+
+@pytest.mark.parametrize("n_words", [0, 8, 1_000])
+def test_notes_reach_the_same_rows_by_broadcast_by_sieve_and_by_shuffle(spark, monkeypatch, n_words):
+    rows = [*(f"text {n}" for n in range(300)), (None, "a"), (None, None), (3, "text 3"), (3, "b"), (6, None)]
+    docs = with_clashes(documents(spark, rows), "note", "word_no", "bits")
+    notes = frames.keyed(docs).where("doc_id % 3 = 0 AND text != 'b' OR variant < 0").distinct()
+    notes = notes.withColumnRenamed("text", "note")
+
+    def results() -> list:
+        joined = [frames.join_documents(docs, notes, how) for how in ("left", "left_semi", "left_anti")]
+        return [tuples(result) for result in (*joined, frames.fetch_rows(frames.keyed(docs), notes))]
+
+    by_broadcast = results()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 4)
+    monkeypatch.setattr(sieve, "MAX_WORDS", n_words)
+    assert results() == by_broadcast
+
+
 def test_files_of_a_failed_write_stay_hidden_and_a_folder_is_never_reused(spark, tmp_path):
     def encode(block: pa.RecordBatch):
         for number in block["id"].to_pylist():
