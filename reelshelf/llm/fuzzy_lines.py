@@ -3,7 +3,8 @@
 Each normalised line gets a SimHash of its distinct words (Charikar 2002). Two fingerprints that differ in fewer
 bits than they have blocks must agree in a whole block, so lines are joined on their blocks (Manku, Jain and
 Das Sarma 2007). One changed word can flip more bits than that, so the fingerprint goes on with blocks that are each
-voted on by a few of the words, drawn alike in all lines; a changed word leaves most of those as they are.
+voted on by a few of the words, drawn alike in all lines; a changed word leaves most of those as they are. A short
+line has too few words to draw from. It also gets blocks that each leave a gap, so that one of them skips the change.
 Candidates are verified by edit similarity, and each connected group keeps its first line.
 """
 
@@ -54,15 +55,33 @@ def _sampled_majority(features: np.ndarray, starts: np.ndarray, permutations: np
     return with_votes[-1]
 
 
+def _gapped_blocks(words: Words, lines: np.ndarray, n_blocks: int) -> np.ndarray:
+    """For each of these lines, hashes of all its words but every ``n_blocks``-th, counted from each start in turn.
+
+    A block is 0, which agrees with nothing, if it leaves out no word or over half of the letters.
+    """
+    counts = words.counts[lines]
+    at, places, offsets = ranges(words.offsets[lines], counts), ranges(0, counts), offsets_of(counts)
+    hashes, lengths = mix(words.hashes[at] + places.view(np.uint64)), words.ends[at] - words.starts[at]
+    blocks, n_letters = np.zeros((len(lines), n_blocks), np.uint32), row_sums(lengths, offsets)
+    for gap in range(n_blocks):
+        stays = places % n_blocks != gap
+        n_left = row_sums(lengths * stays, offsets)
+        telling = (n_left < n_letters) & (2 * n_left >= n_letters)
+        blocks[telling, gap] = row_sums(hashes * stays, offsets, np.uint64)[telling].astype(np.uint32) | 1
+    return blocks
+
+
 @dataclass(frozen=True)
 class SimHash:
     """Lines are linked if their fingerprints are close and their edit similarity is ``threshold`` or more.
 
     A line is normalised to its lower-case words, without ASCII punctuation and with one space between them. Its
     fingerprint has blocks of 32 bits, wide enough that unrelated lines rarely meet: ``n_whole_blocks`` from all its
-    words, and ``n_sampled_blocks`` from ``sample_words`` each. Close fingerprints agree in a block, and differ in at
-    most the share ``max_difference`` of the bits from all words. One changed word leaves them close in nearly all
-    lines of twenty words or more, in 95% of those of ten, and in half of those of five.
+    words, ``n_sampled_blocks`` from ``sample_words`` each, and ``n_gapped_blocks`` if it has at most ``short_words``.
+    Close fingerprints agree in a block, and differ in at most the share ``max_difference`` of the bits from all
+    words. One changed word leaves them close in nearly all lines of six words or more, in over 90% of those of
+    four or five, and in half of those of three.
     """
 
     threshold: float = 0.8
@@ -70,6 +89,8 @@ class SimHash:
     n_sampled_blocks: int = 12
     sample_words: int = 7
     max_difference: float = 0.25
+    n_gapped_blocks: int = 4
+    short_words: int = 14
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.n_whole_blocks < 2 or self.n_whole_blocks % 2 or self.n_blocks % 2:
@@ -77,7 +98,7 @@ class SimHash:
 
     @property
     def n_blocks(self) -> int:
-        return self.n_whole_blocks + self.n_sampled_blocks
+        return self.n_whole_blocks + self.n_sampled_blocks + self.n_gapped_blocks
 
     def fingerprints(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of the lines that have words, a hash of each as normalised, and the matrix of fingerprints."""
@@ -91,24 +112,27 @@ class SimHash:
         features = entries.astype(np.uint32)
         counts = np.bincount((entries >> 32).view(np.int64), minlength=len(lines))[filled]
 
-        prints = np.empty((len(filled), self.n_blocks // 2), np.uint64)
+        prints = np.zeros((len(filled), self.n_blocks // 2), np.uint64)
         for pair in range(self.n_whole_blocks // 2):
             prints[:, pair] = _majority(mix(features + np.uint64(pair << 32)), counts)
         factors = mix(np.arange(self.n_sampled_blocks * self.sample_words)).astype(np.uint32) | 1
         for block, permutations in enumerate(factors.reshape(-1, self.sample_words), self.n_whole_blocks):
             prints.view(np.uint32)[:, block] = _sampled_majority(features, offsets_of(counts)[:-1], permutations)
+        short, first = words.counts[filled] <= self.short_words, self.n_blocks - self.n_gapped_blocks
+        prints.view(np.uint32)[short, first:] = _gapped_blocks(words, filled[short], self.n_gapped_blocks)
         return filled, digests[filled], prints
 
     def are_close(self, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each pair of fingerprints agrees in a block and differs in few enough bits."""
         different = prints ^ others
         n_flipped = np.bitwise_count(different[:, : self.n_whole_blocks // 2]).sum(axis=1)
-        agree = (different.view(np.uint32) == 0).any(axis=1)
-        return agree & (n_flipped <= self.max_difference * 32 * self.n_whole_blocks)
+        close = n_flipped <= self.max_difference * 32 * self.n_whole_blocks
+        close[close] = ((different[close].view(np.uint32) == 0) & (prints[close].view(np.uint32) != 0)).any(axis=1)
+        return close
 
     def _buckets(self, block: pa.RecordBatch) -> np.ndarray:
         parts = arrays.unpack_matrix(block["sketch"]).view(np.uint32) * np.uint32(0x9E3779B1)
-        return parts.astype(np.uint64) << 32 | np.arange(self.n_blocks, dtype=np.uint64)
+        return (parts.astype(np.uint64) << 32 | np.arange(self.n_blocks, dtype=np.uint64)) * (parts != 0)
 
     def _exact_test(self, lines: pa.Array) -> PairTest:
         words = _normalised(lines)

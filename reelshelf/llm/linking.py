@@ -43,7 +43,7 @@ class Likeness:
     """When two items are linked, as three tests of rising cost."""
 
     n_buckets: int
-    # From a block of items to a matrix of 64-bit hashes, with a row of buckets for each.
+    # From a block of items to a matrix of 64-bit hashes, with a row of buckets for each. 0 is no bucket.
     buckets: Callable[[pa.RecordBatch], np.ndarray]
     # From two matrices of sketches to whether each pair of rows is worth the exact test.
     sketches_agree: PairTest
@@ -190,8 +190,8 @@ def with_group_leader(
     forms = keep(forms.withColumn("node", F.monotonically_increasing_id()))
 
     def memberships(block: pa.RecordBatch) -> np.ndarray:
-        nodes = np.repeat(block["node"].to_numpy(), likeness.n_buckets)
-        return packed.records(_MEMBER, key=likeness.buckets(block).ravel(), node=nodes)
+        keys, nodes = likeness.buckets(block).ravel(), np.repeat(block["node"].to_numpy(), likeness.n_buckets)
+        return packed.records(_MEMBER, key=keys[keys != 0], node=nodes[keys != 0])
 
     n_records = forms.count() * likeness.n_buckets
     shared = packed.shared_records(forms.select("node", *prints), memberships, _MEMBER, n_records)
