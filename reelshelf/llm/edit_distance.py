@@ -1,8 +1,11 @@
 """Levenshtein similarity of two strings of any length."""
 
+from collections import deque
 from os.path import commonprefix
 
-_ANCHOR = 12
+# Where in a string anchors are tried, in this order.
+_ANCHOR_PLACES = (1 / 2, 1 / 4, 3 / 4, 3 / 8, 5 / 8, 0, 1)
+_LEAST_SPLIT_LENGTH = 20
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -23,20 +26,40 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
-def _upper_bound(a: str, b: str) -> int:
-    """The cost of an alignment through pieces that both strings have. For near copies it is quick and close."""
-    if a == b:
-        return 0
-    if len(a) >= 2 * _ANCHOR:
-        for quarters in (2, 1, 3):
-            at = (len(a) - _ANCHOR) * quarters // 4
-            before, anchor, after = b.partition(a[at : at + _ANCHOR])
-            if anchor:
-                return _upper_bound(a[:at], before) + _upper_bound(a[at + _ANCHOR :], after)
-    return edit_distance(a, b)
+def _split_at_anchor(a: str, b: str) -> list[tuple[str, str]]:
+    """The pairs of pieces before and after a stretch that both strings have; none if no such stretch is found.
+
+    The stretch grows with the strings, so that it rarely recurs by chance. Of several, the nearest is taken.
+    """
+    width = 2 * len(a).bit_length()
+    for share in _ANCHOR_PLACES if len(a) >= _LEAST_SPLIT_LENGTH else ():
+        at = int((len(a) - width) * share)
+        anchor, expected = a[at : at + width], at * len(b) // len(a)
+        earlier, later = b.rfind(anchor, 0, expected + width), b.find(anchor, expected)
+        there = later if earlier < 0 or 0 <= later < 2 * expected - earlier else earlier
+        if there >= 0:
+            return [(a[:at], b[:there]), (a[at + width :], b[there + width :])]
+    return []
+
+
+def _aligns_within(a: str, b: str, allowed: float) -> bool:
+    """Whether an alignment through anchors costs no more than is ``allowed``. For near copies it is quickly found.
+
+    A pair of pieces counts as wholly replaced until it is looked at, so the work ends as soon as enough agrees.
+    """
+    pending, cost = deque([(a, b)]), max(len(a), len(b))
+    while pending and cost > allowed:
+        a, b = pending.popleft()
+        pieces = _split_at_anchor(a, b)
+        cost += (0 if pieces else edit_distance(a, b)) - max(len(a), len(b))
+        for own, other in pieces:
+            if own != other:
+                pending.append((own, other))
+                cost += max(len(own), len(other))
+    return cost <= allowed
 
 
 def is_similar(a: str, b: str, threshold: float) -> bool:
     """Whether ``1 - distance / length of the longer`` is ``threshold`` or more."""
     allowed = (1 - threshold) * max(len(a), len(b)) + 1e-9
-    return abs(len(a) - len(b)) <= allowed and (_upper_bound(a, b) <= allowed or edit_distance(a, b) <= allowed)
+    return abs(len(a) - len(b)) <= allowed and (_aligns_within(a, b, allowed) or edit_distance(a, b) <= allowed)
