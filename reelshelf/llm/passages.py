@@ -2,12 +2,15 @@
 
 1. Tokens are word shingles. Under each of several hashes, a document's compact windows give the min-hash of every
    stretch of the least passage length, as intervals of start positions.
-2. A window whose min-hash occurs elsewhere is paired with the earliest window that has it. Pairing with one window,
-   not with all, keeps the work linear when thousands of documents share a passage.
+2. A window whose min-hash occurs elsewhere is first paired with the earliest window that has it. That settles most
+   repeats in linear time, even when thousands of documents share a passage.
 3. An interval join finds the starts at which enough hashes point to the same source.
 4. Those candidates are verified against an excerpt of the source, by exact Jaccard similarity.
 5. A verbatim repeat can escape step 3 if different earlier texts hold its parts. So wherever all min-hashes occur
    elsewhere and no source has the very same words, the words themselves are looked up. No verbatim repeat is missed.
+6. A near repeat can escape it too, if an older and less similar text holds its min-hashes. So wherever enough
+   min-hashes occur elsewhere, the shingles are looked up. A stretch that could still lose a word is verified against
+   all earlier holders of its probes: a few of them first, then ever more, until it is cut or none is left.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
-from reelshelf.llm import arrays, frames, packed
+from reelshelf.llm import arrays, frames, packed, probes
 from reelshelf.llm.arrays import Batches, mix
 from reelshelf.llm.compact_windows import compact_windows, overlap_of
 from reelshelf.llm.frames import DOCUMENT, fetch_rows
@@ -37,10 +40,14 @@ _PAIRING = "start long, end long, source_id long, source_variant int, source_sta
 _PLACE = [("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("at", "i4")]
 _WINDOW = np.dtype([*_PLACE, ("farthest", "i2"), ("nearest", "i2")])
 _WORDING = np.dtype([*_PLACE, ("found", "?")])
+_SHINGLE = np.dtype(_PLACE)
 
 # Excerpts begin and end on multiples of this, so that the many copies of one passage ask for the same few.
 _EXCERPT_GRID = 32
 _BYTES_PER_WORD = 6
+# Each search tries this many times as many holders of a probe as the one before.
+_GROWTH = 32
+_TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,8 @@ class PassageRule:
     """A passage has ``min_words`` or more, and ``threshold`` or more of Jaccard similarity with its source.
 
     Words are runs of non-white-space with A to Z lowered, and similarity is that of the sets of shingles. A
-    candidate needs ``min_agreeing`` of ``n_hashes``: the defaults find 98% of the shortest passages at the threshold.
+    candidate needs ``min_agreeing`` of ``n_hashes``: the defaults find 98% of the shortest passages at the threshold,
+    whichever other texts hold parts of them.
     """
 
     min_words: int = 50
@@ -122,21 +130,26 @@ def _sweep(windows: pa.RecordBatch, keys: list[str], n_hashes: int, margin: int)
             "source_start": np.maximum(starts + least, 0),
             "source_end": ends + most,
             "is_paired": np.full(len(owners), keys != DOCUMENT),
+            "is_widened": np.full(len(owners), margin > 0),
         }
     )
 
 
 def _join_intervals(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The starts where enough hashes agree on a source (``is_paired``), and those where all hashes occur elsewhere."""
+    """The starts where enough hashes agree on a source (``is_paired``), and those where all hashes occur elsewhere.
+
+    The *regions* around the starts where just enough of them occur elsewhere are unpaired too, but ``is_widened``.
+    """
 
     def sweep(batches: Batches) -> Batches:
         for shared in arrays.whole_groups(batches, DOCUMENT):
             paired = shared.filter(pc.invert(shared["is_first"]))
             yield _sweep(paired, DOCUMENT + _SOURCE, rule.min_agreeing, rule.width)
             yield _sweep(shared, DOCUMENT, rule.n_hashes, 0)
+            yield _sweep(shared, DOCUMENT, rule.min_agreeing, rule.width)
 
     ordered = windows.repartition(*DOCUMENT).distinct().drop("key").sortWithinPartitions(*DOCUMENT, *_SOURCE)
-    return ordered.mapInArrow(sweep, f"doc_id long, variant int, {_PAIRING}, is_paired boolean")
+    return ordered.mapInArrow(sweep, f"doc_id long, variant int, {_PAIRING}, is_paired boolean, is_widened boolean")
 
 
 def _cut_excerpts(texts: pa.Array, asked: pa.Array) -> dict:
@@ -187,9 +200,8 @@ def _first_places(own: np.ndarray, other: np.ndarray, lead: float) -> np.ndarray
     return np.where(places < np.arange(len(own)) + lead, places, -1)
 
 
-def _similar_stretches(own: np.ndarray, other: np.ndarray, lead: float, rule: PassageRule) -> Iterator[tuple]:
+def _similar_stretches(own: np.ndarray, other: np.ndarray, places: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
     """``start, end, other start, other end, similarity`` in shingles. What fails is split at its widest gap."""
-    places = _first_places(own, other, lead)
     pending = [np.flatnonzero(places >= 0)]
     while pending:
         matched = pending.pop()
@@ -206,46 +218,80 @@ def _similar_stretches(own: np.ndarray, other: np.ndarray, lead: float, rule: Pa
             pending += np.split(matched, [widest[len(widest) // 2] + 1])
 
 
+def _passages(pairing: dict, own: np.ndarray, other: np.ndarray, places: np.ndarray, rule: PassageRule) -> Iterator:
+    """The similar stretches of a pairing, in words from the starts of its two texts."""
+    start, origin = pairing["start"], pairing["source_start"]
+    for first, last, low, high, similarity in _similar_stretches(own, other, places, rule):
+        bounds = {"start": start + first, "end": start + last + rule.shingle_words - 1}
+        there = {"source_start": origin + low, "source_end": origin + high + rule.shingle_words - 1}
+        yield {**pairing, **bounds, **there, "similarity": similarity}
+
+
+def _struct_lists(rows: list[tuple], *names: str) -> pa.Array:
+    """A column of arrays of structs, from rows that have one array for each of the named fields."""
+    fields = dict(zip(names, map(np.concatenate, zip(*rows))))
+    return arrays.to_lists(arrays.to_structs(**fields), arrays.offsets_of(np.array([len(row[0]) for row in rows])))
+
+
 def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array, suspects: pa.Array) -> dict:
-    """Each text's verified ``passages``, and the ``unsettled`` wordings at suspect starts that no excerpt has."""
+    """Each text's verified ``passages``, and the ``unsettled`` wordings at suspect starts that no excerpt has.
+
+    ``shingles`` are those of its regions. A region that is cut as a verbatim copy is left to its source.
+    """
     flat = candidates.flatten()
     docs, excerpts = _Tokens(texts, rule), _Tokens(flat.field("excerpt"), rule)
     pairings = iter(enumerate(flat.field("pairing").to_pylist()))
-    passages, unsettled = [[] for _ in texts], []
+    passages, unsettled, shingles = [[] for _ in texts], [], []
     for doc, (n_candidates, stretches) in enumerate(zip(candidates.value_lengths().to_pylist(), suspects.to_pylist())):
         wordings = docs.wordings[doc]
         is_open, is_found = np.zeros((2, len(wordings)), bool)
+        regions = []
         for stretch in stretches:
-            is_open[stretch["start"] : stretch["end"]] = True
+            if stretch["is_widened"]:
+                regions.append((stretch["start"], min(stretch["end"], len(wordings))))
+            else:
+                is_open[stretch["start"] : stretch["end"]] = True
+        copied = set()
         for number, pairing in islice(pairings, n_candidates):
             start, end, origin = pairing["start"], pairing["end"], pairing["source_start"]
             lead = start - origin if pairing.pop("is_own") else np.inf
-            verbatim = _first_places(wordings[start:end], excerpts.wordings[number], lead) >= 0
-            own = docs.shingles[doc][start : end + rule.width - 1]
-            for first, last, low, high, similarity in _similar_stretches(own, excerpts.shingles[number], lead, rule):
-                is_found[start + first : start + last - rule.width + 1] = True
-                bounds = {"start": start + first, "end": start + last + rule.shingle_words - 1}
-                there = {"source_start": origin + low, "source_end": origin + high + rule.shingle_words - 1}
-                passages[doc].append({**pairing, **bounds, **there, "similarity": similarity})
-            is_open[start:end] &= ~(verbatim & is_found[start:end])
+            verbatim = _first_places(wordings[start:end], excerpts.wordings[number], lead)
+            own, other = docs.shingles[doc][start : end + rule.width - 1], excerpts.shingles[number]
+            for passage in _passages(pairing, own, other, _first_places(own, other, lead), rule):
+                is_found[passage["start"] : passage["end"] - rule.min_words + 1] = True
+                passages[doc].append(passage)
+            settled = (verbatim >= 0) & is_found[start:end]
+            is_open[start:end] &= ~settled
+            if settled.all() and (np.diff(verbatim) == 1).all():
+                copied.add((start, start + len(settled)))
         unsettled.append((wordings[is_open].view(np.int64), np.flatnonzero(is_open), is_found[is_open]))
+        in_region = np.zeros(len(docs.shingles[doc]), bool)
+        for start, end in set(regions) - copied:
+            in_region[start : end + rule.width - 1] = True
+        shingles.append((docs.shingles[doc][in_region].view(np.int64), np.flatnonzero(in_region)))
 
-    keys, starts, found = map(np.concatenate, zip(*unsettled))
-    offsets = arrays.offsets_of(np.array([len(row[0]) for row in unsettled]))
-    left = arrays.to_lists(arrays.to_structs(key=keys, at=starts, found=found), offsets)
-    return {"passages": passages, "unsettled": left}
+    return {
+        "passages": passages,
+        "unsettled": _struct_lists(unsettled, "key", "at", "found"),
+        "shingles": _struct_lists(shingles, "key", "at"),
+    }
 
 
-def _verbatim_repeats(verified: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """Passages made of the unsettled wordings that occur earlier, but for those within a verified passage."""
+def _shared_entries(verified: DataFrame, column: str, dtype: np.dtype) -> DataFrame:
+    """With their documents, the entries of a stored array ``column`` whose key is not theirs alone."""
+
+    def entries(block: pa.RecordBatch) -> np.ndarray:
+        flat, doc = block[column].flatten(), pc.list_parent_indices(block[column]).to_numpy()
+        fields = {field.name: flat.field(field.name).to_numpy(zero_copy_only=False) for field in flat.type}
+        return packed.records(dtype, **fields, **{name: block[name].to_numpy()[doc] for name in DOCUMENT})
 
-    def wordings(block: pa.RecordBatch) -> np.ndarray:
-        flat, doc = block["unsettled"].flatten(), pc.list_parent_indices(block["unsettled"]).to_numpy()
-        fields = {name: flat.field(name).to_numpy(zero_copy_only=False) for name in ("key", "at", "found")}
-        return packed.records(_WORDING, **fields, **{name: block[name].to_numpy()[doc] for name in DOCUMENT})
+    lists = verified.select(*DOCUMENT, column)
+    return packed.shared_records(lists, entries, dtype, frames.sum_of(lists, f"size({column}.at)"))
 
-    unsettled = verified.select(*DOCUMENT, "unsettled")
-    shared = packed.shared_records(unsettled, wordings, _WORDING, frames.sum_of(unsettled, "size(unsettled)"))
+
+def _verbatim_repeats(verified: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Passages made of the unsettled wordings that occur earlier, but for those within a verified passage."""
+    shared = _shared_entries(verified, "unsettled", _WORDING)
     later = _with_source(shared, keep).where("NOT is_first AND NOT found").select(*DOCUMENT, *_SOURCE, "shift", "at")
     diagonal = [*DOCUMENT, *_SOURCE, "shift"]
     run = F.col("at") - F.dense_rank().over(Window.partitionBy(diagonal).orderBy("at"))
@@ -255,6 +301,120 @@ def _verbatim_repeats(verified: DataFrame, rule: PassageRule, keep: Keep) -> Dat
     return passages.select(*DOCUMENT, "start", "end", *_SOURCE, *there)
 
 
+def _holders(verified: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The shared shingles that lie densely enough for a passage or a source. ``size`` of them have each key."""
+
+    def dense(batches: Batches) -> Batches:
+        for shared in arrays.whole_groups(batches, DOCUMENT):
+            firsts = np.flatnonzero(arrays.run_starts(*(shared[name].to_numpy() for name in DOCUMENT)))
+            spans = partial(probes.dense_spans, least=int(rule.threshold * rule.width), share=rule.threshold)
+            per_text = np.split(shared["at"].to_numpy(), firsts[1:])
+            yield shared.filter(np.concatenate([probes.within(at, *spans(at)) for at in per_text]))
+
+    shared = _shared_entries(verified, "shingles", _SHINGLE)
+    ordered = shared.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "at")
+    held = keep(ordered.mapInArrow(dense, shared.schema)).withColumn("place", F.struct(*DOCUMENT, "at"))
+    leaders = keep(held.groupBy("key").agg(*named(leader="min(place)", size="count(*)")).where("size > 1"))
+    led = frames.lookup(held, leaders, "key").where("size IS NOT NULL")
+    return keep(led.select("key", *DOCUMENT, "at", "size", *named(is_first="leader = place")))
+
+
+def _list_probes(rule: PassageRule, known: pa.Array, cuts: pa.Array) -> dict:
+    """The ``probes`` among each text's ``known`` shingles, for the words that its ``cuts`` leave."""
+    listed = []
+    for shingles, spans in zip(known, cuts):
+        at, keys, sizes = (shingles.values.field(name).to_numpy() for name in ("at", "key", "size"))
+        words = np.arange(at[-1] + rule.shingle_words)
+        is_cut = probes.within(words, *(spans.values.field(name).to_numpy() for name in ("start", "end")))
+        chosen, starts, ends = probes.choose_probes(at, sizes, is_cut, rule.shingle_words, rule.width, rule.threshold)
+        listed.append((keys[chosen], at[chosen], sizes[chosen], starts, ends - rule.width + 1))
+    return {"probes": _struct_lists(listed, "key", "at", "size", "start", "end")}
+
+
+def _pair_probes(asking: DataFrame, holders: DataFrame, n_tried: int, rule: PassageRule) -> DataFrame:
+    """Pair each stretch with the earlier ones among about ``n_tried`` holders of each of its probes, tile by tile."""
+    n_rows, n_columns = f"ceil(size / {_TILE_ROWS})", f"ceil(least(size, {n_tried}) / {_TILE_ROWS})"
+    lot, tile, n_tasks = "xxhash64(doc_id, variant, at)", ["key", "row", "col"], frames.shuffle_partitions(asking)
+    asked = asking.selectExpr(*DOCUMENT, "inline(probes)")
+    asked = asked.selectExpr("*", f"pmod({lot}, {n_rows}) AS row", f"explode(sequence(0L, {n_columns} - 1)) AS col")
+    # Holders are drawn by document, so that the probes of one stretch lead to the same few.
+    drawn = holders.where(f"pmod(xxhash64(doc_id, variant), {1 << 40}) / {1 << 40} * size < {n_tried}")
+    held = drawn.select(
+        "key",
+        *named(source_id="doc_id", source_variant="variant", source_at="at", col=f"pmod({lot}, {n_columns})"),
+        *named(row=f"explode(sequence(0L, {n_rows} - 1))"),
+    )
+    pairs = asked.repartition(n_tasks, *tile).join(held.repartition(n_tasks, *tile), tile)
+    earlier = pairs.where("array(source_id, source_variant, source_at) < array(doc_id, variant, at)")
+    band = named(band=f"floor((source_at - at) / {min(_EXCERPT_GRID, rule.width)})")
+    bands = earlier.groupBy(*DOCUMENT, "start", "end", *_SOURCE, *band)
+    slack = f"{_EXCERPT_GRID} + ceil((end - start + {rule.width}) * {1 - rule.threshold}D / {rule.threshold or 1}D)"
+    reach = named(
+        source_start=f"greatest(start + shift - ({slack}), 0)",
+        source_end=f"end + shift + {slack}",
+        part="pmod(xxhash64(source_id, source_variant, band), n_parts)",
+    )
+    return bands.agg(*named(shift="min(source_at - at)", n_parts=f"max({n_columns})")).select("*", *reach)
+
+
+def _verify_probed(rule: PassageRule, texts: pa.Array, candidates: pa.Array, cuts: pa.Array) -> dict:
+    """Each text's verified ``passages`` that add a word to its ``cuts``."""
+    flat = candidates.flatten()
+    docs, excerpts = _Tokens(texts, rule), _Tokens(flat.field("excerpt"), rule)
+    pairings = zip(flat.field("pairing").to_pylist(), excerpts.shingles)
+    passages = [[] for _ in texts]
+    for doc, (n_candidates, spans) in enumerate(zip(candidates.value_lengths().to_pylist(), cuts.to_pylist())):
+        is_cut = np.zeros(len(docs.shingles[doc]) + rule.shingle_words - 1, bool)
+        for span in spans:
+            is_cut[span["start"] : span["end"]] = True
+        for pairing, other in islice(pairings, n_candidates):
+            start, end, lead = pairing["start"], pairing["end"], pairing["start"] - pairing["source_start"]
+            if is_cut[start : end + rule.min_words - 1].all():
+                continue
+            own = docs.shingles[doc][start : end + rule.width - 1]
+            places = probes.nearest_places(own, other, lead + pairing.pop("shift"))
+            if pairing.pop("is_own"):
+                places[places >= np.arange(len(own)) + lead] = -1
+            for passage in _passages(pairing, own, other, places, rule):
+                if not is_cut[passage["start"] : passage["end"]].all():
+                    is_cut[passage["start"] : passage["end"]] = True
+                    passages[doc].append(passage)
+    return {"passages": passages}
+
+
+def _with_near_repeats(
+    found: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule, keep: Keep
+) -> DataFrame:
+    """Add to the stored passages that were ``found`` those whose source is any other of the ``holders``."""
+    asking = holders.where("NOT is_first").groupBy(DOCUMENT)
+    asking, n_tried = asking.agg(*named(known="sort_array(collect_list(struct(at, key, size)))")), _GROWTH
+    pairing = f"{', '.join(_EXCERPT)}, start, end, shift, source_id = doc_id AND source_variant = variant AS is_own"
+    work = named(candidates=f"sort_array(collect_list(struct(struct({pairing}) AS pairing, excerpt)))")
+    while True:
+        cuts = found.groupBy(DOCUMENT).agg(*named(cuts="collect_set(struct(start, end))"))
+        asking = frames.annotate(
+            asking.join(cuts, DOCUMENT, "left").withColumn("cuts", F.expr("coalesce(cuts, array())")),
+            ["known", "cuts"],
+            partial(_list_probes, rule),
+            "probes array<struct<key long, at int, size long, start long, end long>>",
+        )
+        asking = keep(asking.where("size(probes) > 0").withColumn("n_holders", F.expr("array_max(probes.size)")))
+        if not (most_holders := asking.agg(F.max("n_holders")).first()[0]):
+            return found
+        candidates = _with_excerpts(keep(_pair_probes(asking, holders, n_tried, rule)), texts, rule, keep)
+        involved = fetch_rows(texts, asking.select(*DOCUMENT, "cuts"), weight="1 + size(cuts)")
+        verified = frames.annotate(
+            involved.dropDuplicates(DOCUMENT).join(candidates.groupBy(*DOCUMENT, "part").agg(*work), DOCUMENT),
+            ["text", "candidates", "cuts"],
+            partial(_verify_probed, rule),
+            f"passages array<struct<{_PAIRING}, similarity double>>",
+        )
+        found = found.unionByName(keep(verified.selectExpr(*DOCUMENT, "inline(passages)").distinct()))
+        if most_holders <= n_tried:
+            return found
+        asking, n_tried = asking.where(f"n_holders > {n_tried}").select(*DOCUMENT, "known"), n_tried * _GROWTH
+
+
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The passages of ``docs`` (``doc_id, text``) that repeat an earlier one: of a lower id, or in the same text.
 
@@ -273,7 +433,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
         pairing = f"start, end, {', '.join(_EXCERPT)}, source_id = doc_id AND source_variant = variant AS is_own"
         work = named(
             candidates=f"collect_list(if(is_paired, struct(struct({pairing}) AS pairing, excerpt), NULL))",
-            suspects="collect_list(if(is_paired, NULL, struct(start, end)))",
+            suspects="collect_list(if(is_paired, NULL, struct(start, end, is_widened)))",
         )
         candidates = _with_excerpts(stretches.where("is_paired"), texts, rule, keep)
         per_document = candidates.unionByName(stretches.where("NOT is_paired"), True).groupBy(DOCUMENT).agg(*work)
@@ -283,11 +443,12 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
             ["text", "candidates", "suspects"],
             partial(_verify, rule),
             f"passages array<struct<{_PAIRING}, similarity double>>, "
-            "unsettled array<struct<key long, at int, found boolean>>",
+            "unsettled array<struct<key long, at int, found boolean>>, shingles array<struct<key long, at int>>",
         )
-        verified = keep(verified.select(*DOCUMENT, "passages", "unsettled"))
+        verified = keep(verified.select(*DOCUMENT, "passages", "unsettled", "shingles"))
         near = verified.selectExpr(*DOCUMENT, "inline(passages)")
-        return materialize(near.unionByName(_verbatim_repeats(verified, rule, keep)))
+        found = near.unionByName(keep(_verbatim_repeats(verified, rule, keep)))
+        return materialize(_with_near_repeats(found, _holders(verified, rule, keep), texts, rule, keep))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> dict:

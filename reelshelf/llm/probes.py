@@ -1,0 +1,63 @@
+"""Narrowing the search for a passage's source without passing one over.
+
+A stretch can be similar to another only if that share of its shingles occurs there. Its rarest shingles are struck
+out until the rest is too sparse for that. Every source must then hold one of those struck out, the *probes*.
+"""
+
+import numpy as np
+
+from reelshelf.llm.arrays import find, merge_spans, offsets_of
+
+
+def dense_spans(at: np.ndarray, least: float, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """From each of the sorted positions, the longest span to another that they fill to ``share``, if ``least`` long."""
+    surplus = np.arange(len(at)) - share * at
+    ends = at[::-1][np.searchsorted(np.maximum.accumulate(surplus[::-1]), surplus + share - 1 - 1e-6)] + 1
+    long = ends - at >= least
+    return at[long], ends[long]
+
+
+def within(at: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each position lies in one of the half-open spans."""
+    return np.searchsorted(np.sort(starts), at, "right") > np.searchsorted(np.sort(ends), at, "right")
+
+
+def choose_probes(
+    at: np.ndarray, sizes: np.ndarray, is_cut: np.ndarray, shingle_words: int, width: int, share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of a text's shingles are probes, and the start and end of the stretch that each one stands for.
+
+    The shingles ``at`` these sorted positions occur earlier, and ``sizes`` times in all. Only passages with a word
+    that is not cut yet are looked for.
+    """
+    n_staying = offsets_of(~is_cut)
+
+    def has_staying(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return n_staying[ends + shingle_words - 1] > n_staying[starts]
+
+    def open_spans(known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = dense_spans(known, width, share)
+        wanted = has_staying(starts, ends)
+        return merge_spans(starts[wanted], ends[wanted])
+
+    starts, ends = open_spans(at)
+    ranks = 2 * np.frexp(sizes)[1] - has_staying(at, at + 1)
+    left, is_probe = within(at, starts, ends), np.zeros(len(at), bool)
+    while left.any():
+        is_probe |= left & (ranks == ranks[left].min())
+        left &= ~is_probe
+        left &= within(at, *open_spans(at[left]))
+    span = np.searchsorted(ends, at[is_probe], "right")
+    return np.flatnonzero(is_probe), starts[span], ends[span]
+
+
+def nearest_places(own: np.ndarray, other: np.ndarray, shift: int) -> np.ndarray:
+    """Where ``other`` has each ``own`` value nearest to ``shift`` after its own place; -1 if nowhere."""
+    values, codes = np.unique(other, return_inverse=True)
+    entries = np.r_[-1 << 40, np.sort(codes << 34 | np.arange(len(other))), 1 << 62]
+    found, code = find(values, own)
+    expected = (code << 34) + np.flatnonzero(found) + shift
+    after = np.searchsorted(entries, expected)
+    places = np.full(len(own), -1)
+    places[found] = entries[after - (expected - entries[after - 1] <= entries[after] - expected)] - (code << 34)
+    return places

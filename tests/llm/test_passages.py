@@ -89,6 +89,40 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert found <= {(100 + n, n, 70, 130) for n in range(100)} and len(found) >= 95
 
 
+def changed_at(rng: random.Random, words: list[str], *places: int) -> list[str]:
+    return [prose(rng, 1) if at in places else word for at, word in enumerate(words)]
+
+
+@pytest.mark.parametrize("per_text", [1, 3])
+def test_an_older_and_less_similar_passage_does_not_hide_the_source(spark, per_text):
+    rng, chains = random.Random(5), []
+    for _ in range(100):
+        oldest = prose(rng, 60).split()
+        source = changed_at(rng, oldest, 20, 40)
+        chains += [oldest, source, changed_at(rng, source, 30)]
+    sets = [shingles_of(words, 5) for words in chains]
+    repeats = {n for n, own in enumerate(sets) if any(jaccard(own, other) >= 0.8 for other in sets[:n])}
+    padded = [f"{prose(rng, 40)} {' '.join(words)}" for words in chains]
+    texts = {at // per_text: " ".join(padded[at : at + per_text]) for at in range(0, len(padded), per_text)}
+
+    found = find_passages(documents(spark, list(texts.items()))).collect()
+    cut = assert_sound_and_complete(texts, found, PassageRule())
+    gone = {100 * per_text * n + at for n in cut for at in cut[n]}
+    whole = {n for n in range(len(chains)) if gone.issuperset(range(100 * n + 40, 100 * n + 100))}
+    assert len(whole) >= 98 and whole <= repeats and len(gone) == 60 * len(whole)
+
+
+def test_the_one_source_among_many_holders_is_found(spark, monkeypatch):
+    monkeypatch.setattr("reelshelf.llm.passages._TILE_ROWS", 16, raising=False)
+    rng = random.Random(6)
+    passages = [prose(rng, 70).split() for _ in range(8)]
+    parts = [part for words in passages for part in (words[:45], words[25:])] * 80
+    lines = [*parts, *passages, *(changed_at(rng, words, 35) for words in passages)]
+    texts = [f"{prose(rng, 5)} {' '.join(words)} {prose(rng, 5)}" for words in lines]
+    found = tuples(find_passages(documents(spark, texts)), "doc_id", "source_id", "start", "end")
+    assert set(found) == {(len(parts) + 8 + n, len(parts) + n, 5, 75) for n in range(8)}
+
+
 def test_odd_ids_and_columns(spark):
     rng = random.Random(4)
     a, b, c = (prose(rng, 60) for _ in range(3))
