@@ -88,9 +88,10 @@ class _Scorer:
         return np.stack(found)
 
     def unanswered(self, texts: pa.Array) -> dict:
-        """The ``keys`` of each text's n-grams that the filter does not hold."""
+        """The ``keys`` of each text's n-grams that the filter does not hold, or may seem to by one false probe."""
         ngrams = _Ngrams(texts, self.settings.order)
-        lacking = (self._magnitudes(ngrams, pa.array(ngrams.keys[0]).dictionary_encode()) == 0) & (ngrams.keys != 0)
+        magnitudes = self._magnitudes(ngrams, pa.array(ngrams.keys[0]).dictionary_encode())
+        lacking = (magnitudes <= self.filter.lowest) & (ngrams.keys != 0)
         offsets = offsets_of(row_sums(lacking.sum(axis=0), ngrams.offsets))
         return {"keys": to_lists(ngrams.keys.T[lacking.T].view(np.int64), offsets)}
 
@@ -112,7 +113,7 @@ class _Scorer:
             found, at = find(rare.field("key").to_numpy(), ngrams.keys.view(np.int64))
             exact = np.zeros_like(magnitudes)
             exact[found] = magnitudes_of(rare.field("count").to_numpy()[at])
-            magnitudes = np.where(magnitudes > 0, magnitudes, exact)
+            magnitudes = np.where(magnitudes > self.filter.lowest, magnitudes, exact)
 
         found, at = find(self.common_keys, tokens.dictionary.to_numpy().view(np.int64))
         counts = np.zeros(len(found))
@@ -163,7 +164,7 @@ class NgramModel:
 
         modelled, least = counts.where(f"count >= {settings.min_count}"), settings.min_count.bit_length()
         lowest = next(m for m in count(least) if n_entries(m) * BYTES_PER_ENTRY <= settings.max_filter_bytes)
-        self._rare_ngrams = modelled.where(f"count < {1 << lowest - 1}") if lowest > least else None
+        self._rare_ngrams = modelled.where(f"count < {1 << lowest}") if lowest > least else None
         self.filter = LogFrequencyFilter.build(modelled, lowest, n_entries(lowest))
 
         common_from = 1 << next(m for m in count(1) if n_common(m) <= settings.max_broadcast_tokens) - 1
@@ -174,7 +175,7 @@ class NgramModel:
         )
 
     def _fetch_rare_ngrams(self, docs: DataFrame, scorer: Broadcast, keep: Keep) -> DataFrame:
-        """Give each row the counts of its n-grams that found no room in the filter, as ``fetched``."""
+        """Give each row the counts of its n-grams up to the filter's lowest magnitude, as ``fetched``."""
         asked = annotate(keyed(docs), ["text"], lambda texts: scorer.value.unanswered(texts), "keys array<long>")
         answers = asked.selectExpr(*DOCUMENT, "explode(array_distinct(keys)) AS key").join(self._rare_ngrams, "key")
         per_document = answers.groupBy(DOCUMENT).agg(*named(fetched="collect_set(struct(key, count))"))

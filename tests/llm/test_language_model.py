@@ -12,6 +12,7 @@ from reelshelf.llm.arrays import mix
 from reelshelf.llm.bloom import LogFrequencyFilter, magnitudes_of
 from reelshelf.llm.definitions import statement
 from reelshelf.llm.language_model import NgramModel, NgramSettings
+from reelshelf.llm.words import Words
 from tests.catalogs import tuples
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 from tests.llm import corpora
@@ -93,6 +94,18 @@ def test_scores_follow_the_definition_whatever_is_broadcast(spark, without_false
     assert model.filter.words.nbytes <= settings.max_filter_bytes + 600
 
 
+def test_one_false_probe_of_a_full_filter_does_not_change_a_score(spark):
+    rng, settings = random.Random(3), NgramSettings(max_filter_bytes=2_000)
+    training, texts = sentences(rng, 600), [corpora.prose(rng, 40) for _ in range(200)]
+    model = NgramModel(documents(spark, training), settings)
+    assert model.filter.lowest > settings.min_count.bit_length()
+    answers = [model.filter.magnitudes(Words(pa.array([text])).hashes | 1).max() for text in texts]
+    misread = [text for text, answer in zip(texts, answers) if answer == model.filter.lowest]
+    assert len(misread) > 10
+    scores = [row[-1] for row in tuples(model.score(documents(spark, misread)))]
+    assert scores == pytest.approx([row[-1] for row in plain_scores(training, misread, settings)])
+
+
 def test_unseen_fluent_texts_beat_the_baseline_and_their_own_words_shuffled(spark):
     rng = random.Random(2)
     fluent = sentences(rng, 40)
