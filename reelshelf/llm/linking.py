@@ -29,7 +29,6 @@ from reelshelf.sources.workspace import Keep
 
 CELL_ROWS = 512
 CELL_BYTES = 2 << 20
-EDGES_PER_TASK = 1_000_000
 # Where members need only meet a few others, cells are filled to this share, which keeps the tasks even.
 _LIGHT_CELL = 1 / 8
 _N_ANCHORS = 8
@@ -162,19 +161,6 @@ def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     return _edges(labelled).union(keep(_stray_links(labelled.where("is_home"), divided, content, likeness)))
 
 
-def _merge_edges(batches: Batches) -> Batches:
-    if pairs := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "root": nodes[_unite(np.arange(len(nodes)), *ends.reshape(2, -1))]})
-
-
-def _components(edges: DataFrame, keep: Keep) -> DataFrame:
-    """``node, root`` for the ends of stored ``edges``. More edges than one task takes are contracted in steps."""
-    if edges.count() > EDGES_PER_TASK:
-        return connected_groups(edges, keep)
-    return keep(edges.coalesce(1).mapInArrow(_merge_edges, "node long, root long"))
-
-
 def with_group_leader(
     items: DataFrame, likeness: Likeness, with_texts: Callable[[DataFrame], DataFrame], keep: Keep
 ) -> DataFrame:
@@ -196,11 +182,11 @@ def with_group_leader(
     n_records = forms.count() * likeness.n_buckets
     shared = packed.shared_records(forms.select("node", *prints), memberships, _MEMBER, n_records)
     in_buckets = keep(shared.join(forms.select("node", "sketch"), "node"))
-    families = _components(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
+    families = connected_groups(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
 
     related = keep(fetch_rows(forms.drop("buckets"), families, ["node"]))
     in_families = keep(with_texts(related.select("key", "node", "sketch", "place")).dropDuplicates(["node"]))
-    groups = _components(_links_within(in_families, likeness, keep), keep)
+    groups = connected_groups(_links_within(in_families, likeness, keep), keep)
 
     linked = with_leader(related.join(groups, "node"), "root", keep).select("digest", "leader", "n_items")
     copied = forms.where("n_items > 1").join(groups, "node", "left_anti").select("digest", "place", "n_items")

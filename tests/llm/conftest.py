@@ -9,7 +9,6 @@ def as_on_a_large_corpus(monkeypatch, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 4)
     monkeypatch.setattr(linking, "CELL_ROWS", 12)
-    monkeypatch.setattr(linking, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(packed, "SHARD_BYTES", 20_000)
 
 
