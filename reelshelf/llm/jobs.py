@@ -1,16 +1,30 @@
-"""Jobs over a folder of corpus tables: ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""Jobs over a folder of corpus tables: documents, pages, benchmark, labels, conversations and embeddings."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
-from reelshelf.llm import bpe, decontamination, fuzzy_lines, html_text, near_duplicates, passages, quality, warc
-from reelshelf.llm.frames import fetch_rows
+from reelshelf.llm import (
+    backtracking_bpe,
+    bpe,
+    conversations,
+    decontamination,
+    fuzzy_lines,
+    html_text,
+    near_duplicates,
+    passages,
+    quality,
+    warc,
+)
+from reelshelf.llm.frames import fetch_rows, lookup
 from reelshelf.llm.language_model import NgramModel
+from reelshelf.llm.vector_codes import Codebooks
 from reelshelf.llm.workers import prepare
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import output
-from reelshelf.sources.workspace import scratch, temporary_tables
+from reelshelf.sources.workspace import materialize, scratch, temporary_tables
 
 # A tenth of the documents, chosen by their ids alone.
 HELD_OUT = "crc32(binary(string(doc_id))) % 10 = 0"
@@ -100,3 +114,35 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
         decoded_sha256="sha2(decoded, 256)",
     )
     return encoded.select("doc_id", *digests)
+
+
+def tokenizer_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every document by a tokenizer's JSON file and decode it again, and give a digest of each result."""
+    docs, vocabulary = _documents(spark, data_dir), backtracking_bpe.BacktrackingBpe.read(tokenizer_file)
+    digests = named(
+        n_tokens="bigint(size(token_ids))",
+        ids_sha256="sha2(array_join(CAST(token_ids AS array<string>), ','), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+    return backtracking_bpe.encode(docs, vocabulary, round_trip=True).select("doc_id", *digests)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cheapest edits after which every conversation alternates between user and assistant."""
+    prepare(spark)
+    return conversations.repair(TableFolder(spark, data_dir).read("conversations")).edits()
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every usable embedding to a code, with its error, its label's, and a digest of the codebooks."""
+    prepare(spark)
+    vectors = TableFolder(spark, data_dir).read("embeddings").select("vec_id", "embedding", "label")
+    codebooks = Codebooks.fit(vectors)
+    # Within a struct, a null label is equal to itself in a join.
+    coded = codebooks.encode(vectors).where("code IS NOT NULL").withColumn("label", F.struct("label"))
+    coded = materialize(coded.drop("embedding"))
+    per_label = materialize(coded.groupBy("label").agg(*named(label_error="try_sum(error)", size="count(*)")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup(coded, per_label, "label").select(
+        "vec_id", *named(code="lower(hex(code))"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
