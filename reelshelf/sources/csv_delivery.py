@@ -25,43 +25,86 @@ _FITS_SCHEMA = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(RAW_SCHEMA) - 1}}}+\z"
 _EMPTY_OR_HEADER = r'\A(?:\z|("?)show_id\1(?:,|\z))'
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _ENDS_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_FINISHED_FIELD = rf"\G{_FIELD}(,)"
+_UP_TO_OPEN_QUOTE = rf'\A((?:{_FIELD},)*+)"'
+_YEAR_PLACE = RAW_SCHEMA.names.index("release_year")
+_FULL_RECORD = rf"\A(?:{_FIELD},){{{_YEAR_PLACE}}}[0-9]+(?:,{_FIELD}){{{len(RAW_SCHEMA) - _YEAR_PLACE - 1}}}\r?\z"
 
 # A quote that is not closed within this many bytes is taken for a stray one.
 MAX_RECORD_BYTES = 16 << 20
 
 
-def read_records(spark: SparkSession, source: str) -> DataFrame:
-    """``record_no, file_name, record_text`` from a ``.parquet`` table of them, or from CSV files."""
+def read_records(spark: SparkSession, source: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """``record_no, file_name, record_text`` from a ``.parquet`` table of them, or from CSV files.
+
+    In a file, a record goes on for at most ``max_record_bytes`` after its first line.
+    """
     if not files.exists(spark, source):
         raise FileNotFoundError(f"No delivery at {source}: expected CSV files or a Parquet table of CSV records.")
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(RECORD_SCHEMA).parquet(source)
-    return _records_of_files(spark, source)
+    return _records_of_files(spark, source, max_record_bytes)
+
+
+def _line_facts(line: str) -> dict[str, str]:
+    """Formulas for what a line would be at the start of a record, and what it would be within an open quote."""
+    continued = f"""('"' || {line})"""
+
+    def fits(text: str, pattern: str) -> str:
+        return f"{text} RLIKE {literal(pattern)}"
+
+    def n_finished(text: str) -> str:
+        return f"regexp_count({text}, {literal(_FINISHED_FIELD)})"
+
+    opens, unopened = fits(line, _ENDS_IN_QUOTES), f"regexp_replace({line}, {literal(_UP_TO_OPEN_QUOTE)}, '$1')"
+    return {
+        "n_bytes": f"octet_length({line}) + 1",
+        "open_field_no": f"if({opens}, {n_finished(line)} + 1, NULL)",
+        "stands_alone": fits(f"if({opens}, {unopened}, {line})", _FULL_RECORD),
+        "stays_open": fits(continued, _ENDS_IN_QUOTES),
+        "ends_record": fits(continued, _ENDS_RECORD),
+        "n_fields": n_finished(continued),
+    }
+
 
+def _drop_stray_quotes(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Tell of each line whether it ``opens`` a record of several lines.
 
-def _drop_stray_quotes(lines: DataFrame) -> DataFrame:
-    """Leave ``opens`` true only for the lines from which a well-formed record does follow.
+    That is decided by its *stop*: the next line in which an open quote does not simply stay open. The stop must end
+    the record, and the bytes and fields up to it must not be too many. Those are counted backwards from the end of
+    each block, and then over one summary row per block, so a span's size is a difference of two counts.
 
-    That is decided by the next line in which an open quote does not simply stay open: it must end the record, and
-    soon enough. It is looked for backwards within each block, and then over one summary row per block.
+    Two stray quotes can also enclose few enough fields. Unless the quote opens the last field, which is free text,
+    a span is therefore not believed if its first and its last line are each a full record by themselves.
     """
-    later = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sizes, later = ("n_bytes", "n_fields"), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     in_block = f"OVER (PARTITION BY file, block ORDER BY line_no DESC {later})"
     in_file = f"OVER (PARTITION BY file ORDER BY block DESC {later})"
-    placed = lines.select("*", *named(n_after=f"coalesce(sum(n_bytes) {in_block}, 0)"))
-    stops = placed.select("*", *named(stop="if(stays_open, NULL, struct(n_after, ends_record))"))
-    lines = materialize(stops.select("*", *named(next_stop=f"last(stop, true) {in_block}")))
-    from_file_end = "if(stop IS NULL, NULL, struct(stop.n_after + n_behind AS n_after, stop.ends_record))"
+
+    def from_file_end(stop: str) -> str:
+        counts = ", ".join(f"{stop}.{size}_after + {size}_behind AS {size}_after" for size in sizes)
+        return f"if({stop} IS NULL, NULL, struct({counts}, {stop}.ends_record, {stop}.stands_alone))"
+
+    placed = lines.select("*", *named(**{f"{size}_after": f"coalesce(sum({size}) {in_block}, 0)" for size in sizes}))
+    own_stop = "if(stays_open, NULL, struct(n_bytes_after, n_fields_after, ends_record, stands_alone))"
+    stops = placed.select("*", *named(own_stop=own_stop))
+    lines = materialize(stops.select("*", *named(next_stop=f"last(own_stop, true) {in_block}")))
+    behind = {f"{size}_behind": f"coalesce(sum({size}) {in_file}, 0)" for size in sizes}
     blocks = (
         lines.groupBy("file", "block")
-        .agg(*named(size="sum(n_bytes)", stop="max(stop)"))
-        .select("*", *named(n_behind=f"coalesce(sum(size) {in_file}, 0)"))
-        .select("file", "block", "n_behind", *named(later_stop=f"last({from_file_end}, true) {in_file}"))
+        .agg(*named(**{size: f"sum({size})" for size in sizes}, first_stop="max(own_stop)"))
+        .select("*", *named(**behind))
+        .select("file", "block", *behind, *named(later_stop=f"last({from_file_end('first_stop')}, true) {in_file}"))
+    )
+    more_bytes, more_fields = (f"{size}_after + {size}_behind - stop.{size}_after" for size in sizes)
+    opens = f"""
+        stop.ends_record AND {more_bytes} <= {max_record_bytes} AND open_field_no + {more_fields} <= {len(RAW_SCHEMA)}
+        AND (open_field_no = {len(RAW_SCHEMA)} OR NOT (stands_alone AND stop.stands_alone))"""
+    return (
+        lines.join(blocks, ["file", "block"])
+        .select("*", *named(stop=f"coalesce({from_file_end('next_stop')}, later_stop)"))
+        .select("file", "block", "line_no", "stays_open", *named(opens=f"({opens}) IS TRUE"))
     )
-    distance = "n_after - coalesce(next_stop.n_after, later_stop.n_after - n_behind)"
-    closed = f"coalesce(next_stop, later_stop).ends_record AND {distance} <= {MAX_RECORD_BYTES}"
-    opens = f"opens AND ({closed}) IS TRUE"
-    return lines.join(blocks, ["file", "block"]).select("file", "block", "line_no", "stays_open", *named(opens=opens))
 
 
 def _carry_quotes(pieces: DataFrame, order: str) -> DataFrame:
@@ -86,27 +129,23 @@ def _carry_quotes(pieces: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _records_of_files(spark: SparkSession, path: str) -> DataFrame:
+def _records_of_files(spark: SparkSession, path: str, max_record_bytes: int) -> DataFrame:
     """Cut CSV files into records, numbered from 1 in the order of file names and lines.
 
     Spark's multi-line CSV reader gives a whole file to one task, however large. Here the files are
     read as lines in splittable blocks. Each block is worked out for both ways it might start, and
     a pass over one summary row per block then settles which of the two holds. A line that leaves a
-    quote open without beginning a well-formed record is a record by itself, so it spoils no other.
-    All this is settled on a few flags per line, before any text is moved.
+    quote open without beginning a record that fits the schema is a record by itself, so it spoils no other.
+    All this is settled on a few numbers per line, before any text is moved.
     """
-    continued = F.concat(F.lit('"'), "value")
     texts = materialize(
         spark.read.text(path, lineSep="\n").select(
             *named(file="_metadata.file_path", block="_metadata.file_block_start", file_name="_metadata.file_name"),
-            *named(line_no="monotonically_increasing_id()", n_bytes="octet_length(value) + 1"),
+            *named(line_no="monotonically_increasing_id()", **_line_facts("value")),
             "value",
-            F.col("value").rlike(_ENDS_IN_QUOTES).alias("opens"),
-            continued.rlike(_ENDS_IN_QUOTES).alias("stays_open"),
-            continued.rlike(_ENDS_RECORD).alias("ends_record"),
         )
     )
-    lines = _drop_stray_quotes(texts.drop("value", "file_name"))
+    lines = _drop_stray_quotes(texts.drop("value", "file_name"), max_record_bytes)
     in_block = "PARTITION BY file, block ORDER BY line_no"
     cases = ("outside", "inside")
     chained = _carry_quotes(lines.selectExpr("*", "opens AS if_outside", "stays_open AS if_inside"), in_block)

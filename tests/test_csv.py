@@ -110,13 +110,47 @@ def test_the_store_gets_every_record_but_the_one_with_the_unclosed_quote(spark,
     assert warehouse.bootstrap_from_csv(spark, "", source=str(tmp_path)).count() == 99
 
 
+def write_with_two_stray_quotes(file, opened: int, closed: int, line_end: str = "\n") -> list[list[str]]:
+    """A hundred made-up records. A field of the 2nd begins with a quote, and one of the 61st ends in an inch mark."""
+    records = [f"{file.stem}-{n},Movie,T{n},A,B,C,,2020,PG,90 min,Sagas,Plot {n}".split(",") for n in range(100)]
+    records[1][opened], records[60][closed] = '"Never closed', 'The 12"'
+    file.write_text(line_end.join([HEADER, *map(",".join, records)]), newline="")
+    return records
+
+
+@pytest.mark.parametrize("block_bytes", [150, 2_000, 10**8])
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, settings, tmp_path, block_bytes):
+    cases = [(11, 2, "\n"), (11, 10, "\r\n"), (4, 3, "\n"), (2, 2, "\r\n"), (2, 11, "\n")]
+    files = [write_with_two_stray_quotes(tmp_path / f"{n}.csv", *case) for n, case in enumerate(cases)]
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
+    parsed = sorted(csv_delivery.parse_records(csv_delivery.read_records(spark, str(tmp_path))).collect())
+    assert [row.outcome for row in parsed] == (["skipped", "accepted", "rejected"] + ["accepted"] * 98) * len(cases)
+    accepted = [(row.show_id, row.title, row.description) for row in parsed if row.outcome == "accepted"]
+    assert accepted == [(record[0], record[2], record[11]) for first, _, *rest in files for record in (first, *rest)]
+
+
+def test_the_store_gets_the_records_between_two_stray_quotes(spark, tmp_path):
+    write_with_two_stray_quotes(tmp_path / "a.csv", opened=11, closed=2)
+    titles = tuples(warehouse.bootstrap_from_csv(spark, "", source=str(tmp_path)), "title")
+    assert len(titles) == 99 and ('The 12"',) in titles
+
+
+@pytest.mark.parametrize("block_bytes", [9, 10**8])
+def test_the_fields_of_every_line_of_a_span_count(spark, settings, tmp_path, block_bytes):
+    fits, too_many = (",".join(['"a,\n,b"'] * n_fields) for n_fields in (12, 13))
+    quoting = csv_record([*"s1,Movie,T,A,B,C,,2020,PG,90 min,Sagas".split(","), "\n".join([",,,,,,,1999,,,,x"] * 3)])
+    (tmp_path / "a.csv").write_text(f"{fits}\n{quoting}\n{too_many}")
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
+    records = [text for _, _, text in tuples(csv_delivery.read_records(spark, str(tmp_path)))]
+    assert records[:3] == [fits, quoting, '"a,'] and "\n".join(records[2:]) == too_many
+
+
 @pytest.mark.parametrize("block_bytes", [16, 10**8])
-def test_a_quote_that_is_closed_too_far_on_is_a_stray_one(spark, settings, monkeypatch, tmp_path, block_bytes):
-    monkeypatch.setattr(csv_delivery, "MAX_RECORD_BYTES", 42)
+def test_a_quote_that_is_closed_too_far_on_is_a_stray_one(spark, settings, tmp_path, block_bytes):
     fits, too_long = ('s1,"a\n' + "123456789\n" * 4 + end for end in ('"', 'b"'))
     (tmp_path / "a.csv").write_text(f"{fits}\n{too_long}\n")
     settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
-    records = [text for _, _, text in tuples(csv_delivery.read_records(spark, str(tmp_path)))]
+    records = [text for _, _, text in tuples(csv_delivery.read_records(spark, str(tmp_path), max_record_bytes=42))]
     assert records == [fits, *too_long.split("\n")]
 
 
