@@ -5,6 +5,7 @@ the titles of a name, which would have no such bound.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +25,18 @@ def with_names(
     """Add a sorted array of linked names per attribute to any rows that have a ``show_id``.
 
     The links of all attributes share one shuffle, which also serves the join to the titles. For
-    a ``few`` titles, such as a list of hits, the kind of join is left to Spark.
+    a ``few`` titles, such as a list of hits, the kind of join is left to Spark. A bucketed store's
+    attributes are added one by one instead, so that those with few names need no shuffle at all.
     """
+    if store.bucketed and len(attributes) > 1:
+        return reduce(lambda rows, attribute: with_names(rows, store, [attribute], few), attributes, titles)
     links = stack(
         store.named_links(attribute).selectExpr("show_id", f"{kind} AS kind", f"{attribute.name_column} AS name")
         for kind, attribute in enumerate(attributes)
     )
     columns = [attribute.corpus_column for attribute in attributes]
     gather = {column: f"sort_array(collect_list(if(kind = {kind}, name, NULL)))" for kind, column in enumerate(columns)}
-    lists = links.repartition("show_id").groupBy("show_id").agg(*named(**gather))
+    lists = store.by_title(links).groupBy("show_id").agg(*named(**gather))
     joined = titles.join(lists if few else lists.hint("merge"), "show_id", "left")
     return joined.selectExpr(*titles.columns, *(f"coalesce({column}, array()) AS {column}" for column in columns))
 

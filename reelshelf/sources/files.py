@@ -1,11 +1,15 @@
 """The few file operations Spark has no DataFrame call for, on any Hadoop-compatible file system."""
 
 import uuid
+from collections.abc import Collection
 from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The paths that this process thought up itself, and has not removed yet. Nothing outside them is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,6 +44,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``full_uri`` without escapes, as Spark itself takes a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, location = _locate(spark, path)
@@ -48,6 +58,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+class Usage(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The files at and below ``path``; none if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return Usage(0, 0)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def read(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, failing if it exists."""
     file_system, location = _locate(spark, path)
@@ -60,16 +91,33 @@ def touch(spark: SparkSession, path: str) -> None:
     create(spark, path, b"")
 
 
+def own_path(parent: str, prefix: str) -> str:
+    """A path within ``parent`` that nothing else can be using, and that ``remove_own`` will therefore remove."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str, sparing: Collection[str] = ()) -> bool:
+    """Remove what this process put at an ``own_path``, ``sparing`` some entries. Any other path is left: false."""
+    if path not in _OWN_PATHS:
+        return False
+    for doomed in [f"{path}/{name}" for name in list_names(spark, path) if name not in sparing] if sparing else [path]:
+        file_system, location = _locate(spark, doomed)
+        file_system.delete(location, True)
+        _OWN_PATHS.discard(doomed)
+    return True
+
+
 class OwnFolder:
     """A new, uniquely named folder that is removed at the end of the ``with`` block that made it."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark
-        self._path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._path = own_path(parent, "scratch")
 
     def __enter__(self) -> str:
         return self._path
 
     def __exit__(self, *error) -> None:
-        file_system, location = _locate(self._spark, self._path)
-        file_system.delete(location, True)
+        remove_own(self._spark, self._path)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import COUNTRY, GENRE, STORE_SCHEMAS, UNKNOWN, Attribute
+from reelshelf.catalog import ATTRIBUTES, COUNTRY, GENRE, STORE_SCHEMAS, UNKNOWN, Attribute
 from reelshelf.functions.formulas import literal
 from reelshelf.sources.tables import TableFolder
 
@@ -16,10 +16,11 @@ _PLACEHOLDER_PARTS = 1_024
 
 
 class Store:
-    """The nine tables, each opened when it is first used."""
+    """The nine tables, each opened when it is first used. If ``bucketed``, a title and its links lie together."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], bucketed: bool = False):
         self.table = cache(open_table)
+        self.bucketed = bucketed
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Store":
@@ -29,11 +30,19 @@ class Store:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Store":
         folder = TableFolder(spark, path)
-        return cls(lambda name: folder.read(name, STORE_SCHEMAS[name]))
+        return cls(lambda name: folder.read(name, STORE_SCHEMAS[name]), bool(folder.read_note("titles.buckets")))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> "Store":
         """This store with some of its tables exchanged."""
-        return Store(lambda name: tables[name] if name in tables else self.table(name))
+        return Store(lambda name: tables[name] if name in tables else self.table(name), self.bucketed)
+
+    def by_title(self, rows: DataFrame) -> DataFrame:
+        """Rows made from this store's links, partitioned by ``show_id`` for several steps that need them so."""
+        return rows if self.bucketed else rows.repartition("show_id")
+
+    def with_distinct_links(self) -> "Store":
+        """This store with each link once."""
+        return self.replace({a.link_table: self.by_title(self.links(a)).distinct() for a in ATTRIBUTES})
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STORE_SCHEMAS}
@@ -82,4 +91,4 @@ class Store:
 
         They come partitioned by ``show_id``, so removing repeats and joining them on it share one shuffle.
         """
-        return self.named_links(attribute, known_only).repartition("show_id").distinct()
+        return self.by_title(self.named_links(attribute, known_only)).distinct()

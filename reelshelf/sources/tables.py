@@ -1,8 +1,10 @@
 """Folders of Parquet tables, and the input tables the jobs expect in one."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from reelshelf.catalog import DELIVERY_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA, TITLE
 from reelshelf.functions.formulas import literal
 from reelshelf.session import run_together
 from reelshelf.sources import files
+from reelshelf.sources.buckets import Buckets
 
 
 @dataclass(frozen=True)
@@ -28,20 +31,37 @@ class TableFolder:
         return files.exists(self.spark, self.path_of(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table. A declared schema saves the job that would infer it."""
+        """Read a table, with its buckets if it has any. A declared schema saves the job that would infer it."""
+        if layout := self.read_note(f"{name}.buckets"):
+            written = StructType.fromJson(layout.pop("schema"))
+            return Buckets(**layout).read(self.spark, self.path_of(name), written).select((schema or written).names)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path_of(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table that does not exist yet, and return it as read from storage."""
         rows.write.parquet(self.path_of(name), partitionBy=list(partition_by) or None)
-        return self.read(name, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
+
+    def write_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
+        """Write a table in ``buckets``, and note them so that any later session reads it as bucketed."""
+        buckets.write(rows, self.path_of(name))
+        self.write_note(f"{name}.buckets", {**asdict(buckets), "schema": rows.schema.toNullable().jsonValue()})
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables at the same time."""
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
+    def write_note(self, name: str, facts: Any) -> None:
+        """Keep a few facts beside the tables, as JSON."""
+        files.create(self.spark, f"{self.path}/{name}.json", json.dumps(facts).encode())
+
+    def read_note(self, name: str) -> Any:
+        """The facts of ``write_note``; None if there is no such note."""
+        path = f"{self.path}/{name}.json"
+        return json.loads(files.read(self.spark, path)) if files.exists(self.spark, path) else None
+
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw delivery: the twelve catalog columns, with ``row_no`` and ``sent_at``."""

@@ -7,12 +7,11 @@ run therefore writes a new subfolder and then leaves an empty marker of the same
     out_dir/_committed/0000000001-5f1c...
 
 Readers follow the markers, so they never see the files of a run that stopped. Superseded versions
-stay readable for jobs that are still using them; expiring them is left to the storage's retention.
+stay readable for jobs that are still using them, until ``retention.py`` marks them in ``out_dir/_expired``.
 """
 
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,6 +30,26 @@ class Version(TableFolder):
 
     number: int
 
+    @classmethod
+    def at(cls, spark: SparkSession, parent: str, name: str) -> "Version":
+        return cls(spark, f"{parent}/{name}", int(name.partition("-")[0]))
+
+    @property
+    def parent(self) -> str:
+        return self.path.rpartition("/")[0]
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def borrow(self, tables: Iterable[tuple["Version", str]]) -> None:
+        """Declare the tables of earlier versions that this one is read with. They last as long as it does."""
+        self.write_note("borrowed", [(lender.name, table) for lender, table in tables])
+
+    def borrowed(self) -> list[tuple["Version", str]]:
+        """What ``borrow`` was given, in that order."""
+        return [(self.at(self.spark, self.parent, name), table) for name, table in self.read_note("borrowed") or ()]
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -43,11 +62,17 @@ class Versions:
         """A subfolder with versions of its own."""
         return Versions(self.spark, f"{self.path}/{name}")
 
+    def _marked(self, mark: str) -> dict[int, Version]:
+        names = files.list_names(self.spark, f"{self.path}/{mark}")
+        return {version.number: version for version in (Version.at(self.spark, self.path, name) for name in names)}
+
     def committed(self) -> dict[int, Version]:
-        """The complete versions by number, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/_committed")
-        markers = {int(name.partition("-")[0]): name for name in names}
-        return {number: Version(self.spark, f"{self.path}/{name}", number) for number, name in markers.items()}
+        """The versions that were ever completed, by number, oldest first."""
+        return self._marked("_committed")
+
+    def expired(self) -> dict[int, Version]:
+        """Those of them that can no longer be opened."""
+        return self._marked("_expired")
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -55,13 +80,17 @@ class Versions:
 
     @contextmanager
     def new(self, number: int | None = None) -> Iterator[Version]:
-        """Gives an empty folder, which is committed if the block ends without an error."""
+        """Gives an empty folder, which is committed if the block ends without an error, and otherwise removed."""
         if number is None:
             number = max(self.committed(), default=0) + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        yield Version(self.spark, f"{self.path}/{name}", number)
-        files.touch(self.spark, f"{self.path}/_committed/{name}")
-        log.info("Published %s/%s", self.path, name)
+        version = Version(self.spark, files.own_path(self.path, f"{number:010d}"), number)
+        try:
+            yield version
+        except Exception:
+            files.remove_own(self.spark, version.path)
+            raise
+        files.touch(self.spark, f"{self.path}/_committed/{version.name}")
+        log.info("Published %s", version.path)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the current version by ``tables``, and return them as written."""

@@ -50,6 +50,9 @@ def replay(
     listed = spark.read.format("binaryFile").load(folder.path_of(table), recursiveFileLookup=True)
     n_files, largest = listed.selectExpr("count(*)", "coalesce(max(length), 1)").first()
     files_per_batch = max(min(ceil(n_files / batches), batch_bytes // largest), 1)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    # A recursive lookup would not read the values of a column that the folders are named by.
+    folders = tuple(f"{column}=" for column in schema.names)
+    is_partitioned = any(name.startswith(folders) for name in files.list_names(spark, folder.path_of(table)))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=not is_partitioned)
     # By default a file that is a week older than the newest one seen would be passed over.
-    return reader.option("maxFileAge", "36500d").schema(schema).parquet(folder.path_of(table))
+    return reader.option("maxFileAge", "36500d").schema(schema).parquet(folder.path_of(table)).select(schema.names)

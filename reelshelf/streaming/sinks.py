@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from reelshelf.operators.combine import stack
 from reelshelf.operators.ranking import best_row
 from reelshelf.sources import files
+from reelshelf.sources.retention import AppendLog
 from reelshelf.sources.versions import Version, Versions
 from reelshelf.sources.workspace import temporary_tables
 
@@ -50,7 +51,7 @@ def _read(spark: SparkSession, versions: Iterable[Version], table: str, schema:
 
 def read_appended(target: Versions, table: str, schema: StructType) -> DataFrame:
     """The rows that all committed batches wrote to ``table``."""
-    return _read(target.spark, target.committed().values(), table, schema)
+    return AppendLog(target).read(table, schema)
 
 
 def read_latest(target: Versions, table: str, schema: StructType) -> DataFrame:
@@ -72,9 +73,10 @@ class MergedTable:
     precedence: str
     snapshot_every: int = 16
 
-    def _layers(self) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if there is one, and the versions after it."""
+    def _layers(self, last: Version | None = None) -> tuple[list[Version], list[Version]]:
+        """The last snapshot, if there is one, and the versions after it, up to the ``last`` or else the newest."""
         committed = list(self.versions.committed().values())
+        committed = [*(each for each in committed if each.number < last.number), last] if last else committed
         for place in reversed(range(len(committed))):
             if committed[place].has("snapshot"):
                 return [committed[place]], committed[place + 1 :]
@@ -99,11 +101,13 @@ class MergedTable:
     def merge(self, rows: DataFrame, version: Version) -> DataFrame:
         """Write a batch into its still uncommitted ``version``, and return the batch's own winners."""
         changes = version.write("changes", self._winners(rows))
+        base, later = self._layers()
         if version.number % self.snapshot_every == 0:
-            base, later = self._layers()
             version.write("snapshot", self._overlay(base, [*later, version]))
+        else:
+            version.borrow([*((each, "snapshot") for each in base), *((each, "changes") for each in later)])
         return changes
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch."""
-        return self._overlay(*self._layers())
+    def read(self, as_of: Version | None = None) -> DataFrame:
+        """The table ``as_of`` a batch that has been merged, by default the last committed one."""
+        return self._overlay(*self._layers(as_of))

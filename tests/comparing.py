@@ -17,7 +17,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(data_dir).glob("*.parquet"):
-        source = f"{table}/*.parquet" if table.is_dir() else table
+        source = f"{table}/**/*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{source}'")
     return connection
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reelshelf.catalog import ATTRIBUTES
 from reelshelf.session import get_session
 from tests import catalogs
 
@@ -65,3 +66,12 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return catalogs.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def distinct_links_dir(tmp_path_factory) -> str:
+    """The awkward tables, with each link once."""
+    tables = catalogs.awkward_tables()
+    for name in (attribute.link_table for attribute in ATTRIBUTES):
+        tables[name] = list({tuple(link.values()): link for link in tables[name]}.values())
+    return catalogs.write_tables(tmp_path_factory.mktemp("distinct"), tables)

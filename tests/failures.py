@@ -1,7 +1,14 @@
-"""Imitating the loss of executors in local mode."""
+"""Imitating the loss of executors, and runs that stop halfway, in local mode."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+
+import pytest
 from pyspark.sql import SparkSession
 
+from reelshelf.sources.tables import TableFolder
+
 
 def lose_executor_data(spark: SparkSession) -> None:
     """Drop every cached block and forget every shuffle file, as if the machines that held them were gone."""
@@ -9,3 +16,18 @@ def lose_executor_data(spark: SparkSession) -> None:
     for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(rdd_id, True)
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@contextmanager
+def stopping_at(table: str, n_skipped: int = 0) -> Iterator[None]:
+    """The job in the block must fail, as it is stopped when it comes to write ``table`` after ``n_skipped`` times."""
+    write, attempts = TableFolder.write, count()
+
+    def write_or_stop(folder: TableFolder, name: str, *args, **kwargs):
+        if name == table and next(attempts) >= n_skipped:
+            raise InterruptedError(table)
+        return write(folder, name, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableFolder, "write", write_or_stop)
+        yield
