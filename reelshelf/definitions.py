@@ -2,13 +2,15 @@
 
 The statements lie in the ``sql`` folders beside the jobs. They take the direct way, whatever it
 costs, and the tests hold each job to its statement. A line ``-- uses: a, b`` lets a statement read
-the statements ``a`` and ``b`` as tables.
+the statements ``a`` and ``b`` as tables. ``{a over b}`` is the statement ``a`` as a subquery, run over
+the tables that the ``WITH`` clause ``b`` puts in the place of the given ones.
 """
 
 import re
 from importlib.resources import files
 
 _FOLDERS = (files("reelshelf.plans") / "sql", files("reelshelf.streaming") / "sql")
+_SUBQUERY = re.compile(r"\{(\w+) over (\w+)\}")
 
 
 def _statement(name: str) -> str:
@@ -20,11 +22,19 @@ def _statement(name: str) -> str:
 
 def _with_uses(name: str) -> list[str]:
     """The statements that ``name`` builds on, each after those it needs, and then ``name``."""
-    line = re.search(r"^-- uses: (.+)$", _statement(name), re.MULTILINE)
-    uses = line.group(1).split(", ") if line else []
+    texts = (_statement(name), *(_statement(tables) for _, tables in _SUBQUERY.findall(_statement(name))))
+    lines = re.findall(r"^-- uses: (.+)$", "\n".join(texts), re.MULTILINE)
+    uses = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys([*(step for used in uses for step in _with_uses(used)), name]))
 
 
+def _expanded(name: str) -> str:
+    def subquery(found: re.Match) -> str:
+        return f"(\n{_statement(found[2])}SELECT * FROM ({sql_definition(found[1])}))"
+
+    return _SUBQUERY.sub(subquery, _statement(name))
+
+
 def defined_names() -> set[str]:
     """The names of all statements."""
     return {file.name.removesuffix(".sql") for folder in _FOLDERS for file in folder.iterdir()}
@@ -32,5 +42,5 @@ def defined_names() -> set[str]:
 
 def sql_definition(name: str) -> str:
     """One self-contained query for the statement ``name``."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_statement(step)})" for step in _with_uses(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_expanded(step)})" for step in _with_uses(name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -1,7 +1,7 @@
 """The standing questions about a catalog: its composition, growth, freshness and leaders.
 
 Windows without a partition appear here only over counts per type, rating, year or bucket, whose
-number does not grow with the catalog.
+number does not grow with the catalog. Where a function takes the formula ``n``, a row stands for that many titles.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import COUNTRY, GENRE, Attribute
-from reelshelf.functions.formulas import ADD_LAG, DECADE, literal, named, percent, rows_of
+from reelshelf.catalog import ATTRIBUTES, COUNTRY, GENRE, Attribute
+from reelshelf.functions.formulas import ADD_LAG, DECADE, literal, named, percent, rows_of, total
 from reelshelf.operators.combine import labelled
 from reelshelf.operators.ranking import top
 from reelshelf.sources.store import Store
@@ -27,15 +27,16 @@ TYPE_COUNTS = {"movies": "count_if(type = 'Movie')", "tv_shows": "count_if(type
 _SHARE = f"round({percent('n_titles', 'sum(n_titles) OVER ()')}, 2) AS pct_of_catalog"
 
 
-def category_shares(titles: DataFrame, column: str) -> DataFrame:
+def category_shares(titles: DataFrame, column: str, n: str = "1") -> DataFrame:
     """Titles per non-null value of a categorical ``column``, with their percent, largest first."""
-    counts = titles.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(n_titles="count(*)"))
+    counts = titles.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(n_titles=f"sum({n})"))
     return counts.selectExpr("*", _SHARE).orderBy(F.desc("n_titles"), column)
 
 
-def content_by_decade(titles: DataFrame) -> DataFrame:
+def content_by_decade(titles: DataFrame, n: str = "1") -> DataFrame:
     """Movies, series and all titles per decade of release."""
-    return titles.groupBy(*named(decade=DECADE)).agg(*named(**TYPE_COUNTS, total="count(*)")).orderBy("decade")
+    counts = named(movies=total(n, "type = 'Movie'"), tv_shows=total(n, "type = 'TV Show'"), total=total(n))
+    return titles.groupBy(*named(decade=DECADE)).agg(*counts).orderBy("decade")
 
 
 def title_counts(titles: DataFrame, traits: Sequence[str] = TRAITS) -> DataFrame:
@@ -48,10 +49,10 @@ def yearly_additions(titles: DataFrame, *by: str, n: str = "1") -> DataFrame:
     return titles.where("year_added IS NOT NULL").groupBy("year_added", *by).agg(*named(titles_added=f"sum({n})"))
 
 
-def catalog_growth(titles: DataFrame) -> DataFrame:
+def catalog_growth(titles: DataFrame, n: str = "1") -> DataFrame:
     """Additions per year and the running size of the catalog."""
     running = "sum(titles_added) OVER (ORDER BY year_added) AS cumulative_titles"
-    return yearly_additions(titles).selectExpr("*", running).orderBy("year_added")
+    return yearly_additions(titles, n=n).selectExpr("*", running).orderBy("year_added")
 
 
 def added_by_year_type(titles: DataFrame) -> DataFrame:
@@ -59,14 +60,14 @@ def added_by_year_type(titles: DataFrame) -> DataFrame:
     return titles.where("year_added IS NOT NULL").groupBy("year_added").agg(*named(**TYPE_COUNTS)).orderBy("year_added")
 
 
-def content_freshness(titles: DataFrame) -> DataFrame:
+def content_freshness(titles: DataFrame, n: str = "1") -> DataFrame:
     """Dated titles by the number of years between their release and their addition."""
     steps = " ".join(f"WHEN lag <= {most} THEN {literal(label)}" for label, most in LAG_BUCKETS.items())
     return (
-        titles.selectExpr(f"{ADD_LAG} AS lag")
+        titles.select(*named(lag=ADD_LAG, n=n))
         .where("lag IS NOT NULL")
         .groupBy(*named(freshness_bucket=f"CASE {steps} ELSE {literal(OLDEST_BUCKET)} END"))
-        .agg(*named(n_titles="count(*)", least_lag="min(lag)"))
+        .agg(*named(n_titles="sum(n)", least_lag="min(lag)"))
         .selectExpr("freshness_bucket", "row_number() OVER (ORDER BY least_lag) AS bucket_no", "n_titles", _SHARE)
         .orderBy("bucket_no")
     )
@@ -99,9 +100,13 @@ def top_names(store: Store, attribute: Attribute, n: int = TOP_N, known_only: bo
 def genre_leaders_by_country(store: Store, n: int = TOP_N) -> DataFrame:
     """Each country's most common genres, all ties kept, for the countries with the most genre links."""
     pairs = store.tags(COUNTRY, known_only=True).join(store.tags(GENRE), "show_id")
+    return genre_leaders(pairs.groupBy("country_name", "genre_name").agg(*named(n_titles="count(*)")), n)
+
+
+def genre_leaders(pair_counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``genre_leaders_by_country`` from ``country_name, genre_name, n_titles``."""
     leaders = (
-        pairs.groupBy("country_name", *named(top_genre="genre_name"))
-        .agg(*named(n_titles="count(*)"))
+        pair_counts.withColumnRenamed("genre_name", "top_genre")
         .selectExpr(
             "*",
             "max(n_titles) OVER (PARTITION BY country_name) AS highest",
@@ -129,3 +134,21 @@ def chart_data(store: Store) -> DataFrame:
         "country": link_counts(store, COUNTRY, known_only=True).selectExpr("country_name", "'All'", "n_titles"),
     }
     return labelled("chart", {chart: rows.toDF("label", "series", "n_titles") for chart, rows in charts.items()})
+
+
+def lookup_statistics(store: Store) -> DataFrame:
+    """What a lookup finds for each ``key_value`` of the columns that the store is laid out for, as ``index_name``.
+
+    ``n_rows`` counts the titles or links with the value, and the other figures describe the titles behind them.
+    """
+    found = dict.fromkeys(("type", "release_year", "year_added"), store.titles.withColumn("is_title", F.lit(True)))
+    found |= {a.id_column: store.links(a).join(found["type"], "show_id", "left") for a in ATTRIBUTES}
+    figures = named(
+        n_rows="count(*)",
+        n_titles="count(is_title)",
+        n_movies=TYPE_COUNTS["movies"],
+        first_year="min(release_year)",
+        last_year="max(release_year)",
+    )
+    per_value = {key: rows.groupBy(*named(key_value=f"string({key})")).agg(*figures) for key, rows in found.items()}
+    return labelled("index_name", per_value).where("key_value IS NOT NULL")

@@ -165,20 +165,22 @@ def freshness(counts: DataFrame) -> DataFrame:
 
 def diversity(store: Store, home_country: str = HOME_COUNTRY) -> DataFrame:
     """The breadth and concentration of genres, and the share of titles made without ``home_country``."""
-    genres = link_counts(store, GENRE).agg(
+    at_home = named(at_home=f"bool_or(country_name = {literal(home_country)})", n="1")
+    origins = store.named_links(COUNTRY, known_only=True).groupBy("show_id").agg(*at_home)
+    return diversity_of(link_counts(store, GENRE), store.names(COUNTRY), origins)
+
+
+def diversity_of(genre_links: DataFrame, countries: DataFrame, origins: DataFrame) -> DataFrame:
+    """``diversity`` from the genres' ``link_counts``, all country names, and ``n`` titles ``at_home`` or not."""
+    genres = genre_links.agg(
         *named(
             distinct_genres=f"count_if(genre_name != {literal(UNKNOWN)})",
             effective_genres=effective_number("n_titles"),
             top_genre_share=percent("max(n_titles)", "sum(n_titles)"),
         )
     )
-    countries = store.names(COUNTRY, known_only=True).agg(*named(distinct_countries="count(*)"))
-    abroad = (
-        store.named_links(COUNTRY, known_only=True)
-        .groupBy("show_id")
-        .agg(*named(at_home=f"bool_or(country_name = {literal(home_country)})"))
-        .agg(*named(international_share=f"coalesce({percent('count_if(NOT at_home)', 'count(*)')}, 0)"))
-    )
+    countries = countries.agg(*named(distinct_countries=f"count_if(country_name != {literal(UNKNOWN)})"))
+    abroad = origins.agg(*named(international_share=f"coalesce({percent(total('n', 'NOT at_home'), 'sum(n)')}, 0)"))
     return side_by_side(genres, countries, abroad).select(
         "distinct_genres", "distinct_countries", "effective_genres", "top_genre_share", "international_share"
     )
@@ -192,8 +194,13 @@ def formats(counts: DataFrame) -> DataFrame:
 
 def kpi_values(store: Store, counts: DataFrame) -> DataFrame:
     """One row with a column for each figure, given the stored ``title_counts``."""
+    return kpi_values_of(counts, diversity(store))
+
+
+def kpi_values_of(counts: DataFrame, variety: DataFrame) -> DataFrame:
+    """``kpi_values`` from the ``title_counts`` and the row of ``diversity``."""
     yearly = yearly_additions(counts, n="n")
-    return side_by_side(composition(counts), growth(yearly), freshness(counts), diversity(store), formats(counts))
+    return side_by_side(composition(counts), growth(yearly), freshness(counts), variety, formats(counts))
 
 
 def scorecard(values: DataFrame) -> DataFrame:

@@ -51,22 +51,28 @@ class Analyzer:
         """Each document with each ``term`` that it has."""
         return self._terms(documents).selectExpr("* EXCEPT (terms)", "explode(array_distinct(terms)) AS term")
 
-    def term_counts(self, documents: DataFrame) -> DataFrame:
-        """How often (``tf``) each document has each ``term``.
+    def term_counts(self, documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+        """How often (``tf``) each document has each ``term``. With ``keep_empty``, one without terms has a null one.
 
         A document's terms are sorted within its row and equal ones counted as a run. Exploding and
         grouping them instead would put every word of the catalog through a hash table, at twice the cost.
         """
         starts = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
         run = "(stop, i) -> struct(terms[stop - 1] AS term, bigint(stop - starts[i]) AS tf)"
+        inline = "inline_outer" if keep_empty else "inline"
         return (
             self._terms(documents)
             .withColumn("terms", F.sort_array("terms"))
             .selectExpr("*", f"{starts} AS starts")
-            .selectExpr("* EXCEPT (terms, starts)", f"inline(transform(slice(starts, 2, size(starts)), {run}))")
+            .selectExpr("* EXCEPT (terms, starts)", f"{inline}(transform(slice(starts, 2, size(starts)), {run}))")
         )
 
 
+def document_frequencies(occurrences: DataFrame, n: str = "1") -> DataFrame:
+    """``term, df`` from one row per document and term. A row stands for ``n`` documents, which may be negative."""
+    return occurrences.where("term IS NOT NULL").groupBy("term").agg(*named(df=f"sum({n})")).where("df > 0")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The fitted term space: ``terms`` has ``term, df, idf``."""
@@ -76,13 +82,13 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, occurrences: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder, ordered: bool = False
+        cls, frequencies: DataFrame, n_documents: int, analyzer: Analyzer, folder: TableFolder, ordered: bool = False
     ) -> "Vocabulary":
-        """Fit to one row per document and ``term``, and save the result with the analyzer that goes with it.
+        """Fit to the ``document_frequencies`` of all terms, and save the result with the analyzer that goes with it.
 
         In an ``ordered`` vocabulary a few terms can be looked up without reading the rest.
         """
-        kept = occurrences.groupBy("term").agg(*named(df="count(*)")).where(f"df >= {analyzer.min_df}")
+        kept = frequencies.where(f"df >= {analyzer.min_df}")
         kept = kept.orderBy("term") if ordered else kept
         settings = f"""
             SELECT {analyzer.pairs} AS pairs, {analyzer.sublinear} AS sublinear, {analyzer.min_df} AS min_df,
