@@ -1,4 +1,7 @@
-"""Jobs that build, check and change the nine-table store. None of them alters its input."""
+"""Jobs that build, check and change the nine-table store. None of them alters its input.
+
+A store that is ``indexed``, as by ``index_store``, stays so when it is merged with a delivery or consolidated.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,9 +11,11 @@ from pyspark.sql import functions as F
 
 from reelshelf.catalog import ACTOR, ATTRIBUTES, COUNTRY, DIRECTOR, GENRE, LIST_COLUMNS, UNKNOWN
 from reelshelf.functions.formulas import literal, named
-from reelshelf.operators import cleaning, corpus, integrity, lookalikes, merging, normalize, validation
+from reelshelf.operators import analytics, cleaning, corpus, integrity, lookalikes, merging, normalize, validation
+from reelshelf.operators.consolidation import Replacements
 from reelshelf.plans import ingest
 from reelshelf.session import run_together
+from reelshelf.sources.layout import write_indexed, write_store
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions, output
@@ -35,11 +40,11 @@ def _admit(cleaned: DataFrame, version: TableFolder, keep: Keep) -> DataFrame:
     return incoming
 
 
-def load_store(cleaned: DataFrame, target: Versions) -> TableFolder:
+def load_store(cleaned: DataFrame, target: Versions, indexed: bool = False) -> TableFolder:
     """Build the nine tables from cleaned rows. They become the current store only once they are verified."""
     spark = cleaned.sparkSession
     with scratch(spark) as keep, target.new() as version, temporary_tables(spark):
-        version.write_all(normalize.normalize(_admit(cleaned, version, keep)).tables())
+        write_store(normalize.normalize(_admit(cleaned, version, keep)), version, indexed)
         report = version.write("verification", integrity.verify(Store.read(spark, version.path)))
         orphans = {f"no_orphans_in_{row.table_name}": row.n_orphans for row in report.collect() if row.n_orphans}
         if orphans:
@@ -64,10 +69,19 @@ def ensure_store(spark: SparkSession, source: str, work_dir: str) -> Store:
     return Store.read(spark, load_store(ingest.read_clean(saved), stores).path)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None, indexed: bool = False) -> DataFrame:
     """Rebuild the store from the raw delivery, and report each written table's rows and orphans."""
     cleaned = cleaning.clean_rows(read_delivery(spark, data_dir))
-    return load_store(cleaned, output(spark, out_dir, "store")).read("verification")
+    return load_store(cleaned, output(spark, out_dir, "store"), indexed).read("verification")
+
+
+def index_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Publish the store laid out for its common filters and joins, and describe what each lookup in it finds."""
+    with output(spark, out_dir, "store").new() as version:
+        indexed = write_indexed(Store.read(spark, data_dir), version, n_buckets)
+    return analytics.lookup_statistics(indexed)
 
 
 def bootstrap_from_csv(
@@ -151,6 +165,19 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.name_variants(Store.read(spark, data_dir))
 
 
+def consolidate_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the store with duplicate titles and variant spellings folded into one row each, and list its titles.
+
+    The tables ``replaced_titles`` and ``replaced_names`` beside it lead from each removed id to the one that stays.
+    """
+    store = Store.read(spark, data_dir)
+    with output(spark, out_dir, "store").new() as version, temporary_tables(spark):
+        replacements = Replacements.find(store, version)
+        written = write_store(replacements.apply(store), version, store.bucketed)
+    listed = corpus.lists_as_text(corpus.with_names(written.titles, written))
+    return listed.join(replacements.n_copies(), "show_id", "left").fillna({"n_copies": 1})
+
+
 @leaves_only_its_result
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, field by field, what the delivery would change in titles that are stored already."""
@@ -190,5 +217,6 @@ def merge_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         incoming = _admit(cleaning.clean_rows(read_delivery(spark, data_dir)), version, keep)
         titles = merging.replace_titles(store.titles, incoming)
         ids = merging.assign_ids(store, incoming)
-        version.write_all({"titles": titles, **merging.merge_names_and_links(store, incoming, ids)})
+        merged = Store.of({"titles": titles, **merging.merge_names_and_links(store, incoming, ids)})
+        write_store(merged, version, store.bucketed)
     return integrity.verify(Store.read(spark, version.path))
