@@ -11,7 +11,7 @@ from reelshelf.sources.workspace import checkpoint, materialize
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps the partition number above the lowest 33 bits.
-_PARTITION = "shiftright(position, 33)"
+PARTITION_NO = "shiftright(position, 33)"
 
 
 def best_row(rows: DataFrame, keys: Sequence[str], precedence: str, highest: bool = False) -> DataFrame:
@@ -60,7 +60,7 @@ def close_gaps(ordered: DataFrame, name: str, within: Sequence[str] = ()) -> Dat
     The rows must have been sorted by the group first. A row's number is its place in its partition
     plus the size of the group's earlier partitions, so only partition sizes pass through a window.
     """
-    placed = ordered.withColumn("_part", F.expr(_PARTITION))
+    placed = ordered.withColumn("_part", F.expr(PARTITION_NO))
     runs = placed.groupBy(*within, "_part").agg(*named(_size="count(*)", _last="max(position)"))
     so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_part"))
     shifts = materialize(runs.select(*within, "_part", (so_far - F.col("_last")).alias("_shift")))

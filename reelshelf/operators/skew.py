@@ -37,6 +37,12 @@ def lookup_join(
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(summary, key))
 
 
+def hot_keys(rows: DataFrame, key: str, n_rows: int, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """The keys with more than ``hot_rows`` of the ``n_rows`` rows, if any: ``MAX_HOT_KEYS`` at most, to broadcast."""
+    hot = rows.groupBy(key).count().where(f"count > {max(hot_rows, n_rows // MAX_HOT_KEYS)}").select(key)
+    return None if hot.isEmpty() else F.broadcast(materialize(hot))
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that joins the stored ``rows`` to a few numbers per ``key``, for use in a loop.
@@ -46,8 +52,7 @@ def repeated_join(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Iterat
     have their numbers broadcast. What a lost executor had cached is rebuilt from the stored rows.
     """
     spark, n_rows = rows.sparkSession, rows.count()
-    hot = rows.groupBy(key).count().where(f"count > {max(hot_rows, n_rows // MAX_HOT_KEYS)}").select(key)
-    hot = None if hot.isEmpty() else F.broadcast(materialize(hot))
+    hot = hot_keys(rows, key, n_rows, hot_rows)
 
     # Adaptive execution does not merge small cached partitions, so their number follows the data.
     wanted = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)

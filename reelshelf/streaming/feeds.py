@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql.types import DoubleType
 
-from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, TITLE_SCHEMA, schema
-from reelshelf.operators import cleaning, search, validation
+from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, schema
+from reelshelf.operators import cleaning, history, search, validation
 from reelshelf.operators.indexes import InvertedIndex
 from reelshelf.session import run_together
 from reelshelf.sources import csv_delivery
+from reelshelf.sources.retention import AppendLog
 from reelshelf.sources.versions import Version, Versions
 from reelshelf.sources.workspace import scratch
 from reelshelf.streaming import sinks
@@ -31,6 +32,7 @@ class CsvIngest:
     target: Versions
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        AppendLog(self.target).declare()
         return sinks.start(csv_delivery.parse_records(records), self.target, self._write, interval)
 
     def _write(self, batch: DataFrame, version: Version) -> None:
@@ -83,6 +85,11 @@ class CleanCatalog:
         return cleaning.accepted(self._first_rows.read())
 
 
+def latest_titles(target: Versions) -> sinks.MergedTable:
+    """The table of each title's latest state, as ``history.STATE_ORDER`` has it."""
+    return sinks.MergedTable(target, history.STATE_SCHEMA, precedence=f"struct({', '.join(history.STATE_ORDER)})")
+
+
 @dataclass(frozen=True)
 class TitleUpserts:
     """Applies new titles and corrections to a copy of the stored titles; the latest sent version wins."""
@@ -91,15 +98,11 @@ class TitleUpserts:
 
     @property
     def _titles(self) -> sinks.MergedTable:
-        # Null sorts first: a row without a time loses to one with, and a stored title to any delivered row.
-        shape = schema(TITLE_SCHEMA, source_row_no=LONG, sent_at=TimestampType())
-        return sinks.MergedTable(self.target, shape, precedence="struct(sent_at, source_row_no)")
+        return latest_titles(self.target)
 
     def start(self, stored: DataFrame, delivery: DataFrame, interval: str | None = None) -> StreamingQuery:
-        self._titles.start_from(stored.selectExpr("*", "bigint(NULL) AS source_row_no", "timestamp(NULL) AS sent_at"))
-        cleaned = cleaning.clean_rows(delivery, keep_repeats=True)
-        rows = cleaned.selectExpr(*TITLE_SCHEMA.names, "row_no AS source_row_no", "sent_at")
-        return sinks.start(rows, self.target, self._write, interval)
+        self._titles.start_from(history.stored_states(stored))
+        return sinks.start(history.delivered_states(delivery), self.target, self._write, interval)
 
     def _write(self, batch: DataFrame, version: Version) -> None:
         run_together(
@@ -145,6 +148,7 @@ class SearchAnswers:
         def answer(batch: DataFrame, version: Version) -> None:
             version.write("answers", titles.join(search.best_hits(index, batch), "show_id").select(*_ANSWER.names))
 
+        AppendLog(self.target).declare()
         return sinks.start(requests.where("page = 'search'"), self.target, answer, interval)
 
     def read(self) -> DataFrame:
