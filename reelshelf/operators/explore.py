@@ -117,11 +117,16 @@ def facet_top_tags(matched: DataFrame, n: int = TOP_N) -> DataFrame:
     counts = (
         matched.selectExpr("request_id", lists)
         .selectExpr("request_id", "facet", "explode(array_distinct(names)) AS name")
-        .where(f"facet = 'genre' OR name != {literal(UNKNOWN)}")
         .groupBy("request_id", "facet", "name")
         .agg(*named(n_titles="count(*)"))
     )
-    best = top_per_group(counts, ["request_id", "facet"], [F.desc("n_titles"), "name"], n)
+    return leading_tags(counts, n)
+
+
+def leading_tags(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``facet_top_tags`` from ``request_id, facet, name, n_titles``."""
+    known = counts.where(f"facet = 'genre' OR name != {literal(UNKNOWN)}")
+    best = top_per_group(known, ["request_id", "facet"], [F.desc("n_titles"), "name"], n)
     return best.select("request_id", "facet", "rank", "name", "n_titles")
 
 

@@ -1,20 +1,46 @@
-"""Jobs behind catalog browsing: filter choices, and the views that saved filter sets describe."""
+"""Jobs behind catalog browsing: filter choices, and the views that saved filter sets describe.
+
+Those that take ``index_dir``, the ``out_dir`` of a ``browse_index`` run, then answer from the index saved there and
+read no stored table. If there is none yet, they build it first.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.operators import explore
+from reelshelf.operators.browsing import BrowseIndex
 from reelshelf.operators.corpus import lists_as_text
 from reelshelf.operators.ranking import close_gaps
 from reelshelf.sources.csv_tables import write_csv
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import read_requests, read_titles
 from reelshelf.sources.versions import output
+from reelshelf.sources.workspace import temporary_tables
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_requests(spark, data_dir, "explore")
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.matches(explore.browsable(Store.read(spark, data_dir)), read_requests(spark, data_dir, "explore"))
+    return explore.matches(explore.browsable(Store.read(spark, data_dir)), _requests(spark, data_dir))
+
+
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None, rebuild: bool = False) -> BrowseIndex:
+    indexes = output(spark, index_dir, "browse-index")
+    if not rebuild and (saved := indexes.current()):
+        return BrowseIndex.load(saved)
+    with indexes.new() as version, temporary_tables(spark):
+        return BrowseIndex.build(Store.read(spark, data_dir), version)
+
+
+def browse_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+    """Save a browse table and filter index, and tell from them what each further choice would give each filter set.
+
+    If ``out_dir`` has the two already, they are used as they are, unless ``rebuild`` replaces them together.
+    """
+    return _index(spark, data_dir, out_dir, rebuild).further_choices(_requests(spark, data_dir))
 
 
 def browse_titles(
@@ -33,12 +59,15 @@ def browse_titles(
     return lists_as_text(passing.select("show_id", *explore.BROWSE_COLUMNS)).orderBy("title", "show_id")
 
 
-def explore_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explore_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """List the titles that pass each saved filter set, and export each list as CSV sorted by title.
 
     A list is a folder ``lists.csv/request_id=...`` whose files follow one another; an empty list has none.
     """
-    lists = explore.browse_lists(_matches(spark, data_dir))
+    index = _index(spark, data_dir, index_dir) if index_dir else None
+    lists = explore.browse_lists(index.matches(_requests(spark, data_dir)) if index else _matches(spark, data_dir))
     with output(spark, out_dir, "lists").new() as version:
         in_order = lists.sortWithinPartitions("request_id", "title", "show_id").drop("position")
         write_csv(in_order, f"{version.path}/lists.csv", partition_by=["request_id"])
@@ -46,18 +75,26 @@ def explore_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return numbered.select("request_id", "show_id", "list_no", *explore.BROWSE_COLUMNS)
 
 
-def explore_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_match_counts(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Tell for each saved filter set how many titles match, out of how many."""
-    return explore.match_counts(Store.read(spark, data_dir), read_requests(spark, data_dir, "explore"))
+    if index_dir:
+        return _index(spark, data_dir, index_dir).match_counts(_requests(spark, data_dir))
+    return explore.match_counts(Store.read(spark, data_dir), _requests(spark, data_dir))
 
 
-def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_counts(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Break each filtered view down by type, by rating, and by year added and type."""
+    if index_dir:
+        index = _index(spark, data_dir, index_dir)
+        return index.value_counts(_requests(spark, data_dir), ["type", "rating", "year_type"]).drop("first_no")
     return explore.facet_counts(_matches(spark, data_dir))
 
 
-def facet_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_top_tags(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Find the most common genres and countries within each filtered view."""
+    if index_dir:
+        counts = _index(spark, data_dir, index_dir).value_counts(_requests(spark, data_dir), ["genre", "country"])
+        return explore.leading_tags(counts.withColumnRenamed("facet_value", "name"))
     return explore.facet_top_tags(_matches(spark, data_dir))
 
 
