@@ -90,7 +90,7 @@ class Codebooks:
         return usable, parts, np.stack(entries, axis=1), np.stack(squares, axis=1)
 
     def _add_up(self, batches: Batches) -> Batches:
-        """For each ``cell`` of ``entries``, the ``total`` of a task's components that belong to it, and their number."""
+        """For each ``cell`` of ``entries``, the ``total`` and the number of a task's components that belong to it."""
         totals, counts = np.zeros_like(self.entries), np.zeros_like(self.entries)
         for block in blocks(batches):
             _, parts, entries, _ = self._assign(block["embedding"])
