@@ -1,11 +1,16 @@
 """Levenshtein similarity of two strings of any length."""
 
 from collections import deque
+from collections.abc import Iterable
 from os.path import commonprefix
 
+import numpy as np
+
 # Where in a string anchors are tried, in this order.
 _ANCHOR_PLACES = (1 / 2, 1 / 4, 3 / 4, 3 / 8, 5 / 8, 0, 1)
-_LEAST_SPLIT_LENGTH = 20
+_LEAST_SPLIT_LENGTH = 12
+# Bands move on by so many columns at a time, or fewer if they would have more cells than that.
+STRIP_COLUMNS, _STRIP_CELLS = 256, 1 << 24
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -26,6 +31,65 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
+class _Band:
+    """The diagonals of a pair's table that ``allowed`` edits can reach (Ukkonen 1985), at one of its columns.
+
+    Distances never fall along a diagonal. So the pair is decided as soon as the ``distance`` on the one that leads to
+    the last cell is too high, or else at that cell.
+    """
+
+    def __init__(self, a: str, b: str, allowed: int):
+        skew = len(a) - len(b)
+        n_above, n_below = (allowed - skew) // 2, (allowed + skew) // 2
+        self.allowed, self.distance, self.last_diagonal = allowed, abs(skew), n_above + skew
+        # One spare bit keeps a carry from running into the next band.
+        n_bytes, cells, above = (n_above + n_below + 9) // 8, (2 << n_above + n_below) - 1, (1 << n_above) - 1
+        self.bits = [bits.to_bytes(n_bytes, "little") for bits in (cells, cells ^ above, above)]
+        codes = np.frombuffer((a + b).encode("utf-32-le"), np.uint32) + 1
+        codes = codes.astype(np.min_scalar_type(codes.max(initial=0)))
+        padded = np.zeros(len(b) + 8 * n_bytes, codes.dtype)
+        padded[n_above : n_above + len(a)] = codes[: len(a)]
+        self.rows = np.ndarray((len(b), 8 * n_bytes), padded.dtype, padded, strides=2 * padded.strides)
+        self.columns = codes[len(a) :, None]
+
+
+def _advance(bands: list[_Band], start: int, n_columns: int) -> None:
+    """Move the bands on together. They lie side by side in one integer, with a bit for each cell (Hyyrö 2003)."""
+    edges = np.cumsum([0, *(len(band.bits[0]) for band in bands)]).tolist()
+    equal = np.zeros((n_columns, edges[-1]), np.uint8)
+    for band, low, high in zip(bands, edges, edges[1:]):
+        strip = band.rows[start : start + n_columns] == band.columns[start : start + n_columns]
+        equal[: len(strip), low:high] = np.packbits(strip, bitorder="little").reshape(len(strip), -1)
+
+    cells, rises, falls = (int.from_bytes(b"".join(bits), "little") for bits in zip(*(band.bits for band in bands)))
+    levels = []
+    for column in equal:
+        matches = int.from_bytes(column.tobytes(), "little") | falls
+        level = (((matches & rises) + rises ^ rises) | matches) & cells
+        grew, below = falls | cells ^ (level | rises), level >> 1 & cells
+        rises, falls = rises & level | cells ^ (below | grew), below & grew
+        levels.append(level.to_bytes(edges[-1], "little"))
+
+    stays_level = np.frombuffer(b"".join(levels), np.uint8).reshape(equal.shape)
+    state = [bits.to_bytes(edges[-1], "little") for bits in (cells, rises, falls)]
+    for band, low, high in zip(bands, edges, edges[1:]):
+        diagonal = stays_level[: len(band.columns) - start, low + band.last_diagonal // 8]
+        band.distance += len(diagonal) - np.count_nonzero(diagonal & 1 << band.last_diagonal % 8)
+        band.bits = [bits[low:high] for bits in state]
+
+
+def are_within(pairs: Iterable[tuple[str, str, int]]) -> list[bool]:
+    """Whether each two strings are at most so many edits apart, which must be no fewer than their lengths differ."""
+    bands = undecided = [_Band(*pair) for pair in pairs]
+    start = 0
+    while undecided := [band for band in undecided if band.distance <= band.allowed and start < len(band.columns)]:
+        n_columns = min(STRIP_COLUMNS, 1 + _STRIP_CELLS // sum(band.rows.shape[1] for band in undecided))
+        n_columns = min(n_columns, max(len(band.columns) for band in undecided) - start)
+        _advance(undecided, start, n_columns)
+        start += n_columns
+    return [band.distance <= band.allowed for band in bands]
+
+
 def _split_at_anchor(a: str, b: str) -> list[tuple[str, str]]:
     """The pairs of pieces before and after a stretch that both strings have; none if no such stretch is found.
 
@@ -42,16 +106,16 @@ def _split_at_anchor(a: str, b: str) -> list[tuple[str, str]]:
     return []
 
 
-def _aligns_within(a: str, b: str, allowed: float) -> bool:
+def _aligns_within(a: str, b: str, allowed: int) -> bool:
     """Whether an alignment through anchors costs no more than is ``allowed``. For near copies it is quickly found.
 
-    A pair of pieces counts as wholly replaced until it is looked at, so the work ends as soon as enough agrees.
+    A pair of pieces counts as wholly replaced unless it is split, so the work ends as soon as enough agrees.
     """
     pending, cost = deque([(a, b)]), max(len(a), len(b))
     while pending and cost > allowed:
         a, b = pending.popleft()
-        pieces = _split_at_anchor(a, b)
-        cost += (0 if pieces else edit_distance(a, b)) - max(len(a), len(b))
+        if pieces := _split_at_anchor(a, b):
+            cost -= max(len(a), len(b))
         for own, other in pieces:
             if own != other:
                 pending.append((own, other))
@@ -59,7 +123,20 @@ def _aligns_within(a: str, b: str, allowed: float) -> bool:
     return cost <= allowed
 
 
+def are_similar(pairs: Iterable[tuple[str, str]], threshold: float) -> list[bool]:
+    """Whether for each pair ``1 - distance / length of the longer`` is ``threshold`` or more."""
+    verdicts, doubtful = [], {}
+    for number, (a, b) in enumerate(pairs):
+        allowed = int((1 - threshold) * max(len(a), len(b)) + 1e-9)
+        lengths_fit = abs(len(a) - len(b)) <= allowed
+        verdicts.append(lengths_fit and _aligns_within(a, b, allowed))
+        if lengths_fit and not verdicts[-1]:
+            doubtful[number] = a, b, allowed
+    for number, verdict in zip(doubtful, are_within(doubtful.values())):
+        verdicts[number] = verdict
+    return verdicts
+
+
 def is_similar(a: str, b: str, threshold: float) -> bool:
-    """Whether ``1 - distance / length of the longer`` is ``threshold`` or more."""
-    allowed = (1 - threshold) * max(len(a), len(b)) + 1e-9
-    return abs(len(a) - len(b)) <= allowed and (_aligns_within(a, b, allowed) or edit_distance(a, b) <= allowed)
+    """``are_similar`` for one pair."""
+    return are_similar([(a, b)], threshold)[0]

@@ -1,16 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each normalised line gets a SimHash of its distinct words (Charikar 2002). Two fingerprints that differ in fewer
-bits than they have blocks must agree in a whole block, so lines are joined on their blocks (Manku, Jain and
-Das Sarma 2007). One changed word can flip more bits than that, so the fingerprint goes on with blocks that are each
-voted on by a few of the words, drawn alike in all lines; a changed word leaves most of those as they are. A short
-line has too few words to draw from. It also gets blocks that each leave a gap, so that one of them skips the change.
-Typos can change many words and few characters, so further blocks are drawn from the line's character n-grams.
+Each normalised line gets a SimHash (Charikar 2002): every bit is the majority vote of the line's hashed features.
+Two fingerprints that differ in fewer bits than they have blocks must agree in a whole block, so lines are joined on
+their blocks (Manku, Jain and Das Sarma 2007). The first blocks are voted on by all distinct words, and an edit flips
+a few bits in each of them. The following ones are each voted on by three character n-grams, drawn alike in all lines.
+There the bits that an edit flips fall into few blocks, and the others stay whole even after many typos. A short line
+also gets blocks that each leave a gap, so that one of them skips a changed word.
 Candidates are verified by edit similarity, and each connected group keeps its first line.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +21,32 @@ from pyspark.sql import functions as F
 from reelshelf.functions.formulas import named
 from reelshelf.llm import arrays
 from reelshelf.llm.arrays import Batches, mix, offsets_of, ranges, row_sums
-from reelshelf.llm.edit_distance import is_similar
+from reelshelf.llm.edit_distance import are_similar
 from reelshelf.llm.frames import DOCUMENT, fetch_rows, join_documents, keyed
 from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
-from reelshelf.llm.words import ALPHANUMERIC, Words, chain
+from reelshelf.llm.words import ALPHANUMERIC, Words
+from reelshelf.llm.workers import freeing_shuffles
 from reelshelf.sources.workspace import materialize, scratch
 
 # Votes are counted for eight bits at once, one in each byte of a 64-bit sum. A byte holds up to 255 of them.
 _LOW_BITS = np.uint64(0x0101010101010101)
 _MAX_VOTES = 255
-# A block draws this many n-grams. Two bits of each make up its mark, one byte.
-_N_DRAWS = 4
-_EVEN_BITS = np.uint64(0x5555555555555555)
+# Long lines have most short n-grams in common, related or not. So from this byte on, n-grams are twice as long.
+_LONG_LINE = 384
+_N_VOTERS = 3
+_ODD = np.uint32(0x9E3779B1)
+_NO_GRAM = np.uint64((1 << 64) - 1)
 
 
 def _normalised(lines: pa.Array) -> Words:
     return Words(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
+def _spelled(words: Words) -> pa.Array:
+    """Each line's words with one space between them, as bytes."""
+    return pc.binary_join(arrays.to_lists(words.spellings(), words.offsets), b" ")
+
+
 def _majority(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For lines of ``counts`` 64-bit hashes, none of them empty, the bits that are set in over half."""
     n_runs = -(-counts // _MAX_VOTES)
@@ -51,15 +59,6 @@ def _majority(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(won).view(np.uint64)
 
 
-def _sampled_majority(features: np.ndarray, starts: np.ndarray, permutations: np.ndarray) -> np.ndarray:
-    """For each line, the 32-bit majority of the words that come first under each of the permutations."""
-    with_votes = np.zeros((len(permutations) // 2 + 2, len(starts)), np.uint32)
-    with_votes[0] = 0xFFFFFFFF
-    for factor in permutations:
-        with_votes[1:] |= with_votes[:-1] & mix(np.minimum.reduceat(features * factor, starts)).astype(np.uint32)
-    return with_votes[-1]
-
-
 def _gapped_blocks(words: Words, lines: np.ndarray, n_blocks: int) -> np.ndarray:
     """For each of these lines, hashes of all its words but every ``n_blocks``-th, counted from each start in turn.
 
@@ -77,24 +76,49 @@ def _gapped_blocks(words: Words, lines: np.ndarray, n_blocks: int) -> np.ndarray
     return blocks
 
 
-def _draw_grams(words: Words, lines: np.ndarray, gram_bytes: int, n_blocks: int) -> np.ndarray:
-    """By block, line and quarter of the line, the least hash of a character n-gram.
+def _stirred(values: np.ndarray) -> np.ndarray:
+    """Scramble 32-bit values in place, one to one."""
+    values *= np.uint32(0x85EBCA6B)
+    values ^= values >> 15
+    return values
 
-    Spaces are left out, and quarters kept apart, so that small common words do not bring unrelated lines together.
+
+def _draw_grams(lines: pa.Array, gram_bytes: int, n_draws: int) -> tuple[np.ndarray, np.ndarray]:
+    """By line and draw, the 32-bit hash of one character n-gram, and its place as a share of the line.
+
+    The range of hashes is cut into one bin per draw, and each bin draws its least n-gram, so a single pass serves all
+    (Li, Owen and Zhang 2012). An empty bin borrows from the others, in an order that is the same for all lines.
     """
-    letters = pc.binary_join(arrays.to_lists(words.spellings(), words.offsets), b"").take(lines)
-    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(letters, bytes(gram_bytes), b""))
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(lines, bytes(gram_bytes), b""))
     n_grams = np.maximum(np.diff(offsets) - 2 * gram_bytes + 1, 1)
-    eights = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,))
-    grams = mix(eights[ranges(offsets[:-1], n_grams)] & np.uint64((1 << 8 * gram_bytes) - 1)).astype(np.uint32)
-    starts = (offsets_of(n_grams)[:-1, None] + n_grams[:, None] * np.arange(_N_DRAWS) // _N_DRAWS).ravel()
-    draws = [np.minimum.reduceat(grams * factor, starts) for factor in mix(np.arange(n_blocks)).astype(np.uint32) | 1]
-    return np.reshape(draws, (n_blocks, len(lines), _N_DRAWS))
 
-
-def _blocks_of(draws: np.ndarray) -> np.ndarray:
-    """By line and block, a hash other than 0 of its draws, which are given by draw, block and line."""
-    return mix(reduce(chain, draws.astype(np.uint64))).astype(np.uint32).T | 1
+    def per_byte(n_first: np.ndarray, first: np.ndarray, later: int) -> np.ndarray:
+        values = arrays.interleave(first, np.full_like(first, later)).astype(np.uint32)
+        return np.repeat(values, arrays.interleave(n_first, np.diff(offsets) - n_first))
+
+    # An n-gram is its first four bytes and its last four.
+    fours = _stirred(np.ndarray(len(data) + 12, "<u4", data.tobytes() + bytes(16), strides=(1,)).copy())
+    short = _stirred(fours[: len(data) + gram_bytes] * _ODD + fours[gram_bytes - 4 :][: len(data) + gram_bytes])
+    hashes = per_byte(np.minimum(n_grams, _LONG_LINE), np.zeros_like(n_grams), _ODD)
+    hashes *= short[gram_bytes:]
+    hashes += short[: len(data)]
+    # What runs over the end of its line goes to the bins of one further line.
+    bins = per_byte(n_grams, n_draws * np.arange(len(lines)), n_draws * len(lines))
+    bins += hashes // np.uint32((1 << 32) // n_draws + 1)
+    placed = np.arange(len(data), dtype=np.uint64)
+    placed.view(np.uint32)[1::2] = hashes
+    drawn = np.full((len(lines) + 1, n_draws), _NO_GRAM)
+    np.minimum.at(drawn.ravel(), bins, placed)
+
+    lacking = np.arange(len(lines))
+    for turn in count():
+        lacking = lacking[(drawn[lacking] == _NO_GRAM).any(axis=1)]
+        if not len(lacking):
+            break
+        own, lenders = drawn[lacking], np.argsort(mix(np.arange(n_draws) + turn * n_draws))
+        drawn[lacking] = np.where(own == _NO_GRAM, own.take(lenders, axis=1), own)
+    places, grams = (drawn[:-1].view(np.uint32)[:, half::2] for half in (0, 1))
+    return grams, (places - offsets[:-1, None]) / n_grams[:, None]
 
 
 @dataclass(frozen=True)
@@ -102,54 +126,42 @@ class SimHash:
     """Lines are linked if their fingerprints are close and their edit similarity is ``threshold`` or more.
 
     A line is normalised to its lower-case words, without ASCII punctuation and with one space between them. Its
-    fingerprint has blocks of 32 bits, wide enough that unrelated lines rarely meet: ``n_whole_blocks`` from all its
-    words, ``n_sampled_blocks`` from ``sample_words`` each, and ``n_gapped_blocks`` if it has at most ``short_words``.
-    Close fingerprints agree in a block, and differ in at most the share ``max_difference`` of the bits from all
-    words. One changed word leaves them close in nearly all lines of six words or more, in over 90% of those of
-    four or five, and in half of those of three.
-
-    ``n_gram_blocks`` more each draw an n-gram of ``gram_bytes`` from every quarter of the line, and a short line has
-    a quarter as many again that draw from all of it. Fingerprints are also close if they agree in one of these, and
-    their marks show as many equal draws as typos spread at the ``threshold`` would leave. That finds nearly all lines
-    with a fifth of their words replaced or mistyped, but misses many that have a typo in most of their words.
+    fingerprint has blocks of 32 bits: ``n_whole_blocks`` from all its words, ``n_gram_blocks`` from n-grams of
+    ``gram_bytes``, and ``n_gapped_blocks`` if it has at most ``short_words``. An n-gram votes differently in each of
+    ``n_zones`` along the line, so that unrelated lines rarely meet in a block for sharing a few common words.
+
+    Close fingerprints agree in a block, and differ in at most the share ``max_difference`` of the bits from words or
+    ``max_gram_difference`` of those from n-grams. That finds nearly all lines of ten words or more with up to a fifth
+    of their words replaced or a typo in every second word, but misses many that have one in most of their words.
     """
 
     threshold: float = 0.8
     n_whole_blocks: int = 4
-    n_sampled_blocks: int = 12
-    sample_words: int = 7
     max_difference: float = 0.25
+    n_gram_blocks: int = 28
+    gram_bytes: int = 6
+    n_zones: int = 4
+    max_gram_difference: float = 0.41
     n_gapped_blocks: int = 4
     short_words: int = 14
-    n_gram_blocks: int = 128
-    gram_bytes: int = 4
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.n_whole_blocks < 2 or self.n_whole_blocks % 2 or self.n_blocks % 2:
-            raise ValueError("SimHash needs a threshold in (0, 1] and even numbers of blocks.")
-        if self.n_gram_blocks < 16 or self.n_gram_blocks % 16 or not 1 <= self.gram_bytes <= 8:
-            raise ValueError("SimHash needs n-grams of 1 to 8 bytes, in a multiple of 16 blocks.")
+        if not 0 < self.threshold <= 1 or not 4 <= self.gram_bytes <= 8:
+            raise ValueError("SimHash needs a threshold in (0, 1] and n-grams of 4 to 8 bytes.")
+        if any(n < 2 or n % 2 for n in (self.n_whole_blocks, self.n_gram_blocks, self.n_gapped_blocks)):
+            raise ValueError("SimHash needs an even number of blocks of each kind.")
 
     @property
     def n_blocks(self) -> int:
-        return self._gram_blocks.stop + self.n_gapped_blocks
+        return self.n_whole_blocks + self.n_gram_blocks + self.n_gapped_blocks
 
-    @property
-    def _gram_blocks(self) -> slice:
-        """Where a fingerprint has them. The marks of half of the ``n_gram_blocks`` follow, then the gapped blocks."""
-        first = self.n_whole_blocks + self.n_sampled_blocks
-        return slice(first, first + self.n_gram_blocks + self.n_gram_blocks // _N_DRAWS)
-
-    @property
-    def _marks(self) -> slice:
-        """Where a sketch has them, in units of 32 bits."""
-        return slice(self._gram_blocks.start, self._gram_blocks.start + self.n_gram_blocks // 8)
-
-    def _split(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sketches, which travel with each candidate, and the blocks of n-grams, which only name buckets."""
-        parts = prints.view(np.uint32)
-        halves = np.delete(parts, self._gram_blocks, axis=1), parts[:, self._gram_blocks]
-        return tuple(np.ascontiguousarray(half).view(np.uint64) for half in halves)
+    def _gram_blocks(self, lines: pa.Array) -> np.ndarray:
+        """Each voter has its own hash function, and its own borders between the zones."""
+        seeds = mix(np.arange(_N_VOTERS * self.n_gram_blocks))
+        grams, places = _draw_grams(lines, self.gram_bytes, len(seeds))
+        zones = (places * self.n_zones + seeds / (1 << 64)).astype(np.int64).view(np.uint64)
+        a, b, c = np.hsplit(mix((zones << 32 | grams) + seeds).astype(np.uint32), _N_VOTERS)
+        return a & b | a & c | b & c
 
     def fingerprints(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of the lines that have words, a hash of each as normalised, and the matrix of fingerprints."""
@@ -163,62 +175,34 @@ class SimHash:
         features = entries.astype(np.uint32)
         counts = np.bincount((entries >> 32).view(np.int64), minlength=len(lines))[filled]
 
-        prints = np.zeros((len(filled), self.n_blocks // 2 + self.n_gram_blocks // 16), np.uint64)
+        prints = np.zeros((len(filled), self.n_blocks // 2), np.uint64)
         for pair in range(self.n_whole_blocks // 2):
             prints[:, pair] = _majority(mix(features + np.uint64(pair << 32)), counts)
-        factors = mix(np.arange(self.n_sampled_blocks * self.sample_words)).astype(np.uint32) | 1
-        for block, permutations in enumerate(factors.reshape(-1, self.sample_words), self.n_whole_blocks):
-            prints.view(np.uint32)[:, block] = _sampled_majority(features, offsets_of(counts)[:-1], permutations)
-        short, first = words.counts[filled] <= self.short_words, 2 * prints.shape[1] - self.n_gapped_blocks
-        prints.view(np.uint32)[short, first:] = _gapped_blocks(words, filled[short], self.n_gapped_blocks)
-
-        draws = _draw_grams(words, filled, self.gram_bytes, self.n_gram_blocks)
-        by_quarter = np.moveaxis(draws, 2, 0)
-        overall = reduce(np.minimum, by_quarter).reshape(_N_DRAWS, self.n_gram_blocks // _N_DRAWS, len(filled))
-        blocks = np.hstack([_blocks_of(by_quarter), _blocks_of(overall) * short[:, None]])
-        marks = sum((drawn[::2] >> 12 & 3).astype(np.uint8) << 2 * n for n, drawn in enumerate(by_quarter))
-        prints.view(np.uint32)[:, self._gram_blocks] = blocks
-        prints.view(np.uint8)[:, 4 * self._gram_blocks.stop : 4 * first] = marks.T
+        blocks, short = prints.view(np.uint32), words.counts[filled] <= self.short_words
+        blocks[:, self.n_whole_blocks : -self.n_gapped_blocks] = self._gram_blocks(_spelled(words).take(filled))
+        blocks[short, -self.n_gapped_blocks :] = _gapped_blocks(words, filled[short], self.n_gapped_blocks)
         return filled, digests[filled], prints
 
-    def _compare(self, sketches: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair of sketches is close in its words, and whether enough of its marks agree."""
-        different = sketches ^ others
-        parts = different.view(np.uint32)
-        n_flipped = sum(np.bitwise_count(bits).astype(np.int16) for bits in different.T[: self.n_whole_blocks // 2])
-        close = n_flipped <= self.max_difference * 32 * self.n_whole_blocks
-        equal = (parts[close] == 0) & (sketches[close].view(np.uint32) != 0)
-        close[close] = np.delete(equal, self._marks, axis=1).any(axis=1)
-
-        marks = parts[:, self._marks].view(np.uint64).T.copy()
-        n_unequal = np.bitwise_count((marks | marks >> 1) & _EVEN_BITS).sum(axis=0, dtype=np.int32)
-        intact = self.threshold**self.gram_bytes
-        # Of the draws that differ, three in four show it in their two bits.
-        return close, n_unequal <= 0.75 * 32 * len(marks) * (1 - intact / (2 - intact))
-
-    def _sketches_agree(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return np.logical_or(*self._compare(sketches, others))
-
     def are_close(self, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each pair of fingerprints agrees in a block and differs in few enough bits."""
-        (sketches, blocks), (other_sketches, other_blocks) = self._split(prints), self._split(others)
-        in_words, in_marks = self._compare(sketches, other_sketches)
-        equal = ((blocks ^ other_blocks).view(np.uint32) == 0) & (blocks.view(np.uint32) != 0)
-        return in_words | in_marks & equal.any(axis=1)
+        different = prints ^ others
+        kinds = np.array([0, self.n_whole_blocks, self.n_whole_blocks + self.n_gram_blocks]) // 2
+        in_words, in_grams, _ = np.add.reduceat(np.bitwise_count(different), kinds, axis=1, dtype=np.int32).T
+        close = in_words <= self.max_difference * 32 * self.n_whole_blocks
+        close |= in_grams <= self.max_gram_difference * 32 * self.n_gram_blocks
+        close[close] = ((different[close].view(np.uint32) == 0) & (prints[close].view(np.uint32) != 0)).any(axis=1)
+        return close
 
     def _buckets(self, block: pa.RecordBatch) -> np.ndarray:
-        sketches, of_grams = (arrays.unpack_matrix(block[name]).view(np.uint32) for name in ("sketch", "buckets"))
-        parts = np.hstack([np.delete(sketches, self._marks, axis=1), of_grams]) * np.uint32(0x9E3779B1)
-        return (parts.astype(np.uint64) << 32 | np.arange(self.n_blocks, dtype=np.uint64)) * (parts != 0)
+        blocks = arrays.unpack_matrix(block["sketch"]).view(np.uint32) * _ODD
+        return (blocks.astype(np.uint64) << 32 | np.arange(self.n_blocks, dtype=np.uint64)) * (blocks != 0)
 
     def _exact_test(self, lines: pa.Array) -> PairTest:
-        words = _normalised(lines)
-        spellings = words.spellings().cast(pa.string())
-        plain = pc.binary_join(arrays.to_lists(spellings, words.offsets), " ").to_pylist()
-        return lambda a, b: np.array([is_similar(plain[i], plain[j], self.threshold) for i, j in zip(a, b)])
+        plain = _spelled(_normalised(lines)).cast(pa.string()).to_numpy(zero_copy_only=False)
+        return lambda a, b: np.array(are_similar(zip(plain[a], plain[b]), self.threshold))
 
     def likeness(self) -> Likeness:
-        return Likeness(self.n_blocks, self._buckets, self._sketches_agree, self._exact_test)
+        return Likeness(self.n_blocks, self._buckets, self.are_close, self._exact_test)
 
     def list_lines(self, batches: Batches) -> Batches:
         """One row with its fingerprint for each line that has words."""
@@ -226,14 +210,13 @@ class SimHash:
             lines = pc.split_pattern(block["text"].fill_null(""), "\n")
             offsets = lines.offsets.to_numpy()
             filled, digests, prints = self.fingerprints(lines.flatten())
-            doc, (sketches, buckets) = arrays.rows_of(offsets)[filled], self._split(prints)
+            doc = arrays.rows_of(offsets)[filled]
             yield pa.record_batch(
                 {
                     **{name: block[name].take(doc) for name in DOCUMENT},
                     "line_no": (filled - offsets[doc]).astype(np.int32),
                     "digest": digests.view(np.int64),
-                    "sketch": arrays.pack_matrix(sketches),
-                    "buckets": arrays.pack_matrix(buckets),
+                    "sketch": arrays.pack_matrix(prints),
                 }
             )
 
@@ -241,10 +224,9 @@ class SimHash:
 def _repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """The numbers of the lines to remove, for each named document that has any."""
     texts = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
-    columns = "doc_id long, variant int, line_no int, digest long, sketch binary, buckets binary"
-    lines = texts.mapInArrow(simhash.list_lines, columns)
-    with scratch(docs.sparkSession) as keep:
-        items = keep(lines.selectExpr("struct(doc_id, variant, line_no) AS place", "digest", "sketch", "buckets"))
+    lines = texts.mapInArrow(simhash.list_lines, "doc_id long, variant int, line_no int, digest long, sketch binary")
+    with scratch(docs.sparkSession) as keep, freeing_shuffles(docs.sparkSession):
+        items = keep(lines.selectExpr("struct(doc_id, variant, line_no) AS place", "digest", "sketch"))
 
         def with_texts(wanted: DataFrame) -> DataFrame:
             wanted = wanted.select("*", "place.*")

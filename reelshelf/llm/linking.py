@@ -180,7 +180,7 @@ def with_group_leader(
         return packed.records(_MEMBER, key=keys[keys != 0], node=nodes[keys != 0])
 
     n_records = forms.count() * likeness.n_buckets
-    shared = packed.shared_records(forms.select("node", *prints), memberships, _MEMBER, n_records)
+    shared = keep(packed.shared_records(forms.select("node", *prints), memberships, _MEMBER, n_records))
     in_buckets = keep(shared.join(forms.select("node", "sketch"), "node"))
     families = connected_groups(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
 

@@ -102,9 +102,15 @@ def count_keys(
     return exchange(rows, produce, route, add_up, _COUNT, n_shards, "key long, count long")
 
 
-def _by_key(pile: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The records in order of key, whether each is the first of its key, and whether its key has several."""
-    pile = pile.take(np.argsort(pile["key"], kind="stable"))
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """A stable order by all but the keys' lowest bits, which make room for the positions in a much quicker sort."""
+    lowest = (1 << len(keys).bit_length()) - 1
+    return np.sort(keys & ~lowest | np.arange(len(keys))) & lowest
+
+
+def _in_runs(pile: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records in that order, whether each is the first of a run of one key, and whether its run has several."""
+    pile = pile.take(order)
     first = run_starts(pile["key"])
     return pile, first, ~(first & np.roll(first, -1))
 
@@ -119,12 +125,12 @@ def shared_records(rows: DataFrame, produce: Produce, dtype: np.dtype, n_records
 
     def route(pile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A key that the pile repeats is known to be shared. One record tells its shard; the rest go anywhere.
-        pile, first, shared = _by_key(pile)
+        pile, first, shared = _in_runs(pile, _rough_order(pile["key"]))
         shards = np.where(first, scale(pile["key"], n_shards), np.arange(len(pile)) % n_shards)
         return records(marked, **{name: pile[name] for name in dtype.names}, shared=shared), shards
 
     def choose(shard: np.ndarray) -> dict:
-        shard, _, shared = _by_key(shard)
+        shard, _, shared = _in_runs(shard, np.argsort(shard["key"], kind="stable"))
         return {name: shard[name][shared | shard["shared"]] for name in dtype.names}
 
     schema = from_arrow_schema(pa.schema([(name, pa.from_numpy_dtype(dtype[name])) for name in dtype.names]))

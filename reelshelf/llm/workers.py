@@ -2,6 +2,8 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -12,6 +14,7 @@ from reelshelf.sources import files
 from reelshelf.sources.workspace import shared_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "reelshelf-tasks.zip"
 _SHIPPING = Lock()
 
@@ -38,3 +41,17 @@ def prepare(spark: SparkSession) -> None:
     _ship_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, 4 << 20)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends, and not whenever the driver collects its garbage.
+
+    That suits a chain of steps that each end in a stored table: only one step's shuffles are on disk at a time.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
