@@ -8,9 +8,10 @@
 4. Those candidates are verified against an excerpt of the source, by exact Jaccard similarity.
 5. A verbatim repeat can escape step 3 if different earlier texts hold its parts. So wherever all min-hashes occur
    elsewhere and no source has the very same words, the words themselves are looked up. No verbatim repeat is missed.
-6. A near repeat can escape it too, if an older and less similar text holds its min-hashes. So wherever enough
-   min-hashes occur elsewhere, the shingles are looked up. A stretch that could still lose a word is verified against
-   all earlier holders of its probes: a few of them first, then ever more, until it is cut or none is left.
+6. A near repeat can escape it too, if an older and less similar text holds its min-hashes. Its true source then
+   departs from that text just where it does itself. So narrow compact windows are taken over what a stretch's best
+   candidate lacks, its *branches*. Each shared one that could still be cut is held against all its earlier holders
+   on the shingles around it. The best of them goes through the interval join and is verified as in step 4.
 """
 
 from collections.abc import Iterator
@@ -25,38 +26,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
-from reelshelf.llm import arrays, frames, packed, probes
+from reelshelf.llm import alignment, arrays, frames, packed
+from reelshelf.llm.alignment import first_places
 from reelshelf.llm.arrays import Batches, mix
 from reelshelf.llm.compact_windows import compact_windows, overlap_of
 from reelshelf.llm.frames import DOCUMENT, fetch_rows
 from reelshelf.llm.words import Words, chain
+from reelshelf.llm.workers import freeing_shuffles
+from reelshelf.operators.combine import stack
 from reelshelf.sources.workspace import Keep, materialize, scratch
 
 _SOURCE = ["source_id", "source_variant"]
 _EXCERPT = [*_SOURCE, "source_start", "source_end"]
 _PAIRING = "start long, end long, source_id long, source_variant int, source_start long, source_end long"
+_STRETCH = f"doc_id long, variant int, {_PAIRING}, is_paired boolean, n_agreeing int"
+_IS_OWN = "source_id = doc_id AND source_variant = variant AS is_own"
+_PASSAGES = f"passages array<struct<{_PAIRING}, similarity double>>"
 
 # A window's starts lie from ``farthest`` to ``nearest`` tokens before its centre, ``at``.
 _PLACE = [("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("at", "i4")]
 _WINDOW = np.dtype([*_PLACE, ("farthest", "i2"), ("nearest", "i2")])
 _WORDING = np.dtype([*_PLACE, ("found", "?")])
-_SHINGLE = np.dtype(_PLACE)
+_BRANCH = np.dtype(_PLACE)
 
 # Excerpts begin and end on multiples of this, so that the many copies of one passage ask for the same few.
 _EXCERPT_GRID = 32
 _BYTES_PER_WORD = 6
-# Each search tries this many times as many holders of a probe as the one before.
-_GROWTH = 32
-_TILE_ROWS = 256
+# A branch's holders are tried so many to a tile: one tile first, and then each time that many times as many.
+_TILE_ROWS, _GROWTH = 256, 32
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """A passage has ``min_words`` or more, and ``threshold`` or more of Jaccard similarity with its source.
 
-    Words are runs of non-white-space with A to Z lowered, and similarity is that of the sets of shingles. A
-    candidate needs ``min_agreeing`` of ``n_hashes``: the defaults find 98% of the shortest passages at the threshold,
-    whichever other texts hold parts of them.
+    Words are runs of non-white-space with A to Z lowered, and similarity is that of the sets of shingles. A passage
+    begins and ends with shingles of its source. A candidate needs ``min_agreeing`` of ``n_hashes``: the defaults find
+    98% of the shortest passages at the threshold.
     """
 
     min_words: int = 50
@@ -74,6 +80,11 @@ class PassageRule:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def branch_width(self) -> int:
+        """The fewest new shingles that one edit makes."""
+        return max(self.shingle_words - 1, 1)
+
 
 def _list_windows(rule: PassageRule, block: pa.RecordBatch) -> np.ndarray:
     """One window can stand for a stretch and for a repeat that overlaps it. Where it may, it is listed twice."""
@@ -130,7 +141,7 @@ def _sweep(windows: pa.RecordBatch, keys: list[str], n_hashes: int, margin: int)
             "source_start": np.maximum(starts + least, 0),
             "source_end": ends + most,
             "is_paired": np.full(len(owners), keys != DOCUMENT),
-            "is_widened": np.full(len(owners), margin > 0),
+            "n_agreeing": np.full(len(owners), n_hashes, np.int32),
         }
     )
 
@@ -138,18 +149,18 @@ def _sweep(windows: pa.RecordBatch, keys: list[str], n_hashes: int, margin: int)
 def _join_intervals(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """The starts where enough hashes agree on a source (``is_paired``), and those where all hashes occur elsewhere.
 
-    The *regions* around the starts where just enough of them occur elsewhere are unpaired too, but ``is_widened``.
+    The *regions* of starts where just enough of them occur elsewhere are unpaired too, with a lower ``n_agreeing``.
     """
 
     def sweep(batches: Batches) -> Batches:
         for shared in arrays.whole_groups(batches, DOCUMENT):
             paired = shared.filter(pc.invert(shared["is_first"]))
             yield _sweep(paired, DOCUMENT + _SOURCE, rule.min_agreeing, rule.width)
-            yield _sweep(shared, DOCUMENT, rule.n_hashes, 0)
-            yield _sweep(shared, DOCUMENT, rule.min_agreeing, rule.width)
+            for n_agreeing in {rule.n_hashes, rule.min_agreeing}:
+                yield _sweep(shared, DOCUMENT, n_agreeing, 0)
 
     ordered = windows.repartition(*DOCUMENT).distinct().drop("key").sortWithinPartitions(*DOCUMENT, *_SOURCE)
-    return ordered.mapInArrow(sweep, f"doc_id long, variant int, {_PAIRING}, is_paired boolean, is_widened boolean")
+    return ordered.mapInArrow(sweep, _STRETCH)
 
 
 def _cut_excerpts(texts: pa.Array, asked: pa.Array) -> dict:
@@ -191,37 +202,11 @@ class _Tokens:
         self.wordings = [row[: max(len(row) - rule.width + 1, 0)] for row in np.split(mix(wordings), offsets[1:-1])]
 
 
-def _first_places(own: np.ndarray, other: np.ndarray, lead: float) -> np.ndarray:
-    """Where ``other`` first has each ``own`` value; -1 if nowhere, or not less than ``lead`` after its own place."""
-    values, firsts = np.unique(other, return_index=True)
-    found, at = arrays.find(values, own)
-    places = np.full(len(own), -1)
-    places[found] = firsts[at]
-    return np.where(places < np.arange(len(own)) + lead, places, -1)
-
-
-def _similar_stretches(own: np.ndarray, other: np.ndarray, places: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
-    """``start, end, other start, other end, similarity`` in shingles. What fails is split at its widest gap."""
-    pending = [np.flatnonzero(places >= 0)]
-    while pending:
-        matched = pending.pop()
-        if not len(matched) or matched[-1] + 1 - matched[0] < rule.width:
-            continue
-        start, end, low, high = matched[0], matched[-1] + 1, places[matched].min(), places[matched].max() + 1
-        here, there = set(own[start:end].tolist()), set(other[low:high].tolist())
-        n_shared = len(here & there)
-        if (similarity := n_shared / (len(here) + len(there) - n_shared)) >= rule.threshold:
-            yield start, end, low, high, similarity
-        elif len(matched) > 1:
-            gaps = np.maximum(np.diff(matched), np.abs(np.diff(places[matched])))
-            widest = np.flatnonzero(gaps == gaps.max())
-            pending += np.split(matched, [widest[len(widest) // 2] + 1])
-
-
 def _passages(pairing: dict, own: np.ndarray, other: np.ndarray, places: np.ndarray, rule: PassageRule) -> Iterator:
     """The similar stretches of a pairing, in words from the starts of its two texts."""
     start, origin = pairing["start"], pairing["source_start"]
-    for first, last, low, high, similarity in _similar_stretches(own, other, places, rule):
+    stretches = alignment.similar_stretches(own, other, places, rule.width, rule.threshold)
+    for first, last, low, high, similarity in stretches:
         bounds = {"start": start + first, "end": start + last + rule.shingle_words - 1}
         there = {"source_start": origin + low, "source_end": origin + high + rule.shingle_words - 1}
         yield {**pairing, **bounds, **there, "similarity": similarity}
@@ -233,47 +218,64 @@ def _struct_lists(rows: list[tuple], *names: str) -> pa.Array:
     return arrays.to_lists(arrays.to_structs(**fields), arrays.offsets_of(np.array([len(row[0]) for row in rows])))
 
 
+def _list_branches(shingles: list[np.ndarray], lacking: list[np.ndarray], rule: PassageRule) -> pa.Array:
+    """For each text, ``key, at`` of the narrow compact windows within the runs of its ``lacking`` positions."""
+    hashes, at = np.concatenate([own[places] for own, places in zip(shingles, lacking)]), np.concatenate(lacking)
+    offsets = arrays.offsets_of(np.array([len(places) for places in lacking]))
+    runs = np.flatnonzero(arrays.run_starts(arrays.rows_of(offsets), at - np.arange(len(at))))
+    centres = np.sort(compact_windows(hashes, np.append(runs, len(at)), rule.branch_width)[2])
+    branches = arrays.to_structs(key=mix(hashes[centres]).view(np.int64), at=at[centres])
+    return arrays.to_lists(branches, np.searchsorted(centres, offsets))
+
+
 def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array, suspects: pa.Array) -> dict:
     """Each text's verified ``passages``, and the ``unsettled`` wordings at suspect starts that no excerpt has.
 
-    ``shingles`` are those of its regions. A region that is cut as a verbatim copy is left to its source.
+    ``known`` has a bit for each shingle that an excerpt has. The ``branches`` of a region lie in what neither its
+    best candidate has nor the source of a passage.
     """
     flat = candidates.flatten()
     docs, excerpts = _Tokens(texts, rule), _Tokens(flat.field("excerpt"), rule)
     pairings = iter(enumerate(flat.field("pairing").to_pylist()))
-    passages, unsettled, shingles = [[] for _ in texts], [], []
+    passages, unsettled, known, lacking = [[] for _ in texts], [], [], []
     for doc, (n_candidates, stretches) in enumerate(zip(candidates.value_lengths().to_pylist(), suspects.to_pylist())):
         wordings = docs.wordings[doc]
         is_open, is_found = np.zeros((2, len(wordings)), bool)
-        regions = []
+        is_known, has_source, is_lacking = np.zeros((3, len(docs.shingles[doc])), bool)
         for stretch in stretches:
-            if stretch["is_widened"]:
-                regions.append((stretch["start"], min(stretch["end"], len(wordings))))
-            else:
+            if stretch["n_agreeing"] == rule.n_hashes:
                 is_open[stretch["start"] : stretch["end"]] = True
-        copied = set()
+        matches = [np.arange(0)]
         for number, pairing in islice(pairings, n_candidates):
             start, end, origin = pairing["start"], pairing["end"], pairing["source_start"]
             lead = start - origin if pairing.pop("is_own") else np.inf
-            verbatim = _first_places(wordings[start:end], excerpts.wordings[number], lead)
             own, other = docs.shingles[doc][start : end + rule.width - 1], excerpts.shingles[number]
-            for passage in _passages(pairing, own, other, _first_places(own, other, lead), rule):
+            places = first_places(own, other, lead)
+            matches += (start + aligned for aligned in alignment.by_diagonal(places, rule.width * (1 - rule.threshold)))
+            matched = start + np.flatnonzero(places >= 0)
+            is_known[matched] = True
+            if not (found := list(_passages(pairing, own, other, places, rule))):
+                continue
+            passages[doc] += found
+            for passage in found:
                 is_found[passage["start"] : passage["end"] - rule.min_words + 1] = True
-                passages[doc].append(passage)
-            settled = (verbatim >= 0) & is_found[start:end]
-            is_open[start:end] &= ~settled
-            if settled.all() and (np.diff(verbatim) == 1).all():
-                copied.add((start, start + len(settled)))
+                has_source[matched[slice(*matched.searchsorted([passage["start"], passage["end"]]))]] = True
+            verbatim = first_places(wordings[start:end], excerpts.wordings[number], lead)
+            is_open[start:end] &= (verbatim < 0) | ~is_found[start:end]
+        for stretch in stretches:
+            if stretch["n_agreeing"] == rule.min_agreeing:
+                region = stretch["start"], stretch["end"] + rule.width - 1
+                is_lacking[slice(*region)] = True
+                is_lacking[max((matched[slice(*matched.searchsorted(region))] for matched in matches), key=len)] = False
         unsettled.append((wordings[is_open].view(np.int64), np.flatnonzero(is_open), is_found[is_open]))
-        in_region = np.zeros(len(docs.shingles[doc]), bool)
-        for start, end in set(regions) - copied:
-            in_region[start : end + rule.width - 1] = True
-        shingles.append((docs.shingles[doc][in_region].view(np.int64), np.flatnonzero(in_region)))
+        known.append(np.packbits(is_known).tobytes())
+        lacking.append(np.flatnonzero(is_lacking & ~has_source))
 
     return {
         "passages": passages,
         "unsettled": _struct_lists(unsettled, "key", "at", "found"),
-        "shingles": _struct_lists(shingles, "key", "at"),
+        "known": known,
+        "branches": _list_branches(docs.shingles, lacking, rule),
     }
 
 
@@ -301,63 +303,93 @@ def _verbatim_repeats(verified: DataFrame, rule: PassageRule, keep: Keep) -> Dat
     return passages.select(*DOCUMENT, "start", "end", *_SOURCE, *there)
 
 
-def _holders(verified: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """The shared shingles that lie densely enough for a passage or a source. ``size`` of them have each key."""
-
-    def dense(batches: Batches) -> Batches:
-        for shared in arrays.whole_groups(batches, DOCUMENT):
-            firsts = np.flatnonzero(arrays.run_starts(*(shared[name].to_numpy() for name in DOCUMENT)))
-            spans = partial(probes.dense_spans, least=int(rule.threshold * rule.width), share=rule.threshold)
-            per_text = np.split(shared["at"].to_numpy(), firsts[1:])
-            yield shared.filter(np.concatenate([probes.within(at, *spans(at)) for at in per_text]))
-
-    shared = _shared_entries(verified, "shingles", _SHINGLE)
-    ordered = shared.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "at")
-    held = keep(ordered.mapInArrow(dense, shared.schema)).withColumn("place", F.struct(*DOCUMENT, "at"))
-    leaders = keep(held.groupBy("key").agg(*named(leader="min(place)", size="count(*)")).where("size > 1"))
-    led = frames.lookup(held, leaders, "key").where("size IS NOT NULL")
-    return keep(led.select("key", *DOCUMENT, "at", "size", *named(is_first="leader = place")))
-
-
-def _list_probes(rule: PassageRule, known: pa.Array, cuts: pa.Array) -> dict:
-    """The ``probes`` among each text's ``known`` shingles, for the words that its ``cuts`` leave."""
-    listed = []
-    for shingles, spans in zip(known, cuts):
-        at, keys, sizes = (shingles.values.field(name).to_numpy() for name in ("at", "key", "size"))
-        words = np.arange(at[-1] + rule.shingle_words)
-        is_cut = probes.within(words, *(spans.values.field(name).to_numpy() for name in ("start", "end")))
-        chosen, starts, ends = probes.choose_probes(at, sizes, is_cut, rule.shingle_words, rule.width, rule.threshold)
-        listed.append((keys[chosen], at[chosen], sizes[chosen], starts, ends - rule.width + 1))
-    return {"probes": _struct_lists(listed, "key", "at", "size", "start", "end")}
-
-
-def _pair_probes(asking: DataFrame, holders: DataFrame, n_tried: int, rule: PassageRule) -> DataFrame:
-    """Pair each stretch with the earlier ones among about ``n_tried`` holders of each of its probes, tile by tile."""
-    n_rows, n_columns = f"ceil(size / {_TILE_ROWS})", f"ceil(least(size, {n_tried}) / {_TILE_ROWS})"
-    lot, tile, n_tasks = "xxhash64(doc_id, variant, at)", ["key", "row", "col"], frames.shuffle_partitions(asking)
-    asked = asking.selectExpr(*DOCUMENT, "inline(probes)")
-    asked = asked.selectExpr("*", f"pmod({lot}, {n_rows}) AS row", f"explode(sequence(0L, {n_columns} - 1)) AS col")
-    # Holders are drawn by document, so that the probes of one stretch lead to the same few.
-    drawn = holders.where(f"pmod(xxhash64(doc_id, variant), {1 << 40}) / {1 << 40} * size < {n_tried}")
-    held = drawn.select(
-        "key",
-        *named(source_id="doc_id", source_variant="variant", source_at="at", col=f"pmod({lot}, {n_columns})"),
-        *named(row=f"explode(sequence(0L, {n_rows} - 1))"),
-    )
-    pairs = asked.repartition(n_tasks, *tile).join(held.repartition(n_tasks, *tile), tile)
-    earlier = pairs.where("array(source_id, source_variant, source_at) < array(doc_id, variant, at)")
-    band = named(band=f"floor((source_at - at) / {min(_EXCERPT_GRID, rule.width)})")
-    bands = earlier.groupBy(*DOCUMENT, "start", "end", *_SOURCE, *band)
-    slack = f"{_EXCERPT_GRID} + ceil((end - start + {rule.width}) * {1 - rule.threshold}D / {rule.threshold or 1}D)"
-    reach = named(
-        source_start=f"greatest(start + shift - ({slack}), 0)",
-        source_end=f"end + shift + {slack}",
-        part="pmod(xxhash64(source_id, source_variant, band), n_parts)",
-    )
-    return bands.agg(*named(shift="min(source_at - at)", n_parts=f"max({n_columns})")).select("*", *reach)
-
-
-def _verify_probed(rule: PassageRule, texts: pa.Array, candidates: pa.Array, cuts: pa.Array) -> dict:
+def _choose_askers(rule: PassageRule, branches: pa.Array, known: pa.Array, cuts: pa.Array) -> dict:
+    """Whether each shared branch ``asks`` for a source: if it is not cut, and enough around it may occur elsewhere."""
+    asks, nearby = [], np.arange(1 - rule.branch_width, rule.branch_width)
+    for own, bits, spans in zip(branches, known.to_pylist(), cuts.to_pylist()):
+        at, may_match = own.values.field("at").to_numpy(), np.unpackbits(np.frombuffer(bits, np.uint8))
+        stays = np.ones(len(may_match), bool)
+        for span in spans or ():
+            stays[span["start"] : span["end"] - rule.shingle_words + 1] = False
+        may_match.put(at[:, None] + nearby, 1, mode="clip")
+        dense = alignment.dense_spans(np.flatnonzero(may_match), rule.width, rule.threshold)
+        asks.append(stays[at] & alignment.within(at, *dense))
+    return {"asks": arrays.to_lists(np.concatenate(asks), arrays.offsets_of(branches.value_lengths().to_numpy()))}
+
+
+def _cut_surroundings(rule: PassageRule, texts: pa.Array, branches: pa.Array) -> dict:
+    """The ``surroundings`` of each branch as 32-bit shingles. Those beyond the ends of a text equal no others."""
+    shingles, offsets = Words(texts, fold_case=True).shingles(rule.shingle_words)
+    doc, at = pc.list_parent_indices(branches).to_numpy()[:, None], branches.flatten().field("at").to_numpy()[:, None]
+    places = at + np.arange(1 - rule.width, rule.width)
+    inside = (places >= 0) & (places < np.diff(offsets)[doc])
+    beyond = mix(arrays.row_sums(shingles, offsets, np.uint64)[doc] + places.view(np.uint64))
+    rows = np.where(inside, shingles.take(offsets[doc] + places, mode="clip"), beyond).astype(np.uint32)
+    counts = branches.value_lengths().to_numpy()
+    return {"surroundings": arrays.to_lists(arrays.pack_matrix(rows), arrays.offsets_of(counts))}
+
+
+def _wanted_branches(verified: DataFrame, cuts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """``key, at, asks`` of each document's ``branches`` that ask for a source, or have the key of one that does."""
+    shared = _shared_entries(verified, "branches", _BRANCH).groupBy(DOCUMENT)
+    shared = shared.agg(*named(branches="collect_list(struct(key, at))"))
+    given = shared.join(verified.select(*DOCUMENT, "known"), DOCUMENT).join(cuts, DOCUMENT, "left")
+    chosen = frames.annotate(given, ["branches", "known", "cuts"], partial(_choose_askers, rule), "asks array<boolean>")
+    branches = chosen.selectExpr(*DOCUMENT, "inline(arrays_zip(branches, asks))")
+    branches = keep(branches.select(*DOCUMENT, "branches.*", "asks"))
+    asked = keep(branches.groupBy("key").agg(*named(size="count(*)", asks="any(asks)")).where("asks").drop("asks"))
+    wanted = frames.lookup(branches, asked, "key").where("size IS NOT NULL")
+    return keep(wanted.groupBy(DOCUMENT).agg(*named(branches="collect_list(struct(key, at, asks))")))
+
+
+def _match_in_tiles(rule: PassageRule, batches: Batches) -> Batches:
+    """Pair each branch that ``asks`` with its best source among the earlier ones of its tile that do not."""
+    for block in arrays.whole_groups(batches, ["key", "tile"]):
+        asks, at = block["asks"].to_numpy(zero_copy_only=False), block["at"].to_numpy()
+        doc = np.cumsum(arrays.run_starts(*(block[name].to_numpy() for name in DOCUMENT)))
+        rows = arrays.flat_bytes(block["surroundings"])[0].view(np.uint32).reshape(len(at), -1)
+        tiles = np.flatnonzero(arrays.run_starts(block["key"].to_numpy(), block["tile"].to_numpy()))
+        pairs = []
+        for first, end in pairwise([*tiles.tolist(), len(at)]):
+            holders, tile = first + np.flatnonzero(~asks[first:end]), None
+            for asker in first + np.flatnonzero(asks[first:end]):
+                if len(earlier := holders[holders < asker]):
+                    tile = tile or alignment.Surroundings(rows[first:end], rule.threshold)
+                    leads = np.where(doc[earlier] == doc[asker], at[asker] - at[earlier], rows.shape[1])
+                    if (source := tile.best_source(asker - first, earlier - first, leads)) is not None:
+                        pairs.append((asker, first + source))
+        askers, sources = (block.select([*DOCUMENT, "at"]).take(side) for side in np.array(pairs, int).reshape(-1, 2).T)
+        yield pa.record_batch([*askers.columns, *sources.columns], [*DOCUMENT, "at", *_SOURCE, "source_at"])
+
+
+def _pair_branches(branches: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """One source for each stored branch that asks and has any. Holders with the same surroundings count once."""
+    holders = branches.groupBy("key", "surroundings").agg(*named(place="min(struct(doc_id, variant, at))"))
+    holders = keep(holders.select("key", "surroundings", "place.*", *named(asks="false")))
+    members, lot = holders.unionByName(branches.where("asks")), "xxhash64(doc_id, variant, at)"
+    grid = named(n_rows=f"ceil(count_if(asks) / {_TILE_ROWS})", n_columns=f"ceil(count_if(NOT asks) / {_TILE_ROWS})")
+    grids = keep(members.groupBy("key").agg(*grid, *named(size="count(*)")))
+    widest, pairs, tried = grids.agg(F.max("n_columns")).first()[0], [], range(1)
+    while tried.start < widest:
+        columns = f"slice(sequence(0L, n_columns - 1), {tried.start + 1}, {len(tried)})"
+        cells = named(
+            rows=f"if(asks, array(pmod({lot}, n_rows)), sequence(0L, n_rows - 1))",
+            column=f"explode(if(asks, {columns}, array(pmod({lot}, n_columns))))",
+        )
+        placed = frames.lookup(members, grids, "key").select(*members.columns, *cells)
+        placed = placed.where(f"column >= {tried.start} AND column < {tried.stop}").withColumn("row", F.explode("rows"))
+        tiles = placed.select(*members.columns, *named(tile="shiftleft(row, 32) + column"))
+        tiles = tiles.repartition(frames.shuffle_partitions(tiles), "key", "tile")
+        ordered = tiles.sortWithinPartitions("key", "tile", *DOCUMENT, "at", F.desc("asks"))
+        matched = "doc_id long, variant int, at int, source_id long, source_variant int, source_at int"
+        pairs.append(keep(ordered.mapInArrow(partial(_match_in_tiles, rule), matched)))
+        members = members.join(pairs[-1].withColumn("asks", F.lit(True)), [*DOCUMENT, "at", "asks"], "left_anti")
+        tried = range(tried.stop, tried.stop * _GROWTH)
+    source = named(source="min(struct(source_id, source_variant, source_at - at AS shift))")
+    return stack(pairs).groupBy(*DOCUMENT, "at").agg(*source).select(*DOCUMENT, "at", "source.*")
+
+
+def _verify_branched(rule: PassageRule, texts: pa.Array, candidates: pa.Array, cuts: pa.Array) -> dict:
     """Each text's verified ``passages`` that add a word to its ``cuts``."""
     flat = candidates.flatten()
     docs, excerpts = _Tokens(texts, rule), _Tokens(flat.field("excerpt"), rule)
@@ -365,16 +397,14 @@ def _verify_probed(rule: PassageRule, texts: pa.Array, candidates: pa.Array, cut
     passages = [[] for _ in texts]
     for doc, (n_candidates, spans) in enumerate(zip(candidates.value_lengths().to_pylist(), cuts.to_pylist())):
         is_cut = np.zeros(len(docs.shingles[doc]) + rule.shingle_words - 1, bool)
-        for span in spans:
+        for span in spans or ():
             is_cut[span["start"] : span["end"]] = True
         for pairing, other in islice(pairings, n_candidates):
             start, end, lead = pairing["start"], pairing["end"], pairing["start"] - pairing["source_start"]
             if is_cut[start : end + rule.min_words - 1].all():
                 continue
-            own = docs.shingles[doc][start : end + rule.width - 1]
-            places = probes.nearest_places(own, other, lead + pairing.pop("shift"))
-            if pairing.pop("is_own"):
-                places[places >= np.arange(len(own)) + lead] = -1
+            own, shift = docs.shingles[doc][start : end + rule.width - 1], lead + pairing.pop("shift")
+            places = alignment.nearest_places(own, other, shift, lead if pairing.pop("is_own") else np.inf)
             for passage in _passages(pairing, own, other, places, rule):
                 if not is_cut[passage["start"] : passage["end"]].all():
                     is_cut[passage["start"] : passage["end"]] = True
@@ -382,37 +412,32 @@ def _verify_probed(rule: PassageRule, texts: pa.Array, candidates: pa.Array, cut
     return {"passages": passages}
 
 
-def _with_near_repeats(
-    found: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule, keep: Keep
+def _with_branched_repeats(
+    found: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule, keep: Keep
 ) -> DataFrame:
-    """Add to the stored passages that were ``found`` those whose source is any other of the ``holders``."""
-    asking = holders.where("NOT is_first").groupBy(DOCUMENT)
-    asking, n_tried = asking.agg(*named(known="sort_array(collect_list(struct(at, key, size)))")), _GROWTH
-    pairing = f"{', '.join(_EXCERPT)}, start, end, shift, source_id = doc_id AND source_variant = variant AS is_own"
-    work = named(candidates=f"sort_array(collect_list(struct(struct({pairing}) AS pairing, excerpt)))")
-    while True:
-        cuts = found.groupBy(DOCUMENT).agg(*named(cuts="collect_set(struct(start, end))"))
-        asking = frames.annotate(
-            asking.join(cuts, DOCUMENT, "left").withColumn("cuts", F.expr("coalesce(cuts, array())")),
-            ["known", "cuts"],
-            partial(_list_probes, rule),
-            "probes array<struct<key long, at int, size long, start long, end long>>",
-        )
-        asking = keep(asking.where("size(probes) > 0").withColumn("n_holders", F.expr("array_max(probes.size)")))
-        if not (most_holders := asking.agg(F.max("n_holders")).first()[0]):
-            return found
-        candidates = _with_excerpts(keep(_pair_probes(asking, holders, n_tried, rule)), texts, rule, keep)
-        involved = fetch_rows(texts, asking.select(*DOCUMENT, "cuts"), weight="1 + size(cuts)")
-        verified = frames.annotate(
-            involved.dropDuplicates(DOCUMENT).join(candidates.groupBy(*DOCUMENT, "part").agg(*work), DOCUMENT),
-            ["text", "candidates", "cuts"],
-            partial(_verify_probed, rule),
-            f"passages array<struct<{_PAIRING}, similarity double>>",
-        )
-        found = found.unionByName(keep(verified.selectExpr(*DOCUMENT, "inline(passages)").distinct()))
-        if most_holders <= n_tried:
-            return found
-        asking, n_tried = asking.where(f"n_holders > {n_tried}").select(*DOCUMENT, "known"), n_tried * _GROWTH
+    """Add to the stored passages that were ``found`` those whose source shares a branch with them."""
+    cuts = keep(found.groupBy(DOCUMENT).agg(*named(cuts="collect_set(struct(start, end))")))
+    wanted = _wanted_branches(verified, cuts, rule, keep)
+    if wanted.isEmpty():
+        return found
+    holding = fetch_rows(texts, wanted, weight="size(branches)")
+    cut = frames.annotate(holding, ["text", "branches"], partial(_cut_surroundings, rule), "surroundings array<binary>")
+    branches = cut.selectExpr(*DOCUMENT, "inline(arrays_zip(branches, surroundings))")
+    windows = _pair_branches(keep(branches.select(*DOCUMENT, "branches.*", "surroundings")), rule, keep)
+
+    def sweep(batches: Batches) -> Batches:
+        for paired in arrays.whole_groups(batches, DOCUMENT):
+            yield _sweep(paired, [*DOCUMENT, *_SOURCE, "shift"], 1, rule.width)
+
+    windows = windows.select("*", *named(farthest=str(rule.width - 1), nearest="0")).repartition(*DOCUMENT)
+    stretches = keep(windows.sortWithinPartitions(*DOCUMENT, *_SOURCE, "shift").mapInArrow(sweep, _STRETCH))
+    candidates = _with_excerpts(stretches.withColumn("shift", F.expr("source_end - end")), texts, rule, keep)
+    pairing = f"struct({', '.join(_EXCERPT)}, start, end, shift, {_IS_OWN}) AS pairing"
+    work = candidates.groupBy(DOCUMENT).agg(*named(candidates=f"sort_array(collect_list(struct({pairing}, excerpt)))"))
+    involved = fetch_rows(texts, stretches.select(DOCUMENT), how="left_semi").dropDuplicates(DOCUMENT)
+    given = involved.join(work, DOCUMENT).join(cuts, DOCUMENT, "left")
+    further = frames.annotate(given, ["text", "candidates", "cuts"], partial(_verify_branched, rule), _PASSAGES)
+    return found.unionByName(further.selectExpr(*DOCUMENT, "inline(passages)"))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -425,15 +450,15 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     """
     texts = frames.keyed(docs)
     n_windows = 2 * rule.n_hashes / rule.width * frames.sum_of(texts, "octet_length(text)") / _BYTES_PER_WORD
-    with scratch(docs.sparkSession) as keep:
+    with scratch(docs.sparkSession) as keep, freeing_shuffles(docs.sparkSession):
         in_order = texts.sortWithinPartitions(DOCUMENT)
         shared = packed.shared_records(in_order, partial(_list_windows, rule), _WINDOW, n_windows)
         stretches = keep(_join_intervals(_with_source(shared, keep), rule))
 
-        pairing = f"start, end, {', '.join(_EXCERPT)}, source_id = doc_id AND source_variant = variant AS is_own"
+        pairing = f"struct({', '.join(_EXCERPT)}, start, end, {_IS_OWN}) AS pairing"
         work = named(
-            candidates=f"collect_list(if(is_paired, struct(struct({pairing}) AS pairing, excerpt), NULL))",
-            suspects="collect_list(if(is_paired, NULL, struct(start, end, is_widened)))",
+            candidates=f"sort_array(collect_list(if(is_paired, struct({pairing}, excerpt), NULL)))",
+            suspects="sort_array(collect_list(if(is_paired, NULL, struct(start, end, n_agreeing))))",
         )
         candidates = _with_excerpts(stretches.where("is_paired"), texts, rule, keep)
         per_document = candidates.unionByName(stretches.where("NOT is_paired"), True).groupBy(DOCUMENT).agg(*work)
@@ -442,13 +467,13 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
             involved.dropDuplicates(DOCUMENT).join(per_document, DOCUMENT),
             ["text", "candidates", "suspects"],
             partial(_verify, rule),
-            f"passages array<struct<{_PAIRING}, similarity double>>, "
-            "unsettled array<struct<key long, at int, found boolean>>, shingles array<struct<key long, at int>>",
+            f"{_PASSAGES}, unsettled array<struct<key long, at int, found boolean>>, "
+            "known binary, branches array<struct<key long, at int>>",
         )
-        verified = keep(verified.select(*DOCUMENT, "passages", "unsettled", "shingles"))
+        verified = keep(verified.select(*DOCUMENT, "passages", "unsettled", "known", "branches"))
         near = verified.selectExpr(*DOCUMENT, "inline(passages)")
         found = near.unionByName(keep(_verbatim_repeats(verified, rule, keep)))
-        return materialize(_with_near_repeats(found, _holders(verified, rule, keep), texts, rule, keep))
+        return materialize(_with_branched_repeats(found, verified, texts, rule, keep))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> dict:

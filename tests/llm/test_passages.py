@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from reelshelf.llm import jobs
+from reelshelf.llm import passages as passage_search
 from reelshelf.llm.arrays import mix
 from reelshelf.llm.compact_windows import compact_windows, overlap_of
 from reelshelf.llm.passages import PassageRule, find_passages, remove_passages
@@ -123,6 +124,52 @@ def test_the_one_source_among_many_holders_is_found(spark, monkeypatch):
     assert set(found) == {(len(parts) + 8 + n, len(parts) + n, 5, 75) for n in range(8)}
 
 
+def similar_words(own: list, other: list, rule: PassageRule) -> set[int]:
+    """The words of ``own`` in any of its subsequences that is similar to any of ``other``. No shingle may repeat."""
+    k = rule.shingle_words
+    places = {tuple(other[at : at + k]): at for at in range(len(other) - k + 1)}
+    matches = [(at, places[shingle]) for at in range(len(own)) if (shingle := tuple(own[at : at + k])) in places]
+    here, there = np.array(matches, int).reshape(-1, 2).T
+    assert (np.diff(there) > 0).all()
+    n_shared, n_here, n_there = (values - values[:, None] + 1 for values in (np.arange(len(here)), here, there))
+    similar = (n_here >= rule.width) & (n_shared >= rule.threshold * (n_here + n_there - n_shared) - 1e-9)
+    return {at for first, lasts in zip(here, similar) if lasts.any() for at in range(first, here[lasts].max() + k)}
+
+
+def filled_in_forms(n: int) -> list[list[str]]:
+    """One text of 120 words, with one of three in every sixth place."""
+    rng = random.Random(7)
+    choices = [prose(rng, 3 if at % 6 == 5 else 1).split() for at in range(120)]
+    return [list(map(rng.choice, choices)) for _ in range(n)]
+
+
+def descendants(n: int) -> list[list[str]]:
+    """Texts that are each an earlier one with words replaced, left out and put in."""
+    rng = random.Random(8)
+    texts = [prose(rng, 200).split() for _ in range(8)]
+    while len(texts) < n:
+        texts.append(words := list(rng.choice(texts)))
+        for at in rng.sample(range(len(words) - 12), rng.randint(3, 12)):
+            words[at : at + 1] = prose(rng, rng.randrange(3)).split()
+    return texts
+
+
+@pytest.mark.parametrize("made_up", [descendants, filled_in_forms])
+def test_recall_against_all_subsequences_with_few_pairs_verified(spark, monkeypatch, made_up):
+    words, rule, n_verified, with_excerpts = made_up(200), PassageRule(), [], passage_search._with_excerpts
+
+    def counted(candidates, *others):
+        n_verified.append(candidates.count())
+        return with_excerpts(candidates, *others)
+
+    monkeypatch.setattr(passage_search, "_with_excerpts", counted)
+    texts = {n: " ".join(own) for n, own in enumerate(words)}
+    cut = assert_sound_and_complete(texts, find_passages(documents(spark, list(texts.items()))).collect(), rule)
+    due = [set().union(*(similar_words(own, other, rule) for other in words[:n])) for n, own in enumerate(words)]
+    assert all(cut[n] <= due[n] for n in texts) and sum(map(len, cut.values())) >= 0.9 * sum(map(len, due)) > 1_000
+    assert sum(n_verified) < 10 * len(texts)
+
+
 def test_odd_ids_and_columns(spark):
     rng = random.Random(4)
     a, b, c = (prose(rng, 60) for _ in range(3))
