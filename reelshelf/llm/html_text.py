@@ -3,17 +3,17 @@
 import re
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelshelf.llm.css import Cascade
 from reelshelf.llm.frames import annotate
 from reelshelf.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, TABLE_PARTS, Element, parse
 
-# A longer line overflows its column, so that one long cell does not pad every row of its table.
-MAX_COLUMN_WIDTH = 80
 _CELL_GAP = 2
 _MAX_COLUMN_SPAN, _MAX_ROW_SPAN = 1000, 65534
 
@@ -28,30 +28,22 @@ _LISTS = frozenset({"dir", "menu", "ol", "ul"})
 _ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"optgroup", "option"}
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_ZERO = re.compile(r"-.*|[0.]+%?")
 
+# A part of the rendering. It yields each part that must be done before it goes on, so that depth costs no recursion.
+_Task = Iterator["_Task"]
 
-def _declarations(css: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in css.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}
 
+@dataclass(frozen=True)
+class Layout:
+    """Limits on padding, which keep a text in proportion to its page. None of them drops or hides a word."""
 
-def _style_sheet(styles: list[Element]) -> dict[str, dict[str, str]]:
-    """The declarations for each selector, without those that depend on the medium or on other conditions."""
-    sheet: dict[str, dict[str, str]] = {}
-    for style in styles:
-        if (style.attributes.get("media") or "all").lower() not in ("all", "screen"):
-            continue
-        pieces = re.split("([{}])", _CSS_COMMENT.sub("", "".join(map(str, style.children))))
-        depth, selectors = 0, ""
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1:
-                for selector in selectors.split(","):
-                    sheet.setdefault(selector.strip(), {}).update(_declarations(text))
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return sheet
+    # A longer line overflows its column, so that one long cell does not pad every row of its table.
+    column_width: int = 80
+    # Cells that would begin further right just follow one another.
+    table_width: int = 240
+    # Within so many items, quotations and cells, further ones are neither indented nor aligned.
+    n_levels: int = 16
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -127,6 +119,7 @@ class _Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     markers: _Markers | None = None
+    level: int = 0
 
 
 class _Cell(NamedTuple):
@@ -135,12 +128,12 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-def _align(rows: list[list[_Cell]]) -> str:
+def _align(rows: list[list[_Cell]], layout: Layout) -> str:
     """The rows of a table, padded so that the cells of a column begin below each other."""
     cells = [cell for row in rows for cell in row]
     widths = [0] * max((cell.column + cell.n_columns for cell in cells), default=0)
     for column, n_columns, lines in sorted(cells, key=lambda cell: cell.n_columns):
-        needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _CELL_GAP
+        needed = min(max(map(_width, lines)), layout.column_width) + _CELL_GAP
         widths[column + n_columns - 1] += max(needed - sum(widths[column : column + n_columns]), 0)
     lefts, table = [0, *accumulate(widths)], []
     for row in filter(None, rows):
@@ -149,7 +142,7 @@ def _align(rows: list[list[_Cell]]) -> str:
         for cell in row:
             for n, line in enumerate(cell.lines):
                 if line:
-                    padding = max(lefts[cell.column] - ends[n], _CELL_GAP if pieces[n] else 0)
+                    padding = max(min(lefts[cell.column], layout.table_width) - ends[n], _CELL_GAP if pieces[n] else 0)
                     pieces[n].append(" " * padding + line)
                     ends[n] += padding + _width(line)
         table += map("".join, pieces)
@@ -157,37 +150,25 @@ def _align(rows: list[list[_Cell]]) -> str:
 
 
 class _Renderer:
-    def __init__(self, sheet: dict[str, dict[str, str]]):
-        self._sheet = sheet
-
-    def _style(self, element: Element) -> dict[str, str]:
-        """Rules for the tag, then for its classes, then for its id, and last the element's own style."""
-        tag, attributes = element.tag, element.attributes
-        style = self._sheet.get(tag, {})
-        if "class" in attributes or "id" in attributes:
-            names = [*(f".{name}" for name in (attributes.get("class") or "").split()), f"#{attributes.get('id')}"]
-            for name in names:
-                style = style | self._sheet.get(name, {}) | self._sheet.get(tag + name, {})
-        return style | _declarations(attributes["style"]) if attributes.get("style") else style
+    def __init__(self, cascade: Cascade, layout: Layout):
+        self._cascade, self._layout = cascade, layout
 
     def _enter(self, element: Element, context: _Context) -> tuple[str, _Context]:
         """The element's ``display``, if it has a stated one, and the context of its content."""
-        tag, style = element.tag, self._style(element)
-        closed = "hidden" in element.attributes or tag == "dialog" and "open" not in element.attributes
-        if closed or tag in _UNSEEN or style.get("opacity") in ("0", "0.0"):
+        tag, style = element.tag, self._cascade.style(element)
+        if tag in _UNSEEN or "opacity" in style and _ZERO.fullmatch(style["opacity"]):
             return "none", context
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
         if tag in _PREFORMATTED or "white-space" in style:
             context = context._replace(preformatted=style.get("white-space", "pre").startswith(("pre", "break")))
-        return style.get("display", ""), context
+        closed = "hidden" in element.attributes or tag == "dialog" and "open" not in element.attributes
+        return style.get("display", "none" if closed else ""), context
 
-    def _content(self, element: Element, context: _Context) -> str:
-        flow = _Flow()
-        self.render(element.children, context, flow)
-        return flow.text()
+    def _render_apart(self, element: Element, context: _Context, flow: _Flow) -> _Task:
+        return self.render(element.children, context._replace(level=context.level + 1), flow)
 
-    def render(self, nodes: list[Element | str], outer: _Context, flow: _Flow) -> None:
+    def render(self, nodes: list[Element | str], outer: _Context, flow: _Flow) -> _Task:
         for node in nodes:
             if isinstance(node, str):
                 if outer.visible:
@@ -198,19 +179,16 @@ class _Renderer:
                 continue
             if tag == "br":
                 flow.break_line()
+            elif tag not in ("blockquote", "dd", "li", "table") or context.level >= self._layout.n_levels:
+                yield from self._render_box(node, display, context, flow)
             elif tag == "table":
-                flow.separate(2)
-                flow.write_block(_align(self._grid(node, context, flow)), 1)
-                flow.separate(2)
-            elif tag == "li":
-                marker = context.markers.of(node) if context.markers else "* "
-                flow.write_block(self._content(node, context), 1, marker)
-            elif tag in ("blockquote", "dd"):
-                flow.write_block(self._content(node, context), 1 + (tag in _SPACED), "  ")
+                yield from self._render_table(node, context, flow)
             else:
-                self._render_box(node, display, context, flow)
+                marker = "  " if tag != "li" else context.markers.of(node) if context.markers else "* "
+                yield self._render_apart(node, context, content := _Flow())
+                flow.write_block(content.text(), 1 + (tag in _SPACED), marker)
 
-    def _render_box(self, element: Element, display: str, context: _Context, flow: _Flow) -> None:
+    def _render_box(self, element: Element, display: str, context: _Context, flow: _Flow) -> _Task:
         tag, children = element.tag, element.children
         is_block = not display.startswith(("inline", "contents")) if display else tag in _ON_OWN_LINE
         n_breaks = is_block * (2 if tag in _SPACED or tag in _LISTS and not context.markers else 1)
@@ -218,57 +196,70 @@ class _Renderer:
             context = context._replace(markers=_Markers(element))
         elif tag in _PREFORMATTED and children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
+        elif tag == "details" and "open" not in element.attributes:
+            children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
         flow.separate(n_breaks)
-        self.render(children, context, flow)
+        yield self.render(children, context, flow)
         flow.separate(n_breaks)
 
-    def _parts(self, parent: Element, outer: _Context, tags: set, flow: _Flow) -> Iterator[tuple[Element, _Context]]:
-        """The shown rows or cells in ``parent``. Its caption and anything misplaced go before the table."""
+    def _list_parts(self, parent: Element, outer: _Context, tags: set, flow: _Flow, parts: list) -> _Task:
+        """Add the shown rows or cells to ``parts``, with their contexts. Anything else goes before the table."""
         for node in parent.children:
             if isinstance(node, str) or node.tag not in tags:
-                self.render([node], outer, flow)
+                yield self.render([node], outer, flow)
                 continue
             display, context = self._enter(node, outer)
-            if display != "none":
-                yield from self._parts(node, context, tags, flow) if node.tag in ROW_GROUPS else [(node, context)]
-
-    def _grid(self, table: Element, context: _Context, flow: _Flow) -> list[list[_Cell]]:
-        """The cells that have text, each in the first column that no cell from above reaches into."""
-        rows, taken_until = [], {}
-        for row_no, (row, row_context) in enumerate(self._parts(table, context, ROW_GROUPS | {"tr"}, flow)):
-            rows.append([])
+            if display != "none" and node.tag in ROW_GROUPS:
+                yield self._list_parts(node, context, tags, flow, parts)
+            elif display != "none":
+                parts.append((node, context))
+
+    def _render_table(self, table: Element, context: _Context, flow: _Flow) -> _Task:
+        """Each cell stands in the first column that no cell from above reaches into."""
+        flow.separate(2)
+        yield self._list_parts(table, context, ROW_GROUPS | {"tr"}, flow, rows := [])
+        grid, taken_until, last_column = [], {}, self._layout.table_width
+        for row_no, (row, row_context) in enumerate(rows):
+            yield self._list_parts(row, row_context, CELLS, flow, cells := [])
+            grid.append([])
             column = 0
-            for cell, cell_context in self._parts(row, row_context, CELLS, flow):
-                while taken_until.get(column, 0) > row_no:
+            for cell, cell_context in cells:
+                while column < last_column and taken_until.get(column, 0) > row_no:
                     column += 1
-                n_columns = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
+                n_columns = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN, last_column + 1 - column)
                 if (n_rows := min(_number(cell, "rowspan", 1) or _MAX_ROW_SPAN, _MAX_ROW_SPAN)) > 1:
                     taken_until |= dict.fromkeys(range(column, column + n_columns), row_no + n_rows)
-                if text := self._content(cell, cell_context):
-                    rows[-1].append(_Cell(column, n_columns, text.split("\n")))
-                column += n_columns
-        return rows
+                yield self._render_apart(cell, cell_context, content := _Flow())
+                if text := content.text():
+                    grid[-1].append(_Cell(column, n_columns, text.split("\n")))
+                column = min(column + n_columns, last_column)
+        flow.write_block(_align(grid, self._layout), 1)
+        flow.separate(2)
 
 
-def render(html: str) -> str:
+def render(html: str, layout: Layout = Layout()) -> str:
     """The visible text of one page."""
-    body, styles = parse(html)
-    flow = _Flow()
-    _Renderer(_style_sheet(styles)).render([body], _Context(), flow)
+    root, sheets = parse(html)
+    tasks = [_Renderer(Cascade(root, sheets), layout).render([root], _Context(), flow := _Flow())]
+    while tasks:
+        if (first := next(tasks[-1], None)) is None:
+            tasks.pop()
+        else:
+            tasks.append(first)
     return flow.text()
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """Add the visible ``text`` of each whole ``html``, navigation and footers included.
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Add the visible ``text`` of each whole ``html``, navigation and footers included, however deeply it is nested.
 
-    Unseen are comments, scripts and the like, and what ``hidden``, ``display``, ``visibility`` or ``opacity`` hide,
-    in an element's own style or in a rule of the page for a tag, class or id. Images and input fields give no text.
-    Null gives null, a page that shows nothing gives the empty text, and no markup is an error. Rows are rendered one
-    by one. A column ``text`` is replaced, and all others pass through.
+    Unseen are comments, scripts and the like, closed dialogs and details, and what ``hidden``, ``display``,
+    ``visibility`` or ``opacity`` hide, by an element's own style or by the page's rules (``css.py``). Images and input
+    fields give no text. Null gives null, a page that shows nothing gives the empty text, and no markup is an error.
+    Rows are rendered one by one. A column ``text`` is replaced, and all others pass through.
     """
 
     def extract(column: pa.Array) -> dict:
         htmls = column.cast(pa.binary()).to_pylist()
-        return {"text": [None if html is None else render(html.decode(errors="replace")) for html in htmls]}
+        return {"text": [None if html is None else render(html.decode(errors="replace"), layout) for html in htmls]}
 
     return annotate(pages, ["html"], extract, "text string")

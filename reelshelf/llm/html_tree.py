@@ -1,13 +1,11 @@
 """A tree of a page's elements, with the tags that HTML lets authors leave out put back in."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-# As in browsers, elements that would nest deeper become siblings.
-MAX_DEPTH = 200
-
 # Groups of elements from the HTML standard's parsing and rendering rules.
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 BLOCKS = HEADINGS | frozenset(
@@ -49,35 +47,45 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.body = Element("body")
+        self.root = Element("html", children=[self.body])
         self.styles: list[Element] = []
         self._open = [self.body]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
 
     def _depth_of(self, tags: Collection[str], barriers: Collection[str] = ()) -> int:
         """That of the innermost open element among ``tags``; 0 if there is none, or a barrier comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if (tag := self._open[depth].tag) in tags:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
     def _end(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if depth := self._depth_of(tags, barriers):
-            del self._open[depth:]
+            self._close_from(depth)
         return depth > 0
 
     def _begin(self, element: Element) -> None:
-        del self._open[MAX_DEPTH:]
         self._open[-1].children.append(element)
         if element.tag not in _VOID:
-            self._open.append(element)
+            self._push(element)
 
     def _begin_table_part(self, part: Element) -> None:
-        """End the open cell, row or group that cannot hold it, and begin a row for a cell that has none."""
+        """End the open cell, row or group that cannot hold it, and begin the group and the row that it lacks."""
         holders = _TABLE_FRAME if part.tag in CELLS else ROW_GROUPS | {"table"} if part.tag == "tr" else {"table"}
         if depth := self._depth_of(holders, {"template"}):
-            del self._open[depth + 1 :]
-            if part.tag in CELLS and self._open[-1].tag != "tr":
+            self._close_from(depth + 1)
+            if "tbody" in holders and self._open[-1].tag == "table":
+                self._begin(Element("tbody"))
+            if "tr" in holders and self._open[-1].tag != "tr":
                 self._begin(Element("tr"))
             self._begin(part)
 
@@ -85,9 +93,10 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, dict(reversed(attrs)))
         if tag in TABLE_PARTS:
             self._begin_table_part(element)
-        elif tag == "body":
-            self.body.attributes = element.attributes | self.body.attributes
-        elif tag not in ("html", "head", "colgroup"):
+        elif tag in ("html", "body"):
+            implied = self.body if tag == "body" else self.root
+            implied.attributes = element.attributes | implied.attributes
+        elif tag not in ("head", "colgroup"):
             if tag in _ENDS_OPEN:
                 self._end(*_ENDS_OPEN[tag])
             if tag in BLOCKS:
@@ -106,7 +115,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == self._open[-1].tag != "body":
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
         elif tag in TABLE_PARTS or tag == "table":
             self._end((tag,), ("table", "template"))
         elif tag in ("br", "p"):
@@ -116,7 +125,10 @@ class _TreeBuilder(HTMLParser):
             self._end(HEADINGS if tag in HEADINGS else (tag,), _SCOPE)
         elif depth := self._depth_of((tag,), _SCOPE):
             # Blocks that began within a misnested inline element go on after its end.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
+            blocks = [element for element in self._open[depth:] if element.tag in BLOCKS]
+            self._close_from(depth)
+            for block in blocks:
+                self._push(block)
 
     def handle_data(self, data: str) -> None:
         self._open[-1].children.append(data)
@@ -132,8 +144,8 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
-    """The body of any text taken as HTML, and its ``style`` elements."""
+    """The root of any text taken as HTML, and its ``style`` elements."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     builder.close()
-    return builder.body, builder.styles
+    return builder.root, builder.styles

@@ -49,9 +49,22 @@ HIDDEN = {
     "<b class='w x'>h</b><i id=y>h</i><b class=z>a</b> <b class=x style='display:inline'>b</b>": "a b",
     "<span hidden>h<div>h</span></div>a<svg><title>h</title><path/><text>b</text></svg><script/>c": "abc",
 }
+CASCADES = {
+    "<style>.tab{display:none}.tab.active{display:block}</style><p class='tab active'>a<p class=tab>h": "a",
+    "<style>.off{display:none}.on{display:block}</style><p class='on off'>a": "a",
+    "<style>.nav .sub, b>i {display:none}</style><p class=nav><u><s class=sub>h</s></u><b><i>h</i><u><i>a": "a",
+    "<style>p{display:none!important}#x{display:block}</style>a<p id=x style='display:block'>h": "a",
+    "<details><summary>a</summary>h<summary>h</summary></details><details open><summary>b</summary>c": "a\nb\nc",
+    "<style>p:hover, p::after, p:not(:hover), > p, p > {display:none} [hidden]{display:inline}</style><p hidden>a": "a",
+    "<html class=old><style>@media screen {.old b{opacity:0.00}} @media (max-width:9px) {i{display:none}}</style>"
+    "<b>h</b><i>a</i>": "a",
+    "<style>tbody > tr:first-child, .sm\\:off, [title='a, b'] {display:none}</style>"
+    "<table><tr><td>h<tr><td>a<td class=sm:off>h<td title='a, b'>h": "a",
+    "<div>" * 3_000 + "<div hidden><p>h</div><table><tr><td>a<td>b<tr><td>c<td>d": "a  b\nc  d",
+}
 
 
-@pytest.mark.parametrize(("html", "text"), (LAYOUTS | LISTS | TABLES | HIDDEN).items())
+@pytest.mark.parametrize(("html", "text"), (LAYOUTS | LISTS | TABLES | HIDDEN | CASCADES).items(), ids=lambda x: x[:40])
 def test_rendering(html, text):
     assert render(html) == text
 
@@ -69,6 +82,82 @@ def test_any_depth_of_nesting(opening):
     assert render(f"{opening}x " * 1_500).count("x") == 1_500
 
 
+@pytest.mark.parametrize("piece", ["<tr><td rowspan=0>x", "<ul><li>x", "<td>x<table>", "<td colspan=999>x<br>x"])
+def test_padding_grows_in_proportion_to_the_page(piece):
+    shorter, longer = (render("<table>" + piece * n) for n in (1_000, 2_000))
+    assert longer.count("x") == 2_000 * piece.count("x") and len(longer) < 2.1 * len(shorter)
+
+
+class Node:
+    """An element of a random page, which works out whether it shows by trying every rule in every way."""
+
+    def __init__(self, rng: random.Random, number: int, parent: "Node | None"):
+        self.tag, self.word, self.parent, self.children = rng.choice(TAGS), f"w{number}", parent, []
+        self.classes, self.id, self.hidden = rng.sample("abc", rng.randrange(3)), rng.choice("xyz"), rng.random() < 0.1
+        self.own = random_declaration(rng) if rng.random() < 0.2 else ("color", "red", False)
+        self.siblings = parent.children if parent else []
+        self.earlier, self.ancestors = self.siblings[::-1], [parent, *parent.ancestors] if parent else []
+        self.siblings.append(self)
+
+    def html(self) -> str:
+        attributes = f"class='{' '.join(self.classes)}' id={self.id} style='{as_css(self.own)}'"
+        attributes += " hidden" * self.hidden
+        return f"<{self.tag} {attributes}> {self.word} {''.join(map(Node.html, self.children))}</{self.tag}>"
+
+    def fits(self, selector: list) -> bool:
+        *before, (combinator, simples) = selector
+        holds = {self.tag, f"#{self.id}", *(f".{name}" for name in self.classes), "[hidden]" * self.hidden}
+        holds |= {":first-child" * (not self.earlier), ":last-child" * (self is self.siblings[-1])}
+        holds |= {"[id]", ":not(.a)" * ("a" not in self.classes)}
+        others = {" ": self.ancestors, ">": self.ancestors[:1], "~": self.earlier, "+": self.earlier[:1]}[combinator]
+        return holds >= set(simples) and (not before or any(other.fits(before) for other in others))
+
+    def value(self, name: str, rules: list) -> str | None:
+        offers = [(self.own[2], [9], 0, self.own[1])] * (self.own[0] == name)
+        for place, (selector, (declared, value, important)) in enumerate(rules):
+            if declared == name and self.fits(selector):
+                firsts = [simple[0] for _, simples in selector for simple in simples]
+                weight = [sum(first in kind for first in firsts) for kind in ("#", ".[:", "ds")]
+                offers.append((important, weight, place, value))
+        return max(offers)[-1] if offers else None
+
+    def shown(self, rules: list, visibility: str = "visible") -> list[str]:
+        if (self.value("display", rules) or "none" * self.hidden) == "none":
+            return []
+        visibility = self.value("visibility", rules) or visibility
+        below = [word for child in self.children for word in child.shown(rules, visibility)]
+        return [self.word] * (visibility == "visible") + below
+
+
+TAGS = ["div", "span", "section"]
+SIMPLES = [".a", ".b", ".c", "#x", "[id]", "[hidden]", ":first-child", ":last-child", ":not(.a)"]
+
+
+def random_declaration(rng: random.Random) -> tuple[str, str, bool]:
+    choices = [("display", "none"), ("display", "block"), ("visibility", "hidden"), ("visibility", "visible")]
+    return *rng.choice(choices), rng.random() < 0.2
+
+
+def as_css(declaration: tuple[str, str, bool]) -> str:
+    return f"{declaration[0]}: {declaration[1]}{' !important' * declaration[2]}"
+
+
+def test_random_pages_show_what_trying_every_rule_on_every_element_does():
+    rng = random.Random(2)
+
+    def compound() -> tuple[str, list[str]]:
+        return rng.choice("  >+~"), [rng.choice([*TAGS, "[id]"]), *rng.sample(SIMPLES, rng.choice([0, 1, 1, 2]))]
+
+    for _ in range(500):
+        nodes = [Node(rng, 0, None)]
+        while len(nodes) < 25:
+            nodes.append(Node(rng, len(nodes), rng.choice(nodes)))
+        rules = [([compound() for _ in range(rng.randint(1, 3))], random_declaration(rng)) for _ in range(12)]
+        selectors = ("".join(how + "".join(simples) for how, simples in selector)[1:] for selector, _ in rules)
+        sheet = "".join(f"{selector} {{{as_css(declared)}}}" for selector, (_, declared) in zip(selectors, rules))
+        assert render(f"<style>{sheet}</style><main>{nodes[0].html()}").split() == nodes[0].shown(rules)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "<![x[<a b='"), (4, "<p>" + "é " * 300_000), (None, "<p>a")]
     pages = corpora.with_clashes(frame(spark, "page_id long, html string", rows), "text")
