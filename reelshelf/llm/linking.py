@@ -7,7 +7,8 @@
 Steps 2 and 3 both connect the members of a set that may be of any size. A large set is dealt into cells, and
 a few *anchors* are copied to every cell. Near copies meet an anchor there, so they all get one label in linear
 time. The *strays* that are left with another label are then compared with all other members, tile by tile.
-No pair is passed over unless it is connected already, so the outcome does not depend on how sets are cut.
+Where they are many, an exact filter first sets aside the members that can have no further link.
+No other pair is passed over unless it is connected already, so the outcome does not depend on how sets are cut.
 """
 
 from collections.abc import Callable
@@ -48,6 +49,8 @@ class Likeness:
     sketches_agree: PairTest
     # From a column of texts to the exact test of the pairs at two arrays of positions.
     exact_test: Callable[[pa.Array], PairTest]
+    # From members (``key, label, root, text``) to the labels of those that may pass it with one of another root.
+    hopeful: Callable[[DataFrame, Keep], DataFrame] | None = None
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -158,7 +161,13 @@ def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     labelled = keep(needed.select("key", "cell", "label", "root", "anchor", "is_home", *carried))
     if large.isEmpty() or (divided := keep(_divided_sets(labelled, weight))).isEmpty():
         return _edges(labelled)
-    return _edges(labelled).union(keep(_stray_links(labelled.where("is_home"), divided, content, likeness)))
+    compared, crowded = labelled, divided.where("n_stray_parts > 1").select("key", "size")
+    if likeness.hopeful and "text" in content and not crowded.isEmpty():
+        doubtful = lookup(labelled.where("is_home"), crowded, "key").where("size IS NOT NULL").drop("size")
+        hopeless = keep(doubtful.select("label").join(likeness.hopeful(doubtful, keep), "label", "left_anti"))
+        compared = labelled.join(hopeless, "label", "left_anti")
+        divided = keep(_divided_sets(compared, weight))
+    return _edges(labelled).union(keep(_stray_links(compared.where("is_home"), divided, content, likeness)))
 
 
 def with_group_leader(

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from reelshelf.functions.formulas import named
+from reelshelf.llm import arrays
 from reelshelf.llm.arrays import mix, offsets_of, pack_matrix, row_sums, rows_of, run_starts, scale, unpack_matrix
-from reelshelf.llm.frames import DOCUMENT, annotate, fetch_rows, given_id, join_documents, keyed
+from reelshelf.llm.frames import DOCUMENT, annotate, fetch_rows, given_id, join_documents, keyed, lookup
 from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
 from reelshelf.llm.words import Words
 from reelshelf.sources.workspace import Keep, materialize, scratch
@@ -98,13 +99,48 @@ class MinHash:
     def _exact_test(self, texts: pa.Array) -> PairTest:
         hashes, offsets = self.shingle_sets(texts)
         sets, sizes = np.split(hashes, offsets[1:-1]), np.diff(offsets)
+        # A shingle that only one of these texts has is in no intersection.
+        n_shareable = row_sums(arrays.repeated_in_row(hashes, offsets[[0, -1]]), offsets)
 
         def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            shared = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a, b)])
-            return shared / (sizes[a] + sizes[b] - shared) >= self.threshold
+            def suffices(n_shared: np.ndarray) -> np.ndarray:
+                return n_shared / (sizes[a] + sizes[b] - n_shared) >= self.threshold
+
+            shared = np.minimum(n_shareable[a], n_shareable[b])
+            for pair in np.flatnonzero(suffices(shared)):
+                shared[pair] = len(np.intersect1d(sets[a[pair]], sets[b[pair]], assume_unique=True))
+            return suffices(shared)
 
         return test
 
+    def _hopeful(self, members: DataFrame, keep: Keep) -> DataFrame:
+        """The prefix filter (Xiao, Wang, Lin and Yu 2008), with each family's shingles in order of rarity.
+
+        Two linked sets share one of the first ``1 - t`` of the larger's shingles that is also among the first
+        ``(1 - t) / (1 + t)`` of the smaller's. Pages that have only a template in common share none of those.
+        """
+
+        def shingles(texts: pa.Array) -> dict:
+            hashes, offsets = self.shingle_sets(texts)
+            return {"shingles": arrays.to_lists(hashes.view(np.int64), offsets)}
+
+        def among_first(share: float) -> str:
+            return f"rank <= {share}D * n_shingles + 1.000001"
+
+        sets = annotate(members.select("key", "label", "root", "text"), ["text"], shingles, "shingles array<long>")
+        entries = sets.selectExpr("key", "label", "root", "size(shingles) AS n_shingles", "shingles")
+        entries = entries.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+        entries = keep(entries.selectExpr("label", "root", "n_shingles", "xxhash64(key, shingle) AS shingle"))
+        counts = keep(entries.groupBy("shingle").agg(*named(size="count(*)")).where("size > 1"))
+        rank = named(rank="row_number() OVER (PARTITION BY label ORDER BY size NULLS FIRST, shingle)")
+        ranked = lookup(entries, counts, "shingle").select("*", *rank)
+        is_early = named(is_early=among_first((1 - self.threshold) / (1 + self.threshold)))
+        prefixes = ranked.where(f"size > 1 AND {among_first(1 - self.threshold)}")
+        prefixes = keep(prefixes.select("label", "root", "shingle", *is_early))
+        meetings = named(size="count(*)", unites="any(is_early) AND min(root) < max(root)")
+        uniting = keep(prefixes.groupBy("shingle").agg(*meetings).where("unites"))
+        return lookup(prefixes, uniting, "shingle").where("unites").select("label")
+
     def likeness(self) -> Likeness:
         lowest = self.threshold - _ERRORS * self.standard_error
         return Likeness(
@@ -112,6 +148,7 @@ class MinHash:
             lambda block: unpack_matrix(block["buckets"]),
             lambda sketches, others: self.estimate(sketches, others) >= lowest,
             self._exact_test,
+            self._hopeful,
         )
 
 

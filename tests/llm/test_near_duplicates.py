@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from reelshelf.llm import jobs
+from reelshelf.llm import jobs, linking
 from reelshelf.llm.arrays import unpack_matrix
 from reelshelf.llm.definitions import statement
 from reelshelf.llm.near_duplicates import MinHash, drop_near_duplicates, label_near_duplicates
@@ -42,6 +42,23 @@ def test_groups_are_those_of_trying_all_pairs(spark, at_either_size):
     assert tuples(labelled) == [(n, len(sets[n]), least[n], least[n] == n) for n in range(len(texts))]
 
 
+def test_pages_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CELL_ROWS", 64)
+    rng, n_pairs = random.Random(4), spark.sparkContext.accumulator(0)
+
+    class Counting(MinHash):
+        def _exact_test(self, texts):
+            test = super()._exact_test(texts)
+            return lambda a, b: n_pairs.add(len(a)) or test(a, b)
+
+    template = prose(rng, 200)
+    pages = [f"{template} {prose(rng, 40)}" for _ in range(1_000)]
+    pages += [f"{page} {prose(rng, 9)}" for page in pages[:20]]
+    labelled = label_near_duplicates(documents(spark, pages), Counting())
+    assert tuples(labelled, "doc_id", "component_id") == [(n, n % 1_000) for n in range(len(pages))]
+    assert n_pairs.value < 40 * len(pages)
+
+
 def test_a_large_group_of_near_copies_costs_a_few_tests_each(spark):
     rng, n_tests = random.Random(3), spark.sparkContext.accumulator(0)
 
