@@ -4,7 +4,9 @@ This module is sent along with the tasks, so executors need NumPy and PyArrow bu
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 # A block is multiplied this many terms at a time, so that long texts cannot blow up its dense matrix.
 _SLAB_TERMS = 4_096
 
+# Cosines are ranked at nine decimals, so one that is this little lower may still tie.
+TIE = 2e-9
+
 
 def _entries(vectors: pa.RecordBatch, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, place in ``terms`` and weight of each entry whose term is among them."""
@@ -27,36 +32,96 @@ def _entries(vectors: pa.RecordBatch, terms: pa.Array) -> tuple[np.ndarray, np.n
     return rows[known], places[known], vectors["weights"].flatten().to_numpy()[known]
 
 
-def best_for_seeds(block: Broadcast, batches: Batches) -> Batches:
-    """Each seed's ``top_n`` candidates within every batch of titles. Equal cosines go to the lower id.
+def files_holding(files: list[list[str]], terms: Iterable[str]) -> set[int]:
+    """The numbers of the ``files``, given in order as first term and name, that may hold any of the terms."""
+    numbers, first = set(), itemgetter(0)
+    for term in terms:
+        # Of several files that begin alike, any may be the one that goes on to later terms.
+        before = files[max(bisect_left(files, term, key=first) - 1, 0)][0] if files else term
+        numbers.update(range(bisect_left(files, before, key=first), bisect_right(files, term, key=first)))
+    return numbers
+
+
+def list_files_holding(files: list[list[str]], batches: Batches) -> Batches:
+    """``files_holding`` for each batch of terms."""
+    for batch in batches:
+        yield pa.record_batch({"number": pa.array(files_holding(files, batch["term"].unique().to_pylist()), "int64")})
+
 
-    A batch's entries are put in order of term, so that a seed touches only those of its own terms.
+class Block:
+    """A batch of titles, with its entries in order of term so that a seed touches only those of its own terms."""
+
+    def __init__(self, titles: pa.RecordBatch, terms: pa.Array):
+        rows, places, weights = _entries(titles, terms)
+        order = np.argsort(places, kind="stable")
+        self._n_titles, self._rows, self._weights = len(titles), rows[order], weights[order]
+        self._keys = places[order].astype(np.int64) * len(titles) + self._rows
+        self._starts = np.searchsorted(places[order], np.arange(len(terms) + 1))
+        self._highest = np.zeros(len(terms))
+        np.maximum.at(self._highest, places, weights)
+        self.n_entries_read = 0
+
+    def _sums(self, own: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """What these of a seed's terms add to the cosine of every title."""
+        counts = self._starts[own + 1] - self._starts[own]
+        shared = np.arange(counts.sum()) + np.repeat(self._starts[own + 1] - np.cumsum(counts), counts)
+        self.n_entries_read += len(shared)
+        return np.bincount(self._rows[shared], self._weights[shared] * np.repeat(scales, counts), self._n_titles)
+
+    def _sums_for(self, titles: np.ndarray, own: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """``_sums`` for some titles. If they are few, their entries are looked up instead of all being read."""
+        if len(titles) * len(own) >= (self._starts[own + 1] - self._starts[own]).sum():
+            return self._sums(own, scales)[titles]
+        wanted = own.astype(np.int64)[:, None] * self._n_titles + titles
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        self.n_entries_read += wanted.size
+        return scales @ (self._weights[at] * (self._keys[at] == wanted))
+
+    def reaching(self, own: np.ndarray, scales: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray]:
+        """The titles whose cosine with a seed is positive and at least ``bar``, and those cosines.
+
+        The seed's terms come rarest first. What those from some point on can add is bounded by their highest weights
+        in the block, and by their own length. A title must have one of the terms before that bound falls under the bar.
+        """
+        by_weights, by_length = (np.cumsum(parts[::-1])[::-1] for parts in (scales * self._highest[own], scales**2))
+        most = np.append(np.minimum(by_weights, np.sqrt(by_length)), 0)
+        n_telling = np.count_nonzero(most[:-1] >= bar)
+        if not n_telling:
+            return np.arange(0), np.zeros(0)
+        begun = self._sums(own[:n_telling], scales[:n_telling])
+        titles = np.flatnonzero((begun > 0) & (begun >= bar - most[n_telling]))
+        cosines = begun[titles] + self._sums_for(titles, own[n_telling:], scales[n_telling:])
+        return titles[cosines >= bar], cosines[cosines >= bar]
+
+
+def best_for_seeds(shared: Broadcast, batches: Batches) -> Batches:
+    """From every batch of titles, those that may be among each seed's ``top_n``. Equal cosines go to the lower id.
+
+    A seed's ``bar`` is a cosine that so many titles are known to reach. It rises with each batch.
     """
-    seeds = block.value
+    seeds = shared.value
     terms = seeds["terms"].flatten().unique()
     _, seed_places, seed_weights = _entries(seeds, terms)
     cuts = np.cumsum(seeds["terms"].value_lengths())[:-1]
     vectors = list(zip(np.split(seed_places, cuts), np.split(seed_weights, cuts)))
-    wishes = seeds.select(["same_type", "top_n"]).to_pylist()
-    own_types = pc.index_in(seeds["type"], seeds["type"]).to_numpy()
+    wishes = seeds.select(["same_type", "top_n", "bar"]).to_pylist()
+    own_types, highest = pc.index_in(seeds["type"], seeds["type"]).to_numpy(), [[] for _ in wishes]
     for batch in filter(len, batches):
         batch = batch.sort_by("show_id")
-        rows, places, weights = _entries(batch, terms)
-        order = np.argsort(places, kind="stable")
-        rows, weights, starts = rows[order], weights[order], np.searchsorted(places[order], np.arange(len(terms) + 1))
         own_rows = pc.index_in(seeds["show_id"], batch["show_id"]).fill_null(-1).to_numpy()
         types = pc.index_in(batch["type"], seeds["type"], skip_nulls=True).fill_null(-1).to_numpy()
-        best = []
-        for seed, (wish, (own, scales)) in enumerate(zip(wishes, vectors)):
-            counts = starts[own + 1] - starts[own]
-            shared = np.arange(counts.sum()) + np.repeat(starts[own + 1] - np.cumsum(counts), counts)
-            cosines = np.bincount(rows[shared], weights[shared] * np.repeat(scales, counts))
-            found = np.flatnonzero(cosines > 0)
-            found = found[(found != own_rows[seed]) & ((types[found] == own_types[seed]) | (not wish["same_type"]))]
-            if len(found) > wish["top_n"]:
-                ranks = found - len(batch) * np.rint(cosines[found] * 1e9).astype(np.int64)
-                found = found[np.argpartition(ranks, wish["top_n"])[: wish["top_n"]]]
-            best.append((np.full(len(found), seed), found, cosines[found]))
+        block, best = Block(batch, terms), []
+        for seed, (wish, vector) in enumerate(zip(wishes, vectors)):
+            found, cosines = block.reaching(*vector, wish["bar"] - TIE)
+            fits = (found != own_rows[seed]) & ((types[found] == own_types[seed]) | (not wish["same_type"]))
+            found, cosines, n = found[fits], cosines[fits], wish["top_n"]
+            if len(found) > n:
+                firsts = np.argpartition(found - len(batch) * np.rint(cosines * 1e9).astype(np.int64), n)[:n]
+                found, cosines = found[firsts], cosines[firsts]
+            best.append((np.full(len(found), seed), found, cosines))
+            highest[seed] = sorted([*highest[seed], *cosines.tolist()])[-n:]
+            if len(highest[seed]) == n:
+                wish["bar"] = max(wish["bar"], highest[seed][0])
         asking, found, cosines = map(np.concatenate, zip(*best))
         yield pa.record_batch(
             {
