@@ -4,24 +4,30 @@ A count is quantised to its *magnitude*, the number of its binary digits. A key
 up to its own, and is read by probing one magnitude after the other until a probe fails. So an answer is never too
 low, and it is too high by ``d`` with a probability that falls exponentially in ``d``. All bits of one probe lie in
 one 64-bit word, and a key's probes in neighbouring words, so that reading a count touches little memory.
+
+A filter is made of slices for ranges of keys, which are stored as a table. They can be laid side by side and
+broadcast, or each be sent to the task that has its keys, and give the same answers either way.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelshelf.llm import packed
-from reelshelf.llm.arrays import mix, scale
-from reelshelf.sources.workspace import scratch
+from reelshelf.llm.arrays import Batches, blocks, mix, offsets_of, run_starts, scale
+from reelshelf.sources.workspace import Keep, materialize
 
 MAGNITUDE = "length(bin(count))"
 
 # With these, about one probe in 250 succeeds by accident.
 BYTES_PER_ENTRY = 2
+SLICE_BYTES = 8 << 20
 _BITS_PER_PROBE = 6
 _MAX_MAGNITUDE = 64
 _ENTRY = np.dtype([("key", "u8"), ("magnitude", "u1")])
@@ -37,6 +43,11 @@ def typical_counts(magnitudes: np.ndarray) -> np.ndarray:
     return np.append(0, 1.5 * 2.0 ** np.arange(_MAX_MAGNITUDE) - 0.5)[magnitudes]
 
 
+def _homes(keys: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+    """The word of each key's first probe, within its slice of that many."""
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> 32).view(np.int64) * (n_words - _MAX_MAGNITUDE) >> 32
+
+
 def _probe_bits(keys: np.ndarray, magnitude: int) -> np.ndarray:
     hashes, bits = mix(keys + np.uint64(magnitude)), np.zeros(len(keys), np.uint64)
     for _ in range(_BITS_PER_PROBE):
@@ -47,51 +58,103 @@ def _probe_bits(keys: np.ndarray, magnitude: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The magnitudes of the counts of 64-bit keys, for those of magnitude ``lowest`` or more."""
+    """The magnitudes of the counts of 64-bit keys, for those of magnitude ``lowest`` or more.
+
+    Slice ``i`` is ``words[offsets[i]:offsets[i + 1]]``. One that is empty, or was not loaded, holds no key.
+    """
 
     words: np.ndarray
+    offsets: np.ndarray
+    lowest: int
+
+    def magnitudes(self, keys: np.ndarray, at_most: np.ndarray | None = None) -> np.ndarray:
+        """The magnitude of each key's count, or 0 if it is not held. A known upper bound saves probes and errors."""
+        at_most = np.full(len(keys), _MAX_MAGNITUDE, np.uint8) if at_most is None else at_most
+        slices = scale(keys, len(self.offsets) - 1)
+        sizes = self.offsets[slices + 1] - self.offsets[slices]
+        homes = self.offsets[slices] + _homes(keys, sizes)
+        found, active = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
+        for magnitude in count(self.lowest):
+            active = active[at_most[active] >= magnitude]
+            if not len(active):
+                return found
+            bits = _probe_bits(keys[active], magnitude)
+            active = active[self.words[homes[active] + (magnitude - self.lowest)] & bits == bits]
+            found[active] = magnitude
+
+
+@dataclass(frozen=True)
+class StoredFilter:
+    """A filter as a ``table`` with the ``words`` of each ``slice`` that holds a key."""
+
+    table: DataFrame
+    n_slices: int
     lowest: int
 
     @classmethod
-    def build(cls, counts: DataFrame, lowest: int, n_entries: int) -> "LogFrequencyFilter":
+    def build(cls, counts: DataFrame, lowest: int, n_entries: int, keep: Keep = materialize) -> "StoredFilter":
         """Insert the stored ``key, count`` rows, which make ``n_entries`` insertions. Each task fills one slice."""
-        n_words = max(math.ceil(n_entries * BYTES_PER_ENTRY / 8), 1)
-        n_slices = packed.count_shards(counts, n_entries, _ENTRY)
+        n_slices, bytes_per_entry = n_entries * BYTES_PER_ENTRY // SLICE_BYTES + 1, BYTES_PER_ENTRY
 
         def entries(block: pa.RecordBatch) -> np.ndarray:
             keys, sizes = block["key"].to_numpy(), block["count"].to_numpy()
             return packed.records(_ENTRY, key=keys, magnitude=magnitudes_of(sizes))
 
         def fill(shard: np.ndarray) -> dict:
-            homes = scale(shard["key"], n_words)
-            first = int(homes.min())
-            words = np.zeros(homes.max() - first + _MAX_MAGNITUDE, np.uint64)
+            number, n_own = scale(shard["key"][:1], n_slices), (shard["magnitude"].astype(int) - lowest + 1).sum()
+            words = np.zeros(math.ceil(n_own * bytes_per_entry / 8) + _MAX_MAGNITUDE, np.uint64)
             for magnitude in range(lowest, int(shard["magnitude"].max()) + 1):
                 shard = shard[shard["magnitude"] >= magnitude]
-                at = scale(shard["key"], n_words) + (magnitude - lowest - first)
+                at = _homes(shard["key"], len(words)) + (magnitude - lowest)
                 np.bitwise_or.at(words, at, _probe_bits(shard["key"], magnitude))
-            return {"first": [first], "words": [words.tobytes()]}
+            return {"slice": number, "words": [words.tobytes()]}
 
         def route(pile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return pile, scale(pile["key"], n_slices)
 
         chosen = counts.where(f"count >= {1 << lowest - 1}")
-        slices = packed.exchange(chosen, entries, route, fill, _ENTRY, n_slices, "first long, words binary")
-        words = np.zeros(n_words + _MAX_MAGNITUDE, np.uint64)
-        with scratch(counts.sparkSession) as keep:
-            for first, part in keep(slices).toLocalIterator():
-                words[first : first + len(part) // 8] |= np.frombuffer(part, np.uint64)
-        return cls(words, lowest)
-
-    def magnitudes(self, keys: np.ndarray, at_most: np.ndarray | None = None) -> np.ndarray:
-        """The magnitude of each key's count, or 0 if it is not held. A known upper bound saves probes and errors."""
-        at_most = np.full(len(keys), _MAX_MAGNITUDE, np.uint8) if at_most is None else at_most
-        homes = scale(keys, len(self.words) - _MAX_MAGNITUDE)
-        found, active = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for magnitude in count(self.lowest):
-            active = active[at_most[active] >= magnitude]
-            if not len(active):
-                return found
-            bits = _probe_bits(keys[active], magnitude)
-            active = active[self.words[homes[active] + (magnitude - self.lowest)] & bits == bits]
-            found[active] = magnitude
+        slices = packed.exchange(chosen, entries, route, fill, _ENTRY, n_slices, "slice long, words binary")
+        return cls(keep(slices), n_slices, lowest)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Probe each slice where it lies. Rows of ``block, slice, keys`` get a byte of ``magnitudes`` for each key."""
+        n_slices, lowest = self.n_slices, self.lowest
+
+        def probe(batches: Batches) -> Batches:
+            loaded = filter_of([], n_slices, lowest)
+            for batch in blocks(batches):
+                answers = []
+                for block, number, data in zip(batch["block"], batch["slice"].to_pylist(), batch["keys"].to_pylist()):
+                    if block.is_valid:
+                        keys = np.frombuffer(data, np.uint8).reshape(8, -1).T.ravel().view(np.uint64)
+                        answers.append(loaded.magnitudes(keys).tobytes())
+                    else:
+                        loaded = filter_of([(number, data)], n_slices, lowest)
+                asked = batch.select(["block", "slice"]).drop_null()
+                yield asked.append_column("magnitudes", pa.array(answers, pa.binary()))
+
+        # A slice's own row has no block, so it comes just before the questions to it.
+        slices = self.table.selectExpr("bigint(NULL) AS block", "slice", "words AS keys")
+        dealt = slices.unionByName(questions).repartitionById(n_slices, F.col("slice").cast("int"))
+        ordered = dealt.sortWithinPartitions("slice", "block")
+        return ordered.mapInArrow(probe, "block long, slice long, magnitudes binary")
+
+    def load(self) -> LogFrequencyFilter:
+        """The whole filter in this process, which must have room for it."""
+        return filter_of(self.table.toLocalIterator(), self.n_slices, self.lowest)
+
+
+def filter_of(slices: Iterable[tuple[int, bytes]], n_slices: int, lowest: int) -> LogFrequencyFilter:
+    """The filter that has just these rows of a stored one."""
+    parts = [np.zeros(0, np.uint64)] * n_slices
+    for number, words in slices:
+        parts[number] = np.frombuffer(words, np.uint64)
+    return LogFrequencyFilter(np.concatenate(parts), offsets_of(np.array([len(part) for part in parts])), lowest)
+
+
+def questions_about(keys: np.ndarray, n_slices: int) -> list[dict]:
+    """Sorted keys as ``slice, keys`` for ``StoredFilter.answer``. Their bytes are transposed, to compress well."""
+    slices = scale(keys, n_slices)
+    firsts = np.flatnonzero(run_starts(slices))
+    parts = np.split(keys.view(np.uint8).reshape(-1, 8), firsts[1:])
+    return [{"slice": number, "keys": part.T.tobytes()} for number, part in zip(slices[firsts].tolist(), parts)]

@@ -3,9 +3,13 @@
 Tokens are the words of a text, runs of non-white-space with A to Z lowered, and then its end. A token's
 probability starts from its add-one frequency, and is interpolated with its relative frequency after each longer
 context. A context weighs more the more often it was seen, so one that the filter lacks changes nothing.
+
+A filter too large to broadcast stays in its slices. Each block of texts then sends its distinct n-grams to them and
+gets a byte back for each. The filter's bits are the same, and so is every score.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -14,13 +18,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from reelshelf.functions.formulas import named
-from reelshelf.llm import packed
-from reelshelf.llm.arrays import find, mix, offsets_of, ranges, row_sums, to_lists
-from reelshelf.llm.bloom import BYTES_PER_ENTRY, MAGNITUDE, LogFrequencyFilter, magnitudes_of, typical_counts
-from reelshelf.llm.frames import DOCUMENT, annotate, join_documents, keyed, sum_of, unused_name
+from reelshelf.llm import bloom, packed
+from reelshelf.llm.arrays import Batches, blocks, find, mix, offsets_of, ranges, row_sums, run_starts, to_lists
+from reelshelf.llm.bloom import BYTES_PER_ENTRY, MAGNITUDE, LogFrequencyFilter, StoredFilter, typical_counts
+from reelshelf.llm.frames import annotate, sum_of, unused_name
 from reelshelf.llm.words import Words, chain
+from reelshelf.llm.workers import freeing_shuffles
+from reelshelf.operators.combine import stack
 from reelshelf.sources.workspace import Keep, materialize, scratch
 
 # The baseline is a unigram model that adds this to every exact count.
@@ -31,6 +38,7 @@ _BOUNDARY = np.uint64(0xA0761D6478BD642F)
 _IS_TOKEN = "key & 1 = 1"
 _HIGH_48_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _BYTES_PER_TOKEN = 6
+_MEASURES = "n_tokens long, n_known long, base_score double, score double, uncommon array<long>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,7 @@ class NgramSettings:
     # A context weighs at most ``context_weight``, and half of that if it was seen ``half_weight_count`` times.
     context_weight: float = 0.4
     half_weight_count: float = 100
-    # The most frequent n-grams and tokens are broadcast, up to these limits. Any others are fetched by a join.
+    # A larger filter is probed where its slices lie, and the exact counts of rarer tokens are fetched by a join.
     max_filter_bytes: int = 128 << 20
     max_broadcast_tokens: int = 1_000_000
 
@@ -68,32 +76,38 @@ class _Ngrams:
     def occurrences(self) -> np.ndarray:
         return self.keys[(self.keys != 0) & self.is_token]
 
+    def magnitudes(self, of_tokens: np.ndarray, probe: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+        """An n-gram is no more frequent than either shorter one in it. ``probe`` gets a row of keys and that bound."""
+        found = [of_tokens]
+        for row, keys in enumerate(self.keys[1:], 1):
+            found.append(probe(row, np.minimum(found[-1], np.roll(found[-1], 1)) * (keys != 0)))
+        return np.stack(found)
+
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The part of a model that is broadcast: the filter, and the exact counts of the most frequent tokens."""
+    """The part of a model that is broadcast: the filter if it fits, and the exact counts of frequent tokens."""
 
     settings: NgramSettings
     n_tokens: int
     n_distinct: int
-    filter: LogFrequencyFilter
+    filter: LogFrequencyFilter | None
     common_keys: np.ndarray
     common_counts: np.ndarray
 
-    def _magnitudes(self, ngrams: _Ngrams, tokens: pa.DictionaryArray) -> np.ndarray:
-        """An n-gram is no more frequent than either of the shorter ones in it, which bounds its probes."""
-        found = [self.filter.magnitudes(tokens.dictionary.to_numpy())[tokens.indices.to_numpy()]]
-        for keys in ngrams.keys[1:]:
-            found.append(self.filter.magnitudes(keys, np.minimum(found[-1], np.roll(found[-1], 1)) * (keys != 0)))
-        return np.stack(found)
+    def _probed(self, ngrams: _Ngrams, tokens: pa.DictionaryArray) -> np.ndarray:
+        of_tokens = self.filter.magnitudes(tokens.dictionary.to_numpy())[tokens.indices.to_numpy()]
+        return ngrams.magnitudes(of_tokens, lambda row, at_most: self.filter.magnitudes(ngrams.keys[row], at_most))
 
-    def unanswered(self, texts: pa.Array) -> dict:
-        """The ``keys`` of each text's n-grams that the filter does not hold, or may seem to by one false probe."""
-        ngrams = _Ngrams(texts, self.settings.order)
-        magnitudes = self._magnitudes(ngrams, pa.array(ngrams.keys[0]).dictionary_encode())
-        lacking = (magnitudes <= self.filter.lowest) & (ngrams.keys != 0)
-        offsets = offsets_of(row_sums(lacking.sum(axis=0), ngrams.offsets))
-        return {"keys": to_lists(ngrams.keys.T[lacking.T].view(np.int64), offsets)}
+    @staticmethod
+    def _answered(ngrams: _Ngrams, answers: bytes) -> np.ndarray:
+        """``answers`` has a byte for each distinct key of each length, in order."""
+        unread, found = np.frombuffer(answers, np.uint8), []
+        for keys in ngrams.keys:
+            distinct, places = np.unique(keys, return_inverse=True)
+            found.append(unread[places])
+            unread = unread[len(distinct) :]
+        return ngrams.magnitudes(found[0], lambda row, at_most: np.minimum(found[row], at_most))
 
     def _probabilities(self, counts: np.ndarray) -> np.ndarray:
         probabilities = (counts[0] + 1) / (self.n_tokens + self.n_distinct + 1)
@@ -103,17 +117,11 @@ class _Scorer:
             probabilities += weight * (np.minimum(longer / np.maximum(context, 1), 1) - probabilities)
         return probabilities
 
-    def score(self, texts: pa.Array, fetched: pa.Array | None = None) -> dict:
+    def score(self, texts: pa.Array, answers: bytes | None = None) -> dict:
         """Each text's scores. The baseline takes its ``uncommon`` tokens for unseen, until they are looked up."""
         ngrams = _Ngrams(texts, self.settings.order)
         tokens = pa.array(ngrams.keys[0]).dictionary_encode()
-        magnitudes = self._magnitudes(ngrams, tokens)
-        if fetched is not None:
-            rare = fetched.flatten().sort(by="key")
-            found, at = find(rare.field("key").to_numpy(), ngrams.keys.view(np.int64))
-            exact = np.zeros_like(magnitudes)
-            exact[found] = magnitudes_of(rare.field("count").to_numpy()[at])
-            magnitudes = np.where(magnitudes > self.filter.lowest, magnitudes, exact)
+        magnitudes = self._probed(ngrams, tokens) if answers is None else self._answered(ngrams, answers)
 
         found, at = find(self.common_keys, tokens.dictionary.to_numpy().view(np.int64))
         counts = np.zeros(len(found))
@@ -148,7 +156,8 @@ class NgramModel:
             n_keys,
             lambda keys, counts: (counts >= settings.min_count) | (keys & 1 == 1),
         )
-        counts = keep(counted)
+        with freeing_shuffles(docs.sparkSession):
+            counts = keep(counted)
         sizes = counts.groupBy(*named(is_token=_IS_TOKEN, magnitude=MAGNITUDE)).agg(F.count("*"), F.sum("count"))
         ngrams, tokens, self.n_tokens = Counter(), Counter(), 0
         for is_token, magnitude, n_distinct, n_occurrences in sizes.collect():
@@ -156,16 +165,13 @@ class NgramModel:
             tokens[magnitude] += n_distinct * is_token
             self.n_tokens += n_occurrences * is_token
 
-        def n_entries(lowest: int) -> int:
-            return sum(n * max(magnitude - lowest + 1, 0) for magnitude, n in ngrams.items())
-
         def n_common(lowest: int) -> int:
             return sum(n for magnitude, n in tokens.items() if magnitude >= lowest)
 
-        modelled, least = counts.where(f"count >= {settings.min_count}"), settings.min_count.bit_length()
-        lowest = next(m for m in count(least) if n_entries(m) * BYTES_PER_ENTRY <= settings.max_filter_bytes)
-        self._rare_ngrams = modelled.where(f"count < {1 << lowest}") if lowest > least else None
-        self.filter = LogFrequencyFilter.build(modelled, lowest, n_entries(lowest))
+        modelled, lowest = counts.where(f"count >= {settings.min_count}"), settings.min_count.bit_length()
+        n_entries = sum(n * max(magnitude - lowest + 1, 0) for magnitude, n in ngrams.items())
+        self._slices = StoredFilter.build(modelled, lowest, n_entries, keep)
+        self.filter = self._slices.load() if n_entries * BYTES_PER_ENTRY <= settings.max_filter_bytes else None
 
         common_from = 1 << next(m for m in count(1) if n_common(m) <= settings.max_broadcast_tokens) - 1
         self._rare_tokens = counts.where(f"{_IS_TOKEN} AND count < {common_from}") if common_from > 1 else None
@@ -174,12 +180,36 @@ class NgramModel:
             settings, self.n_tokens, tokens.total(), self.filter, common["key"].to_numpy(), common["count"].to_numpy()
         )
 
-    def _fetch_rare_ngrams(self, docs: DataFrame, scorer: Broadcast, keep: Keep) -> DataFrame:
-        """Give each row the counts of its n-grams up to the filter's lowest magnitude, as ``fetched``."""
-        asked = annotate(keyed(docs), ["text"], lambda texts: scorer.value.unanswered(texts), "keys array<long>")
-        answers = asked.selectExpr(*DOCUMENT, "explode(array_distinct(keys)) AS key").join(self._rare_ngrams, "key")
-        per_document = answers.groupBy(DOCUMENT).agg(*named(fetched="collect_set(struct(key, count))"))
-        return join_documents(docs, keep(per_document), weight="size(fetched)")
+    def _ask_slices(self, blocked: DataFrame, row: int) -> DataFrame:
+        """The filter's answers about each stored block's n-grams of one length."""
+        n_slices = self._slices.n_slices
+
+        def ask(rows: pa.Array) -> dict:
+            ordered = (np.sort(_Ngrams(block.values.field("text"), row + 1).keys[row]) for block in rows)
+            return {"questions": [bloom.questions_about(keys[run_starts(keys)], n_slices) for keys in ordered]}
+
+        asking = annotate(blocked, ["rows"], ask, "questions array<struct<slice long, keys binary>>")
+        return self._slices.answer(asking.selectExpr("block", "inline(questions)")).withColumn("row", F.lit(row))
+
+    def _score_at_slices(self, rows: DataFrame, scorer: Broadcast, keep: Keep) -> DataFrame:
+        """A block of rows is stored as one, so that it meets the answers to its questions as it was when it asked."""
+
+        def gather(batches: Batches) -> Batches:
+            for block in blocks(batches):
+                yield pa.record_batch({"rows": to_lists(block.to_struct_array(), np.array([0, block.num_rows]))})
+
+        def score(given: pa.Array, answers: pa.Array) -> dict:
+            scored = (scorer.value.score(block.values.field("text"), own.as_py()) for block, own in zip(given, answers))
+            flat = pa.concat_batches(list(map(pa.record_batch, scored))).to_struct_array()
+            return {"scores": to_lists(flat, offsets_of(given.value_lengths().to_numpy()))}
+
+        blocked = rows.mapInArrow(gather, StructType().add("rows", ArrayType(rows.schema)))
+        blocked = keep(blocked.withColumn("block", F.monotonically_increasing_id()))
+        answers = stack(keep(self._ask_slices(blocked, row)) for row in range(self._scorer.settings.order))
+        in_order = named(answers="listagg(magnitudes) WITHIN GROUP (ORDER BY row, slice)")
+        answered = blocked.join(answers.groupBy("block").agg(*in_order), "block")
+        scored = annotate(answered, ["rows", "answers"], score, f"scores array<struct<{_MEASURES}>>")
+        return scored.selectExpr("inline(arrays_zip(rows, scores))").select("rows.*", "scores.*")
 
     def _count_rare_tokens(self, scored: DataFrame, keep: Keep) -> DataFrame:
         """Correct the baseline for the tokens that were seen in training but not broadcast."""
@@ -202,14 +232,13 @@ class NgramModel:
         measures = ["n_tokens", "n_known", "base_score", "score"]
         docs = docs.drop(*measures)
         own = {name: name.lower() if name.lower() in ("doc_id", "text") else unused_name() for name in docs.columns}
-        rows, inputs = docs.toDF(*own.values()), ["text"]
-        scorer = docs.sparkSession.sparkContext.broadcast(self._scorer)
+        rows, scorer = docs.toDF(*own.values()), docs.sparkSession.sparkContext.broadcast(self._scorer)
         try:
-            with scratch(docs.sparkSession) as keep:
-                if self._rare_ngrams is not None:
-                    rows, inputs = self._fetch_rare_ngrams(rows, scorer, keep), ["text", "fetched"]
-                columns = "n_tokens long, n_known long, base_score double, score double, uncommon array<long>"
-                scored = annotate(rows, inputs, lambda *given: scorer.value.score(*given), columns).drop(*inputs)
+            with scratch(docs.sparkSession) as keep, freeing_shuffles(docs.sparkSession):
+                if self.filter is None:
+                    scored = self._score_at_slices(rows, scorer, keep).drop("text")
+                else:
+                    scored = annotate(rows, ["text"], lambda texts: scorer.value.score(texts), _MEASURES).drop("text")
                 if self._rare_tokens is not None:
                     scored = self._count_rare_tokens(scored, keep)
                 passed = [F.col(inner).alias(name) for name, inner in own.items() if inner != "text"]

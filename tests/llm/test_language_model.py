@@ -9,22 +9,23 @@ import pytest
 
 from reelshelf.llm import bloom, jobs, language_model
 from reelshelf.llm.arrays import mix
-from reelshelf.llm.bloom import LogFrequencyFilter, magnitudes_of
+from reelshelf.llm.bloom import StoredFilter, magnitudes_of
 from reelshelf.llm.definitions import statement
 from reelshelf.llm.language_model import NgramModel, NgramSettings
-from reelshelf.llm.words import Words
 from tests.catalogs import tuples
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 
 
-def test_the_filter_is_never_too_low_and_rarely_too_high(spark):
+@pytest.mark.parametrize("slice_bytes", [bloom.SLICE_BYTES, 9_000])
+def test_the_filter_is_never_too_low_and_rarely_too_high(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(bloom, "SLICE_BYTES", slice_bytes)
     keys, counts = mix(np.arange(60_000)), np.append(np.random.default_rng(1).zipf(1.7, 29_999), 1 << 40)
     truth = np.append(magnitudes_of(counts), np.zeros(30_000, int))
     truth[truth < 2] = 0
     table = spark.createDataFrame(pa.table({"key": keys[:30_000].view(np.int64), "count": counts}))
-    found = LogFrequencyFilter.build(table, 2, int(np.maximum(truth - 1, 0).sum())).magnitudes(keys)
+    found = StoredFilter.build(table, 2, int(np.maximum(truth - 1, 0).sum())).load().magnitudes(keys)
     assert (found >= truth).all() and (found > truth).mean() < 0.01
 
 
@@ -91,19 +92,18 @@ def test_scores_follow_the_definition_whatever_is_broadcast(spark, without_false
     model = NgramModel(documents(spark, training), settings)
     scores = np.array([row[1:] for row in tuples(model.score(documents(spark, texts)))])
     assert scores == pytest.approx(np.array(plain_scores(training, texts, settings)))
-    assert model.filter.words.nbytes <= settings.max_filter_bytes + 600
-
-
-def test_one_false_probe_of_a_full_filter_does_not_change_a_score(spark):
-    rng, settings = random.Random(3), NgramSettings(max_filter_bytes=2_000)
-    training, texts = sentences(rng, 600), [corpora.prose(rng, 40) for _ in range(200)]
-    model = NgramModel(documents(spark, training), settings)
-    assert model.filter.lowest > settings.min_count.bit_length()
-    answers = [model.filter.magnitudes(Words(pa.array([text])).hashes | 1).max() for text in texts]
-    misread = [text for text, answer in zip(texts, answers) if answer == model.filter.lowest]
-    assert len(misread) > 10
-    scores = [row[-1] for row in tuples(model.score(documents(spark, misread)))]
-    assert scores == pytest.approx([row[-1] for row in plain_scores(training, misread, settings)])
+    assert model.filter is None or model.filter.words.nbytes <= settings.max_filter_bytes + 600
+
+
+def test_scores_are_the_same_whether_the_filter_is_broadcast_or_probed_in_its_slices(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SLICE_BYTES", 1_500)
+    rng = random.Random(3)
+    training, texts = sentences(rng, 600), [*sentences(rng, 200), *(corpora.prose(rng, 40) for _ in range(200))]
+    models = [NgramModel(documents(spark, training), NgramSettings(max_filter_bytes=most)) for most in (10**6, 2_000)]
+    broadcast, sliced = (tuples(model.score(documents(spark, texts))) for model in models)
+    assert len(models[0].filter.offsets) > 4 and models[1].filter is None and broadcast == sliced
+    errors = np.array(sliced)[:, -1] - np.array(plain_scores(training, texts, NgramSettings()))[:, -1]
+    assert np.count_nonzero(abs(errors) > 1e-6) > 10 and abs(errors).mean() < 0.2
 
 
 def test_unseen_fluent_texts_beat_the_baseline_and_their_own_words_shuffled(spark):
