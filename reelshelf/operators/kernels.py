@@ -134,7 +134,8 @@ def best_for_seeds(shared: Broadcast, batches: Batches) -> Batches:
 
 
 def nearest_in_block(n: int, block: pa.Table) -> pa.Table:
-    """The ``ids`` and ``cosines`` of each title's ``n`` nearest within one block of titles with hashed terms."""
+    """The ``ids`` and ``cosines`` of the ``n`` nearest to each anchored title, within a block with hashed terms."""
+    anchored = block["show_id"].filter(block["is_anchored"]).combine_chunks()
     block = block.take(np.unique(block["show_id"].to_numpy(), return_index=True)[1])
     ids, terms, weights = (block[name].combine_chunks() for name in ("show_id", "terms", "weights"))
     size, width = len(ids), min(n, len(ids))
@@ -161,7 +162,7 @@ def nearest_in_block(n: int, block: pa.Table) -> pa.Table:
             "ids": pa.ListArray.from_arrays(offsets, ids.take(best.ravel())),
             "cosines": pa.ListArray.from_arrays(offsets, np.take_along_axis(cosines, best, axis=1).ravel()),
         }
-    )
+    ).filter(pc.is_in(ids, anchored))
 
 
 def _before(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
