@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
 from reelshelf.operators.combine import stack
+from reelshelf.sources.buckets import Buckets
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Version
 from reelshelf.sources.workspace import Keep
@@ -44,17 +45,25 @@ class Ledger:
     layers: tuple[Version, ...]
 
     @staticmethod
-    def start(rows: DataFrame, folder: TableFolder) -> DataFrame:
-        """Begin a ledger with these rows, at least one for each ``show_id``, and return them as written."""
-        return folder.write("segment", rows)
+    def start(rows: DataFrame, folder: TableFolder, n_buckets: int | None = None) -> DataFrame:
+        """Begin a ledger with these rows, at least one for each ``show_id``, and return them as written.
+
+        In ``n_buckets``, they are not shuffled again however many titles are looked up.
+        """
+        if n_buckets is None:
+            return folder.write("segment", rows)
+        buckets = Buckets("show_id", n_buckets, sort_by=["show_id"])
+        folder.write_buckets("segment", buckets.deal(rows), buckets)
+        return folder.read("segment")
 
     @classmethod
     def open(cls, version: Version) -> "Ledger":
         return cls((*(lender for lender, table in version.borrowed() if table == "segment"), version))
 
-    def rows(self) -> DataFrame:
-        """The rows that count: each title's, from the last segment that has it."""
-        *earlier, newest = (layer.read("segment") for layer in self.layers)
+    def rows(self, titles: DataFrame | None = None) -> DataFrame:
+        """The rows that count, of some ``titles`` or of all: each one's from the last segment that has it."""
+        segments = (layer.read("segment") for layer in self.layers)
+        *earlier, newest = (rows if titles is None else rows.join(titles, "show_id", "left_semi") for rows in segments)
         if not earlier:
             return newest
         numbered = stack(segment.withColumn("segment_no", F.lit(number)) for number, segment in enumerate(earlier))
@@ -68,7 +77,7 @@ class Ledger:
     def compare(self, rows: DataFrame, keep: Keep) -> Revision:
         """What would change if the titles in ``rows`` had just these rows, none of which may repeat."""
         new = keep(rows)
-        old = keep(self.rows().join(keep(new.select("show_id").distinct()), "show_id", "left_semi"))
+        old = keep(self.rows(keep(new.select("show_id").distinct())))
         signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         differences = keep(signed.groupBy(new.columns).agg(*named(sign="sum(sign)")).where("sign != 0"))
         marks = stack([differences.select("show_id", "sign"), old.selectExpr("show_id", "0 AS sign")])
@@ -81,7 +90,8 @@ class Ledger:
         """Write the revised ledger into a new ``version`` beside this one's."""
         tombstones = revision.titles.where("NOT is_new").select("show_id")
         if len(self.layers) >= MAX_SEGMENTS:
-            self.start(self.rows().join(tombstones, "show_id", "left_anti").unionByName(revision.rows), version)
+            merged = self.rows().join(tombstones, "show_id", "left_anti").unionByName(revision.rows)
+            self.start(merged, version, (self.layers[0].read_note("segment.buckets") or {}).get("n_buckets"))
         else:
             version.write_all({"segment": revision.rows, "tombstones": tombstones})
             segments = ((layer, "segment") for layer in self.layers)

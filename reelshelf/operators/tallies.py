@@ -18,6 +18,7 @@ from reelshelf.operators.combine import labelled, side_by_side, stack
 from reelshelf.operators.corpus import CORPUS_ATTRIBUTES, delivered_corpus, with_names
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.ranking import top
+from reelshelf.sources.layout import count_buckets
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Version, Versions
@@ -110,7 +111,7 @@ def _publish(tallies: Mapping[str, DataFrame], version: Version) -> None:
 def start(store: Store, target: Versions) -> Version:
     """Publish the reports of a store in one commit, each as a table of its name, with what ``refresh`` needs."""
     with target.new() as version:
-        facts = Ledger.start(_stored_facts(store), version).withColumn("sign", F.lit(1))
+        facts = Ledger.start(_stored_facts(store), version, count_buckets(store.titles)).withColumn("sign", F.lit(1))
         tallies = {name: _add_up(counts) for name, counts in _count(facts).items()}
         _publish({**tallies, "country_names": store.names(COUNTRY).select("country_name")}, version)
     return version

@@ -85,13 +85,14 @@ def _retire(versions: Versions, numbers: Iterable[int]) -> list[str]:
 
     gone = versions.expired().keys() - held(versions)
     survivors = (version for number, version in versions.committed().items() if number not in gone)
-    borrowed = {lender.path_of(table) for version in survivors for lender, table in version.borrowed()}
+    borrowed = {(lender.path, table) for version in survivors for lender, table in version.borrowed()}
     present, reclaimable = set(files.list_names(spark, versions.path)), []
     for folder in (each.path for each in committed.values() if each.number in gone and each.name in present):
-        entries = {name: f"{folder}/{name}" for name in files.list_names(spark, folder)}
-        needed = [name for name, path in entries.items() if path in borrowed]
+        # A table's notes are named after it, and stay with it.
+        entries = files.list_names(spark, folder)
+        needed = [name for name in entries if (folder, name.partition(".")[0]) in borrowed]
         if not files.remove_own(spark, folder, sparing=needed):
-            reclaimable += [path for path in entries.values() if path not in borrowed] if needed else [folder]
+            reclaimable += [f"{folder}/{name}" for name in entries if name not in needed] if needed else [folder]
     return reclaimable
 
 

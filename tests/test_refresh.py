@@ -14,7 +14,7 @@ from reelshelf.sources.versions import Versions
 from reelshelf.sources.workspace import materialize
 from tests import catalogs
 from tests.catalogs import frame, raw_row, store_tables, tuples
-from tests.comparing import assert_same_rows, defined_rows
+from tests.comparing import assert_same_rows, defined_rows, physical_plan
 from tests.failures import lose_executor_data, stopping_at
 
 
@@ -48,7 +48,7 @@ def test_a_ledger_has_each_title_as_last_revised_through_merges_and_expiry(spark
 
     expected = some_titles()
     with versions.new() as version:
-        Ledger.start(table(expected), version)
+        Ledger.start(table(expected), version, n_buckets=8)
     for n_segments in (2, 3, 1, 2):
         saved, delivered = Ledger.open(versions.current()), some_titles()
         revision = saved.compare(table(delivered), materialize)
@@ -61,6 +61,7 @@ def test_a_ledger_has_each_title_as_last_revised_through_merges_and_expiry(spark
         expected |= delivered
         assert tuples(revised.rows()) == tuples(table(expected))
         assert len(list(tmp_path.glob("*/segment.parquet"))) == n_segments
+        assert "Bucketed: true" in physical_plan(revised.rows(table(delivered).hint("merge")))
 
 
 def test_indexes_follow_two_deliveries_and_the_second_needs_no_store(spark, awkward_dir, twice_merged, tmp_path):
