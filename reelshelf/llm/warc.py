@@ -88,6 +88,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[di
         if headers.get("content-type", "").lower().startswith("application/http"):
             http_head = _read_head(stream, min(n_left, _MAX_HEADER_BYTES))
             n_left -= len(http_head)
+            if n_left and len(http_head) == _MAX_HEADER_BYTES:
+                raise ValueError(f"the HTTP head of record {record_no} does not end")
         digest, size = hashlib.sha1(), n_left
         for chunk_no in count():
             chunk = stream.read(min(n_left, chunk_bytes))

@@ -33,6 +33,12 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, at_eit
     assert stored.count(b"hot" * 400) == 2 and b"\nWARC-Type: forged" not in stored
 
 
+def test_an_endless_http_head_is_not_taken_for_payload():
+    endless = record(b"HTTP/1.1 200 OK\r\n" + b"Server: x\r\n" * 100_000, "Content-Type: application/http")
+    with pytest.raises(ValueError, match="does not end"):
+        next(warc.read_chunks(io.BytesIO(endless)))
+
+
 def test_sample_pages_and_no_pages(spark, small_dir, tmp_path):
     for data_dir in (small_dir, write_folder(tmp_path, pages=frame(spark, PAGES, []))):
         assert_matches_sql(jobs.archive_pages(spark, data_dir), connect(data_dir), statement("archive_pages"))
