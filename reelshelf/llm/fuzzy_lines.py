@@ -23,7 +23,7 @@ from reelshelf.llm import arrays
 from reelshelf.llm.arrays import Batches, mix, offsets_of, ranges, row_sums
 from reelshelf.llm.edit_distance import are_similar
 from reelshelf.llm.frames import DOCUMENT, fetch_rows, join_documents, keyed
-from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
+from reelshelf.llm.linking import Likeness, PairTest, distinct_forms, with_group_leader
 from reelshelf.llm.words import ALPHANUMERIC, Words
 from reelshelf.llm.workers import freeing_shuffles
 from reelshelf.sources.workspace import materialize, scratch
@@ -226,7 +226,10 @@ def _repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     texts = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
     lines = texts.mapInArrow(simhash.list_lines, "doc_id long, variant int, line_no int, digest long, sketch binary")
     with scratch(docs.sparkSession) as keep, freeing_shuffles(docs.sparkSession):
-        items = keep(lines.selectExpr("struct(doc_id, variant, line_no) AS place", "digest", "sketch"))
+        # Once the distinct lines have their sketches, those of all lines are not needed any more.
+        with scratch(docs.sparkSession) as keep_briefly:
+            sketched = keep_briefly(lines.selectExpr("struct(doc_id, variant, line_no) AS place", "digest", "sketch"))
+            items, forms = keep(sketched.drop("sketch")), distinct_forms(sketched, keep)
 
         def with_texts(wanted: DataFrame) -> DataFrame:
             wanted = wanted.select("*", "place.*")
@@ -236,7 +239,7 @@ def _repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
             listed = split.selectExpr(*DOCUMENT, "inline(transform(numbers, n -> (n AS line_no, lines[n] AS text)))")
             return listed.join(wanted, [*DOCUMENT, "line_no"])
 
-        later = with_group_leader(items, simhash.likeness(), with_texts, keep).where("place != leader")
+        later = with_group_leader(items, forms, simhash.likeness(), with_texts, keep).where("place != leader")
         numbers = named(removed_lines="sort_array(collect_set(line_no))")
         return materialize(later.select("place.*").groupBy(DOCUMENT).agg(*numbers))
 

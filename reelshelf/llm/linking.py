@@ -170,26 +170,32 @@ def _links_within(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     return _edges(labelled).union(keep(_stray_links(compared.where("is_home"), divided, content, likeness)))
 
 
-def with_group_leader(
-    items: DataFrame, likeness: Likeness, with_texts: Callable[[DataFrame], DataFrame], keep: Keep
-) -> DataFrame:
-    """Give the stored ``items`` a ``leader``: the least ``place`` in their connected group.
+def distinct_forms(items: DataFrame, keep: Keep) -> DataFrame:
+    """Store one ``node`` for each set of the stored ``items`` that are equal, with the first ``place`` among them.
 
     Items with the same ``digest`` are equal; one whose digest is null is linked with nothing. ``sketch`` is a
-    binary column of fixed length, and so is ``buckets`` if the likeness needs one. ``with_texts`` adds the
-    ``text`` at each ``place`` to a stored table.
+    binary column of fixed length, and so is ``buckets`` if the likeness needs one.
     """
-    prints = [name for name in ("sketch", "buckets") if name in items.columns]
-    firsts = named(place="min(place)", n_items="count(*)", **{name: f"first({name})" for name in prints})
+    prints = {name: f"first({name})" for name in ("sketch", "buckets") if name in items.columns}
+    firsts = named(place="min(place)", n_items="count(*)", **prints)
     forms = items.where("digest IS NOT NULL").groupBy("digest").agg(*firsts)
-    forms = keep(forms.withColumn("node", F.monotonically_increasing_id()))
+    return keep(forms.withColumn("node", F.monotonically_increasing_id()))
+
+
+def with_group_leader(
+    items: DataFrame, forms: DataFrame, likeness: Likeness, with_texts: Callable[[DataFrame], DataFrame], keep: Keep
+) -> DataFrame:
+    """Give the stored ``items`` (``place, digest``) a ``leader``: the least place in their connected group.
+
+    ``forms`` are their ``distinct_forms``. ``with_texts`` adds the ``text`` at each ``place`` to a stored table.
+    """
 
     def memberships(block: pa.RecordBatch) -> np.ndarray:
         keys, nodes = likeness.buckets(block).ravel(), np.repeat(block["node"].to_numpy(), likeness.n_buckets)
         return packed.records(_MEMBER, key=keys[keys != 0], node=nodes[keys != 0])
 
-    n_records = forms.count() * likeness.n_buckets
-    shared = keep(packed.shared_records(forms.select("node", *prints), memberships, _MEMBER, n_records))
+    prints, n_records = forms.drop("digest", "place", "n_items"), forms.count() * likeness.n_buckets
+    shared = keep(packed.shared_records(prints, memberships, _MEMBER, n_records))
     in_buckets = keep(shared.join(forms.select("node", "sketch"), "node"))
     families = connected_groups(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
 

@@ -19,7 +19,7 @@ from reelshelf.functions.formulas import named
 from reelshelf.llm import arrays
 from reelshelf.llm.arrays import mix, offsets_of, pack_matrix, row_sums, rows_of, run_starts, scale, unpack_matrix
 from reelshelf.llm.frames import DOCUMENT, annotate, fetch_rows, given_id, join_documents, keyed, lookup
-from reelshelf.llm.linking import Likeness, PairTest, with_group_leader
+from reelshelf.llm.linking import Likeness, PairTest, distinct_forms, with_group_leader
 from reelshelf.llm.words import Words
 from reelshelf.sources.workspace import Keep, materialize, scratch
 
@@ -162,7 +162,7 @@ def _lead(docs: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
     def with_texts(wanted: DataFrame) -> DataFrame:
         return fetch_rows(texts, wanted.select("*", "place.*").drop("place"))
 
-    return with_group_leader(items, minhash.likeness(), with_texts, keep)
+    return with_group_leader(items, distinct_forms(items, keep), minhash.likeness(), with_texts, keep)
 
 
 def label_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
