@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA
+from reelshelf.catalog import RAW_SCHEMA, RECORD_SCHEMA, TITLE_TYPES
 from reelshelf.functions.formulas import literal, named, one_of
 from reelshelf.sources import files
 from reelshelf.sources.workspace import materialize
@@ -29,6 +29,7 @@ _FINISHED_FIELD = rf"\G{_FIELD}(,)"
 _UP_TO_OPEN_QUOTE = rf'\A((?:{_FIELD},)*+)"'
 _YEAR_PLACE = RAW_SCHEMA.names.index("release_year")
 _FULL_RECORD = rf"\A(?:{_FIELD},){{{_YEAR_PLACE}}}[0-9]+(?:,{_FIELD}){{{len(RAW_SCHEMA) - _YEAR_PLACE - 1}}}\r?\z"
+_ID_AND_TYPE = rf"\A[^,]++,(?:{'|'.join(TITLE_TYPES)}),"
 
 # A quote that is not closed within this many bytes is taken for a stray one.
 MAX_RECORD_BYTES = 16 << 20
@@ -61,6 +62,7 @@ def _line_facts(line: str) -> dict[str, str]:
         "n_bytes": f"octet_length({line}) + 1",
         "open_field_no": f"if({opens}, {n_finished(line)} + 1, NULL)",
         "stands_alone": fits(f"if({opens}, {unopened}, {line})", _FULL_RECORD),
+        "begins_title": fits(line, _ID_AND_TYPE),
         "stays_open": fits(continued, _ENDS_IN_QUOTES),
         "ends_record": fits(continued, _ENDS_RECORD),
         "n_fields": n_finished(continued),
@@ -74,19 +76,21 @@ def _drop_stray_quotes(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     the record, and the bytes and fields up to it must not be too many. Those are counted backwards from the end of
     each block, and then over one summary row per block, so a span's size is a difference of two counts.
 
-    Two stray quotes can also enclose few enough fields. Unless the quote opens the last field, which is free text,
-    a span is therefore not believed if its first and its last line are each a full record by themselves.
+    Two stray quotes can also enclose few enough fields. A span is therefore not believed if its last line is a full
+    record by itself that begins with an id and a known type. Unless the quote opens the last field, which is free text,
+    it is enough that the first and the last line are each a full record.
     """
     sizes, later = ("n_bytes", "n_fields"), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    traits = ("ends_record", "stands_alone", "begins_title")
     in_block = f"OVER (PARTITION BY file, block ORDER BY line_no DESC {later})"
     in_file = f"OVER (PARTITION BY file ORDER BY block DESC {later})"
 
     def from_file_end(stop: str) -> str:
         counts = ", ".join(f"{stop}.{size}_after + {size}_behind AS {size}_after" for size in sizes)
-        return f"if({stop} IS NULL, NULL, struct({counts}, {stop}.ends_record, {stop}.stands_alone))"
+        return f"if({stop} IS NULL, NULL, struct({counts}, {', '.join(f'{stop}.{trait}' for trait in traits)}))"
 
     placed = lines.select("*", *named(**{f"{size}_after": f"coalesce(sum({size}) {in_block}, 0)" for size in sizes}))
-    own_stop = "if(stays_open, NULL, struct(n_bytes_after, n_fields_after, ends_record, stands_alone))"
+    own_stop = f"if(stays_open, NULL, struct(n_bytes_after, n_fields_after, {', '.join(traits)}))"
     stops = placed.select("*", *named(own_stop=own_stop))
     lines = materialize(stops.select("*", *named(next_stop=f"last(own_stop, true) {in_block}")))
     behind = {f"{size}_behind": f"coalesce(sum({size}) {in_file}, 0)" for size in sizes}
@@ -99,7 +103,7 @@ def _drop_stray_quotes(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     more_bytes, more_fields = (f"{size}_after + {size}_behind - stop.{size}_after" for size in sizes)
     opens = f"""
         stop.ends_record AND {more_bytes} <= {max_record_bytes} AND open_field_no + {more_fields} <= {len(RAW_SCHEMA)}
-        AND (open_field_no = {len(RAW_SCHEMA)} OR NOT (stands_alone AND stop.stands_alone))"""
+        AND NOT (stop.stands_alone AND (stop.begins_title OR stands_alone AND open_field_no < {len(RAW_SCHEMA)}))"""
     return (
         lines.join(blocks, ["file", "block"])
         .select("*", *named(stop=f"coalesce({from_file_end('next_stop')}, later_stop)"))

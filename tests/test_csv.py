@@ -120,7 +120,7 @@ def write_with_two_stray_quotes(file, opened: int, closed: int, line_end: str =
 
 @pytest.mark.parametrize("block_bytes", [150, 2_000, 10**8])
 def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, settings, tmp_path, block_bytes):
-    cases = [(11, 2, "\n"), (11, 10, "\r\n"), (4, 3, "\n"), (2, 2, "\r\n"), (2, 11, "\n")]
+    cases = [(11, 2, "\n"), (11, 10, "\r\n"), (4, 3, "\n"), (2, 2, "\r\n"), (2, 11, "\n"), (11, 11, "\r\n")]
     files = [write_with_two_stray_quotes(tmp_path / f"{n}.csv", *case) for n, case in enumerate(cases)]
     settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
     parsed = sorted(csv_delivery.parse_records(csv_delivery.read_records(spark, str(tmp_path))).collect())
@@ -129,6 +129,20 @@ def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, setting
     assert accepted == [(record[0], record[2], record[11]) for first, _, *rest in files for record in (first, *rest)]
 
 
+def test_a_description_is_cut_off_only_by_a_line_that_reads_as_a_whole_title(spark, tmp_path):
+    start = "Movie,T,A,B,C,,2020,PG,90 min,Sagas"
+    records = [
+        f's1,{start},"Never, ever closed',
+        f"s2,{start},Plot",
+        f's3,{start},The 12"',
+        f's4,{start},"Listed as\ns9,Movie,T"',
+        f's5,{start},"Figures:\n1,2,3,4,5,6,7,8,9,10,11,12"',
+        f's6,{start},"It quotes\ns9,{start},Plot\nin full"',
+    ]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    assert [text for _, _, text in tuples(csv_delivery.read_records(spark, str(tmp_path)))] == records
+
+
 def test_the_store_gets_the_records_between_two_stray_quotes(spark, tmp_path):
     write_with_two_stray_quotes(tmp_path / "a.csv", opened=11, closed=2)
     titles = tuples(warehouse.bootstrap_from_csv(spark, "", source=str(tmp_path)), "title")
