@@ -1,6 +1,6 @@
 """Jobs that build, check and change the nine-table store. None of them alters its input.
 
-A store that is ``indexed``, as by ``index_store``, stays so when it is merged with a delivery or consolidated.
+A store that is ``indexed``, as by ``index_store``, stays so through merges, deletions and consolidation.
 """
 
 import logging
@@ -142,15 +142,16 @@ def cascade_delete(
     store = Store.read(spark, data_dir)
     names = {GENRE: genres, COUNTRY: countries, DIRECTOR: directors, ACTOR: actors}
     with output(spark, out_dir, "store").new() as version, temporary_tables(spark):
-        written = version.write_all(integrity.cascade_delete(store, F.expr(titles_where), names).tables())
-    return integrity.deletion_report(store, store.replace(written))
+        written = write_store(integrity.cascade_delete(store, F.expr(titles_where), names), version, store.bucketed)
+    return integrity.deletion_report(store, written)
 
 
 def remove_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the store without the links that point to a missing title or name, and count what went."""
     store = Store.read(spark, data_dir)
-    written = output(spark, out_dir, "store").publish(integrity.without_orphans(store).tables())
-    return integrity.deletion_report(store, store.replace(written))
+    with output(spark, out_dir, "store").new() as version:
+        written = write_store(integrity.without_orphans(store), version, store.bucketed)
+    return integrity.deletion_report(store, written)
 
 
 @leaves_only_its_result

@@ -102,7 +102,7 @@ def test_other_jobs_accept_the_indexed_store(spark, indexed_dir, distinct_links_
     assert_same_rows(tuples(job(spark, indexed_dir)), tuples(job(spark, distinct_links_dir)))
 
 
-def test_a_store_stays_indexed_through_a_merge(spark, indexed_dir, distinct_links_dir, tmp_path):
-    counts = tuples(warehouse.merge_delivery(spark, indexed_dir, str(tmp_path)))
-    assert counts == tuples(warehouse.merge_delivery(spark, distinct_links_dir))
+@pytest.mark.parametrize("job", [warehouse.merge_delivery, warehouse.cascade_delete, warehouse.remove_orphans])
+def test_a_store_stays_indexed_through_a_change(spark, indexed_dir, distinct_links_dir, tmp_path, job):
+    assert tuples(job(spark, indexed_dir, str(tmp_path))) == tuples(job(spark, distinct_links_dir))
     assert shuffles_by_title(explore.browsable(Store.read(spark, Versions(spark, str(tmp_path)).current().path))) == 0
