@@ -1,8 +1,8 @@
 """What each title contributes to a published result, kept so that a delivery can take back what it replaces.
 
 The rows lie in segments that never change. A new version adds one with the rows of the titles that changed, and
-tombstones that hide those titles in the earlier segments, which it borrows. So it writes in proportion to the
-delivery, until there are so many segments that it merges them.
+tombstones that hide those and any withdrawn titles in the earlier segments, which it borrows. So it writes in
+proportion to the change, until there are so many segments that it merges them.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.functions.formulas import named
-from reelshelf.operators.combine import stack
+from reelshelf.operators.combine import labelled, stack
 from reelshelf.sources.buckets import Buckets
 from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.versions import Version
@@ -26,6 +26,7 @@ class Revision:
 
     ``differences`` has the rows that come with a ``sign`` of 1, and those that go with -1. ``titles`` has the
     ``show_id`` of the ``n_changed`` titles that they belong to, and whether each ``is_new``, as ``n_new`` are.
+    ``n_gone`` of them are left without a row.
     """
 
     rows: DataFrame
@@ -33,6 +34,7 @@ class Revision:
     titles: DataFrame
     n_changed: int
     n_new: int
+    n_gone: int
 
     def __bool__(self) -> bool:
         return self.n_changed > 0
@@ -74,26 +76,33 @@ class Ledger:
         live = numbered.join(tombstones, F.expr("show_id = hidden_id AND segment_no <= last_hidden"), "left_anti")
         return live.drop("segment_no").unionByName(newest)
 
-    def compare(self, rows: DataFrame, keep: Keep) -> Revision:
-        """What would change if the titles in ``rows`` had just these rows, none of which may repeat."""
+    def compare(self, rows: DataFrame, keep: Keep, withdrawn: DataFrame | None = None) -> Revision:
+        """What would change if the titles in ``rows`` had just these rows, none of which may repeat.
+
+        A ``withdrawn`` title that is not among them loses all its rows. One that the ledger lacks changes nothing.
+        """
         new = keep(rows)
-        old = keep(self.rows(keep(new.select("show_id").distinct())))
+        concerned = stack(titles.select("show_id") for titles in (new, withdrawn) if titles is not None)
+        old = keep(self.rows(keep(concerned.distinct())))
         signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         differences = keep(signed.groupBy(new.columns).agg(*named(sign="sum(sign)")).where("sign != 0"))
-        marks = stack([differences.select("show_id", "sign"), old.selectExpr("show_id", "0 AS sign")])
-        verdicts = marks.groupBy("show_id").agg(*named(is_changed="bool_or(sign != 0)", is_new="every(sign != 0)"))
-        titles = keep(verdicts.where("is_changed").drop("is_changed"))
-        n_changed, n_new = titles.selectExpr("count(*)", "count_if(is_new)").first()
-        return Revision(new.join(titles, "show_id", "left_semi"), differences, titles, n_changed, n_new)
+        marks = labelled("mark", {"old": old, "new": new, "changed": differences}).select("show_id", "mark")
+        verdicts = named(differs="any(mark = 'changed')", is_new="every(mark != 'old')", is_gone="every(mark != 'new')")
+        titles = keep(marks.groupBy("show_id").agg(*verdicts).where("differs").drop("differs"))
+        figures = titles.selectExpr("count(*)", "count_if(is_new)", "count_if(is_gone)").first()
+        return Revision(new.join(titles, "show_id", "left_semi"), differences, titles, *figures)
 
     def apply(self, revision: Revision, version: Version) -> "Ledger":
         """Write the revised ledger into a new ``version`` beside this one's."""
-        tombstones = revision.titles.where("NOT is_new").select("show_id")
+        return self.replace(revision.titles.where("NOT is_new").select("show_id"), revision.rows, version)
+
+    def replace(self, tombstones: DataFrame, rows: DataFrame, version: Version) -> "Ledger":
+        """Like ``apply`` without a comparison: the titles in ``tombstones`` lose their rows, and ``rows`` are added."""
         if len(self.layers) >= MAX_SEGMENTS:
-            merged = self.rows().join(tombstones, "show_id", "left_anti").unionByName(revision.rows)
+            merged = self.rows().join(tombstones, "show_id", "left_anti").unionByName(rows)
             self.start(merged, version, (self.layers[0].read_note("segment.buckets") or {}).get("n_buckets"))
         else:
-            version.write_all({"segment": revision.rows, "tombstones": tombstones})
+            version.write_all({"segment": rows, "tombstones": tombstones})
             segments = ((layer, "segment") for layer in self.layers)
             version.borrow([*segments, *((layer, "tombstones") for layer in self.layers[1:])])
         return self.open(version)

@@ -14,6 +14,7 @@ from reelshelf.catalog import ACTOR, ATTRIBUTES, COUNTRY, DIRECTOR, GENRE, UNKNO
 from reelshelf.functions.formulas import literal, named
 from reelshelf.operators import analytics, kpis
 from reelshelf.operators.analytics import TOP_N, TRAITS
+from reelshelf.operators.changes import StoreChange
 from reelshelf.operators.combine import labelled, side_by_side, stack
 from reelshelf.operators.corpus import CORPUS_ATTRIBUTES, delivered_corpus, with_names
 from reelshelf.operators.ledger import Ledger
@@ -71,6 +72,10 @@ def _add_up(*counts: DataFrame) -> DataFrame:
     return stack(counts).groupBy(counts[0].drop("n").columns).agg(*named(n="sum(n)")).where("n > 0")
 
 
+def _are_equal(rows: DataFrame, others: DataFrame) -> bool:
+    return rows.exceptAll(others).union(others.exceptAll(rows)).isEmpty()
+
+
 @dataclass(frozen=True)
 class _Tallies:
     """The stored tables of ``_count``, and the ``country_names``, which count whether they are linked or not."""
@@ -117,26 +122,40 @@ def start(store: Store, target: Versions) -> Version:
     return version
 
 
-def refresh(incoming: DataFrame, target: Versions) -> Version:
-    """Publish the reports as they are once these clean rows are merged into the store, without reading the store.
-
-    Only the facts of the titles that change are counted. If there are none, nothing is published. Returns the
-    version that is now current.
-    """
+def _revise(
+    facts: DataFrame, target: Versions, withdrawn: DataFrame | None = None, countries: DataFrame | None = None
+) -> Version:
+    """Count these facts in place of their titles' earlier ones. Unless all ``countries`` are given, none is lost."""
     saved = target.current()
-    ledger = Ledger.open(saved)
+    ledger, names = Ledger.open(saved), saved.read("country_names")
     with scratch(target.spark) as keep:
-        revision = ledger.compare(delivered_corpus(incoming).withColumn("is_title", F.lit(True)).select(*_FACTS), keep)
-        if not revision:
+        revision = ledger.compare(facts.select(*_FACTS), keep, withdrawn)
+        if not revision and (countries is None or _are_equal(names, countries)):
             return saved
         tallies = {name: _add_up(saved.read(name), deltas) for name, deltas in _count(revision.differences).items()}
-        names, linked = saved.read("country_names"), tallies[f"{COUNTRY.link_table}_counts"].drop("n")
+        if countries is None:
+            countries = names.union(tallies[f"{COUNTRY.link_table}_counts"].drop("n").subtract(names))
         with target.new() as version:
             ledger.apply(revision, version)
-            _publish({**tallies, "country_names": names.union(linked.subtract(names))}, version)
+            _publish({**tallies, "country_names": countries}, version)
     return version
 
 
+def refresh(incoming: DataFrame, target: Versions) -> Version:
+    """Publish the reports as they are once these clean rows are merged into the store, without reading the store.
+
+    Only the facts of the titles that change are counted. If there are none, nothing is published. Returns the
+    version that is now current.
+    """
+    return _revise(delivered_corpus(incoming).withColumn("is_title", F.lit(True)), target)
+
+
+def reconcile(change: StoreChange, target: Versions) -> Version:
+    """Like ``refresh``, for any ``change`` to the store: also one that removes titles or names, or moves links."""
+    countries = change.store.names(COUNTRY).select("country_name")
+    return _revise(_stored_facts(change.store), target, change.titles, countries)
+
+
 def movements(before: TableFolder, after: TableFolder) -> DataFrame:
     """``report, item, value_before, value_after`` for each row of either edition's reports."""
 

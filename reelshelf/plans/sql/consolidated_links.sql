@@ -1,14 +1,9 @@
 -- The links once duplicate titles and variant names have given way.
--- uses: stored_names, stored_links, duplicate_titles, name_variants
-WITH usual AS (
-    SELECT variant.dimension, variant.name, min(stored.name_id) AS usual_id, usual_name
-    FROM name_variants AS variant
-    JOIN stored_names AS stored ON stored.dimension = variant.dimension AND stored.name = usual_name
-    GROUP BY ALL
-), moved AS (
+-- uses: stored_links, duplicate_titles, usual_names
+WITH moved AS (
     SELECT DISTINCT dimension, coalesce(first_show_id, show_id) AS show_id, coalesce(usual_id, name_id) AS name_id,
         coalesce(usual_name, name) AS name, first_show_id IS NOT NULL AS has_absorbed
-    FROM stored_links LEFT JOIN usual USING (dimension, name) LEFT JOIN duplicate_titles USING (show_id)
+    FROM stored_links LEFT JOIN usual_names USING (dimension, name) LEFT JOIN duplicate_titles USING (show_id)
 )
 SELECT dimension, show_id, name_id, name
 FROM moved
