@@ -14,8 +14,11 @@ from pyspark.sql.types import TimestampType
 from reelshelf.catalog import LONG, TITLE_SCHEMA, schema
 from reelshelf.functions.formulas import named
 from reelshelf.operators.cleaning import clean_rows
+from reelshelf.operators.combine import stack
+from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.ranking import PARTITION_NO, sort_rows
 from reelshelf.operators.skew import HOT_ROWS, hot_keys
+from reelshelf.sources.versions import Version
 from reelshelf.sources.workspace import materialize
 
 STATE_SCHEMA = schema(TITLE_SCHEMA, source_row_no=LONG, sent_at=TimestampType())
@@ -82,6 +85,21 @@ def title_versions(states: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     return versions if hot is None else versions.union(_stitched_versions(states.join(hot, "show_id", "left_semi")))
 
 
+def extend(saved: Ledger, arrived: DataFrame, version: Version, hot_rows: int = HOT_ROWS) -> Ledger:
+    """Work the stored states that ``arrived``, however late, into a ledger of ``title_versions``.
+
+    Only their own titles are gone through again. A state that repeats the one before stays in the ledger, with a null
+    ``version_no``: a late row may yet come between the two, and it then opens a version after all.
+    """
+    touched = materialize(arrived.select("show_id").distinct())
+    known = saved.rows(touched).withColumnRenamed("valid_from", "sent_at").select(STATE_SCHEMA.names)
+    states = materialize(known.unionByName(arrived.select(STATE_SCHEMA.names)))
+    versions, moment = materialize(title_versions(states, hot_rows)), "struct(valid_from, source_row_no) AS moment"
+    dated = states.withColumnRenamed("sent_at", "valid_from").selectExpr("*", moment)
+    repeats = dated.join(versions.selectExpr("show_id", moment), ["show_id", "moment"], "left_anti").drop("moment")
+    return saved.replace(touched, stack([versions, repeats]), version)
+
+
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     """The titles as they stood at ``moment``, with all rows sent until then or at an unknown time."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)

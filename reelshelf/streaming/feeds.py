@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType
 from reelshelf.catalog import CLEAN_SCHEMA, INT, LONG, RAW_SCHEMA, RECORD_SCHEMA, TEXT, schema
 from reelshelf.operators import cleaning, history, search, validation
 from reelshelf.operators.indexes import InvertedIndex
+from reelshelf.operators.ledger import Ledger
 from reelshelf.session import run_together
 from reelshelf.sources import csv_delivery
 from reelshelf.sources.retention import AppendLog
@@ -116,6 +117,33 @@ class TitleUpserts:
         return self._titles.read().drop("sent_at")
 
 
+@dataclass(frozen=True)
+class TitleHistory:
+    """Keeps every version of each title while rows stream in. A late row splits the period that it falls in."""
+
+    target: Versions
+
+    def start(self, stored: DataFrame, delivery: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if self.target.current() is None:
+            with self.target.new(0) as version:
+                Ledger.start(history.title_versions(history.stored_states(stored)), version)
+        return sinks.start(history.delivered_states(delivery), self.target, self._write, interval)
+
+    def _write(self, batch: DataFrame, version: Version) -> None:
+        saved = Ledger.open(self.target.current())
+        with scratch(version.spark) as keep:
+            states = keep(batch)
+            run_together(
+                version.spark,
+                lambda: history.extend(saved, validation.passing(states, validation.LOAD_RULES), version),
+                lambda: version.write("rejected", validation.with_reasons(states, validation.LOAD_RULES)),
+            )
+
+    def read(self) -> DataFrame:
+        """The versions so far, as ``history.title_versions`` gives them."""
+        return Ledger.open(self.target.current()).rows().where("version_no IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """Publishes a small streaming aggregate whole after each batch, from Spark's state store.

@@ -56,6 +56,16 @@ def stream_upsert_titles(
     return feed.read()
 
 
+def stream_title_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep every version of each title, with its period, up to date while rows stream in, late ones included."""
+    delivery, target = _open(spark, data_dir, "raw_titles", DELIVERY_SCHEMA, out_dir, batches)
+    feed = feeds.TitleHistory(target)
+    feed.start(read_titles(spark, data_dir), delivery).awaitTermination()
+    return feed.read()
+
+
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

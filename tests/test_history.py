@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import TITLE_SCHEMA
-from reelshelf.operators import history
+from reelshelf.operators import history, ledger
+from reelshelf.operators.ledger import Ledger
 from reelshelf.plans.versioning import title_history
+from reelshelf.sources import retention
 from reelshelf.sources.versions import Versions
 from tests.catalogs import frame, raw_row, store_tables, tuples, write_tables
 from tests.comparing import assert_same_rows, defined_rows
@@ -77,3 +79,24 @@ def test_a_history_worked_by_hand_and_the_catalog_at_past_moments(spark, tmp_pat
 def test_current_versions_are_what_streaming_the_delivery_leaves(spark, awkward_dir):
     current = tuples(title_history(spark, awkward_dir).where("is_current"), *TITLE_SCHEMA.names)
     assert_same_rows(current, [row[:-1] for row in defined_rows(awkward_dir, "stream_upsert_titles")])
+
+
+def test_a_late_row_turns_a_repeat_into_a_version_and_a_version_into_a_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_SEGMENTS", 3)
+    editions = Versions(spark, str(tmp_path))
+
+    def states(show_id: str, ratings: dict[int, str]):
+        rows = [{"source_row_no": day, "sent_at": START + timedelta(day), "rating": ratings[day]} for day in ratings]
+        return frame(spark, history.STATE_SCHEMA, [row | {"show_id": show_id} for row in rows])
+
+    with editions.new() as version:
+        Ledger.start(history.title_versions(states("other", {0: "G"})), version)
+    for arriving, opening_days in (({2: "R", 5: "R"}, [2]), ({4: "PG"}, [2, 4, 5]), ({3: "PG"}, [2, 3, 5])):
+        saved = Ledger.open(editions.current())
+        with editions.new() as version:
+            extended = history.extend(saved, states("s1", arriving), version, hot_rows=3)
+        retention.expire(editions, n_kept=1)
+        found = tuples(extended.rows().where("version_no > 0"), "show_id", "version_no", "source_row_no", "is_current")
+        own = [("s1", number, day, day == opening_days[-1]) for number, day in enumerate(opening_days, 1)]
+        assert found == [("other", 1, 0, True), *own]
+        assert len(extended.layers) == 1 or version.read("segment").where("show_id = 'other'").isEmpty()

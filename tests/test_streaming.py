@@ -23,11 +23,12 @@ JOBS = [
     jobs.stream_csv_ingest,
     jobs.stream_clean_catalog,
     jobs.stream_upsert_titles,
+    jobs.stream_title_history,
     jobs.stream_daily_quality,
     jobs.stream_genre_additions,
     jobs.stream_search_requests,
 ]
-TABLES = ["csv_records", "raw_titles", "raw_titles", "raw_titles", "titles", "saved_requests"]
+TABLES = ["csv_records", "raw_titles", "raw_titles", "raw_titles", "raw_titles", "titles", "saved_requests"]
 
 
 @pytest.mark.parametrize("job", JOBS)
