@@ -23,7 +23,7 @@ from reelshelf.llm.language_model import NgramModel
 from reelshelf.llm.vector_codes import Codebooks
 from reelshelf.llm.workers import prepare
 from reelshelf.sources.tables import TableFolder
-from reelshelf.sources.versions import output
+from reelshelf.sources.versions import Versions, output
 from reelshelf.sources.workspace import materialize, scratch, temporary_tables
 
 # A tenth of the documents, chosen by their ids alone.
@@ -146,3 +146,26 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(coded, per_label, "label").select(
         "vec_id", *named(code="lower(hex(code))"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def compress_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    codebooks_dir: str | None = None,
+    n_parts: int = 8,
+    n_entries: int = 16,
+) -> DataFrame:
+    """Publish every embedding as a code, null if it is not usable, together with the codebooks that decode it.
+
+    With the output folder of an earlier run as ``codebooks_dir`` nothing is fitted, so old and new codes go together.
+    """
+    prepare(spark)
+    vectors = TableFolder(spark, data_dir).read("embeddings")
+    if codebooks_dir is None:
+        codebooks = Codebooks.fit(vectors, n_parts, n_entries)
+    else:
+        codebooks = Codebooks.load(Versions(spark, codebooks_dir).current() or TableFolder(spark, codebooks_dir))
+    with output(spark, out_dir, "codes").new() as version:
+        codebooks.save(version)
+        return version.write("codes", codebooks.encode(vectors).drop("embedding"))

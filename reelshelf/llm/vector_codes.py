@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelshelf.llm.arrays import Batches, blocks, flat_bytes, offsets_of, to_binary, to_lists
 from reelshelf.llm.frames import annotate
 from reelshelf.llm.gnat import Gnat
+from reelshelf.sources.tables import TableFolder
 from reelshelf.sources.workspace import scratch
 
 # NaN sorts above infinity.
@@ -76,6 +77,18 @@ class Codebooks:
                 codebooks = codebooks._moved_to_means(finite.select("embedding"))
         return codebooks
 
+    def save(self, folder: TableFolder) -> None:
+        """Keep the codebooks beside their codes, which cannot be decoded without them."""
+        facts = {"shape": self.entries.shape, "scale": self.scale, "components": self.entries.ravel().tolist()}
+        folder.write_note("codebooks", facts)
+
+    @classmethod
+    def load(cls, folder: TableFolder) -> "Codebooks":
+        """The codebooks that were saved in ``folder``."""
+        if (facts := folder.read_note("codebooks")) is None:
+            raise FileNotFoundError(f"No codebooks were saved in {folder.path}.")
+        return cls(np.array(facts["components"], np.int64).reshape(facts["shape"]), facts["scale"])
+
     @cached_property
     def _trees(self) -> list[Gnat]:
         return [Gnat(codebook) for codebook in self.entries]

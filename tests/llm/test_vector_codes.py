@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from reelshelf.llm import jobs
 from reelshelf.llm.gnat import Gnat
 from reelshelf.llm.vector_codes import Codebooks
+from reelshelf.sources.versions import Versions
 from tests.catalogs import frame, tuples
 from tests.llm import corpora
 
@@ -105,6 +106,23 @@ def test_codes_decode_to_their_entries_and_other_columns_pass_through(spark):
     assert tuples(codebooks.decode(frame(spark, "code binary", [(b"\0\2",), (b"\0",)])), "decoded") == [(None,)] * 2
 
 
+def test_published_codebooks_decode_their_codes_and_code_later_vectors(spark, tmp_path_factory):
+    def folder_of(*rows: tuple) -> str:
+        return corpora.write_folder(tmp_path_factory.mktemp("vectors"), embeddings=vectors(spark, list(rows)))
+
+    out_dir, later_dir = str(tmp_path_factory.mktemp("codes")), folder_of((3, [0.75, 8.0], 0), (4, None, 0))
+    with pytest.raises(FileNotFoundError, match="No codebooks"):
+        jobs.compress_vectors(spark, later_dir, codebooks_dir=out_dir)
+    codes = jobs.compress_vectors(spark, folder_of((1, [1.0, 2.0], 0), (2, [-0.25, 8.0], 0)), out_dir, n_parts=2)
+    saved = Codebooks.load(Versions(spark, out_dir).current())
+    assert tuples(saved.decode(codes), "vec_id", "decoded") == [(1, [1.0, 2.0]), (2, [-0.25, 8.0])]
+    later = jobs.compress_vectors(spark, later_dir, codebooks_dir=out_dir)
+    assert tuples(later) == [(3, 0, b"\0\1", 1024**2), (4, 0, None, None)]
+
+    assert jobs.compress_vectors(spark, folder_of(), out_dir).isEmpty()
+    assert tuples(jobs.compress_vectors(spark, later_dir, codebooks_dir=out_dir), "code") == [(None,)] * 2
+
+
 def test_components_too_large_for_exact_distances_are_refused(spark):
     given = vectors(spark, [(1, [0.0] * 8, 0), (2, [1e6] * 8, 0)])
     with pytest.raises(PythonException, match="smaller scale"):
