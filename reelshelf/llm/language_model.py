@@ -26,7 +26,7 @@ from reelshelf.llm.arrays import Batches, blocks, find, mix, offsets_of, ranges,
 from reelshelf.llm.bloom import BYTES_PER_ENTRY, MAGNITUDE, LogFrequencyFilter, StoredFilter, typical_counts
 from reelshelf.llm.frames import annotate, sum_of, unused_name
 from reelshelf.llm.words import Words, chain
-from reelshelf.llm.workers import freeing_shuffles
+from reelshelf.llm.workers import freeing_shuffles, storing_large_rows
 from reelshelf.operators.combine import stack
 from reelshelf.sources.workspace import Keep, materialize, scratch
 
@@ -204,8 +204,9 @@ class NgramModel:
             return {"scores": to_lists(flat, offsets_of(given.value_lengths().to_numpy()))}
 
         blocked = rows.mapInArrow(gather, StructType().add("rows", ArrayType(rows.schema)))
-        blocked = keep(blocked.withColumn("block", F.monotonically_increasing_id()))
-        answers = stack(keep(self._ask_slices(blocked, row)) for row in range(self._scorer.settings.order))
+        with storing_large_rows(rows.sparkSession):
+            blocked = keep(blocked.withColumn("block", F.monotonically_increasing_id()))
+            answers = stack(keep(self._ask_slices(blocked, row)) for row in range(self._scorer.settings.order))
         in_order = named(answers="listagg(magnitudes) WITHIN GROUP (ORDER BY row, slice)")
         answered = blocked.join(answers.groupBy("block").agg(*in_order), "block")
         scored = annotate(answered, ["rows", "answers"], score, f"scores array<struct<{_MEASURES}>>")

@@ -2,8 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -15,6 +15,12 @@ from reelshelf.sources.workspace import shared_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+}
 _ARCHIVE = "reelshelf-tasks.zip"
 _SHIPPING = Lock()
 
@@ -44,14 +50,31 @@ def prepare(spark: SparkSession) -> None:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, values: Mapping[str, int | bool]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a query's shuffle files go when it ends, and not whenever the driver collects its garbage.
 
     That suits a chain of steps that each end in a stored table: only one step's shuffles are on disk at a time.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return _setting(spark, {_FREE_SHUFFLES: True})
+
+
+def storing_large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Parquet is written for rows of about a megabyte each.
+
+    A writer would otherwise gather a hundred rows before it looks at their size, and a reader take in thousands.
+    """
+    return _setting(spark, _LARGE_ROWS)
