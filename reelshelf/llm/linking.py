@@ -33,6 +33,8 @@ CELL_BYTES = 2 << 20
 # Where members need only meet a few others, cells are filled to this share, which keeps the tasks even.
 _LIGHT_CELL = 1 / 8
 _N_ANCHORS = 8
+# Pairs that stand further apart than this are rarely due, so they wait until so many can be tested together.
+_NEAR_GAP, _PAIRS_PER_TEST = 2, 128
 _MEMBER = np.dtype([("key", "i8"), ("node", "i8")])
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -77,16 +79,19 @@ def _connect_cells(likeness: Likeness, batches: Batches) -> Batches:
         first = np.maximum.accumulate(left * run_starts(key, cell))
         end = np.searchsorted(first, first, "right")
         root = np.maximum.accumulate(left * run_starts(key, cell, label))
+        waiting = np.zeros((2, 0), int)
         for gap in count(1):
             left = left[left + gap < end[left]]
-            if not len(left):
+            if not len(left) and not waiting.size:
                 break
             a = left[(root[left] != root[left + gap]) & (side[left] != side[left + gap])]
             a = a[likeness.sketches_agree(sketches[a], sketches[a + gap])]
-            if exact and len(a):
-                a = a[exact(a, a + gap)]
+            waiting = np.hstack([waiting, [a, a + gap]])
+            if len(left) and gap > _NEAR_GAP and waiting.shape[1] < _PAIRS_PER_TEST:
+                continue
+            (a, b), waiting = waiting[:, exact(*waiting)] if exact and waiting.size else waiting, waiting[:, :0]
             if len(a):
-                root = _unite(root, a, a + gap)
+                root = _unite(root, a, b)
                 left = left[np.bincount(first, root != first)[first[left]] > 0]
         yield cells.append_column("root", pa.array(label[root]))
 
@@ -195,8 +200,9 @@ def with_group_leader(
         return packed.records(_MEMBER, key=keys[keys != 0], node=nodes[keys != 0])
 
     prints, n_records = forms.drop("digest", "place", "n_items"), forms.count() * likeness.n_buckets
-    shared = keep(packed.shared_records(prints, memberships, _MEMBER, n_records))
-    in_buckets = keep(shared.join(forms.select("node", "sketch"), "node"))
+    # Near copies meet in most of their buckets. Buckets with the same members give the same links, so one will do.
+    shared = keep(packed.shared_records(prints, memberships, _MEMBER, n_records, member="node").distinct())
+    in_buckets = keep(fetch_rows(forms.select("node", "sketch"), shared, ["node"]))
     families = connected_groups(_links_within(in_buckets, likeness, keep), keep).withColumnRenamed("root", "key")
 
     related = keep(fetch_rows(forms.drop("buckets"), families, ["node"]))

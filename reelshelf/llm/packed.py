@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelshelf.llm.arrays import Batches, blocks, run_starts, scale
+from reelshelf.llm.arrays import Batches, blocks, mix, run_starts, scale
 from reelshelf.llm.frames import shuffle_partitions
 
 SHARD_BYTES = 32 << 20
@@ -115,9 +116,20 @@ def _in_runs(pile: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pile, first, ~(first & np.roll(first, -1))
 
 
-def shared_records(rows: DataFrame, produce: Produce, dtype: np.dtype, n_records: float) -> DataFrame:
+def _keys_by_members(ordered: np.ndarray, member: str) -> np.ndarray:
+    """For each record, a hash of the members of its run; its own key if others of that key went to other shards."""
+    starts = run_starts(ordered["key"])
+    firsts, run = np.flatnonzero(starts), np.cumsum(starts) - 1
+    hashes = np.add.reduceat(mix(ordered[member]), firsts).view(np.int64)
+    return np.where(np.logical_or.reduceat(ordered["shared"], firsts)[run], ordered["key"], hashes[run])
+
+
+def shared_records(
+    rows: DataFrame, produce: Produce, dtype: np.dtype, n_records: float, member: str | None = None
+) -> DataFrame:
     """As rows, those records that blocks ``produce`` whose 64-bit ``key`` is not theirs alone.
 
+    Keys whose records have the same values in the field ``member`` mostly come back under one new key.
     The ``rows`` must be stored or sorted, so that a task that is run again sends each record the same way.
     """
     marked = np.dtype([*dtype.descr, ("shared", "?")])
@@ -130,8 +142,13 @@ def shared_records(rows: DataFrame, produce: Produce, dtype: np.dtype, n_records
         return records(marked, **{name: pile[name] for name in dtype.names}, shared=shared), shards
 
     def choose(shard: np.ndarray) -> dict:
-        shard, _, shared = _in_runs(shard, np.argsort(shard["key"], kind="stable"))
-        return {name: shard[name][shared | shard["shared"]] for name in dtype.names}
+        keys = np.sort(shard["key"])
+        repeated = pc.is_in(shard["key"].copy(), pa.array(keys[~run_starts(keys)])).to_numpy(zero_copy_only=False)
+        shard = shard.compress(repeated | shard["shared"])
+        shard = shard.take(np.argsort(shard["key"], kind="stable"))
+        if member:
+            shard["key"] = _keys_by_members(shard, member)
+        return {name: shard[name].copy() for name in dtype.names}
 
     schema = from_arrow_schema(pa.schema([(name, pa.from_numpy_dtype(dtype[name])) for name in dtype.names]))
     return exchange(rows, produce, route, choose, marked, n_shards, schema)

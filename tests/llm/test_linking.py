@@ -1,6 +1,10 @@
 import random
+from itertools import groupby
 
-from reelshelf.llm import linking
+import numpy as np
+
+from reelshelf.llm import linking, packed
+from reelshelf.llm.arrays import mix
 from reelshelf.llm.fuzzy_lines import remove_repeated_lines
 from reelshelf.operators.components import connected_groups
 from tests.catalogs import tuples
@@ -20,3 +24,17 @@ def test_even_few_links_are_connected_in_distributed_steps(spark, monkeypatch):
     result = remove_repeated_lines(documents(spark, [line, edited(rng, line, 1), prose(rng, 40)]))
     assert tuples(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [])]
     assert len(n_edges) == 2 and all(n_edges)
+
+
+def test_buckets_with_the_same_members_become_one_and_no_bucket_loses_a_member(spark):
+    dtype = np.dtype([("key", "i8"), ("node", "i8")])
+
+    def memberships(block):
+        """Nodes 50 apart, which different tasks hold, share five buckets, and every third node one more."""
+        nodes = block["id"].to_numpy()
+        keys = np.concatenate([*(5 * (nodes % 50) + n for n in range(5)), 999 + nodes * (nodes % 3 > 0)])
+        return packed.records(dtype, key=mix(keys), node=np.tile(nodes, 6))
+
+    shared = packed.shared_records(spark.range(90, numPartitions=4), memberships, dtype, 540, member="node")
+    buckets = [[node for _, node in own] for _, own in groupby(tuples(shared.distinct()), lambda row: row[0])]
+    assert sorted(buckets) == sorted([list(range(0, 90, 3)), *([n, n + 50] for n in range(40))])
