@@ -1,11 +1,13 @@
 import random
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 
 from reelshelf.llm import linking, packed
 from reelshelf.llm.arrays import mix
 from reelshelf.llm.fuzzy_lines import remove_repeated_lines
+from reelshelf.operators import waves
 from reelshelf.operators.components import connected_groups
 from tests.catalogs import tuples
 from tests.llm.corpora import documents, edited, prose
@@ -38,3 +40,29 @@ def test_buckets_with_the_same_members_become_one_and_no_bucket_loses_a_member(s
     shared = packed.shared_records(spark.range(90, numPartitions=4), memberships, dtype, 540, member="node")
     buckets = [[node for _, node in own] for _, own in groupby(tuples(shared.distinct()), lambda row: row[0])]
     assert sorted(buckets) == sorted([list(range(0, 90, 3)), *([n, n + 50] for n in range(40))])
+
+
+def test_only_one_wave_of_sketches_is_stored_at_a_time_and_the_links_stay(spark, monkeypatch):
+    rng, links_within, stored = random.Random(2), linking._links_within, []
+    lines = [prose(rng, 40) for _ in range(30)]
+    docs = documents(spark, [*lines, *(edited(rng, line, 1) for line in lines), *(prose(rng, 40) for _ in range(20))])
+
+    def watched(members, likeness, keep):
+        assert not any(file.exists() for files, _ in stored for file in files)
+        stored.append(([Path(file.removeprefix("file:")) for file in members.inputFiles()], members.count()))
+        return links_within(members, likeness, keep)
+
+    def sizes_of_waves() -> list[int]:
+        stored.clear()
+        assert tuples(remove_repeated_lines(docs).where("text = ''"), "doc_id") == [(n,) for n in range(30, 60)]
+        return [n_members for _, n_members in stored[:-1]]
+
+    monkeypatch.setattr(linking, "_links_within", watched)
+    assert len(sizes_of_waves()) == 1
+    monkeypatch.setattr(linking, "count_waves", lambda *_: 3)
+    sizes = sizes_of_waves()
+    assert len(sizes) == 3 and max(sizes) < 0.7 * sum(sizes)
+
+
+def test_waves_keep_to_their_room_however_many_copies_there_are():
+    assert [waves.count_waves(n * 10**7, room=10**7) for n in (0, 1, 1.5, 36)] == [1, 1, 2, 36]
