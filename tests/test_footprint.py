@@ -48,3 +48,20 @@ def test_reconciling_frees_each_step_and_keeps_one_ledger_row_per_title(spark, a
     for name in ("similarity", "search"):
         titles = tuples(Ledger.open(Versions(spark, str(tmp_path / name)).current()).rows(), "show_id")
         assert len(titles) == len(set(titles)) > 0
+
+
+@pytest.mark.parametrize("row_per_term", [False, True])
+def test_a_refresh_keeps_the_form_of_its_ledger_and_equals_a_fit(spark, documents, tmp_path, row_per_term):
+    indexes, analyzer = Versions(spark, str(tmp_path / "index")), Analyzer()
+    stored = documents.where("show_id < 's7'").selectExpr("show_id", "type", "if(show_id < 's5', text, 'old') AS text")
+    with indexes.new() as version:
+        if row_per_term:
+            counts = Ledger.start(analyzer.term_counts(stored, keep_empty=True), version)
+            VectorIndex._save(counts, document_frequencies(counts), stored.count(), analyzer, version)
+        else:
+            VectorIndex.fit(stored, stored.count(), analyzer, version)
+    delivered = documents.where("show_id >= 's5'")
+    refreshed = VectorIndex.refresh(delivered, indexes)
+    fitted = VectorIndex.fit(documents, 300, analyzer, TableFolder(spark, str(tmp_path / "fresh")))
+    assert tuples(VectorIndex.load(refreshed).entries()) == tuples(fitted.entries())
+    assert (refreshed.read("segment").count() > delivered.count()) == row_per_term
