@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import regrouping
+from reelshelf.operators import neighbours, regrouping
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
@@ -65,3 +65,14 @@ def test_a_refresh_keeps_the_form_of_its_ledger_and_equals_a_fit(spark, document
     fitted = VectorIndex.fit(documents, 300, analyzer, TableFolder(spark, str(tmp_path / "fresh")))
     assert tuples(VectorIndex.load(refreshed).entries()) == tuples(fitted.entries())
     assert (refreshed.read("segment").count() > delivered.count()) == row_per_term
+
+
+def test_neighbours_are_the_same_when_their_blocks_come_in_waves(spark, documents, tmp_path, monkeypatch, writes):
+    vectors = VectorIndex.fit(documents, 300, Analyzer(), TableFolder(spark, str(tmp_path))).vectors
+    strong = frame(spark, "seed_show_id string, show_id string, similarity double", [("s1", "far", 1.0)])
+    blocking = neighbours.Blocking(n_anchors=4, block_size=16)
+    at_once = tuples(neighbours._best_met(vectors, strong, 10, blocking))
+    monkeypatch.setattr("reelshelf.operators.waves.MIN_WAVE_ROWS", 1)
+    writes.clear()
+    assert tuples(neighbours._best_met(vectors, strong, 10, blocking)) == at_once and len(at_once) == 300
+    assert [freed for _, plan, freed in writes if "FlatMapGroupsInArrow" in plan] == [True] * 3
