@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import neighbours, regrouping
+from reelshelf.operators import neighbours, pairs, regrouping
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
@@ -76,3 +76,17 @@ def test_neighbours_are_the_same_when_their_blocks_come_in_waves(spark, document
     writes.clear()
     assert tuples(neighbours._best_met(vectors, strong, 10, blocking)) == at_once and len(at_once) == 300
     assert [freed for _, plan, freed in writes if "FlatMapGroupsInArrow" in plan] == [True] * 3
+
+
+@pytest.mark.parametrize(("threshold", "bucket_limit"), [(0.8, 3), (0.1, 100), (0.1, 1_000)])
+def test_crowded_buckets_are_filed_once_and_lose_no_pair(
+    spark, documents, tmp_path, monkeypatch, writes, threshold, bucket_limit
+):
+    index = VectorIndex.fit(documents, 300, Analyzer(), TableFolder(spark, str(tmp_path)))
+    a, b = (index.entries().selectExpr("term", f"show_id AS {side}", f"weight AS in_{side}") for side in "ab")
+    cosines = a.join(b, "term").where("a < b").selectExpr("a", "b", "in_a * in_b AS part").groupBy("a", "b").sum("part")
+    monkeypatch.setattr("reelshelf.operators.waves.MIN_WAVE_ROWS", 5_000)
+    writes.clear()
+    found = tuples(pairs.similar_pairs(index.vectors, threshold, bucket_limit).drop("same_type"))
+    assert_same_rows(found, [row for row in tuples(cosines) if round(row[2], 9) >= threshold])
+    assert sum("MapInArrow" in plan and "vectors.parquet" in plan for _, plan, _ in writes) == 1
