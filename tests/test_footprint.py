@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import neighbours, pairs, regrouping
+from reelshelf.operators import clustering, neighbours, pairs, regrouping
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
@@ -90,3 +90,14 @@ def test_crowded_buckets_are_filed_once_and_lose_no_pair(
     found = tuples(pairs.similar_pairs(index.vectors, threshold, bucket_limit).drop("same_type"))
     assert_same_rows(found, [row for row in tuples(cosines) if round(row[2], 9) >= threshold])
     assert sum("MapInArrow" in plan and "vectors.parquet" in plan for _, plan, _ in writes) == 1
+
+
+def test_no_step_of_clustering_shuffles_the_vectors(spark, settings, documents, tmp_path, monkeypatch, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vectors = VectorIndex.fit(documents, 300, Analyzer(), TableFolder(spark, str(tmp_path))).vectors
+    all_common = tuples(clustering.assign_clusters(vectors, k=4), "show_id", "cluster_no")
+    monkeypatch.setattr(clustering, "MAX_HOT_KEYS", 8)
+    writes.clear()
+    assert tuples(clustering.assign_clusters(vectors, k=4), "show_id", "cluster_no") == all_common
+    assert all("InMemoryRelation" in plan for _, plan, _ in writes if "vectors.parquet" in plan)
+    assert not any(re.search(r"Exchange hash[^\n]*\n[^\n]*InMemoryTableScan", plan) for _, plan, _ in writes)
