@@ -7,13 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import clustering, neighbours, pairs, regrouping
+from reelshelf.operators import cleaning, clustering, merging, neighbours, pairs, regrouping
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
 from reelshelf.plans import refresh
-from reelshelf.sources.tables import TableFolder
+from reelshelf.sources.store import Store
+from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions
+from reelshelf.sources.workspace import materialize
 from tests.catalogs import frame, tuples
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -101,3 +103,20 @@ def test_no_step_of_clustering_shuffles_the_vectors(spark, settings, documents,
     assert tuples(clustering.assign_clusters(vectors, k=4), "show_id", "cluster_no") == all_common
     assert all("InMemoryRelation" in plan for _, plan, _ in writes if "vectors.parquet" in plan)
     assert not any(re.search(r"Exchange hash[^\n]*\n[^\n]*InMemoryTableScan", plan) for _, plan, _ in writes)
+
+
+@pytest.fixture
+def store_and_delivery(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_PARTITION", 50)
+    incoming = cleaning.loadable(cleaning.clean_rows(read_delivery(spark, small_dir)))
+    return Store.read(spark, small_dir), materialize(incoming)
+
+
+def most_partitions(plan: str, key: str) -> int:
+    return max(map(int, re.findall(rf"hashpartitioning\({key}#\d+, (\d+)\)", plan)), default=0)
+
+
+def test_stored_links_are_merged_in_as_many_tasks_as_their_number_asks_for(store_and_delivery):
+    store, incoming = store_and_delivery
+    merged = merging.merge_names_and_links(store, incoming, merging.assign_ids(store, incoming))
+    assert most_partitions(physical_plan(merged["title_cast"]), "show_id") >= store.table("title_cast").count() / 50
