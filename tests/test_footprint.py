@@ -120,3 +120,9 @@ def test_stored_links_are_merged_in_as_many_tasks_as_their_number_asks_for(store
     store, incoming = store_and_delivery
     merged = merging.merge_names_and_links(store, incoming, merging.assign_ids(store, incoming))
     assert most_partitions(physical_plan(merged["title_cast"]), "show_id") >= store.table("title_cast").count() / 50
+
+
+def test_names_are_matched_in_as_many_tasks_as_their_number_asks_for(store_and_delivery, writes):
+    store, incoming = store_and_delivery
+    merging.assign_ids(store, incoming)
+    assert max(most_partitions(plan, "name") for _, plan, _ in writes) >= store.table("actors").count() / 50
