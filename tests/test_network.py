@@ -114,3 +114,18 @@ def test_hot_actors_and_titles_change_nothing(spark, shapes_dir):
     assert tuples(cast_graph.distances(store, hot_rows=20)) == credits.distances()
     scores = [row[3] for row in tuples(cast_graph.influence(store, hot_rows=20))]
     assert scores == pytest.approx(list(credits.influence()), rel=0.01)
+
+
+def test_few_ties_are_merged_in_one_step_and_many_in_several(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def n_tables() -> int:
+        tables, chains = [], spark.range(600).selectExpr("id AS a", "id + 3 AS b")
+        groups = connected_groups(chains, lambda rows: tables.append(rows) or materialize(rows)).collect()
+        assert sorted(node for node, _ in groups) == list(range(603))
+        assert len({root for _, root in groups}) == len({(node % 3, root) for node, root in groups}) == 3
+        return len(tables)
+
+    assert n_tables() == 3
+    monkeypatch.setattr("reelshelf.operators.components.FEW_TIES", 0)
+    assert 3 < n_tables() < 50
