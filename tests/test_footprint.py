@@ -12,6 +12,7 @@ from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
 from reelshelf.plans import refresh
+from reelshelf.session import freeing_shuffles
 from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions
@@ -126,3 +127,12 @@ def test_names_are_matched_in_as_many_tasks_as_their_number_asks_for(store_and_d
     store, incoming = store_and_delivery
     merging.assign_ids(store, incoming)
     assert max(most_partitions(plan, "name") for _, plan, _ in writes) >= store.table("actors").count() / 50
+
+
+def test_jobs_that_overlap_free_their_shuffles_until_the_last_one_ends(spark):
+    first, second = freeing_shuffles(spark), freeing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(FREE_SHUFFLES) == "true"
+    assert spark.conf.get(FREE_SHUFFLES, None) is None
