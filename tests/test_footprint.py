@@ -136,3 +136,10 @@ def test_jobs_that_overlap_free_their_shuffles_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(FREE_SHUFFLES) == "true"
     assert spark.conf.get(FREE_SHUFFLES, None) is None
+
+
+def test_packed_postings_have_the_weights_that_queries_are_given(spark, documents, tmp_path, writes):
+    analyzer = Analyzer(pairs=True, sublinear=True)
+    index = InvertedIndex.fit(documents, 300, analyzer, TableFolder(spark, str(tmp_path)))
+    assert tuples(index.weights) == tuples(postings(index.vocabulary.vectorize(documents)))
+    assert not any(re.search("Exchange (hash|range)", plan) for name, plan, _ in writes if name == "weights")
