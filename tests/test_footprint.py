@@ -17,6 +17,7 @@ from reelshelf.sources.store import Store
 from reelshelf.sources.tables import TableFolder, read_delivery
 from reelshelf.sources.versions import Versions
 from reelshelf.sources.workspace import materialize
+from reelshelf.streaming.jobs import stream_search_requests
 from tests.catalogs import frame, tuples
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -143,3 +144,9 @@ def test_packed_postings_have_the_weights_that_queries_are_given(spark, document
     index = InvertedIndex.fit(documents, 300, analyzer, TableFolder(spark, str(tmp_path)))
     assert tuples(index.weights) == tuples(postings(index.vocabulary.vectorize(documents)))
     assert not any(re.search("Exchange (hash|range)", plan) for name, plan, _ in writes if name == "weights")
+
+
+def test_a_stream_of_searches_fits_once_without_shuffling_single_postings(spark, small_dir, tmp_path, writes):
+    assert not stream_search_requests(spark, small_dir, str(tmp_path), batches=2).isEmpty()
+    ((plan, freed),) = ((plan, freed) for name, plan, freed in writes if name == "weights")
+    assert freed and not re.search("Exchange (hash|range)", plan)
