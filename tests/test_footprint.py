@@ -2,7 +2,6 @@
 
 import random
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,3 +149,11 @@ def test_a_stream_of_searches_fits_once_without_shuffling_single_postings(spark,
     assert not stream_search_requests(spark, small_dir, str(tmp_path), batches=2).isEmpty()
     ((plan, freed),) = ((plan, freed) for name, plan, freed in writes if name == "weights")
     assert freed and not re.search("Exchange (hash|range)", plan)
+
+
+def test_the_files_of_a_search_index_follow_its_size_and_split_a_hot_term(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_PARTITION", 60)
+    index = InvertedIndex.fit(documents, 300, Analyzer(), TableFolder(spark, str(tmp_path)))
+    files = [pq.read_table(file)["term"].to_pylist() for file in sorted(index.weights.inputFiles())]
+    assert sum(files, []) == sorted(sum(files, []))
+    assert len(files) > 15 and max(map(len, files)) < 150 and sum("hot" in terms for terms in files) > 3
