@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -157,3 +158,32 @@ def test_the_files_of_a_search_index_follow_its_size_and_split_a_hot_term(spark,
     files = [pq.read_table(file)["term"].to_pylist() for file in sorted(index.weights.inputFiles())]
     assert sum(files, []) == sorted(sum(files, []))
     assert len(files) > 15 and max(map(len, files)) < 150 and sum("hot" in terms for terms in files) > 3
+
+
+def test_a_refresh_clears_its_comparison_before_it_weighs(spark, documents, tmp_path, monkeypatch):
+    indexes, write, paths, left = Versions(spark, str(tmp_path)), TableFolder.write, [], []
+    with indexes.new() as version:
+        InvertedIndex.fit(documents, 300, Analyzer(), version)
+
+    def watched(folder, name, *args, **options):
+        if name == "weights":
+            left.append([path for path in paths if path.exists()])
+        elif str(tmp_path) not in folder.path:
+            paths.append(Path(folder.path_of(name).removeprefix("file:")))
+        return write(folder, name, *args, **options)
+
+    monkeypatch.setattr(TableFolder, "write", watched)
+    InvertedIndex.refresh(documents.where("show_id < 's2'").selectExpr("show_id", "type", "'new' AS text"), indexes)
+    assert paths and left == [[]]
+
+
+def test_the_rows_of_new_titles_reach_a_ledger_without_a_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    delivered = spark.range(20_000).selectExpr("'s' || id AS show_id", "'new' AS term")
+    with Versions(spark, str(tmp_path)).new() as version:
+        Ledger.start(frame(spark, "show_id string, term string", [("s1", "new"), ("s2", "old"), ("x", "old")]), version)
+    revision = Ledger.open(version).compare(delivered, materialize)
+    assert (revision.n_changed, revision.n_new, revision.n_gone) == (19_999, 19_998, 0)
+    assert tuples(revision.differences.where("sign != 1")) == [("s2", "old", -1)]
+    assert tuples(revision.rows) == tuples(delivered.where("show_id != 's1'"))
+    assert "Exchange hash" not in physical_plan(revision.rows)
