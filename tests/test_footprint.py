@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import cleaning, clustering, merging, neighbours, pairs, regrouping
+from reelshelf.operators import cleaning, clustering, merging, neighbours, pairs, recommend, regrouping, search
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
@@ -187,3 +187,13 @@ def test_the_rows_of_new_titles_reach_a_ledger_without_a_shuffle(spark, settings
     assert tuples(revision.differences.where("sign != 1")) == [("s2", "old", -1)]
     assert tuples(revision.rows) == tuples(delivered.where("show_id != 's1'"))
     assert "Exchange hash" not in physical_plan(revision.rows)
+
+
+@pytest.mark.parametrize("fit", [recommend.fit, search.fit])
+def test_a_fit_gathers_names_in_as_many_tasks_as_its_titles_ask_for(
+    spark, small_dir, tmp_path, monkeypatch, writes, fit
+):
+    store = Store.read(spark, small_dir)
+    monkeypatch.setattr("reelshelf.operators.corpus.TITLES_PER_PARTITION", store.titles.count() // 12)
+    fit(store, TableFolder(spark, str(tmp_path)))
+    assert max(most_partitions(plan, "show_id") for name, plan, _ in writes if name == "segment") >= 12
