@@ -9,7 +9,9 @@ from reelshelf.llm.arrays import mix
 from reelshelf.llm.fuzzy_lines import remove_repeated_lines
 from reelshelf.operators import waves
 from reelshelf.operators.components import connected_groups
+from reelshelf.sources.tables import TableFolder
 from tests.catalogs import tuples
+from tests.comparing import physical_plan
 from tests.llm.corpora import documents, edited, prose
 
 
@@ -66,3 +68,30 @@ def test_only_one_wave_of_sketches_is_stored_at_a_time_and_the_links_stay(spark,
 
 def test_waves_keep_to_their_room_however_many_copies_there_are():
     assert [waves.count_waves(n * 10**7, room=10**7) for n in (0, 1, 1.5, 36)] == [1, 1, 2, 36]
+
+
+def test_fetched_lines_are_shuffled_once_on_their_way_into_families(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, write, plans = random.Random(3), TableFolder.write, []
+
+    def watched(folder, name, rows, *args, **options):
+        if {"node", "place", "text"} <= set(rows.columns):
+            plans.append(physical_plan(rows))
+        return write(folder, name, rows, *args, **options)
+
+    monkeypatch.setattr(TableFolder, "write", watched)
+    line = prose(rng, 40)
+    result = remove_repeated_lines(documents(spark, [line, edited(rng, line, 1)]))
+    assert tuples(result, "doc_id", "removed_lines") == [(0, []), (1, [0])]
+    assert [plan.partition("Generate inline")[0].count("Exchange hash") for plan in plans] == [1]
+
+
+def test_keys_whose_halves_fold_alike_are_not_taken_for_shared(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    dtype, keys = np.dtype([("key", "i8"), ("node", "i8")]), np.array([1 << 32 | 2, 2 << 32 | 1, 9 << 32, 9 << 32])
+
+    def memberships(block):
+        return packed.records(dtype, key=keys[block["id"].to_numpy()], node=block["id"].to_numpy())
+
+    shared = packed.shared_records(spark.range(4, numPartitions=4), memberships, dtype, 4)
+    assert tuples(shared, "node") == [(2,), (3,)]
