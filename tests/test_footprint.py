@@ -4,10 +4,11 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reelshelf.operators import cleaning, clustering, merging, neighbours, pairs, recommend, regrouping, search
+from reelshelf.operators import cleaning, clustering, merging, neighbours, packs, pairs, recommend, regrouping, search
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
@@ -197,3 +198,17 @@ def test_a_fit_gathers_names_in_as_many_tasks_as_its_titles_ask_for(
     monkeypatch.setattr("reelshelf.operators.corpus.TITLES_PER_PARTITION", store.titles.count() // 12)
     fit(store, TableFolder(spark, str(tmp_path)))
     assert max(most_partitions(plan, "show_id") for name, plan, _ in writes if name == "segment") >= 12
+
+
+def test_postings_travel_in_less_room_than_their_weights_alone_would_take():
+    rng, words = random.Random(1), [f"word{n}" for n in range(500)]
+    counts = {"type": "Movie", "tfs": [1] * 40, "dfs": [9] * 40}
+    vectors = [
+        {"show_id": f"s{n}", "terms": rng.sample(words, 40), "length": rng.random(), "lot": n, **counts}
+        for n in range(1_000)
+    ]
+    (sent,) = packs.pack_by_term(["word2", "word3", "word3"], iter([pa.RecordBatch.from_pylist(vectors)]))
+    assert sent["pack"].nbytes < 4 * 40_000
+    arrived = pa.Table.from_batches(packs.unpack_by_term(iter([sent]))).to_pylist()
+    expected = sorted((term, vector["show_id"], vector["length"]) for vector in vectors for term in vector["terms"])
+    assert [(row["term"], row["show_id"], row["length"]) for row in arrived] == expected
