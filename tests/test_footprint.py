@@ -212,3 +212,9 @@ def test_postings_travel_in_less_room_than_their_weights_alone_would_take():
     arrived = pa.Table.from_batches(packs.unpack_by_term(iter([sent]))).to_pylist()
     expected = sorted((term, vector["show_id"], vector["length"]) for vector in vectors for term in vector["terms"])
     assert [(row["term"], row["show_id"], row["length"]) for row in arrived] == expected
+
+
+def test_the_fit_before_a_stream_neither_groups_nor_joins_single_terms(spark, small_dir, tmp_path, writes):
+    assert not stream_search_requests(spark, small_dir, str(tmp_path), batches=2).isEmpty()
+    plans = [plan for name, plan, _ in writes if name in ("frequencies", "weights")]
+    assert len(plans) == 2 and not any(re.search("Exchange hash|Join", plan) for plan in plans)
