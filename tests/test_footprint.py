@@ -218,3 +218,20 @@ def test_the_fit_before_a_stream_neither_groups_nor_joins_single_terms(spark, sm
     assert not stream_search_requests(spark, small_dir, str(tmp_path), batches=2).isEmpty()
     plans = [plan for name, plan, _ in writes if name in ("frequencies", "weights")]
     assert len(plans) == 2 and not any(re.search("Exchange hash|Join", plan) for plan in plans)
+
+
+@pytest.mark.parametrize("layout", [VectorIndex, InvertedIndex])
+def test_many_blocks_weigh_as_a_join_does_without_one(spark, documents, tmp_path, monkeypatch, writes, layout):
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_PARTITION", 150)
+    odd = frame(spark, "show_id string, type string, text string", [("a", None, None), ("b", "Movie", "unheard words")])
+    documents, analyzer = documents.union(odd), Analyzer(pairs=True, sublinear=True)
+    index = layout.fit(documents, 302, analyzer, TableFolder(spark, str(tmp_path)))
+    assert tuples(index.entries()) == tuples(postings(index.vocabulary.vectorize(documents)))
+    assert not any("Join" in plan for _, plan, _ in writes)
+
+
+def test_rows_with_the_same_id_or_none_still_make_one_vector(spark, documents, tmp_path):
+    nameless = documents.where("show_id < 's11'").selectExpr("string(NULL) AS show_id", "type", "text")
+    documents = documents.union(documents.where("show_id < 's2'")).union(nameless)
+    index = VectorIndex.fit(documents, documents.count(), Analyzer(), TableFolder(spark, str(tmp_path)))
+    assert_same_rows(tuples(index.entries()), tuples(postings(index.vocabulary.vectorize(documents))))
