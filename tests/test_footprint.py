@@ -10,6 +10,7 @@ import pytest
 
 from reelshelf.operators import cleaning, clustering, merging, neighbours, packs, pairs, recommend, regrouping, search
 from reelshelf.operators.indexes import InvertedIndex, VectorIndex
+from reelshelf.operators.kernels import files_holding
 from reelshelf.operators.ledger import Ledger
 from reelshelf.operators.tfidf import Analyzer, document_frequencies, postings
 from reelshelf.plans import refresh
@@ -235,3 +236,31 @@ def test_rows_with_the_same_id_or_none_still_make_one_vector(spark, documents, t
     documents = documents.union(documents.where("show_id < 's2'")).union(nameless)
     index = VectorIndex.fit(documents, documents.count(), Analyzer(), TableFolder(spark, str(tmp_path)))
     assert_same_rows(tuples(index.entries()), tuples(postings(index.vocabulary.vectorize(documents))))
+
+
+def test_a_larger_search_index_has_more_shards_and_no_more_files_for_a_title(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_PARTITION", 100)
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_SHARD", 300, raising=False)
+    index = InvertedIndex.fit(documents, 300, Analyzer(), TableFolder(spark, str(tmp_path)))
+    files = [set(pq.read_table(file)["show_id"].to_pylist()) for file in index.weights.inputFiles()]
+    assert len(files) > 9 and max(sum(f"s{n}" in titles for titles in files) for n in range(300)) <= 3
+    assert tuples(index.weights) == tuples(postings(index.vocabulary.vectorize(documents)))
+
+
+def test_a_search_finds_its_terms_in_every_shard_and_opens_few_files(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_PARTITION", 80)
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_SHARD", 480)
+    folder = TableFolder(spark, str(tmp_path))
+    InvertedIndex.fit(documents, 300, Analyzer(), folder)
+    index = InvertedIndex.load(folder)
+    assert len({shard for _, _, shard in index.directories[1].files}) == 3
+    for term, few_terms in (("hot", 1), ("w25", 0), ("\U00020000\U00020001", 1)):
+        part = index.narrowed_to(frame(spark, "term string", [(term,)]), few_terms).weights
+        assert len(part.inputFiles()) <= len(index.weights.inputFiles()) / 2
+        assert tuples(part.where(part.term == term)) == [row for row in tuples(index.weights) if row[2] == term]
+
+
+def test_a_directory_saved_without_shards_is_read_as_one():
+    files = [["b", "one"], ["d", "two"], ["d", "three"], ["k", "four"]]
+    found = [files_holding(files, [term]) for term in "acdez"]
+    assert found == [set(), {0}, {0, 1, 2}, {1, 2}, {3}] and files_holding([], ["a"]) == set()

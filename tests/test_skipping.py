@@ -1,6 +1,7 @@
 """Recommendations and searches pass over most of an index, and still give the exact answers."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -104,3 +105,11 @@ def test_most_titles_are_ruled_out_before_they_are_scored_and_the_answers_stay(s
     plain = InvertedIndex(index.vocabulary, index.weights).search(frame(spark, QUERIES, rows))
     assert_same_rows(tuples(index.search(frame(spark, QUERIES, rows), few_postings=0)), tuples(plain))
     assert len({word for text in texts for word in text.split()}) > indexes.FEW_TERMS and n_joined[0] < n_joined[1] / 4
+
+
+def test_requests_that_share_no_terms_are_answered_without_looking_titles_up(spark, fitted):
+    rows = [(n, 5, " ".join(WORDS[n:40:5]), None) for n in range(5)]
+    index, queries = fitted[InvertedIndex], frame(spark, QUERIES, rows)
+    hits = index.search(queries, few_postings=0)
+    assert not re.search(r"Join \[term#\d+, show_id", physical_plan(hits))
+    assert_same_rows(tuples(hits), tuples(index.search(queries)))
