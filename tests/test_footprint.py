@@ -264,3 +264,22 @@ def test_a_directory_saved_without_shards_is_read_as_one():
     files = [["b", "one"], ["d", "two"], ["d", "three"], ["k", "four"]]
     found = [files_holding(files, [term]) for term in "acdez"]
     assert found == [set(), {0}, {0, 1, 2}, {1, 2}, {3}] and files_holding([], ["a"]) == set()
+
+
+def test_more_postings_of_the_same_terms_make_no_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(regrouping, "POSTINGS_PER_PARTITION", 1_000)
+    changes = (spark.range(n_rows).selectExpr("'w' || id % 500 AS term", "1L AS df") for n_rows in (500, 30_000))
+    few, many = map(regrouping.sum_by_term, changes)
+    assert many.rdd.getNumPartitions() == few.rdd.getNumPartitions()
+    assert tuples(many) == sorted((f"w{n}", 60) for n in range(500))
+
+
+def test_a_range_sums_and_answers_its_packs_a_pile_at_a_time(monkeypatch):
+    monkeypatch.setattr(packs, "_PILE_BYTES", 1)
+    changes = [pa.record_batch({"term": list(terms), "df": [1, 2]}) for terms in ("ab", "bc", "ca")]
+    (summed,) = packs.unpack_sums(packs.pack_sums([], iter(changes)))
+    assert summed.to_pydict() == {"term": ["a", "b", "c"], "df": [3, 3, 3]}
+    asked = [{"block": n, "first": 0, "pack": packs._pack(term=pa.array([term, "z"]))} for n, term in enumerate("ac")]
+    piles = packs.answer(iter([packs._batch(asked), *packs.pack_sums([], iter([summed]))]))
+    answers = [[packs._unpack(row)["df"].to_pylist() for row in pile.to_pylist()] for pile in piles]
+    assert answers == [[[3, 0]], [[3, 0]]]
