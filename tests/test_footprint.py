@@ -283,3 +283,21 @@ def test_a_range_sums_and_answers_its_packs_a_pile_at_a_time(monkeypatch):
     piles = packs.answer(iter([packs._batch(asked), *packs.pack_sums([], iter([summed]))]))
     answers = [[packs._unpack(row)["df"].to_pylist() for row in pile.to_pylist()] for pile in piles]
     assert answers == [[[3, 0]], [[3, 0]]]
+
+
+def test_postings_do_not_travel_again_with_the_answers():
+    block = {"block": 0, "pack": packs._pack(show_id=pa.array(["s1"]))}
+    asking = {"block": 0, "first": 0, "pack": packs._pack(term=pa.array(["a"]))}
+    (answers,) = packs.answer(iter([packs._batch([block, asking])]))
+    assert answers["first"].to_pylist() == [0]
+
+
+@pytest.mark.parametrize("reuse", [True, False])
+def test_answers_meet_the_postings_where_one_shuffle_left_them(spark, settings, documents, tmp_path, reuse):
+    settings({"spark.sql.exchange.reuse": str(reuse)})
+    folder = TableFolder(spark, str(tmp_path))
+    vocabulary = VectorIndex.fit(documents, 300, Analyzer(pairs=True), folder).vocabulary
+    vectors = regrouping.by_title(folder.read("segment"), folder.read("frequencies"), vocabulary, 300)
+    assert sorted(vectors.collect()) == sorted(vocabulary.vectorize(documents).collect())
+    plan = physical_plan(vectors).partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == reuse and plan.count("- Exchange") == 3 - reuse
